@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.errors import JobError
 from tillflow.functions.money import revenue
 from tillflow.functions.times import lake_date
 from tillflow.operators.columns import with_nulls_for
@@ -24,10 +25,6 @@ BACKFILL_FROM = date(2026, 3, 31)
 KEYED_DOCUMENT = record(ENRICHED, POSITION, sent_at=TIMESTAMP)
 
 
-class UncoveredHoursError(RuntimeError):
-    """A backfill would have to delete hours of the lake for which the topic has no message."""
-
-
 def merge_missing(lake: Lake, messages: DataFrame) -> None:
     """Append the first message of every purchase that the lake doesn't have under any date.
 
@@ -54,7 +51,7 @@ def backfill(lake: Lake, messages: DataFrame, since: date) -> None:
     """
     with cached(dated(enrich_messages(messages), since=since)) as rebuilt:
         if hours := uncovered_hours(lake.read(), rebuilt, since):
-            raise UncoveredHoursError(
+            raise JobError(
                 f"no message falls in these hours of {lake.path}: {', '.join(hours)}; "
                 "choose a later date, or drop them and run again"
             )

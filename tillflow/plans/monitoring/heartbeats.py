@@ -5,6 +5,7 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillflow.errors import JobError
 from tillflow.functions.times import (
     DAY,
     MICROS_PER_SECOND,
@@ -24,10 +25,6 @@ EXPORT_CHECKED_AT = datetime(2026, 4, 13, 23, 55, tzinfo=timezone.utc)
 _CHECKS_PER_DAY = DAY // STALE_AFTER_SECONDS
 
 
-class UnhealthyStreamsError(RuntimeError):
-    """A streaming job has no recent heartbeat."""
-
-
 def health(
     heartbeats: DataFrame, at: datetime, stale_after: int = STALE_AFTER_SECONDS
 ) -> DataFrame:
@@ -54,9 +51,9 @@ def require_healthy(
     stale_ids = F.sort_array(F.collect_list(F.when(~F.col("healthy"), F.col("stream_id"))))
     streams, stale = health(heartbeats, at, stale_after).agg(F.count("*"), stale_ids).first()
     if not streams:
-        raise UnhealthyStreamsError("no stream has written a heartbeat")
+        raise JobError("no stream has written a heartbeat")
     if stale:
-        raise UnhealthyStreamsError(
+        raise JobError(
             f"no heartbeat in the {stale_after} seconds up to {at.isoformat()} "
             f"from stream {', '.join(map(str, stale))}"
         )

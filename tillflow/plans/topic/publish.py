@@ -18,7 +18,7 @@ def encode(purchases: DataFrame) -> DataFrame:
     return stamped.select(to_payload(F.struct(*PURCHASE.names)).alias("payload"))
 
 
-def publish(purchases: DataFrame, topic: KafkaTopic | FileTopic) -> None:
+def publish_purchases(purchases: DataFrame, topic: KafkaTopic | FileTopic) -> None:
     """Send each purchase record to the topic as one message."""
     topic.publish(encode(purchases))
 
@@ -26,5 +26,5 @@ def publish(purchases: DataFrame, topic: KafkaTopic | FileTopic) -> None:
 def purchases_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """The pending purchases published to a new topic and decoded again."""
     topic = FileTopic(spark, f"{new_folder(spark, 'topic')}/purchases")
-    publish(read_table(spark, data_dir, "pending_purchases"), topic)
+    publish_purchases(read_table(spark, data_dir, "pending_purchases"), topic)
     return decode(topic.read()).select(*PURCHASE.names, F.col("payload").cast("string"))

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, StructType
 
+from tillflow.errors import JobError
 from tillflow.operators.columns import conform, no_rows
 from tillflow.schemas import LONG, record
 from tillflow.sources.files import Location
@@ -78,7 +79,7 @@ class KeyedTable:
         """Whether this micro-batch has been upserted already."""
         batches = [int(folder["batch"]) for folder in self._folders_in_force() if folder["batch"]]
         if batches and batches[-1] > batch_id:
-            raise RuntimeError(
+            raise JobError(
                 f"{self.path} holds batch {batches[-1]}, but the stream is at batch {batch_id}: "
                 "the table belongs to another checkpoint"
             )
@@ -109,7 +110,7 @@ class KeyedTable:
         names = Location(self.spark, self.path).children()
         folders = [_FOLDER.fullmatch(name) for name in names if not name.startswith(("_", "."))]
         if not all(folders):
-            raise ValueError(f"{self.path} holds files that aren't part of a keyed table")
+            raise JobError(f"{self.path} holds files that aren't part of a keyed table")
         return folders
 
     def _next_version(self) -> int:

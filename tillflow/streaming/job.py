@@ -20,7 +20,7 @@ class StreamJob(ABC):
 
     def __init__(self, spark: SparkSession, folder: str):
         self.spark = spark
-        self.folder = folder
+        self.checkpoint = f"{folder}/checkpoint"
 
     @abstractmethod
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -32,5 +32,5 @@ class StreamJob(ABC):
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
         """Process the messages that are there now and return the result."""
-        self.start(messages, StreamRun.catch_up(self.folder)).awaitTermination()
+        self.start(messages, StreamRun(self.checkpoint, until_caught_up=True)).awaitTermination()
         return self.result()
