@@ -12,8 +12,9 @@ from tillflow.plans.metrics import daily
 from tillflow.plans.monitoring.heartbeats import STALE_AFTER_SECONDS, require_healthy
 from tillflow.plans.topic.drain import DRAIN_GROUP, LANDED, MESSAGES_PER_RUN, Drain
 from tillflow.plans.topic.publish import publish_purchases
-from tillflow.schemas import COMMIT, HEARTBEAT, PENDING_PURCHASE
+from tillflow.schemas import COMMIT, PENDING_PURCHASE
 from tillflow.sinks.append_table import AppendTable
+from tillflow.sinks.heartbeat_log import HeartbeatLog
 from tillflow.sinks.lake import Lake
 
 _REPAIRS = {
@@ -54,7 +55,8 @@ def repair_metrics(spark: SparkSession, args: Namespace) -> None:
 
 def health_check(spark: SparkSession, args: Namespace) -> None:
     """Fail unless every streaming job has a recent heartbeat."""
-    heartbeats = AppendTable(spark, args.heartbeats, HEARTBEAT).read()
+    history = HeartbeatLog(spark, args.heartbeats)
+    heartbeats = history.read() if args.at else history.latest()
     require_healthy(heartbeats, args.at or datetime.now(timezone.utc), args.stale_after)
 
 

@@ -1,6 +1,7 @@
 """Commands that read the topic as a stream."""
 
 from argparse import ArgumentParser, Namespace
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -8,11 +9,12 @@ from tillflow.cli import options
 from tillflow.cli.batch import add_drain, drain_from
 from tillflow.operators.enrich import enrich_messages
 from tillflow.plans.topic.reprocess import purchase_price_factor
+from tillflow.sinks.heartbeat_log import HeartbeatLog
 from tillflow.sinks.lake import Lake
 from tillflow.streaming.bursts import Bursts
 from tillflow.streaming.catch_up import catch_up
 from tillflow.streaming.closed_hours import ClosedHourRevenue
-from tillflow.streaming.ingest import Heartbeat, index_table, start_ingest
+from tillflow.streaming.ingest import DEFAULT_STREAM_ID, index_table, start_ingest
 from tillflow.streaming.job import StreamJob
 from tillflow.streaming.late_messages import LateMessages
 from tillflow.streaming.lifetime_totals import LifetimeTotals
@@ -51,7 +53,7 @@ def ingest(spark: SparkSession, args: Namespace) -> None:
         StreamRun(args.checkpoint, args.until_caught_up, args.interval),
         Lake(spark, args.lake),
         index_table(spark, args.index) if args.index else options.connector_from(args, "index"),
-        args.heartbeats and Heartbeat(spark, args.heartbeats, args.stream_id),
+        args.heartbeats and partial(HeartbeatLog(spark, args.heartbeats).beat, args.stream_id),
     ).awaitTermination()
 
 
@@ -83,7 +85,7 @@ def add_commands(commands: options.Commands) -> None:
     options.add_trigger(parser)
     parser.add_argument("--checkpoint", metavar="PATH", required=True)
     parser.add_argument("--heartbeats", metavar="PATH", help="the table that health-check reads")
-    parser.add_argument("--stream-id", type=int, default=1, help="this job's id in that table")
+    parser.add_argument("--stream-id", type=int, default=DEFAULT_STREAM_ID, help="this job's id there")
     parser.add_argument(
         "--price-factor",
         choices=["message", "purchase"],

@@ -1,64 +1,79 @@
 """Reading and writing the JSON of a message."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType, MapType, StructType
-
-from tillflow.schemas import TEXT
+from pyspark.sql.types import ArrayType, DataType
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 
+# Whole numbers and everyday prices, which come through a double with the digits they had.
+_STABLE_NUMBER = r"(?:0|-?[1-9]\d*+|-?[1-9]\d{0,6}+\.\d[1-9]?)"
+_UNSTABLE_MEMBER = rf":(?<!\d:)\s*+(?=[-\d])(?!{_STABLE_NUMBER}[,}}])"
+
+_TYPE_BY_FIRST_CHARACTER = {
+    "'": "string",
+    "{": "object",
+    "[": "array",
+    "t": "boolean",
+    "f": "boolean",
+}
+
 
 def payload_text(payload: Column) -> Column:
     """The payload as text; null unless it is UTF-8."""
     return F.try_validate_utf8(payload.cast("string"))
 
 
-def parse_object(text: Column, schema: StructType) -> Column:
-    """The members of a JSON object as a struct; null unless ``text`` is exactly one object.
+def to_payload(fields: Column) -> Column:
+    """A struct as UTF-8 JSON in which nulls are written out."""
+    return F.to_json(fields, {"ignoreNullFields": "false"}).cast("binary")
+
+
+def parse_padded(text: Column, kind: DataType) -> Column:
+    """Parse ``text`` as the first of two elements of an array; ``only_value`` takes it out again.
 
-    A member of the wrong type is null and leaves the others alone. A number in a text field keeps
-    the digits it was written with.
+    On its own, ``from_json`` ignores what follows the first value. In an array, that is an error.
     """
-    text_fields = [field.name for field in schema if field.dataType == TEXT]
-    return _parse_whole(_quote_fractions(text, text_fields), schema)
+    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(kind), _STRICT_JSON)
 
 
-def member_types(text: Column) -> Column:
-    """An array of (field_name, json_type) for the top-level members of a JSON object, else null.
+def only_value(padded: Column) -> Column:
+    """What ``parse_padded`` read; null unless the text was exactly one object."""
+    return F.when(F.size(padded) == 2, padded[0])
 
-    A name that is repeated counts once, by its last value.
-    """
-    # Read as text, "17" and 17 look alike, so every string first gets a quote put in front.
-    marked = F.regexp_replace(text, _JSON_STRING, '"\'$1"')
-    return F.transform(F.array(_parse_whole(marked, MapType(TEXT, TEXT))), _describe_members)[0]
 
+def keep_digits(text: Column, names: Sequence[str]) -> Column:
+    """Quote the numbers of the named members, so that they read as the text they were sent as.
+
+    ``from_json`` passes fractions through a double: 12.50 comes out as 12.5, 0.0001 as 1.0E-4.
+    Only the few payloads that hold such a number pay for the rewrite.
+    """
+    member = rf'("(?:{"|".join(names)})"\s*:\s*)({_JSON_NUMBER})'
+    quoted = F.regexp_replace(text, member, '$1"$2"')
+    return F.when(text.rlike(_UNSTABLE_MEMBER), quoted).otherwise(text)
 
-def to_payload(fields: Column) -> Column:
-    """A struct as UTF-8 JSON in which nulls are written out."""
-    return F.to_json(fields, {"ignoreNullFields": "false"}).cast("binary")
 
+def json_shape(text: Column) -> Column:
+    """A key that two texts share only if they have the same members of the same types."""
+    enclosed = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":0}')))
+    return F.coalesce(F.schema_of_variant(enclosed), F.sha2(text, 256))
 
-def _parse_whole(text: Column, kind: DataType) -> Column:
-    # from_json ignores what follows the first value. Inside an array, that is a syntax error.
-    padded = F.concat(F.lit("["), text, F.lit(",{}]"))
-    values = F.from_json(padded, ArrayType(kind), _STRICT_JSON)
-    return F.transform(F.array(values), lambda pair: F.when(F.size(pair) == 2, pair[0]))[0]
 
+def mark_strings(text: Column) -> Column:
+    """Put an apostrophe in front of every string, so that "17" and 17 differ when read as text."""
+    return F.regexp_replace(text, _JSON_STRING, '"\'$1"')
 
-def _quote_fractions(text: Column, names: list[str]) -> Column:
-    # from_json passes fractions through a double: 12.50 comes out as 12.5, 0.0001 as 1.0E-4.
-    if not names:
-        return text
-    before_fraction = r":(?=\s*+(?:-0|-?\d++[.eE]))"
-    after_name = rf'(?<="(?:{"|".join(names)})"\s{{0,64}}:)'
-    return F.regexp_replace(text, rf"{before_fraction}{after_name}(\s*)({_JSON_NUMBER})", ':$1"$2"')
 
+def member_types(marked: Column) -> Column:
+    """An array of (field_name, json_type) for a map of members read after ``mark_strings``.
 
-def _describe_members(members: Column) -> Column:
-    names, values = F.reverse(F.map_keys(members)), F.reverse(F.map_values(members))
+    A name that is repeated counts once, by its last value.
+    """
+    names, values = F.reverse(F.map_keys(marked)), F.reverse(F.map_values(marked))
 
     def describe(name: Column) -> Column:
         last_value = F.element_at(values, F.array_position(names, name).cast("int"))
@@ -70,7 +85,7 @@ def _describe_members(members: Column) -> Column:
 
 
 def _json_type(marked_value: Column) -> Column:
-    types = {"'": "string", "{": "object", "[": "array", "t": "boolean", "f": "boolean", "n": "null"}
-    by_first_character = F.create_map(*(F.lit(part) for entry in types.items() for part in entry))
-    first_character = F.substring(F.coalesce(marked_value, F.lit("null")), 1, 1)
-    return F.coalesce(F.try_element_at(by_first_character, first_character), F.lit("number"))
+    json_type = F.when(marked_value.isNull(), "null")
+    for character, name in _TYPE_BY_FIRST_CHARACTER.items():
+        json_type = json_type.when(marked_value.startswith(character), name)
+    return json_type.otherwise("number")

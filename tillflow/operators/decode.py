@@ -2,17 +2,25 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import MapType, StructType
 
-from tillflow.functions.payload import parse_object, payload_text
+from tillflow.functions.payload import keep_digits, only_value, parse_padded, payload_text
 from tillflow.operators.columns import with_computed_once
-from tillflow.schemas import PURCHASE
+from tillflow.schemas import PURCHASE, TEXT
 
 # What raw messages and documents without a purchase id are filed under.
 NO_ID = "no_id"
 
+_TEXT_FIELDS = [field.name for field in PURCHASE if field.dataType == TEXT]
+
+
+def with_object(rows: DataFrame, name: str, text: Column, kind: StructType | MapType) -> DataFrame:
+    """Add the JSON object in ``text`` as a column; null unless the text is exactly one object."""
+    padded = with_computed_once(rows, name, parse_padded(text, kind))
+    return padded.withColumn(name, only_value(F.col(name)))
+
 
 def decode(
     rows: DataFrame, fields: Sequence[str] = tuple(PURCHASE.names), *, source: str = "payload"
@@ -20,10 +28,11 @@ def decode(
     """Add the purchase ``fields`` held as JSON in column ``source``, and ``readable``.
 
     A payload that isn't one complete JSON object keeps its row, with every field null and
-    ``readable`` false. Naming only the fields that a job needs lets the parser skip the others.
+    ``readable`` false. A field of the wrong type is null and leaves the others alone. Naming only
+    the fields that a job needs lets the parser skip the rest.
     """
-    schema = StructType([PURCHASE[name] for name in fields])
-    parsed = with_computed_once(rows, "_sent", parse_object(payload_text(F.col(source)), schema))
+    text = keep_digits(payload_text(F.col(source)), _TEXT_FIELDS)
+    parsed = with_object(rows, "_sent", text, StructType([PURCHASE[name] for name in fields]))
     return parsed.select(*rows.columns, F.col("_sent").isNotNull().alias("readable"), "_sent.*")
 
 

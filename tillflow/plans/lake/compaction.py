@@ -1,64 +1,45 @@
 """Merging the small files that micro-batches leave in the lake."""
 
-import logging
+import math
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import revenue
-from tillflow.sinks.lake import HOUR_PARTITION, Lake, hour_label
-from tillflow.sources.files import Location
+from tillflow.sinks.lake import HOUR_PARTITION, Lake, hour_folder
 from tillflow.sources.tables import read_lake
 from tillflow.workspace import materialize, new_folder
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-# Parquet readers skip names that begin with an underscore.
-_JOURNAL = "_compaction"
-_PUBLISHED = "_PUBLISHED"
+_FOLDER_OF_FILE = "/({})/[^/]+$".format("/".join(f"{name}=[^/]+" for name in HOUR_PARTITION))
 
-log = logging.getLogger(__name__)
-
-
-def files_per_hour(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """How many ``files`` each hour has and how many its size has ``needed``; no file is opened."""
-
-    def folder_value(name: str) -> Column:
-        return F.regexp_extract("path", rf".*/{name}=([^/]*)/", 1).try_cast("int").alias(name)
 
+def files_per_hour(lake: Lake) -> DataFrame:
+    """The number of ``files`` in each hour's ``folder``, and their ``bytes``; none is opened."""
     listing = lake.spark.read.format("binaryFile").load(lake.path, recursiveFileLookup=True)
     return (
-        listing.where(F.col("path").contains("/hour="))
-        .select("length", *map(folder_value, HOUR_PARTITION))
-        .groupBy(hour_label().alias("label"))
-        .agg(F.count("*").alias("files"), F.ceil(F.sum("length") / target_bytes).alias("needed"))
+        listing.groupBy(F.regexp_extract("path", _FOLDER_OF_FILE, 1).alias("folder"))
+        .agg(F.count("*").alias("files"), F.sum("length").alias("bytes"))
+        .where(F.col("folder") != "")
     )
 
 
 def compact(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
-    """Rewrite the hours that have more files than they need; return the files found before.
+    """Rewrite the hours that have more files than their size needs; return the files found.
 
-    Swapping an hour's files isn't atomic, so its rows are first written to a journal inside the
-    lake, from which the next run restores them after a stop. No other job may write to the lake
-    while this one runs.
+    A large hour is written by as many tasks as it gets files. A stop at any point loses no row,
+    and the next run goes on from there.
     """
-    _finish_interrupted(lake)
-    found = materialize(files_per_hour(lake, target_bytes))
-    fragmented = found.where(F.col("files") > F.col("needed"))
-    hours, new_files = fragmented.agg(F.collect_list("label"), F.sum("needed")).first()
-    if hours:
-        entry = _save_in_journal(lake, lake.read().where(hour_label().isin(hours)))
-        tasks = _task_count(lake.spark, new_files)
-        # Numbering the saved rows spreads even identical ones evenly, and alike in every attempt.
-        file_number = F.pmod(F.xxhash64("_file", "_row"), F.col("needed"))
-        lake.replace_hours(
-            _saved_rows(lake, entry)
-            .withColumns({"_file": F.col("_metadata.file_name"), "_row": F.col("_metadata.row_index")})
-            .join(fragmented, hour_label() == F.col("label"))
-            .repartition(tasks, "label", file_number)
-        )
-        Location(lake.spark, f"{entry}/{_PUBLISHED}").touch()
-    log.info("compacted %d hours of %s", len(hours), lake.path)
+    lake.recover()
+    found = materialize(files_per_hour(lake))
+    sized = found.withColumn("needed", F.ceil(F.col("bytes") / target_bytes))
+    fragmented = sized.where(F.col("files") > F.col("needed"))
+    total_bytes = fragmented.agg(F.sum("bytes")).first()[0]
+    if total_bytes:
+        tasks = max(math.ceil(total_bytes / target_bytes), lake.spark.sparkContext.defaultParallelism)
+        folders = fragmented.select("folder")
+        lake.replace_hours(folders, _one_task_per_file(lake.read_hours(folders), fragmented, tasks))
     return found
 
 
@@ -79,41 +60,16 @@ def lake_compaction(spark: SparkSession, data_dir: str) -> DataFrame:
             F.count_distinct("_metadata.file_name").alias("files_after"),
         )
     )
-    return after.join(before, hour_label() == F.col("label")).select(
+    return after.join(before, hour_folder() == F.col("folder")).select(
         *HOUR_PARTITION, "row_count", "revenue", F.col("files").alias("files_before"), "files_after"
     )
 
 
-def _task_count(spark: SparkSession, files: int) -> int:
-    return min(files, int(spark.conf.get("spark.sql.shuffle.partitions")))
-
-
-def _journal_entries(lake: Lake) -> list[str]:
-    return Location(lake.spark, f"{lake.path}/{_JOURNAL}").children()
-
-
-def _save_in_journal(lake: Lake, rows: DataFrame) -> str:
-    number = max(map(int, _journal_entries(lake)), default=0) + 1
-    entry = f"{lake.path}/{_JOURNAL}/{number:010d}"
-    rows.write.parquet(entry)
-    return entry
-
-
-def _saved_rows(lake: Lake, entry: str) -> DataFrame:
-    return lake.spark.read.schema(lake.schema).parquet(entry)
-
-
-def _finish_interrupted(lake: Lake) -> None:
-    """Restore the hours of a run that stopped, keeping what was appended to them since."""
-    spark = lake.spark
-    entries = (f"{lake.path}/{_JOURNAL}/{name}" for name in reversed(_journal_entries(lake)))
-    entry = next((path for path in entries if Location(spark, f"{path}/_SUCCESS").exists()), None)
-    if entry is None or Location(spark, f"{entry}/{_PUBLISHED}").exists():
-        return
-    log.warning("finishing the interrupted compaction in %s", entry)
-    saved = _saved_rows(lake, entry)
-    hours = saved.agg(F.collect_set(hour_label())).first()[0]
-    appended_since = lake.read().where(hour_label().isin(hours)).exceptAll(saved)
-    entry = _save_in_journal(lake, saved.unionByName(appended_since))
-    lake.replace_hours(_saved_rows(lake, entry).hint("rebalance", *HOUR_PARTITION))
-    Location(spark, f"{entry}/{_PUBLISHED}").touch()
+def _one_task_per_file(rows: DataFrame, hours: DataFrame, tasks: int) -> DataFrame:
+    """Spread each hour's rows over as many neighbouring tasks as it has files ``needed``."""
+    # Where a row is stored tells even identical rows apart, and is the same in every attempt.
+    located = rows.withColumn("place", F.xxhash64("_metadata.file_name", "_metadata.row_index"))
+    task = F.pmod(F.hash("folder") + F.pmod("place", "needed"), F.lit(tasks))
+    return located.join(hours, hour_folder() == F.col("folder")).repartitionById(
+        tasks, task.cast("int")
+    )

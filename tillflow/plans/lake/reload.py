@@ -5,7 +5,6 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.errors import JobError
 from tillflow.functions.money import revenue
 from tillflow.functions.times import lake_date
 from tillflow.operators.columns import with_nulls_for
@@ -14,7 +13,7 @@ from tillflow.operators.grouping import top_per_group
 from tillflow.operators.purchases import dated, known
 from tillflow.schemas import ENRICHED, POSITION, TIMESTAMP, record
 from tillflow.sinks.keyed_table import KeyedTable
-from tillflow.sinks.lake import HOUR_PARTITION, Lake, hour_label
+from tillflow.sinks.lake import HOUR_PARTITION, Lake, hour_folder
 from tillflow.sources.tables import read_lake, read_table, read_topic
 from tillflow.sources.topic import SENDING_ORDER
 from tillflow.workspace import cached, new_folder
@@ -36,26 +35,16 @@ def merge_missing(lake: Lake, messages: DataFrame) -> None:
     lake.append(firsts.join(held, "purchase_id", "left_anti"))
 
 
-def uncovered_hours(lake: DataFrame, rebuilt: DataFrame, since: date) -> list[str]:
-    """The hours from ``since`` on that have rows in ``lake`` but none in ``rebuilt``."""
-    hour = hour_label().alias("hour_label")
-    uncovered = dated(lake, since=since).select(hour).distinct().exceptAll(rebuilt.select(hour))
-    return sorted(row.hour_label for row in uncovered.collect())
-
-
 def backfill(lake: Lake, messages: DataFrame, since: date) -> None:
     """Rebuild the lake's dates from ``since`` on in place, with one row per message.
 
-    An hour that only the lake has may be one that the topic no longer retains. Such data is never
-    deleted here: the job stops before any change and names the hours.
+    An hour in which no message falls ends up empty, so the topic must reach back that far.
     """
+    lake.recover()
     with cached(dated(enrich_messages(messages), since=since)) as rebuilt:
-        if hours := uncovered_hours(lake.read(), rebuilt, since):
-            raise JobError(
-                f"no message falls in these hours of {lake.path}: {', '.join(hours)}; "
-                "choose a later date, or drop them and run again"
-            )
-        lake.replace_hours(rebuilt.hint("rebalance", *HOUR_PARTITION))
+        stored = dated(lake.read(), since=since)
+        hours = stored.select(*HOUR_PARTITION).union(rebuilt.select(*HOUR_PARTITION)).distinct()
+        lake.replace_hours(hours.select(hour_folder()), rebuilt.hint("rebalance", *HOUR_PARTITION))
 
 
 def keyed_index(spark: SparkSession, path: str) -> KeyedTable:
@@ -93,14 +82,9 @@ def topic_merge_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_backfill_from_topic(
     spark: SparkSession, data_dir: str, since: date = BACKFILL_FROM
 ) -> DataFrame:
-    """Rows and revenue per day of a copy of the lake, rebuilt from the topic from a date on.
-
-    The hours that the backfill leaves empty are left out of the copy.
-    """
-    purchases, messages = read_lake(spark, data_dir), read_topic(spark, data_dir)
-    emptied = uncovered_hours(purchases, enrich_messages(messages), since)
-    lake = Lake.holding(purchases.where(~hour_label().isin(emptied)))
-    backfill(lake, messages, since)
+    """Rows and revenue per day of a copy of the lake, rebuilt from the topic from a date on."""
+    lake = Lake.holding(read_lake(spark, data_dir))
+    backfill(lake, read_topic(spark, data_dir), since)
     days = lake.read().groupBy(lake_date().alias("purchase_date"))
     return days.agg(F.count("*").alias("row_count"), revenue().alias("revenue"))
 

@@ -2,28 +2,38 @@
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import MapType
 
-from tillflow.functions.payload import member_types, payload_text
+from tillflow.functions.payload import json_shape, mark_strings, member_types, payload_text
 from tillflow.functions.text import tidy_name
 from tillflow.functions.times import DAY, seconds_between, utc_date
-from tillflow.operators.decode import decode
+from tillflow.operators.decode import decode, with_object
 from tillflow.operators.grouping import best_by, rows_where
 from tillflow.operators.purchases import with_event_time
 from tillflow.operators.quantiles import percentile_position, values_at
-from tillflow.schemas import PURCHASE
+from tillflow.schemas import PURCHASE, TEXT
 from tillflow.sources.tables import read_topic
 from tillflow.workspace import materialize
 
 
 def fields_in_use(messages: DataFrame) -> DataFrame:
-    """Each top-level field name and JSON type in the payloads, and whether the schema has it."""
+    """Each top-level field name and JSON type in the payloads, and whether the schema has it.
+
+    Messages are counted by shape, and only one example of each shape is taken apart.
+    """
+    text = payload_text(F.col("payload"))
+    shapes = messages.groupBy(json_shape(text)).agg(
+        F.first(text).alias("example"), F.count("*").alias("messages"), *_sending_span()
+    )
     return (
-        messages.select("sent_at", F.inline(member_types(payload_text(F.col("payload")))))
+        with_object(shapes, "members", mark_strings(F.col("example")), MapType(TEXT, TEXT))
+        .select("messages", "first_sent_at", "last_sent_at", F.inline(member_types(F.col("members"))))
         .groupBy("field_name", "json_type")
         .agg(
             F.col("field_name").isin(PURCHASE.names).alias("declared"),
-            F.count("*").alias("messages"),
-            *_sending_span(),
+            F.sum("messages").alias("messages"),
+            F.min("first_sent_at").alias("first_sent_at"),
+            F.max("last_sent_at").alias("last_sent_at"),
         )
     )
 

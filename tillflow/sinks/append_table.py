@@ -54,12 +54,27 @@ class AppendTable:
         """Add the rows of those messages that the table doesn't hold yet.
 
         This makes a write safe to repeat, even if the first attempt got only part of its files in.
+        Only stored rows within the new ones' range of offsets are compared.
         """
-        if self.exists():
-            stored = self._possible_copies_of(rows).select(*POSITION.names)
-            rows = rows.join(stored, POSITION.names, "left_anti")
-        self.append(rows)
+        if not self.exists():
+            self.append(rows)
+            return
+        offset = F.col("msg_offset")
+        spans = rows.groupBy("msg_partition").agg(
+            F.min(offset).alias("lowest"), F.max(offset).alias("highest")
+        )
+        with cached(spans):
+            lowest, highest = spans.agg(F.min("lowest"), F.max("highest")).first()
+            if lowest is None:
+                return
+            stored = (
+                self._stored_near(rows)
+                .where(offset.between(lowest, highest))
+                .join(spans, "msg_partition")
+                .where(offset.between(F.col("lowest"), F.col("highest")))
+            )
+            self.append(rows.join(stored.select(*POSITION.names), POSITION.names, "left_anti"))
 
-    def _possible_copies_of(self, rows: DataFrame) -> DataFrame:
-        lowest, highest = rows.agg(F.min("msg_offset"), F.max("msg_offset")).first()
-        return self.read().where(F.col("msg_offset").between(F.lit(lowest), F.lit(highest)))
+    def _stored_near(self, rows: DataFrame) -> DataFrame:
+        """The part of the table in which copies of ``rows`` would lie."""
+        return self.read()

@@ -107,8 +107,7 @@ class KeyedTable:
         return self.spark.read.schema(self._file_schema).parquet(*paths)
 
     def _folders(self) -> list[re.Match]:
-        names = Location(self.spark, self.path).children()
-        folders = [_FOLDER.fullmatch(name) for name in names if not name.startswith(("_", "."))]
+        folders = [_FOLDER.fullmatch(name) for name in Location(self.spark, self.path).children()]
         if not all(folders):
             raise JobError(f"{self.path} holds files that aren't part of a keyed table")
         return folders
@@ -118,9 +117,9 @@ class KeyedTable:
 
     def _folders_in_force(self) -> list[re.Match]:
         """The latest finished full copy and the finished changes after it, oldest first."""
-        found = []
+        table, found = Location(self.spark, self.path), []
         for folder in reversed(self._folders()):
-            if Location(self.spark, f"{self.path}/{folder[0]}/_SUCCESS").exists():
+            if (table / f"{folder[0]}/_SUCCESS").exists():
                 found.append(folder)
                 if folder["kind"] == "full":
                     break

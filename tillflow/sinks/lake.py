@@ -3,26 +3,32 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.times import lake_date
+from tillflow.errors import JobError
 from tillflow.operators.columns import conform, with_nulls_for
 from tillflow.schemas import ENRICHED, POSITION, record
 from tillflow.sinks.append_table import AppendTable
+from tillflow.sinks.folder_swap import FolderSwap
 from tillflow.workspace import new_folder
 
 HOUR_PARTITION = ("year", "month", "day", "hour")
 
+# How Spark spells a null in the name of a partition's folder.
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
-def hour_label() -> Column:
-    """A row's partition as one text, such as 2026/3/31/9. Filters on it prune folders."""
-    parts = (F.coalesce(F.col(name).cast("string"), F.lit("null")) for name in HOUR_PARTITION)
-    return F.concat_ws("/", *parts)
+
+def hour_folder() -> Column:
+    """A row's folder in the lake, such as year=2026/month=3/day=31/hour=9. Filters on it prune."""
+    values = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in HOUR_PARTITION)
+    levels = (F.concat(F.lit(f"{name}="), value) for name, value in zip(HOUR_PARTITION, values))
+    return F.concat_ws("/", *levels)
 
 
 class Lake(AppendTable):
     """Enriched purchases in Parquet folders by year, month, day and hour.
 
     Undated rows go to the null partition. A row that came from the topic also keeps its message's
-    position, by which a replayed batch is recognised; in other rows that is null.
+    position, by which a replayed batch is recognised; in other rows that is null. Only one job may
+    write at a time.
     """
 
     def __init__(self, spark: SparkSession, path: str):
@@ -35,18 +41,45 @@ class Lake(AppendTable):
         lake.append(rows)
         return lake
 
+    def read(self) -> DataFrame:
+        """The rows written so far, with their messages' positions."""
+        self._require_whole()
+        return super().read()
+
     def purchases(self) -> DataFrame:
         """The rows without their messages' positions."""
         return self.read().select(*ENRICHED.names)
 
+    def read_hours(self, folders: DataFrame) -> DataFrame:
+        """The rows in the given hours, a column of ``hour_folder``; no other file is opened."""
+        wanted = folders.agg(F.collect_set(folders.columns[0])).first()[0]
+        return self.read().where(hour_folder().isin(wanted))
+
     def append(self, rows: DataFrame) -> None:
         """Add rows, with or without positions."""
+        self._require_whole()
         super().append(with_nulls_for(rows, POSITION))
 
-    def replace_hours(self, rows: DataFrame) -> None:
-        """Make ``rows`` the content of the hours in which they lie; other hours aren't touched.
+    def replace_hours(self, folders: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the given hours; other hours aren't touched.
 
-        Each task writes one file per hour that it holds, so the caller arranges the rows.
+        ``folders`` must name every hour in which a row lies. Each task writes one file per hour
+        that it holds, so the caller arranges the rows.
         """
-        writer = conform(rows, self.schema).write.option("partitionOverwriteMode", "dynamic")
-        writer.partitionBy(*HOUR_PARTITION).parquet(self.path, mode="overwrite")
+        self._require_whole()
+        swap = FolderSwap.latest(self.spark, self.path).successor()
+        swap.prepare(conform(rows, self.schema).write.partitionBy(*HOUR_PARTITION), folders)
+        swap.finish()
+
+    def recover(self) -> None:
+        """Complete a ``replace_hours`` that was stopped part-way, if there is one."""
+        FolderSwap.latest(self.spark, self.path).finish()
+
+    def _require_whole(self) -> None:
+        if FolderSwap.latest(self.spark, self.path).is_pending():
+            raise JobError(
+                f"hours of {self.path} are being replaced; if that job has stopped, run it again"
+            )
+
+    def _stored_near(self, rows: DataFrame) -> DataFrame:
+        return self.read_hours(rows.select(hour_folder().alias("folder")))

@@ -1,4 +1,6 @@
-"""Looking at folders on whatever file system the cluster uses."""
+"""Files and folders on whatever file system the cluster uses."""
+
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -10,6 +12,14 @@ class Location:
         self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
+    def __str__(self) -> str:
+        return self._path.toString()
+
+    def __truediv__(self, relative: str) -> "Location":
+        child = copy(self)
+        child._path = self._path.suffix(f"/{relative}")
+        return child
+
     def exists(self) -> bool:
         """Whether there is anything at this path."""
         return self._system.exists(self._path)
@@ -19,17 +29,26 @@ class Location:
         return self._system.isFile(self._path)
 
     def children(self) -> list[str]:
-        """The sorted names in this folder; none if it doesn't exist."""
+        """The sorted names in this folder that Spark doesn't hide; none if it doesn't exist."""
         if not self.exists():
             return []
-        return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        names = (entry.getPath().getName() for entry in self._system.listStatus(self._path))
+        return sorted(name for name in names if not name.startswith(("_", ".")))
 
     def touch(self) -> None:
         """Create an empty file unless it is there already."""
         self._system.createNewFile(self._path)
 
+    def move_to(self, target: "Location") -> None:
+        """Give this file or folder another path, which must be unused."""
+        if target.exists():
+            raise FileExistsError(str(target))
+        self._system.mkdirs(target._path.getParent())
+        if not self._system.rename(self._path, target._path):
+            raise OSError(f"can't move {self} to {target}")
+
     def set_modified(self, epoch_millis: int) -> None:
         """Set the modification time, and fail on a file system that silently keeps its own."""
         self._system.setTimes(self._path, epoch_millis, -1)
         if self._system.getFileStatus(self._path).getModificationTime() != epoch_millis:
-            raise OSError(f"can't set the modification time of {self._path.toString()}")
+            raise OSError(f"can't set the modification time of {self}")

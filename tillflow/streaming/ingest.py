@@ -1,22 +1,26 @@
 """The main streaming job: enrich the topic's messages into the lake and the search index."""
 
 import logging
+from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.operators.columns import one_row
 from tillflow.operators.enrich import enrich_messages
 from tillflow.plans.metrics.daily import publish_to_new_store
-from tillflow.schemas import HEARTBEAT, INDEX_DOCUMENT, POSITION, record
+from tillflow.schemas import INDEX_DOCUMENT, POSITION, record
 from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.connector import Connector
+from tillflow.sinks.heartbeat_log import HeartbeatLog
 from tillflow.sinks.lake import Lake
 from tillflow.sources.tables import stream_topic
 from tillflow.streaming.runner import MicroBatch, StreamRun
 from tillflow.workspace import cached, new_folder
 
+DEFAULT_STREAM_ID = 1
+
 log = logging.getLogger(__name__)
 
 
@@ -25,38 +29,23 @@ def index_table(spark: SparkSession, path: str) -> AppendTable:
     return AppendTable(spark, path, record(INDEX_DOCUMENT, POSITION))
 
 
-class Heartbeat:
-    """One job's signs of life, in the table that the health check reads.
-
-    Each job writes under a folder of its own, so that many jobs can share the table.
-    """
-
-    def __init__(self, spark: SparkSession, path: str, stream_id: int):
-        columns = record(HEARTBEAT[1:])
-        self._beats = AppendTable(spark, f"{path}/stream_id={stream_id}", columns)
-
-    def beat(self, batch_id: int) -> None:
-        """Record that a micro-batch has begun."""
-        spark = self._beats.spark
-        self._beats.append(one_row(spark, batch_id=batch_id, beat_at=F.current_timestamp()))
-
-
 def start_ingest(
     purchases: DataFrame,
     run: StreamRun,
     lake: Lake,
     index: AppendTable | Connector | None = None,
-    heartbeat: Heartbeat | None = None,
+    heartbeat: Callable[[int], None] | None = None,
 ) -> StreamingQuery:
     """Write each micro-batch of enriched messages to the lake, then to the index.
 
-    A document's ``doc_key`` is its message's position. After a failure at any point, a restart
-    leaves every message in each sink exactly once, at the same price.
+    ``heartbeat`` is called with the id of each batch as it begins. A document's ``doc_key`` is its
+    message's position. After a failure at any point, a restart leaves every message in each sink
+    exactly once, at the same price.
     """
 
     def write(batch: MicroBatch) -> None:
         if heartbeat:
-            heartbeat.beat(batch.id)
+            heartbeat(batch.id)
         with cached(batch.rows) as rows:
             batch.append(lake, rows)
             if index:
@@ -75,7 +64,7 @@ def stream_enrich_to_lake(spark: SparkSession, data_dir: str) -> DataFrame:
         StreamRun.catch_up(folder),
         lake,
         index_table(spark, f"{folder}/index"),
-        Heartbeat(spark, f"{folder}/heartbeats", stream_id=1),
+        partial(HeartbeatLog(spark, f"{folder}/heartbeats").beat, DEFAULT_STREAM_ID),
     ).awaitTermination()
     return lake.purchases()
 
