@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.plans.buyers import profiles, retention, travel
-from tillflow.plans.lake import compaction, reload, repair
-from tillflow.plans.metrics import breakdowns, daily
+from tillflow.plans.lake import compaction, reindex, reload, repair
+from tillflow.plans.metrics import blind_spots, breakdowns, daily
 from tillflow.plans.models import (
     demand,
     payment_methods,
@@ -14,7 +14,7 @@ from tillflow.plans.models import (
     repeat_purchase,
     segments,
 )
-from tillflow.plans.monitoring import consumers, heartbeats, lake_health, reconcile
+from tillflow.plans.monitoring import capacity, consumers, heartbeats, lake_health, reconcile
 from tillflow.plans.products import also_bought, baskets, prices, sequences, spellings
 from tillflow.plans.sales import channels, rankings, rhythm
 from tillflow.plans.sketches import distinct, distributions
@@ -50,7 +50,8 @@ QUERIES: dict[str, Query] = {
         compaction.lake_compaction,
         reload.topic_merge_into_lake,
         reload.lake_backfill_from_topic,
-        reload.index_upsert_by_purchase,
+        reindex.index_upsert_by_purchase,
+        reindex.index_repair_from_lake,
         repair.lake_deduplicate,
         repair.lake_single_zone_calendar,
         repair.category_backfill,
@@ -60,6 +61,7 @@ QUERIES: dict[str, Query] = {
         daily.daily_metrics_rebuild,
         daily.daily_metrics_incremental,
         daily.daily_metrics_late_repair,
+        blind_spots.daily_job_blind_spots,
         demand.category_demand_forecast,
         payment_methods.payment_method_imputation,
         recommendations.product_recommendations,
@@ -67,6 +69,8 @@ QUERIES: dict[str, Query] = {
         segments.buyer_segments,
         consumers.consumer_lag,
         consumers.topic_offset_gaps,
+        capacity.topic_partition_balance,
+        capacity.drain_capacity_daily,
         heartbeats.stream_health_check,
         heartbeats.health_check_history,
         heartbeats.stream_outages,

@@ -12,7 +12,7 @@ from tillflow.plans.metrics import daily
 from tillflow.plans.monitoring.heartbeats import STALE_AFTER_SECONDS, require_healthy
 from tillflow.plans.topic.drain import DRAIN_GROUP, LANDED, MESSAGES_PER_RUN, Drain
 from tillflow.plans.topic.publish import publish_purchases
-from tillflow.schemas import COMMIT, PENDING_PURCHASE
+from tillflow.schemas import COMMIT, DAILY_METRICS, PENDING_PURCHASE, RAW_DOCUMENT
 from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.heartbeat_log import HeartbeatLog
 from tillflow.sinks.lake import Lake
@@ -37,13 +37,14 @@ def drain(spark: SparkSession, args: Namespace) -> None:
 
 def daily_metrics(spark: SparkSession, args: Namespace) -> None:
     """Publish the metrics of the days since the last run."""
-    lake = options.existing_lake(spark, args).read()
-    store = options.connector_from(args, "store") or daily.metrics_store(spark, args.store)
+    lake = options.existing_lake(spark, args)
+    connector = options.connector_from(args, "store", DAILY_METRICS, "doc_id")
+    store = connector or daily.metrics_store(spark, args.store)
     state = daily.job_state(spark, args.state)
-    if args.rebuild or args.since:
-        daily.publish_days(lake, store, state, args.since)
-    else:
-        daily.publish_new_days(lake, store, state, args.lookback_days)
+    since = args.since
+    if since is None and not args.rebuild:
+        since = daily.resume_date(state.read(), args.lookback_days)
+    daily.publish_days(lake.read_since(since), store, state, since)
 
 
 def repair_metrics(spark: SparkSession, args: Namespace) -> None:
@@ -94,7 +95,8 @@ def add_drain(parser: ArgumentParser) -> None:
 
 def drain_from(spark: SparkSession, args: Namespace) -> Drain:
     """The drain that the options describe."""
-    landing = options.connector_from(args, "landing") or AppendTable(spark, args.landing, LANDED)
+    connector = options.connector_from(args, "landing", RAW_DOCUMENT, "doc_key")
+    landing = connector or AppendTable(spark, args.landing, LANDED)
     return Drain(landing, AppendTable(spark, args.commits, COMMIT), args.group)
 
 

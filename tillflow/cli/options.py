@@ -6,6 +6,7 @@ from collections.abc import Callable
 from datetime import datetime, timezone
 
 from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
 
 from tillflow.errors import JobError
 from tillflow.sinks.connector import Connector
@@ -13,12 +14,13 @@ from tillflow.sinks.lake import Lake
 from tillflow.sources.topic import FileTopic, KafkaTopic
 from tillflow.streaming.runner import StreamRun
 
+Command = Callable[[SparkSession, Namespace], None]
 Commands = _SubParsersAction
 
 _FROM_ENVIRONMENT = "env:"
 
 
-def add_command(commands: Commands, run: Callable[[SparkSession, Namespace], None]) -> ArgumentParser:
+def add_command(commands: Commands, run: Command) -> ArgumentParser:
     """Add a sub-command that takes its name and its help from the function that runs it."""
     name = run.__name__.replace("_", "-")
     parser = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
@@ -62,17 +64,24 @@ def topic_from(spark: SparkSession, args: Namespace) -> KafkaTopic | FileTopic:
 
 
 def add_sink(parser: ArgumentParser, name: str, *, required: bool = True) -> None:
-    """Add the options that name a sink, as a folder or as a connector."""
+    """Add the options that name a sink: a folder, a search index or any other connector."""
     where = parser.add_mutually_exclusive_group(required=required)
     where.add_argument(f"--{name}", metavar="PATH", help=f"keep the {name} in this folder")
+    where.add_argument(f"--{name}-elasticsearch", metavar="INDEX", help="or in this search index")
     where.add_argument(f"--{name}-format", metavar="FORMAT", help="or write it with this connector")
     _add_connector_options(parser, name)
 
 
-def connector_from(args: Namespace, name: str) -> Connector | None:
+def connector_from(
+    args: Namespace, name: str, schema: StructType, id_column: str
+) -> Connector | None:
     """The connector that the options give for a sink; None if they give none."""
-    source_format = getattr(args, f"{name}_format")
-    return source_format and Connector(source_format, dict(getattr(args, f"{name}_option")))
+    options = dict(getattr(args, f"{name}_option"))
+    if index := getattr(args, f"{name}_elasticsearch"):
+        return Connector.elasticsearch(index, schema, id_column, options)
+    if source_format := getattr(args, f"{name}_format"):
+        return Connector(source_format, schema, options)
+    return None
 
 
 def add_trigger(parser: ArgumentParser) -> None:

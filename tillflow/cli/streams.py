@@ -9,6 +9,7 @@ from tillflow.cli import options
 from tillflow.cli.batch import add_drain, drain_from
 from tillflow.operators.enrich import enrich_messages
 from tillflow.plans.topic.reprocess import purchase_price_factor
+from tillflow.schemas import INDEX_DOCUMENT
 from tillflow.sinks.heartbeat_log import HeartbeatLog
 from tillflow.sinks.lake import Lake
 from tillflow.streaming.bursts import Bursts
@@ -48,11 +49,14 @@ _LAKE_JOBS = {
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Enrich the topic's messages into the lake and the search index, until stopped."""
     factor = purchase_price_factor() if args.price_factor == "purchase" else None
+    index = options.connector_from(args, "index", INDEX_DOCUMENT, "doc_key")
+    if args.index:
+        index = index_table(spark, args.index)
     start_ingest(
         enrich_messages(options.topic_from(spark, args).stream(), factor, args.calendar_zone),
         StreamRun(args.checkpoint, args.until_caught_up, args.interval),
         Lake(spark, args.lake),
-        index_table(spark, args.index) if args.index else options.connector_from(args, "index"),
+        index,
         args.heartbeats and partial(HeartbeatLog(spark, args.heartbeats).beat, args.stream_id),
     ).awaitTermination()
 
@@ -85,7 +89,9 @@ def add_commands(commands: options.Commands) -> None:
     options.add_trigger(parser)
     parser.add_argument("--checkpoint", metavar="PATH", required=True)
     parser.add_argument("--heartbeats", metavar="PATH", help="the table that health-check reads")
-    parser.add_argument("--stream-id", type=int, default=DEFAULT_STREAM_ID, help="this job's id there")
+    parser.add_argument(
+        "--stream-id", type=int, default=DEFAULT_STREAM_ID, help="this job's id in the heartbeats"
+    )
     parser.add_argument(
         "--price-factor",
         choices=["message", "purchase"],

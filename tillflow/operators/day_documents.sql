@@ -1,5 +1,7 @@
 -- The daily metrics of a relation `purchases`.
-WITH grouped AS (SELECT *, purchase_date AS group_key FROM purchases WHERE purchase_date IS NOT NULL)
+WITH grouped AS (
+    SELECT *, purchase_date AS group_key FROM purchases WHERE purchase_date IS NOT NULL
+)
 SELECT
     year(group_key)::INT AS year,
     month(group_key)::INT AS month,

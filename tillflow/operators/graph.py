@@ -47,7 +47,8 @@ def page_rank(
         shares = materialize(shares)
         moved = _distance(before, shares)
     on_real_nodes = shares.where(F.col("id") != _JUMP_NODE).agg(F.sum("share")).scalar()
-    return numbered.join(shares, "id").select("node", (F.col("share") / on_real_nodes).alias("score"))
+    score = F.col("share") / on_real_nodes
+    return numbered.join(shares, "id").select("node", score.alias("score"))
 
 
 def _pointing_down(edges: DataFrame) -> DataFrame:

@@ -4,7 +4,8 @@ SELECT
     cents::DOUBLE / 100 AS total_revenue,
     (sign(cents) * ((2 * abs(cents) + amounts) // (2 * amounts)))::DOUBLE / 100 AS average_revenue,
     items::BIGINT AS total_quantity,
-    (sign(items) * ((200 * abs(items) + counted) // (2 * counted)))::DOUBLE / 100 AS average_quantity,
+    (sign(items) * ((200 * abs(items) + counted) // (2 * counted)))::DOUBLE / 100
+        AS average_quantity,
     orders_count,
     distinct_users
 FROM (

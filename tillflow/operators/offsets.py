@@ -1,16 +1,54 @@
-"""Read positions of consumer groups."""
+"""Positions in the topic: those of messages, and those up to which consumer groups have read."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_OFFSET_BLOCK_BITS = 20
+from tillflow.schemas import POSITION
+
+# Two total orders of messages: one that keeps each partition's order, and the order of sending.
+OFFSET_ORDER = ("msg_offset", "msg_partition")
+SENDING_ORDER = ("sent_at", "msg_partition", "msg_offset")
+
+_OFFSET_BLOCK_BITS = 14
+
+
+def position_key() -> Column:
+    """A message's partition and offset as one text, which serves as its document id."""
+    return F.concat_ws("-", *POSITION.names)
+
+
+def has_position() -> Column:
+    """Whether a stored row came from a message rather than from an import."""
+    return F.col("msg_offset").isNotNull()
 
 
 def offset_block() -> Column:
-    """Cut a partition into stretches of about a million offsets, each small enough for a task."""
+    """Cut a partition into stretches of 16,384 offsets, so that a busy one spreads over tasks."""
     return F.shiftright("msg_offset", _OFFSET_BLOCK_BITS)
 
 
+def offset_spans(messages: DataFrame) -> DataFrame:
+    """The ``first_offset`` and ``last_offset`` that ``messages`` have in each partition."""
+    return messages.groupBy("msg_partition").agg(
+        F.min("msg_offset").alias("first_offset"), F.max("msg_offset").alias("last_offset")
+    )
+
+
+def within_spans(messages: DataFrame, spans: DataFrame) -> DataFrame:
+    """The messages inside their partition's span. ``spans`` is read twice.
+
+    The outer bounds of all spans are pushed into the scan, which skips the row groups beyond them.
+    """
+    offset = F.col("msg_offset")
+    lowest, highest = spans.agg(F.min("first_offset"), F.max("last_offset")).first()
+    return (
+        messages.where(offset.between(lowest, highest))
+        .join(spans, "msg_partition")
+        .where(offset.between(F.col("first_offset"), F.col("last_offset")))
+        .select(*messages.columns)
+    )
+
+
 def positions_in_force(commits: DataFrame) -> DataFrame:
     """Per group and partition, the ``committed_offset`` of the latest commit (ties: highest).
 

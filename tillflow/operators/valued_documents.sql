@@ -4,7 +4,8 @@ SELECT
     *,
     CASE WHEN event_at IS NOT NULL THEN try_cast("timestamp"[:10] AS DATE) END AS purchase_date,
     CASE
-        WHEN regexp_full_match(price, ' *[+-]?\d+(\.\d+)? *') THEN try_cast(price AS DECIMAL(28, 12))
+        WHEN regexp_full_match(price, ' *[+-]?\d+(\.\d+)? *')
+        THEN try_cast(price AS DECIMAL(28, 12))
     END AS sent_price,
     round(sent_price * quantity, 2) AS amount,
     trim(array_to_string(

@@ -6,7 +6,8 @@ WITH visits AS (
     FROM ${buyer_rows}
 ),
 days AS (
-    SELECT unnest(generate_series(min(visited), max(visited), INTERVAL 1 DAY))::DATE AS purchase_date
+    SELECT unnest(generate_series(min(visited), max(visited), INTERVAL 1 DAY))::DATE
+        AS purchase_date
     FROM visits
 )
 SELECT

@@ -12,7 +12,7 @@ from tillflow.workspace import materialize, new_folder
 
 TARGET_FILE_BYTES = 128 * 2**20
 
-_FOLDER_OF_FILE = "/({})/[^/]+$".format("/".join(f"{name}=[^/]+" for name in HOUR_PARTITION))
+_FOLDER_OF_FILE = "/({})/[^/]+$".format("/".join(rf"{name}=[\w-]+" for name in HOUR_PARTITION))
 
 
 def files_per_hour(lake: Lake) -> DataFrame:
@@ -37,9 +37,10 @@ def compact(lake: Lake, target_bytes: int = TARGET_FILE_BYTES) -> DataFrame:
     fragmented = sized.where(F.col("files") > F.col("needed"))
     total_bytes = fragmented.agg(F.sum("bytes")).first()[0]
     if total_bytes:
-        tasks = max(math.ceil(total_bytes / target_bytes), lake.spark.sparkContext.defaultParallelism)
-        folders = fragmented.select("folder")
-        lake.replace_hours(folders, _one_task_per_file(lake.read_hours(folders), fragmented, tasks))
+        cores = lake.spark.sparkContext.defaultParallelism
+        tasks = max(math.ceil(total_bytes / target_bytes), cores)
+        rows = _one_task_per_file(lake.read_hours(fragmented), fragmented, tasks)
+        lake.replace_hours(fragmented, rows)
     return found
 
 

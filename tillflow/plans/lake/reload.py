@@ -1,28 +1,23 @@
-"""Bringing the lake and the search index in line with the messages that the topic retains."""
+"""Bringing the lake in line with the messages that the topic retains."""
 
 from datetime import date
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import revenue
 from tillflow.functions.times import lake_date
-from tillflow.operators.columns import with_nulls_for
 from tillflow.operators.enrich import enrich_messages
 from tillflow.operators.grouping import top_per_group
+from tillflow.operators.offsets import SENDING_ORDER, has_position
 from tillflow.operators.purchases import dated, known
-from tillflow.schemas import ENRICHED, POSITION, TIMESTAMP, record
-from tillflow.sinks.keyed_table import KeyedTable
+from tillflow.schemas import POSITION
 from tillflow.sinks.lake import HOUR_PARTITION, Lake, hour_folder
-from tillflow.sources.tables import read_lake, read_table, read_topic
-from tillflow.sources.topic import SENDING_ORDER
-from tillflow.workspace import cached, new_folder
+from tillflow.sources.tables import read_lake, read_topic
+from tillflow.workspace import cached
 
 BACKFILL_FROM = date(2026, 3, 31)
 
-# A keyed document remembers the message it came from, so that an older one can't replace it.
-KEYED_DOCUMENT = record(ENRICHED, POSITION, sent_at=TIMESTAMP)
-
 
 def merge_missing(lake: Lake, messages: DataFrame) -> None:
     """Append the first message of every purchase that the lake doesn't have under any date.
@@ -42,38 +37,18 @@ def backfill(lake: Lake, messages: DataFrame, since: date) -> None:
     """
     lake.recover()
     with cached(dated(enrich_messages(messages), since=since)) as rebuilt:
-        stored = dated(lake.read(), since=since)
+        stored = dated(lake.read_since(since))
         hours = stored.select(*HOUR_PARTITION).union(rebuilt.select(*HOUR_PARTITION)).distinct()
-        lake.replace_hours(hours.select(hour_folder()), rebuilt.hint("rebalance", *HOUR_PARTITION))
-
-
-def keyed_index(spark: SparkSession, path: str) -> KeyedTable:
-    """An index with one document per purchase."""
-    return KeyedTable(spark, path, KEYED_DOCUMENT, ["purchase_id"])
-
-
-def load_documents(index: KeyedTable, documents: DataFrame) -> None:
-    """Fill a keyed index from an append-only one, keeping each purchase's greatest ``doc_key``."""
-    identified = known(documents, "purchase_id")
-    kept = top_per_group(identified, ["purchase_id"], [F.desc("doc_key")], 1)
-    index.replace(with_nulls_for(kept, KEYED_DOCUMENT))
-
-
-def upsert_messages(index: KeyedTable, messages: DataFrame) -> None:
-    """Let each purchase's latest message replace its document, unless that is as recent."""
-    purchases = known(enrich_messages(messages), "purchase_id")
-    latest = top_per_group(purchases, ["purchase_id"], [F.desc(name) for name in SENDING_ORDER], 1)
-    sending = F.struct(*SENDING_ORDER)
-    applied = index.read().where(_from_topic()).select("purchase_id", sending.alias("_applied"))
-    compared = latest.join(applied, "purchase_id", "left")
-    index.upsert(compared.where(F.col("_applied").isNull() | (sending > F.col("_applied"))))
+        lake.replace_hours(
+            hours.withColumn("folder", hour_folder()), rebuilt.hint("rebalance", *HOUR_PARTITION)
+        )
 
 
 def topic_merge_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases that reading the whole topic again adds to a copy of the lake."""
     lake = Lake.holding(read_lake(spark, data_dir))
     merge_missing(lake, read_topic(spark, data_dir))
-    inserted = lake.read().where(_from_topic()).withColumn("purchase_date", lake_date())
+    inserted = lake.read().where(has_position()).withColumn("purchase_date", lake_date())
     return inserted.select(
         "purchase_id", *POSITION.names, "user_id", "purchase_date", "quantity", "total_amount"
     )
@@ -87,18 +62,3 @@ def lake_backfill_from_topic(
     backfill(lake, read_topic(spark, data_dir), since)
     days = lake.read().groupBy(lake_date().alias("purchase_date"))
     return days.agg(F.count("*").alias("row_count"), revenue().alias("revenue"))
-
-
-def index_upsert_by_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The search index keyed by purchase, after the topic was upserted into it."""
-    index = keyed_index(spark, new_folder(spark, "index"))
-    load_documents(index, read_table(spark, data_dir, "purchase_index"))
-    upsert_messages(index, read_topic(spark, data_dir))
-    source = F.when(_from_topic(), "topic").otherwise("index").alias("source")
-    return index.read().select(
-        "purchase_id", source, "timestamp", "user_id", "quantity", "total_amount"
-    )
-
-
-def _from_topic() -> Column:
-    return F.col("msg_offset").isNotNull()

@@ -28,7 +28,7 @@ def metrics_store(spark: SparkSession, path: str) -> KeyedTable:
 
 def job_state(spark: SparkSession, path: str) -> KeyedTable:
     """The last date that each job has processed."""
-    return KeyedTable(spark, path, JOB_STATE, ["job_name"], fold_after=0)
+    return KeyedTable(spark, path, JOB_STATE, ["job_name"])
 
 
 def last_processed_date(state: DataFrame) -> date | None:
@@ -38,6 +38,16 @@ def last_processed_date(state: DataFrame) -> date | None:
     return row[0] if row else None
 
 
+def resume_date(state: DataFrame, lookback_days: int = 0) -> date | None:
+    """Where a scheduled run starts: at the last processed date, or None for the whole history.
+
+    That date is computed again because it was probably still filling up. ``lookback_days`` goes
+    back further, for purchases that arrive late.
+    """
+    last = last_processed_date(state)
+    return None if last is None else last - timedelta(days=lookback_days)
+
+
 def publish_days(
     lake: DataFrame, store: KeyedTable | Connector, state: KeyedTable, since: date | None = None
 ) -> date | None:
@@ -57,18 +67,6 @@ def publish_days(
     return date.fromisoformat(latest)
 
 
-def publish_new_days(
-    lake: DataFrame, store: KeyedTable | Connector, state: KeyedTable, lookback_days: int = 0
-) -> date | None:
-    """The scheduled run: publish from the last processed date on, or everything without one.
-
-    That date is computed again because it was probably still filling up. ``lookback_days`` goes
-    back further, for purchases that arrive late.
-    """
-    last = last_processed_date(state.read())
-    return publish_days(lake, store, state, last and last - timedelta(days=lookback_days))
-
-
 def outdated_days(lake: DataFrame, stored: DataFrame, before: date | None) -> DataFrame:
     """The lake's days before a date that ``stored`` lacks ('insert') or has wrong ('update')."""
     measures = F.struct(*MEASURES.names)
@@ -112,7 +110,7 @@ def daily_metrics_incremental(spark: SparkSession, data_dir: str) -> DataFrame:
     store = _copy_of_store(spark, data_dir)
     state = job_state(spark, new_folder(spark, "state"))
     state.replace(read_table(spark, data_dir, "metrics_state"))
-    publish_new_days(read_lake(spark, data_dir), store, state)
+    publish_days(read_lake(spark, data_dir), store, state, resume_date(state.read()))
     return store.read()
 
 

@@ -1,5 +1,6 @@
 WITH purchases AS (
-    SELECT * FROM ${lake_rows} WHERE purchase_date >= coalesce(${last_processed_date}, purchase_date)
+    SELECT * FROM ${lake_rows}
+    WHERE purchase_date >= coalesce(${last_processed_date}, purchase_date)
 ),
 computed AS ${day_documents}
 SELECT * FROM computed

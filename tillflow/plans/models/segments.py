@@ -1,5 +1,8 @@
 """Segments of buyers by how often, how much and how recently they buy."""
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
@@ -67,5 +70,10 @@ def _fit(buyers: DataFrame, segments: int) -> KMeansModel | None:
     with cached(pooled.select("features", "buyers")) as cells:
         if cells.count() < 2:
             return None
-        runs = [estimator.setSeed(seed).fit(cells) for seed in _SEEDS]
-        return min(runs, key=lambda model: model.summary.trainingCost)
+        in_this_job_group = inheritable_thread_target(cells.sparkSession)
+        with ThreadPoolExecutor() as pool:
+            runs = [
+                pool.submit(in_this_job_group(estimator.fit), cells, {estimator.seed: seed})
+                for seed in _SEEDS
+            ]
+        return min((run.result() for run in runs), key=lambda model: model.summary.trainingCost)

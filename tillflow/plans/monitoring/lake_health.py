@@ -77,9 +77,10 @@ def volume_scores(lake: DataFrame, baseline_days: int = BASELINE_DAYS) -> DataFr
     """Each UTC hour's rows as a z-score against the same hour of the days before; 0 rows count."""
     counts = materialize(_rows_per_hour(lake))
     first, last, hour = F.col("first"), F.col("last"), F.col("hour_number")
+    first_day = F.sequence(first, F.least(last, first + _HOURS_PER_DAY - 1))
     every_hour = (
         counts.agg(F.min(hour).alias("first"), F.max(hour).alias("last"))
-        .withColumn("start", F.explode(F.sequence(first, F.least(last, first + _HOURS_PER_DAY - 1))))
+        .withColumn("start", F.explode(first_day))
         .withColumn("hour_number", F.explode(F.sequence("start", last, F.lit(_HOURS_PER_DAY))))
     )
     days_before = Window.partitionBy("start").orderBy(hour).rowsBetween(-baseline_days, -1)

@@ -6,7 +6,10 @@ WITH items AS (
 ),
 bar AS (SELECT max(basket) AS all_baskets, greatest(3, max(basket) / 1000) AS needed FROM items),
 pairs AS (
-    SELECT basket, [one.product, items.product] AS members, count(*) OVER (PARTITION BY members) AS n
+    SELECT
+        basket,
+        [one.product, items.product] AS members,
+        count(*) OVER (PARTITION BY members) AS n
     FROM items AS one JOIN items USING (basket)
     WHERE one.product < items.product
     QUALIFY n >= (SELECT needed FROM bar)

@@ -6,10 +6,12 @@ WITH owned AS (
 )
 SELECT
     one.product,
-    row_number() OVER (PARTITION BY one.product ORDER BY count(*) DESC, other.product)::INT AS place,
+    row_number() OVER (PARTITION BY one.product ORDER BY count(*) DESC, other.product)::INT
+        AS place,
     other.product AS other_product,
     count(*) AS shared_users,
     count(*) * (SELECT count(DISTINCT user_id) FROM owned) / (one.users * other.users) AS lift
-FROM owned AS one JOIN owned AS other ON one.user_id = other.user_id AND one.product <> other.product
+FROM owned AS one
+JOIN owned AS other ON one.user_id = other.user_id AND one.product <> other.product
 GROUP BY one.product, one.users, other.product, other.users
 QUALIFY place <= 5

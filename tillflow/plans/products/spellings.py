@@ -77,8 +77,9 @@ def _patterns(names: DataFrame) -> DataFrame:
     for lane in _LANES:
         from_left = F.xxhash64(F.lit(lane), "character", position)
         from_right = F.xxhash64(F.lit(lane), "character", position - F.col("length") - 1)
+        prefix = F.bit_xor(from_left).over(so_far)
         suffix = F.bit_xor(from_right).over(name).bitwiseXOR(F.bit_xor(from_right).over(so_far))
-        characters = characters.withColumn(lane, F.bit_xor(from_left).over(so_far).bitwiseXOR(suffix))
+        characters = characters.withColumn(lane, prefix.bitwiseXOR(suffix))
         gap_after.append(F.col(lane))
         replaced.append(F.col(lane).bitwiseXOR(from_left).alias(lane))
     both = F.array(F.struct(*gap_after), F.when(position > 0, F.struct(*replaced)))

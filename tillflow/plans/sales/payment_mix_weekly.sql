@@ -14,6 +14,7 @@ SELECT
     (
         SELECT sum(if(earlier.payment_method = shares.payment_method, earlier.share, 0))
         FROM shares AS earlier
-        WHERE earlier.week_start = shares.week_start - 7 AND earlier.device_type = shares.device_type
+        WHERE earlier.week_start = shares.week_start - 7
+            AND earlier.device_type = shares.device_type
     ) AS previous_share
 FROM shares

@@ -24,7 +24,9 @@ def best_sellers(lake: DataFrame, places: int = 10) -> DataFrame:
 
 def revenue_shares(lake: DataFrame) -> DataFrame:
     """All products by revenue, with their own share and that of all places up to theirs."""
-    products = materialize(known(lake, "product").groupBy("product").agg(revenue().alias("revenue")))
+    products = materialize(
+        known(lake, "product").groupBy("product").agg(revenue().alias("revenue"))
+    )
     cents = to_cents("revenue")
     total = products.agg(F.sum(cents)).scalar()
     ranked = with_running_sums(

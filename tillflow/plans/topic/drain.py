@@ -5,9 +5,16 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.functions.payload import payload_text
 from tillflow.operators.decode import with_raw_id
 from tillflow.operators.grouping import top_per_group
-from tillflow.operators.offsets import group_positions, unread
+from tillflow.operators.offsets import (
+    group_positions,
+    offset_spans,
+    position_key,
+    unread,
+    within_spans,
+)
 from tillflow.schemas import BINARY, COMMIT, POSITION, TEXT, TIMESTAMP, record
 from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.connector import Connector
@@ -26,7 +33,7 @@ class Drain:
     """A consumer group that lands messages first and commits its positions afterwards.
 
     A stop between the two leaves messages landed but unread; the next run finds them in the
-    landing table and only commits them.
+    landing table and only commits them. ``landing`` takes ``LANDED`` rows or raw documents.
     """
 
     def __init__(
@@ -40,27 +47,41 @@ class Drain:
         """The group's ``committed_offset`` per partition."""
         return group_positions(self._commits.read(), self._group)
 
+    def is_settled(self) -> bool:
+        """Whether unread messages can be landed without looking for earlier copies of them."""
+        if isinstance(self.landing, Connector) or not self.landing.exists():
+            return True
+        highest = F.max("msg_offset").alias("msg_offset")
+        last_landed = self.landing.read().groupBy("msg_partition").agg(highest)
+        return unread(last_landed, self.positions()).isEmpty()
+
     def run_once(self, messages: DataFrame, limit: int = MESSAGES_PER_RUN) -> int:
         """Land the next ``limit`` unread messages, one from each partition in turn.
 
-        The choice is made on positions alone, so payloads are never sorted or shuffled.
+        The choice is made on positions alone; payloads are read only around the chosen offsets.
         """
         with cached(self.positions(), measure=True) as positions:
             waiting = unread(messages.select(*POSITION.names), positions)
             turns = top_per_group(waiting, ["msg_partition"], ["msg_offset"], limit)
             chosen = turns.orderBy("place", "msg_partition").limit(limit)
-            return self._land(messages.join(chosen, POSITION.names, "left_semi"))
+            with cached(offset_spans(chosen)) as spans:
+                return self._land(within_spans(messages, spans), settled=False)
+
+    def take_unread(self, messages: DataFrame, *, settled: bool = False) -> int:
+        """Land all unread ``messages``, which must follow on from those taken before.
 
-    def take_unread(self, messages: DataFrame) -> int:
-        """Land all unread ``messages``, which must follow on from those taken before."""
+        A caller that takes many batches asks ``is_settled`` once and passes the answer.
+        """
         with cached(self.positions(), measure=True) as positions:
-            return self._land(unread(messages, positions))
+            return self._land(unread(messages, positions), settled=settled)
 
-    def _land(self, messages: DataFrame) -> int:
+    def _land(self, messages: DataFrame, *, settled: bool) -> int:
+        append = self.landing.append if settled else self.landing.append_missing
+        as_document = {"doc_key": position_key(), "document": payload_text(F.col("payload"))}
         with cached(with_raw_id(messages).select(*LANDED.names)) as rows:
             taken = rows.count()
             if taken:
-                self.landing.append_missing(rows)
+                append(rows.withColumns(as_document))
                 self._commit_past(rows)
         log.info("group %s landed %d messages", self._group, taken)
         return taken
@@ -84,10 +105,10 @@ def drain_from_export(spark: SparkSession, data_dir: str) -> Drain:
     return Drain(AppendTable(spark, f"{folder}/landing", LANDED), commits)
 
 
-def raw_drain_run(spark: SparkSession, data_dir: str) -> DataFrame:
+def raw_drain_run(spark: SparkSession, data_dir: str, limit: int = MESSAGES_PER_RUN) -> DataFrame:
     """What one scheduled run of the drain lands, with the positions that it commits."""
     drain = drain_from_export(spark, data_dir)
-    drain.run_once(read_topic(spark, data_dir))
+    drain.run_once(read_topic(spark, data_dir), limit)
     landed = drain.landing.read().join(drain.positions(), "msg_partition")
     next_offset = F.col("committed_offset").alias("next_offset")
     return landed.select(*POSITION.names, "purchase_id", "payload", next_offset)

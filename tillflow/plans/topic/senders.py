@@ -27,7 +27,7 @@ def fields_in_use(messages: DataFrame) -> DataFrame:
     )
     return (
         with_object(shapes, "members", mark_strings(F.col("example")), MapType(TEXT, TEXT))
-        .select("messages", "first_sent_at", "last_sent_at", F.inline(member_types(F.col("members"))))
+        .select("*", F.inline(member_types(F.col("members"))))
         .groupBy("field_name", "json_type")
         .agg(
             F.col("field_name").isin(PURCHASE.names).alias("declared"),

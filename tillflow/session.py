@@ -1,12 +1,14 @@
 """Spark sessions and their settings. No result depends on any setting made here."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
-_DEFAULTS = {
-    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+# Unlike Spark's default encoding, this one has statistics by which row groups can be skipped.
+_PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
+
+_STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -15,16 +17,19 @@ _DEFAULTS = {
 
 
 def build_session(app_name: str) -> SparkSession:
-    """A session that keeps streaming state on disk and writes timestamps that can be pruned.
+    """A session for an unattended job. Master, memory and packages come from spark-submit."""
+    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+    for name, value in _not_submitted(spark, _PRUNABLE_TIMESTAMPS).items():
+        spark.conf.set(name, value)
+    return spark
+
+
+def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
+    """Let the streams started in the block keep more state than fits in memory.
 
-    Whatever spark-submit or the cluster sets wins over these defaults.
+    A state store that the cluster has chosen is left as it is.
     """
-    spark = SparkSession.builder.appName(app_name).getOrCreate()
-    submitted = spark.sparkContext.getConf()
-    for name, value in _DEFAULTS.items():
-        if not submitted.contains(name):
-            spark.conf.set(name, value)
-    return spark
+    return settings(spark, _not_submitted(spark, _STATE_ON_DISK))
 
 
 @contextmanager
@@ -41,3 +46,8 @@ def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
                 spark.conf.unset(name)
             else:
                 spark.conf.set(name, value)
+
+
+def _not_submitted(spark: SparkSession, defaults: Mapping[str, str]) -> dict[str, str]:
+    submitted = spark.sparkContext.getConf()
+    return {name: value for name, value in defaults.items() if not submitted.contains(name)}

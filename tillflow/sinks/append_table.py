@@ -3,10 +3,10 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.operators.columns import conform, no_rows
+from tillflow.operators.offsets import offset_spans, within_spans
 from tillflow.schemas import POSITION
 from tillflow.session import settings
 from tillflow.sources.files import Location
@@ -19,6 +19,19 @@ _PARTITIONED_WRITE = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
 }
 
+# Parquet checksums its own pages, so on a mounted disk no file needs a .crc file beside it.
+_NO_CHECKSUM_FILES = {
+    "fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "fs.file.impl.disable.cache": "true",
+}
+
+
+def write_partitions(rows: DataFrame, path: str, partition_by: Sequence[str]) -> None:
+    """Add rows to a partitioned folder; each task writes one file per partition that it holds."""
+    with settings(rows.sparkSession, _PARTITIONED_WRITE):
+        writer = rows.write.options(**_NO_CHECKSUM_FILES).partitionBy(*partition_by)
+        writer.parquet(path, mode="append")
+
 
 class AppendTable:
     """A plain Parquet folder with a declared schema, which any Parquet reader can open."""
@@ -37,19 +50,24 @@ class AppendTable:
 
     def read(self) -> DataFrame:
         """The rows written so far; none before the first write."""
-        if not self.exists():
+        return self.read_folders([""] if self.exists() else [])
+
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's existing folders. The others aren't even listed."""
+        if not folders:
             return no_rows(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(self.path).select(*self.schema.names)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return rows.select(*self.schema.names)
 
     def append(self, rows: DataFrame) -> None:
         """Add rows. A small partition gets one file, and a large one is split over many tasks."""
         rows = conform(rows, self.schema)
-        if not self.partition_by:
+        if self.partition_by:
+            balanced = rows.hint("rebalance", *self.partition_by)
+            write_partitions(balanced, self.path, self.partition_by)
+        else:
             rows.write.parquet(self.path, mode="append")
-            return
-        with settings(rows.sparkSession, _PARTITIONED_WRITE):
-            writer = rows.hint("rebalance", *self.partition_by).write
-            writer.partitionBy(*self.partition_by).parquet(self.path, mode="append")
 
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows of those messages that the table doesn't hold yet.
@@ -60,20 +78,8 @@ class AppendTable:
         if not self.exists():
             self.append(rows)
             return
-        offset = F.col("msg_offset")
-        spans = rows.groupBy("msg_partition").agg(
-            F.min(offset).alias("lowest"), F.max(offset).alias("highest")
-        )
-        with cached(spans):
-            lowest, highest = spans.agg(F.min("lowest"), F.max("highest")).first()
-            if lowest is None:
-                return
-            stored = (
-                self._stored_near(rows)
-                .where(offset.between(lowest, highest))
-                .join(spans, "msg_partition")
-                .where(offset.between(F.col("lowest"), F.col("highest")))
-            )
+        with cached(offset_spans(rows)) as spans:
+            stored = within_spans(self._stored_near(rows), spans)
             self.append(rows.join(stored.select(*POSITION.names), POSITION.names, "left_anti"))
 
     def _stored_near(self, rows: DataFrame) -> DataFrame:

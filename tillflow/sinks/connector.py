@@ -3,6 +3,11 @@
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
+
+from tillflow.operators.columns import conform
+
+ELASTICSEARCH_FORMAT = "org.elasticsearch.spark.sql"
 
 
 class Connector:
@@ -12,12 +17,21 @@ class Connector:
     The store replaces a document that it is sent twice, so every kind of write is safe to repeat.
     """
 
-    def __init__(self, source_format: str, options: Mapping[str, str]):
-        self._format = source_format
-        self._options = dict(options)
+    def __init__(self, source_format: str, schema: StructType, options: Mapping[str, str]):
+        self.format = source_format
+        self.schema = schema
+        self.options = dict(options)
+
+    @classmethod
+    def elasticsearch(
+        cls, index: str, schema: StructType, id_column: str, options: Mapping[str, str]
+    ) -> "Connector":
+        """An Elasticsearch index whose documents take their ids from ``id_column``."""
+        target = {"es.resource": index, "es.mapping.id": id_column}
+        return cls(ELASTICSEARCH_FORMAT, schema, {**target, **options})
 
     def upsert(self, rows: DataFrame) -> None:
         """Send the rows from the executors."""
-        rows.write.format(self._format).options(**self._options).mode("append").save()
+        conform(rows, self.schema).write.save(format=self.format, mode="append", **self.options)
 
     append = append_missing = upsert

@@ -1,13 +1,19 @@
-"""Exchanging some of a table's partition folders for new ones, without deleting anything."""
+"""Exchanging some of a table's partition folders for new ones, without deleting anything.
+
+Spark's dynamic partition overwrite deletes a partition before it moves the new files in. A stop
+in between loses the rows of a job that, like compaction, has no other source for them.
+"""
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.sources.files import Location
 
 # Parquet readers skip names that begin with an underscore.
 _SWAPS = "_swaps"
+_PARALLEL_MOVES = 8
 
 log = logging.getLogger(__name__)
 
@@ -15,17 +21,18 @@ log = logging.getLogger(__name__)
 class FolderSwap:
     """One numbered exchange, kept under ``_swaps`` in the table.
 
-    The new partitions are written to ``new``, then the list of folders to exchange to ``plan``.
-    Up to there the table is untouched; from there on, ``finish`` completes the exchange however
-    often it is interrupted. The partitions that were replaced stay in ``old``, in the table's
-    layout, so that a mistaken run can be undone.
+    The new partitions are written to ``new_path``, then ``decide`` records which folders to
+    exchange. Up to there the table is untouched; from there on, ``finish`` completes the exchange
+    however often it is interrupted. The partitions that were replaced stay in ``old``, in the
+    table's layout, so that a mistaken run can be undone.
     """
 
     def __init__(self, spark: SparkSession, table_path: str, number: int):
         self._spark = spark
         self._table_path = table_path
         self._number = number
-        self.path = f"{table_path}/{_SWAPS}/{number:010d}"
+        self._path = f"{table_path}/{_SWAPS}/{number:010d}"
+        self.new_path = f"{self._path}/new"
 
     @classmethod
     def latest(cls, spark: SparkSession, table_path: str) -> "FolderSwap":
@@ -39,29 +46,33 @@ class FolderSwap:
 
     def is_pending(self) -> bool:
         """Whether the exchange is decided but not complete, so that the table is inconsistent."""
-        here = Location(self._spark, self.path)
+        here = Location(self._spark, self._path)
         return (here / "plan/_SUCCESS").exists() and not (here / "_DONE").exists()
 
-    def prepare(self, partitions: DataFrameWriter, folders: DataFrame) -> None:
-        """Write the new ``partitions``, then the relative paths of the ``folders`` to exchange."""
-        partitions.parquet(f"{self.path}/new")
-        folders.write.text(f"{self.path}/plan")
+    def decide(self, folders: DataFrame) -> None:
+        """Record the relative paths of the ``folders`` to exchange."""
+        folders.write.text(f"{self._path}/plan")
 
     def finish(self) -> None:
         """Make those of the planned moves that haven't been made yet."""
         if not self.is_pending():
             return
-        table, here = Location(self._spark, self._table_path), Location(self._spark, self.path)
-        folders = [row.value for row in self._spark.read.text(f"{self.path}/plan").collect()]
+        table, here = Location(self._spark, self._table_path), Location(self._spark, self._path)
+        folders = [row.value for row in self._spark.read.text(f"{self._path}/plan").collect()]
         if not (here / "_SET_ASIDE").exists():
             _move_folders(folders, table, here / "old")
             (here / "_SET_ASIDE").touch()
         _move_folders(folders, here / "new", table)
         (here / "_DONE").touch()
-        log.info("exchanged %d folders; the earlier ones are in %s/old", len(folders), self.path)
+        log.info("exchanged %d folders; the earlier ones are in %s/old", len(folders), self._path)
 
 
 def _move_folders(folders: list[str], source: Location, target: Location) -> None:
-    for folder in folders:
+    def move(folder: str) -> None:
         if (found := source / folder).exists():
             found.move_to(target / folder)
+
+    for parent in {folder.rpartition("/")[0] for folder in folders}:
+        (target / parent).make_folder()
+    with ThreadPoolExecutor(_PARALLEL_MOVES) as pool:
+        list(pool.map(move, folders))

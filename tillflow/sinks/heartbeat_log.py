@@ -4,42 +4,41 @@ from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillflow.operators.columns import no_rows, one_row
-from tillflow.schemas import HEARTBEAT
+from tillflow.operators.columns import one_row
+from tillflow.schemas import HEARTBEAT, LONG, TIMESTAMP, record
 from tillflow.sinks.append_table import AppendTable
 from tillflow.sources.files import Location
 
+_BEAT = record(batch_id=LONG, beat_at=TIMESTAMP)
+
 
 class HeartbeatLog:
     """Heartbeats in Parquet folders by stream and UTC day, so that many jobs can share the log."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
-        self._path = path.rstrip("/")
+        self._table = AppendTable(spark, path, HEARTBEAT)
 
     def beat(self, stream_id: int, batch_id: int, at: datetime | None = None) -> None:
         """Record that a stream has begun a micro-batch, by default just now."""
         at = (at or datetime.now(timezone.utc)).astimezone(timezone.utc)
-        folder = f"{self._path}/stream_id={stream_id}/beat_date={at.date()}"
-        beats = AppendTable(self._spark, folder, HEARTBEAT[1:])
-        beats.append(one_row(self._spark, batch_id=batch_id, beat_at=at))
+        folder = f"{self._table.path}/stream_id={stream_id}/beat_date={at.date()}"
+        beat = one_row(self._spark, batch_id=batch_id, beat_at=at)
+        AppendTable(self._spark, folder, _BEAT).append(beat)
 
     def read(self) -> DataFrame:
         """The whole history."""
-        return AppendTable(self._spark, self._path, HEARTBEAT).read()
+        return self._table.read()
 
     def latest(self) -> DataFrame:
-        """Each stream's last two days that have heartbeats; the rest isn't even listed.
+        """Each stream's last two days that have heartbeats.
 
         Two, because the folder of a new day appears a moment before its first heartbeat.
         """
-        root = Location(self._spark, self._path)
+        root = Location(self._spark, self._table.path)
         days = [
-            f"{self._path}/{stream}/{day}"
+            f"{stream}/{day}"
             for stream in root.children()
             for day in (root / stream).children()[-2:]
         ]
-        if not days:
-            return no_rows(self._spark, HEARTBEAT)
-        reader = self._spark.read.schema(HEARTBEAT).option("basePath", self._path)
-        return reader.parquet(*days).select(*HEARTBEAT.names)
+        return self._table.read_folders(days)

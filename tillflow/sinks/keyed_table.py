@@ -1,15 +1,16 @@
-"""Upserts on plain Parquet."""
+"""Upserts on plain Parquet, for clusters that have no table format installed."""
 
 import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import BooleanType, StructType
+from pyspark.sql.types import StructType
 
 from tillflow.errors import JobError
 from tillflow.operators.columns import conform, no_rows
-from tillflow.schemas import LONG, record
+from tillflow.operators.grouping import top_per_group
+from tillflow.schemas import BOOLEAN, LONG, record
 from tillflow.sources.files import Location
 
 _FOLDER = re.compile(r"(?P<version>\d{10})-(?P<kind>full|changes)(?:-batch-(?P<batch>\d+))?")
@@ -19,9 +20,9 @@ class KeyedTable:
     """A table with one row per key, kept as a full copy followed by folders of changes.
 
     A write adds one numbered folder, which counts once Spark has marked it with ``_SUCCESS``. So an
-    upsert costs only as much as its rows, and a stop at any point leaves the table as it was. After
-    ``fold_after`` upserts the next write is a new full copy; older folders are never read again.
-    Keys must not be null, and only one job may write.
+    upsert costs only as much as its rows, and a stop at any point leaves the table as it was. Every
+    ``fold_after`` upserts are folded into a new full copy; older folders are never read again.
+    Keys must be unique within a write and not null, and only one job may write.
     """
 
     def __init__(
@@ -30,14 +31,13 @@ class KeyedTable:
         path: str,
         schema: StructType,
         key: Sequence[str],
-        fold_after: int = 100,
+        fold_after: int = 30,
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = list(key)
         self._fold_after = fold_after
-        self._file_schema = record(schema, _version=LONG, _live=BooleanType())
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -48,13 +48,17 @@ class KeyedTable:
         folders = self._folders_in_force()
         if not folders:
             return no_rows(self.spark, self.schema)
-        full, *changes = folders
+        full, *upserts = folders
         rows = self._load([full])
-        return (self._apply(rows, self._load(changes)) if changes else rows).select(self.schema.names)
+        if upserts:
+            changes = self._load(upserts)
+            newest = self._newest(changes) if len(upserts) > 1 else changes
+            rows = rows.join(changes, self.key, "left_anti").unionByName(newest.where("_live"))
+        return rows.select(self.schema.names)
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
-        self._write(self._as_changes(rows), "full", self._next_version(), None)
+        self._write("full", self._as_live(rows))
 
     def upsert(
         self, rows: DataFrame, *, removed: DataFrame | None = None, batch_id: int | None = None
@@ -63,17 +67,16 @@ class KeyedTable:
 
         A stream passes its ``batch_id``, so that ``has_applied`` can recognise a replay.
         """
-        folders, version = self._folders_in_force(), self._next_version()
-        changes = self._as_changes(rows)
-        if folders and removed is not None:
+        earlier, changes = self._folders_in_force(), self._as_live(rows)
+        if not earlier:
+            self._write("full", changes, batch_id)
+            return
+        if removed is not None:
             tombstones = removed.select(*self.key, F.lit(False).alias("_live"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        if len(folders) > self._fold_after:
-            changes = changes.withColumn("_version", F.lit(version))
-            folded = self._apply(self.read(), changes)
-            self._write(self._as_changes(folded), "full", version, batch_id)
-        else:
-            self._write(changes, "changes" if folders else "full", version, batch_id)
+        self._write("changes", changes, batch_id)
+        if len(earlier) >= self._fold_after:
+            self._write("full", self._as_live(self.read()), batch_id)
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether this micro-batch has been upserted already."""
@@ -85,26 +88,23 @@ class KeyedTable:
             )
         return batch_id in batches
 
-    def _apply(self, rows: DataFrame, changes: DataFrame) -> DataFrame:
-        row = F.struct(*self.schema.names, "_live")
-        latest = changes.groupBy(self.key).agg(
-            F.max_by(row, F.struct("_version", "_live")).alias("_row")
-        )
-        upserted = latest.select("_row.*").where("_live").select(self.schema.names)
-        untouched = rows.join(changes.select(self.key), self.key, "left_anti")
-        return untouched.select(self.schema.names).unionByName(upserted)
+    def _newest(self, changes: DataFrame) -> DataFrame:
+        latest_first = [F.desc("_version"), F.desc("_live")]
+        return top_per_group(changes, self.key, latest_first, 1).drop("place")
 
-    def _as_changes(self, rows: DataFrame) -> DataFrame:
+    def _as_live(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema).withColumn("_live", F.lit(True))
 
-    def _write(self, rows: DataFrame, kind: str, version: int, batch_id: int | None) -> None:
+    def _write(self, kind: str, rows: DataFrame, batch_id: int | None = None) -> None:
+        version = max((int(folder["version"]) for folder in self._folders()), default=0) + 1
         batch = "" if batch_id is None else f"-batch-{batch_id}"
-        versioned = rows.withColumn("_version", F.lit(version).cast(LONG))
-        versioned.write.parquet(f"{self.path}/{version:010d}-{kind}{batch}")
+        versioned = rows.withColumn("_version", F.lit(version).cast("long"))
+        writer = versioned.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{version:010d}-{kind}{batch}")
 
     def _load(self, folders: list[re.Match]) -> DataFrame:
-        paths = (f"{self.path}/{folder[0]}" for folder in folders)
-        return self.spark.read.schema(self._file_schema).parquet(*paths)
+        reader = self.spark.read.schema(record(self.schema, _live=BOOLEAN, _version=LONG))
+        return reader.parquet(*(f"{self.path}/{folder[0]}" for folder in folders))
 
     def _folders(self) -> list[re.Match]:
         folders = [_FOLDER.fullmatch(name) for name in Location(self.spark, self.path).children()]
@@ -112,9 +112,6 @@ class KeyedTable:
             raise JobError(f"{self.path} holds files that aren't part of a keyed table")
         return folders
 
-    def _next_version(self) -> int:
-        return max((int(folder["version"]) for folder in self._folders()), default=0) + 1
-
     def _folders_in_force(self) -> list[re.Match]:
         """The latest finished full copy and the finished changes after it, oldest first."""
         table, found = Location(self.spark, self.path), []

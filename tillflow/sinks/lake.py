@@ -1,13 +1,17 @@
 """The lake of enriched purchases."""
 
+from collections.abc import Sequence
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.errors import JobError
 from tillflow.operators.columns import conform, with_nulls_for
 from tillflow.schemas import ENRICHED, POSITION, record
-from tillflow.sinks.append_table import AppendTable
+from tillflow.sinks.append_table import AppendTable, write_partitions
 from tillflow.sinks.folder_swap import FolderSwap
+from tillflow.sources.files import Location
 from tillflow.workspace import new_folder
 
 HOUR_PARTITION = ("year", "month", "day", "hour")
@@ -18,8 +22,10 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 def hour_folder() -> Column:
     """A row's folder in the lake, such as year=2026/month=3/day=31/hour=9. Filters on it prune."""
-    values = (F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)) for name in HOUR_PARTITION)
-    levels = (F.concat(F.lit(f"{name}="), value) for name, value in zip(HOUR_PARTITION, values))
+    levels = (
+        F.concat(F.lit(f"{name}="), F.coalesce(F.col(name).cast("string"), F.lit(_NULL_PARTITION)))
+        for name in HOUR_PARTITION
+    )
     return F.concat_ws("/", *levels)
 
 
@@ -41,34 +47,51 @@ class Lake(AppendTable):
         lake.append(rows)
         return lake
 
-    def read(self) -> DataFrame:
-        """The rows written so far, with their messages' positions."""
-        self._require_whole()
-        return super().read()
-
     def purchases(self) -> DataFrame:
         """The rows without their messages' positions."""
         return self.read().select(*ENRICHED.names)
 
-    def read_hours(self, folders: DataFrame) -> DataFrame:
-        """The rows in the given hours, a column of ``hour_folder``; no other file is opened."""
-        wanted = folders.agg(F.collect_set(folders.columns[0])).first()[0]
-        return self.read().where(hour_folder().isin(wanted))
+    def read_folders(self, folders: Sequence[str]) -> DataFrame:
+        self._require_whole()
+        return super().read_folders(folders)
+
+    def read_since(self, first: date | None) -> DataFrame:
+        """The rows dated ``first`` or later, without listing the files of earlier days."""
+        if first is None:
+            return self.read()
+        root, parent, folders = Location(self.spark, self.path), "", []
+        for level, bound in (("year", first.year), ("month", first.month), ("day", first.day)):
+            for name in (root / parent).children():
+                value = name.removeprefix(f"{level}=")
+                if value.isdigit() and int(value) > bound:
+                    folders.append(parent + name)
+            parent += f"{level}={bound}/"
+        if (root / parent).exists():
+            folders.append(parent)
+        return self.read_folders(folders)
+
+    def read_hours(self, hours: DataFrame) -> DataFrame:
+        """The rows in the hours named by column ``folder``; no other file is opened."""
+        wanted = hours.agg(F.collect_set("folder")).first()[0]
+        # As text, thousands of values reach the JVM in one call. They are made of numbers only.
+        is_wanted = F.expr("_folder IN ('" + "', '".join(wanted) + "')")
+        return self.read().withColumn("_folder", hour_folder()).where(is_wanted).drop("_folder")
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, with or without positions."""
         self._require_whole()
         super().append(with_nulls_for(rows, POSITION))
 
-    def replace_hours(self, folders: DataFrame, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the given hours; other hours aren't touched.
+    def replace_hours(self, hours: DataFrame, rows: DataFrame) -> None:
+        """Make ``rows`` the whole content of the hours named by column ``folder``.
 
-        ``folders`` must name every hour in which a row lies. Each task writes one file per hour
-        that it holds, so the caller arranges the rows.
+        Other hours aren't touched, and no row may lie in one of them. Each task writes one file
+        per hour that it holds, so the caller arranges the rows.
         """
         self._require_whole()
         swap = FolderSwap.latest(self.spark, self.path).successor()
-        swap.prepare(conform(rows, self.schema).write.partitionBy(*HOUR_PARTITION), folders)
+        write_partitions(conform(rows, self.schema), swap.new_path, HOUR_PARTITION)
+        swap.decide(hours.select("folder"))
         swap.finish()
 
     def recover(self) -> None:

@@ -9,7 +9,7 @@ class Location:
     """A file or folder, reached through the session's Hadoop configuration."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._path = spark._jvm.org.apache.hadoop.fs.Path(path)
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
         self._system = self._path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __str__(self) -> str:
@@ -39,11 +39,14 @@ class Location:
         """Create an empty file unless it is there already."""
         self._system.createNewFile(self._path)
 
+    def make_folder(self) -> None:
+        """Create this folder and any missing ones above it."""
+        self._system.mkdirs(self._path)
+
     def move_to(self, target: "Location") -> None:
-        """Give this file or folder another path, which must be unused."""
+        """Give this file or folder an unused path in a folder that exists."""
         if target.exists():
             raise FileExistsError(str(target))
-        self._system.mkdirs(target._path.getParent())
         if not self._system.rename(self._path, target._path):
             raise OSError(f"can't move {self} to {target}")
 

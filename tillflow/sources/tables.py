@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillflow import schemas
 from tillflow.sources.topic import FileTopic
 
-_SCHEMAS = {
+TABLE_SCHEMAS = {
     "purchase_topic": schemas.MESSAGE,
     "purchase_lake": schemas.ENRICHED,
     "purchase_index": schemas.INDEX_DOCUMENT,
@@ -22,7 +22,7 @@ _BATCH_BYTES_PER_CORE = 128 * 2**20
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One exported table, by its declared schema."""
-    return spark.read.schema(_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
 def read_lake(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,9 +1,6 @@
 """The purchase topic, on a Kafka cluster or as Parquet files. Both give ``MESSAGE`` rows."""
 
-import math
-import re
-import time
-from collections.abc import Mapping, Sequence
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,9 +9,8 @@ from tillflow.operators.columns import conform, with_nulls_for
 from tillflow.schemas import MESSAGE
 from tillflow.sources.files import Location
 
-# Orders in which stored messages can be replayed: each partition by offset, or all by sending time.
-OFFSET_ORDER = ("msg_offset", "msg_partition")
-SENDING_ORDER = ("sent_at", "msg_partition", "msg_offset")
+# A busy partition is split into tasks of this size, and a micro-batch has one task per core.
+MESSAGES_PER_TASK = 1_000_000
 
 # Delivery settings for publishing: wait for all replicas, retry five times, batch for 10 ms.
 _DELIVERY = {"kafka.acks": "all", "kafka.retries": "5", "kafka.linger.ms": "10"}
@@ -28,9 +24,8 @@ _KAFKA_COLUMNS = {
     "timestampType": "timestamp_type",
 }
 
-_MESSAGES_PER_FILE = 1_000_000
+# The low bits of a monotonically increasing id count the rows within their task.
 _ROW_IN_TASK_MASK = 2**33 - 1
-_PART_FILE = re.compile(r"part-(\d+)-[^/]*[-.]c(\d+)\.[^/]*$")
 
 
 def from_kafka_records(records: DataFrame) -> DataFrame:
@@ -43,7 +38,12 @@ class KafkaTopic:
 
     def __init__(self, spark: SparkSession, name: str, options: Mapping[str, str]):
         self._spark = spark
-        self._read_options = {"subscribe": name, "startingOffsets": "earliest", **options}
+        self._read_options = {
+            "subscribe": name,
+            "startingOffsets": "earliest",
+            "maxRecordsPerPartition": MESSAGES_PER_TASK,
+            **options,
+        }
         self._write_options = {"topic": name, **_DELIVERY, **options}
 
     def read(self) -> DataFrame:
@@ -53,7 +53,8 @@ class KafkaTopic:
 
     def stream(self) -> DataFrame:
         """The messages as a stream, from the earliest unless a checkpoint says otherwise."""
-        reader = self._spark.readStream.format("kafka")
+        per_batch = self._spark.sparkContext.defaultParallelism * MESSAGES_PER_TASK
+        reader = self._spark.readStream.format("kafka").option("maxOffsetsPerTrigger", per_batch)
         return from_kafka_records(reader.load(**self._read_options))
 
     def publish(self, payloads: DataFrame) -> None:
@@ -100,39 +101,3 @@ class FileTopic:
         if not Location(self._spark, self._path).exists():
             return 0
         return self.read().agg(F.coalesce(F.max("msg_offset") + 1, F.lit(0))).first()[0]
-
-
-def replay(
-    messages: DataFrame,
-    path: str,
-    *,
-    batches: int = 3,
-    batch_size: int | None = None,
-    order: Sequence[str] = OFFSET_ORDER,
-) -> FileTopic:
-    """Lay stored messages out under ``path`` as a topic that streams them in ``order``.
-
-    An export keeps no order, while some jobs rely on the one a broker guarantees. A micro-batch
-    holds at most ``batch_size`` messages; without that, there are about ``batches`` of them.
-    """
-    spark = messages.sparkSession
-    total = max(messages.count(), 1)
-    per_batch = batch_size or math.ceil(total / batches)
-    files_per_batch = math.ceil(per_batch / _MESSAGES_PER_FILE)
-    per_file = per_batch // files_per_batch
-    (
-        messages.repartitionByRange(math.ceil(total / _MESSAGES_PER_FILE), *order)
-        .sortWithinPartitions(*order)
-        .write.option("maxRecordsPerFile", per_file)
-        .parquet(path)
-    )
-    _stamp_in_written_order(spark, path)
-    return FileTopic(spark, path, {"maxFilesPerTrigger": str(files_per_batch), "maxFileAge": "999d"})
-
-
-def _stamp_in_written_order(spark: SparkSession, path: str) -> None:
-    # A file stream goes by modification time, and tasks finish in any order.
-    parts = [match for name in Location(spark, path).children() if (match := _PART_FILE.match(name))]
-    parts.sort(key=lambda match: (int(match[1]), int(match[2])))
-    for second, part in enumerate(parts, start=int(time.time()) - len(parts)):
-        Location(spark, f"{path}/{part[0]}").set_modified(second * 1000)

@@ -49,14 +49,14 @@ class Bursts(StreamJob):
         return run.for_each_batch(sightings.select(*_SIGHTING.names), self._write)
 
     def _write(self, batch: MicroBatch) -> None:
-        with cached(batch.rows) as sightings:
+        with cached(batch.rows) as sightings, cached(_slots_around(sightings)) as slots:
             self._seen.append(sightings)
-            with cached(_slots_around(sightings)) as slots:
-                days = slots.agg(F.collect_set(_day_of_slot())).first()[0]
-                recent = self._seen.read().where(F.col("day").isin(days))
-                steps = _count_steps(recent.join(slots, _BUYER_SLOT))
-                with cached(steps) as steps:
-                    self.table.upsert(_counts(steps).where(F.col("purchases") >= self._min_purchases))
+            with cached(_count_steps(self._seen_in(slots))) as steps:
+                self.table.upsert(_counts(steps).where(F.col("purchases") >= self._min_purchases))
+
+    def _seen_in(self, slots: DataFrame) -> DataFrame:
+        days = slots.agg(F.collect_set(_day_of_slot())).first()[0]
+        return self._seen.read().where(F.col("day").isin(days)).join(slots, _BUYER_SLOT)
 
 
 def stream_purchase_bursts(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,8 +4,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.plans.topic.drain import Drain, drain_from_export
+from tillflow.sources.replay import replay
 from tillflow.sources.tables import read_topic
-from tillflow.sources.topic import replay
 from tillflow.streaming.runner import MicroBatch, StreamRun
 from tillflow.workspace import new_folder
 
@@ -23,14 +23,14 @@ def catch_up(
     ``max_batches`` stops part-way; the next call with the same checkpoint goes on from there.
     """
     landed: list[int] = []
-    stopped = False
+    settled, stopped = drain.is_settled(), False
 
     def land(batch: MicroBatch) -> None:
         nonlocal stopped
         if len(landed) == max_batches:
             stopped = True
             raise _BatchesUsedUp(f"stopping after {max_batches} batches, as asked")
-        landed.append(drain.take_unread(batch.rows))
+        landed.append(drain.take_unread(batch.rows, settled=settled))
 
     try:
         run.for_each_batch(messages, land).awaitTermination()

@@ -7,12 +7,13 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.functions.money import from_cents, to_cents
 from tillflow.functions.times import HOUR, MINUTE, seconds_between, slot_of, slot_start
 from tillflow.operators.columns import conform
+from tillflow.operators.offsets import SENDING_ORDER
+from tillflow.operators.purchases import timed_sales
 from tillflow.schemas import DOUBLE, LONG, TIMESTAMP, record
 from tillflow.sinks.append_table import AppendTable
+from tillflow.sources.replay import replay
 from tillflow.sources.tables import read_topic
-from tillflow.sources.topic import SENDING_ORDER, replay
 from tillflow.streaming.job import StreamJob
-from tillflow.streaming.live_sales import timed_sales
 from tillflow.streaming.runner import StreamRun
 from tillflow.workspace import new_folder
 

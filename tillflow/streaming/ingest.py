@@ -5,10 +5,10 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.operators.enrich import enrich_messages
+from tillflow.operators.offsets import position_key
 from tillflow.plans.metrics.daily import publish_to_new_store
 from tillflow.schemas import INDEX_DOCUMENT, POSITION, record
 from tillflow.sinks.append_table import AppendTable
@@ -49,7 +49,7 @@ def start_ingest(
         with cached(batch.rows) as rows:
             batch.append(lake, rows)
             if index:
-                batch.append(index, rows.withColumn("doc_key", F.concat_ws("-", *POSITION.names)))
+                batch.append(index, rows.withColumn("doc_key", position_key()))
         log.info("wrote batch %d", batch.id)
 
     return run.for_each_batch(purchases, write)

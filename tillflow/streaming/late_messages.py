@@ -12,8 +12,8 @@ from tillflow.operators.purchases import timed
 from tillflow.schemas import DOUBLE, POSITION, TEXT, TIMESTAMP, record
 from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.keyed_table import KeyedTable
+from tillflow.sources.replay import replay
 from tillflow.sources.tables import read_topic
-from tillflow.sources.topic import replay
 from tillflow.streaming.job import StreamJob
 from tillflow.streaming.runner import MicroBatch, StreamRun
 from tillflow.workspace import cached, new_folder
@@ -35,7 +35,7 @@ class LateMessages(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, tolerance: int = HOUR):
         super().__init__(spark, folder)
         self.table = AppendTable(spark, f"{folder}/late", LATE_MESSAGE)
-        self._fronts = KeyedTable(spark, f"{folder}/fronts", _FRONT, ["msg_partition"], fold_after=0)
+        self._fronts = KeyedTable(spark, f"{folder}/fronts", _FRONT, ["msg_partition"])
         self._tolerance = tolerance
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -45,7 +45,8 @@ class LateMessages(StreamJob):
     def _write(self, batch: MicroBatch) -> None:
         if self._fronts.has_applied(batch.id):
             return
-        with cached(self._fronts.read().unionByName(batch.rows, allowMissingColumns=True)) as events:
+        earlier = self._fronts.read()
+        with cached(earlier.unionByName(batch.rows, allowMissingColumns=True)) as events:
             batch.append(self.table, self._late_among(events))
             fronts = events.groupBy("msg_partition").agg(
                 F.max("msg_offset").alias("msg_offset"), F.max("event_at").alias("event_at")

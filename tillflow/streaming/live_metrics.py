@@ -15,12 +15,12 @@ from tillflow.operators.metrics import (
     totals,
     with_sums_and_means,
 )
-from tillflow.operators.purchases import dated
+from tillflow.operators.purchases import dated, timed_sales
 from tillflow.schemas import DATE, LONG, record
+from tillflow.session import state_on_disk
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.tables import read_lake, stream_topic
 from tillflow.streaming.job import StreamJob
-from tillflow.streaming.live_sales import timed_sales
 from tillflow.streaming.runner import MicroBatch, StreamRun
 from tillflow.streaming.sightings import first_sightings
 from tillflow.workspace import cached, new_folder
@@ -45,7 +45,8 @@ class LiveDailyMetrics(StreamJob):
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         news = first_sightings(_facts(messages), ["purchase_date", "kind", "id"], *totals())
-        return run.for_each_batch(news, self._write, "update")
+        with state_on_disk(messages.sparkSession):
+            return run.for_each_batch(news, self._write, "update")
 
     def result(self) -> DataFrame:
         return as_day_documents(with_sums_and_means(self.table.read()))

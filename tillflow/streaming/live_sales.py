@@ -12,8 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.money import revenue
 from tillflow.functions.text import or_unknown, tidy_name
-from tillflow.operators.decode import decode
-from tillflow.operators.purchases import timed, with_amount
+from tillflow.operators.purchases import timed_sales
 from tillflow.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, record
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.tables import stream_topic
@@ -27,11 +26,6 @@ CATEGORY_HOUR = record(
 COUNTRY_WINDOW = record(window_start=TIMESTAMP, country=TEXT, messages=LONG, revenue=DOUBLE)
 
 
-def timed_sales(messages: DataFrame, *fields: str) -> DataFrame:
-    """The messages that have an ``event_at``, with their ``total_amount`` and ``fields``."""
-    return with_amount(timed(decode(messages, ["timestamp", "price", "quantity", *fields])))
-
-
 class _WindowedSales(StreamJob):
     """Upserts the whole totals of the windows that a batch changed, so a replay does no harm."""
 

@@ -19,7 +19,9 @@ from tillflow.workspace import new_folder
 # A price is suspect if it is more than this many times above or below the usual one.
 SUSPECT_RATIO = 2
 
-PRICE_ALERT = record(POSITION, purchase_id=TEXT, product=TEXT, sent_price=DOUBLE, usual_price=DOUBLE)
+PRICE_ALERT = record(
+    POSITION, purchase_id=TEXT, product=TEXT, sent_price=DOUBLE, usual_price=DOUBLE
+)
 _USUAL_PRICE = record(product=TEXT, usual_price=DOUBLE)
 
 
@@ -49,7 +51,7 @@ class PriceCheck(StreamJob):
 
     def refresh_prices(self) -> None:
         """Take the usual prices from the lake anew; the next batch is judged by them."""
-        self._prices.replace(usual_prices(self._lake).withColumnRenamed("unit_price", "usual_price"))
+        self._prices.replace(usual_prices(self._lake).toDF(*_USUAL_PRICE.names))
 
     def _write(self, batch: MicroBatch) -> None:
         usual = F.col("usual_price")

@@ -7,8 +7,8 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.schemas import LONG, MESSAGE, TIMESTAMP, record
 from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.keyed_table import KeyedTable
+from tillflow.sources.replay import replay
 from tillflow.sources.tables import read_topic
-from tillflow.sources.topic import replay
 from tillflow.streaming.job import StreamJob
 from tillflow.streaming.runner import MicroBatch, StreamRun
 from tillflow.workspace import cached, new_folder
@@ -30,7 +30,8 @@ class Archive(StreamJob):
     def __init__(self, spark: SparkSession, folder: str):
         super().__init__(spark, folder)
         self.messages = AppendTable(spark, f"{folder}/messages", MESSAGE)
-        self.table = KeyedTable(spark, f"{folder}/progress", PROGRESS, ["batch_id", "msg_partition"])
+        key = ["batch_id", "msg_partition"]
+        self.table = KeyedTable(spark, f"{folder}/progress", PROGRESS, key)
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         return run.for_each_batch(messages, self._write)

@@ -49,4 +49,5 @@ class Quarantine(StreamJob):
 
 def topic_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that fail validation, with the reason and their raw bytes."""
-    return Quarantine(spark, new_folder(spark, "quarantine")).catch_up(stream_topic(spark, data_dir))
+    job = Quarantine(spark, new_folder(spark, "quarantine"))
+    return job.catch_up(stream_topic(spark, data_dir))

@@ -5,11 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.enrich import enrich_messages
+from tillflow.operators.offsets import SENDING_ORDER
 from tillflow.schemas import POSITION
 from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.lake import Lake
+from tillflow.sources.replay import replay
 from tillflow.sources.tables import read_topic
-from tillflow.sources.topic import SENDING_ORDER, replay
 from tillflow.streaming.ingest import index_table, start_ingest
 from tillflow.streaming.runner import StreamRun
 from tillflow.workspace import new_folder

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.operators.decode import decode
+from tillflow.operators.offsets import position_key
 from tillflow.operators.purchases import with_amount
 from tillflow.schemas import DOUBLE, INT, POSITION, TEXT, record
+from tillflow.session import state_on_disk
 from tillflow.sinks.append_table import AppendTable
 from tillflow.sources.tables import stream_topic
 from tillflow.streaming.job import StreamJob
@@ -32,14 +34,16 @@ class RetryFilter(StreamJob):
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         fields = ["purchase_id", "timestamp", "user_id", "price", "quantity"]
-        own_position = F.concat_ws("-", *POSITION.names).cast("binary")
+        own_position = position_key().cast("binary")
         digest = F.unhex(F.sha2("payload", 256))
         purchases = with_amount(decode(messages, fields)).withColumn(
             "identity", F.when(F.col("purchase_id").isNull(), own_position).otherwise(digest)
         )
-        any_copy = F.any_value(F.struct(*VERSION.names)).alias("copy")
-        firsts = first_sightings(purchases, ["identity"], any_copy).select("copy.*")
-        return run.for_each_batch(firsts, self._write, "update")
+        # A replayed batch must pick the same copy, since stored rows are recognised by position.
+        lowest_copy = F.min(F.struct(*VERSION.names)).alias("copy")
+        firsts = first_sightings(purchases, ["identity"], lowest_copy).select("copy.*")
+        with state_on_disk(messages.sparkSession):
+            return run.for_each_batch(firsts, self._write, "update")
 
     def _write(self, batch: MicroBatch) -> None:
         with cached(batch.rows) as firsts:

@@ -6,11 +6,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.money import revenue
 from tillflow.functions.times import MINUTE, seconds_between, slot_of
+from tillflow.operators.purchases import timed_sales
 from tillflow.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, record
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.tables import stream_topic
 from tillflow.streaming.job import StreamJob
-from tillflow.streaming.live_sales import timed_sales
 from tillflow.streaming.runner import MicroBatch, StreamRun
 from tillflow.workspace import cached, new_folder
 
@@ -36,7 +36,8 @@ class Sessions(StreamJob):
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         purchases = timed_sales(messages, "user_id").where(F.col("user_id").isNotNull())
-        return run.for_each_batch(purchases.select("user_id", "event_at", "total_amount"), self._write)
+        columns = ["user_id", "event_at", "total_amount"]
+        return run.for_each_batch(purchases.select(columns), self._write)
 
     def _write(self, batch: MicroBatch) -> None:
         if self.table.has_applied(batch.id):
@@ -48,7 +49,7 @@ class Sessions(StreamJob):
                 self.table.upsert(sessions, removed=absorbed, batch_id=batch.id)
 
     def _spans(self, purchases: DataFrame) -> DataFrame:
-        """One span per buyer and slot. A slot is too short for a pause, and bounds a buyer's rows."""
+        """One span per buyer and slot. Slots are too short for a pause and bound a buyer's rows."""
         slot = slot_of(F.col("event_at"), self._max_pause)
         spans = purchases.groupBy("user_id", slot).agg(
             F.min("event_at").alias("session_start"),

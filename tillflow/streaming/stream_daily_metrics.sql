@@ -1,4 +1,6 @@
-WITH streamed AS (SELECT purchase_date, purchase_id, user_id, quantity, amount FROM ${topic_messages}),
+WITH streamed AS (
+    SELECT purchase_date, purchase_id, user_id, quantity, amount FROM ${topic_messages}
+),
 purchases AS (
     SELECT * FROM streamed
     UNION ALL
