@@ -108,6 +108,7 @@ def _lake(random: Random) -> list[dict]:
         *[all_unknown] * 2,
         lake_row(purchase_id="no-such-date", month=2, day=30, hour=24),
         lake_row("2026-03-02T10:05:00", purchase_id="no-offset", country="JPN"),
+        lake_row(purchase_id="alone", user_id="once", product="Kite", category="Toys"),
         lake_row("2026-03-20T09:00:00+00:00", quantity=None, total_amount=None),
     ]
 

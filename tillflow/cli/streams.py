@@ -12,38 +12,11 @@ from tillflow.plans.topic.reprocess import purchase_price_factor
 from tillflow.schemas import INDEX_DOCUMENT
 from tillflow.sinks.heartbeat_log import HeartbeatLog
 from tillflow.sinks.lake import Lake
-from tillflow.streaming.bursts import Bursts
+from tillflow.streaming.catalog import LAKE_JOBS, TOPIC_JOBS
 from tillflow.streaming.catch_up import catch_up
-from tillflow.streaming.closed_hours import ClosedHourRevenue
 from tillflow.streaming.ingest import DEFAULT_STREAM_ID, index_table, start_ingest
 from tillflow.streaming.job import StreamJob
-from tillflow.streaming.late_messages import LateMessages
-from tillflow.streaming.lifetime_totals import LifetimeTotals
-from tillflow.streaming.live_metrics import LiveDailyMetrics
-from tillflow.streaming.live_sales import HourlyCategoryRevenue, SlidingCountrySales
-from tillflow.streaming.price_check import PriceCheck
-from tillflow.streaming.progress import Archive
-from tillflow.streaming.quarantine import Quarantine
-from tillflow.streaming.retries import RetryFilter
 from tillflow.streaming.runner import StreamRun
-from tillflow.streaming.sessions import Sessions
-
-_TOPIC_JOBS = {
-    "archive": Archive,
-    "bursts": Bursts,
-    "closed-hours": ClosedHourRevenue,
-    "country-sales": SlidingCountrySales,
-    "hourly-revenue": HourlyCategoryRevenue,
-    "late-messages": LateMessages,
-    "quarantine": Quarantine,
-    "retries": RetryFilter,
-    "sessions": Sessions,
-}
-_LAKE_JOBS = {
-    "daily-metrics": LiveDailyMetrics,
-    "lifetime-totals": LifetimeTotals,
-    "price-check": PriceCheck,
-}
 
 
 def ingest(spark: SparkSession, args: Namespace) -> None:
@@ -116,12 +89,12 @@ def add_commands(commands: options.Commands) -> None:
 
 
 def _add_job(parser: ArgumentParser) -> None:
-    parser.add_argument("job", choices=sorted({**_TOPIC_JOBS, **_LAKE_JOBS}))
+    parser.add_argument("job", choices=sorted({**TOPIC_JOBS, **LAKE_JOBS}))
     parser.add_argument("--folder", required=True, help="holds the job's tables and checkpoint")
     options.add_lake(parser, required=False)
 
 
 def _job_from(spark: SparkSession, args: Namespace) -> StreamJob:
-    if args.job in _LAKE_JOBS:
-        return _LAKE_JOBS[args.job](spark, args.folder, options.existing_lake(spark, args).read())
-    return _TOPIC_JOBS[args.job](spark, args.folder)
+    if args.job in LAKE_JOBS:
+        return LAKE_JOBS[args.job](spark, args.folder, options.existing_lake(spark, args).read())
+    return TOPIC_JOBS[args.job](spark, args.folder)
