@@ -52,6 +52,12 @@ def test_text_that_looks_like_a_member_is_left_alone(spark):
     assert decoded(spark, [payload], "product", "price") == [('say "price": 1.50, café', "2.50")]
 
 
+def test_digits_are_not_taken_from_a_nested_or_overridden_member(spark):
+    payloads = [b'{"old": {"price": 1.10}, "price": 2.50}', b'{"price": 1.10, "price": 2.50}']
+
+    assert decoded(spark, payloads, "price") == [("2.50",)] * 2
+
+
 def test_a_quantity_of_the_wrong_type_spares_the_other_fields(spark):
     values = ['"2"', "2.0", "3000000000", "true", "[1]", '{"price": "9"}', '""']
     payloads = [f'{{"user_id": 1, "quantity": {value}, "price": 5}}'.encode() for value in values]

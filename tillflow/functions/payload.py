@@ -1,7 +1,5 @@
 """Reading and writing the JSON of a message."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType
@@ -9,10 +7,7 @@ from pyspark.sql.types import ArrayType, DataType
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
 _JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-
-# Whole numbers and everyday prices, which come through a double with the digits they had.
-_STABLE_NUMBER = r"(?:0|-?[1-9]\d*+|-?[1-9]\d{0,6}+\.\d[1-9]?)"
-_UNSTABLE_MEMBER = rf":(?<!\d:)\s*+(?=[-\d])(?!{_STABLE_NUMBER}[,}}])"
+_PRINTED_DOUBLE = r"\A-?\d+\.\d+(?:E-?\d+)?\z"
 
 _TYPE_BY_FIRST_CHARACTER = {
     "'": "string",
@@ -28,6 +23,11 @@ def payload_text(payload: Column) -> Column:
     return F.try_validate_utf8(payload.cast("string"))
 
 
+def payload_digest(payload: Column) -> Column:
+    """The 32 bytes of SHA-256 that stand for a payload wherever payloads are compared."""
+    return F.unhex(F.sha2(payload, 256))
+
+
 def to_payload(fields: Column) -> Column:
     """A struct as UTF-8 JSON in which nulls are written out."""
     return F.to_json(fields, {"ignoreNullFields": "false"}).cast("binary")
@@ -46,15 +46,20 @@ def only_value(padded: Column) -> Column:
     return F.when(F.size(padded) == 2, padded[0])
 
 
-def keep_digits(text: Column, names: Sequence[str]) -> Column:
-    """Quote the numbers of the named members, so that they read as the text they were sent as.
+def written_fractions(text: Column, name: str, value: Column) -> Column:
+    """The numbers that ``text`` has under ``name``, if its parsed ``value`` looks like a double."""
+    member = F.lit(rf'"{name}"\s*:\s*({_JSON_NUMBER})')
+    looks_like_double = value.contains(".") & value.rlike(_PRINTED_DOUBLE)
+    return F.when(looks_like_double, F.regexp_extract_all(text, member))
+
+
+def as_written(value: Column, fractions: Column) -> Column:
+    """A parsed value with the digits that it was sent with, found among ``written_fractions``.
 
     ``from_json`` passes fractions through a double: 12.50 comes out as 12.5, 0.0001 as 1.0E-4.
-    Only the few payloads that hold such a number pay for the rewrite.
     """
-    member = rf'("(?:{"|".join(names)})"\s*:\s*)({_JSON_NUMBER})'
-    quoted = F.regexp_replace(text, member, '$1"$2"')
-    return F.when(text.rlike(_UNSTABLE_MEMBER), quoted).otherwise(text)
+    place = F.array_position(fractions.cast("array<double>"), value.try_cast("double"))
+    return F.coalesce(F.get(fractions, place - 1), value)
 
 
 def json_shape(text: Column) -> Column:

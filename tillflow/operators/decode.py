@@ -6,15 +6,19 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType, StructType
 
-from tillflow.functions.payload import keep_digits, only_value, parse_padded, payload_text
+from tillflow.functions.payload import (
+    as_written,
+    only_value,
+    parse_padded,
+    payload_text,
+    written_fractions,
+)
 from tillflow.operators.columns import with_computed_once
 from tillflow.schemas import PURCHASE, TEXT
 
 # What raw messages and documents without a purchase id are filed under.
 NO_ID = "no_id"
 
-_TEXT_FIELDS = [field.name for field in PURCHASE if field.dataType == TEXT]
-
 
 def with_object(rows: DataFrame, name: str, text: Column, kind: StructType | MapType) -> DataFrame:
     """Add the JSON object in ``text`` as a column; null unless the text is exactly one object."""
@@ -31,9 +35,16 @@ def decode(
     ``readable`` false. A field of the wrong type is null and leaves the others alone. Naming only
     the fields that a job needs lets the parser skip the rest.
     """
-    text = keep_digits(payload_text(F.col(source)), _TEXT_FIELDS)
-    parsed = with_object(rows, "_sent", text, StructType([PURCHASE[name] for name in fields]))
-    return parsed.select(*rows.columns, F.col("_sent").isNotNull().alias("readable"), "_sent.*")
+    text, wanted = F.col("_text"), StructType([PURCHASE[name] for name in fields])
+    values = {field.name: F.col(field.name) for field in wanted if field.dataType == TEXT}
+    fractions = {f"_{name}": written_fractions(text, name, value) for name, value in values.items()}
+    return (
+        with_object(rows.withColumn("_text", payload_text(F.col(source))), "_sent", text, wanted)
+        .select("*", F.col("_sent").isNotNull().alias("readable"), "_sent.*")
+        .withColumns(fractions)
+        .withColumns({name: as_written(value, F.col(f"_{name}")) for name, value in values.items()})
+        .select(*rows.columns, "readable", *fields)
+    )
 
 
 def with_raw_id(rows: DataFrame, *, source: str = "payload") -> DataFrame:

@@ -4,7 +4,13 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import MapType
 
-from tillflow.functions.payload import json_shape, mark_strings, member_types, payload_text
+from tillflow.functions.payload import (
+    json_shape,
+    mark_strings,
+    member_types,
+    payload_digest,
+    payload_text,
+)
 from tillflow.functions.text import tidy_name
 from tillflow.functions.times import DAY, seconds_between, utc_date
 from tillflow.operators.decode import decode, with_object
@@ -41,19 +47,24 @@ def fields_in_use(messages: DataFrame) -> DataFrame:
 def resent_purchases(messages: DataFrame) -> DataFrame:
     """The ids that were sent more than once; one version means that all were plain retries.
 
-    Payloads are told apart by their SHA-256, so that only digests are shuffled.
+    Payloads are told apart by their digests, and only for the few ids that a plain count finds.
     """
-    return (
+    sendings = materialize(
         decode(messages, ["purchase_id"])
         .where(F.col("purchase_id").isNotNull())
+        .withColumn("digest", payload_digest(F.col("payload")))
+        .select("purchase_id", "msg_partition", "sent_at", "digest")
+    )
+    resent = materialize(sendings.groupBy("purchase_id").count().where(F.col("count") > 1))
+    return (
+        sendings.join(resent, "purchase_id", "left_semi")
         .groupBy("purchase_id")
         .agg(
             F.count("*").alias("messages"),
-            F.count_distinct(F.unhex(F.sha2("payload", 256))).alias("versions"),
+            F.count_distinct("digest").alias("versions"),
             F.count_distinct("msg_partition").alias("partition_count"),
             *_sending_span(),
         )
-        .where(F.col("messages") > 1)
     )
 
 

@@ -1,14 +1,16 @@
 """Alerts on buyers who make many purchases within minutes."""
 
+from datetime import date
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.times import DAY, MICROS_PER_SECOND, MINUTE, floor_div, slot_of
+from tillflow.functions.times import MICROS_PER_SECOND, MINUTE, floor_div, slot_of, utc_date
 from tillflow.operators.decode import decode
 from tillflow.operators.ordering import with_running
 from tillflow.operators.purchases import timed
-from tillflow.schemas import LONG, TEXT, TIMESTAMP, record
+from tillflow.schemas import DATE, LONG, TEXT, TIMESTAMP, record
 from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.tables import stream_topic
@@ -20,7 +22,7 @@ WINDOW_SECONDS = 5 * MINUTE
 MIN_PURCHASES = 5
 
 ALERT = record(user_id=TEXT, event_at=TIMESTAMP, purchases=LONG)
-_SIGHTING = record(user_id=TEXT, purchase_id=TEXT, event_at=TIMESTAMP, slot=LONG, day=LONG)
+_SIGHTING = record(user_id=TEXT, purchase_id=TEXT, event_at=TIMESTAMP, batch_id=LONG, day=DATE)
 
 _BUYER_SLOT = ["user_id", "slot"]
 
@@ -29,8 +31,8 @@ class Bursts(StreamJob):
     """Alert at each purchase time that ends five minutes with five or more different purchases.
 
     Time is cut into slots as long as the window. A purchase can only change the counts in its own
-    slot and the next, so a batch computes just those again, from the purchases seen so far. That
-    makes late messages and replays ordinary cases.
+    slot and the next, so a batch computes just those again, from the purchases seen so far, and
+    only if they hold enough for an alert. That makes late messages and replays ordinary cases.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_purchases: int = MIN_PURCHASES):
@@ -42,21 +44,25 @@ class Bursts(StreamJob):
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         sightings = (
             timed(decode(messages, ["purchase_id", "timestamp", "user_id"]))
-            .dropna(subset=["user_id", "purchase_id"])
-            .withColumn("slot", slot_of(F.col("event_at"), WINDOW_SECONDS))
-            .withColumn("day", _day_of_slot())
+            .select("user_id", "purchase_id", "event_at", utc_date(F.col("event_at")).alias("day"))
+            .dropna()
         )
-        return run.for_each_batch(sightings.select(*_SIGHTING.names), self._write)
+        return run.for_each_batch(sightings, self._write)
 
     def _write(self, batch: MicroBatch) -> None:
-        with cached(batch.rows) as sightings, cached(_slots_around(sightings)) as slots:
-            self._seen.append(sightings)
-            with cached(_count_steps(self._seen_in(slots))) as steps:
-                self.table.upsert(_counts(steps).where(F.col("purchases") >= self._min_purchases))
-
-    def _seen_in(self, slots: DataFrame) -> DataFrame:
-        days = slots.agg(F.collect_set(_day_of_slot())).first()[0]
-        return self._seen.read().where(F.col("day").isin(days)).join(slots, _BUYER_SLOT)
+        with cached(batch.rows) as sightings:
+            self._seen.append(sightings.withColumn("batch_id", F.lit(batch.id)))
+            recent = self._seen.read().where(F.col("day").isin(_days_around(sightings)))
+        counted = _per_slot_counted_in(recent)
+        due = counted.groupBy(_BUYER_SLOT).agg(
+            F.bool_or(F.col("batch_id") == batch.id).alias("changed"),
+            (F.count("*") >= self._min_purchases).alias("busy"),
+        )
+        with (
+            cached(due.where(F.col("changed") & F.col("busy")), measure=True) as slots,
+            cached(_count_steps(counted.join(slots, _BUYER_SLOT, "left_semi"))) as steps,
+        ):
+            self.table.upsert(_counts(steps).where(F.col("purchases") >= self._min_purchases))
 
 
 def stream_purchase_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -64,20 +70,23 @@ def stream_purchase_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Bursts(spark, new_folder(spark, "bursts")).catch_up(stream_topic(spark, data_dir))
 
 
-def _day_of_slot() -> Column:
-    return floor_div(F.col("slot"), DAY // WINDOW_SECONDS)
+def _days_around(sightings: DataFrame) -> list[date]:
+    """The UTC days that hold the slots of ``sightings`` and those on either side of them."""
+    seconds = F.unix_seconds("event_at")
+    edges = F.explode(F.array(seconds - WINDOW_SECONDS, seconds + WINDOW_SECONDS)).alias("edge")
+    days = F.collect_set(utc_date(F.timestamp_seconds("edge")))
+    return sightings.select(edges).agg(days).first()[0]
 
 
-def _slots_around(sightings: DataFrame) -> DataFrame:
-    """The slots whose purchases are needed, each with the changed slots that it ``feeds``."""
-    touched, slot = F.col("touched"), F.col("slot")
-    own = F.when(F.bool_or(slot >= touched), slot)
-    following = F.when(F.bool_or(slot <= touched), slot + 1)
-    return (
-        sightings.withColumnRenamed("slot", "touched")
-        .withColumn("slot", F.explode(F.array(touched - 1, touched, touched + 1)))
-        .groupBy(_BUYER_SLOT)
-        .agg(F.array_compact(F.array(own, following)).alias("feeds"))
+def _per_slot_counted_in(sightings: DataFrame) -> DataFrame:
+    """Each sighting twice: for its own ``slot``, where it ``is_purchase``, and for the next."""
+    return sightings.withColumn("ahead", F.explode(F.lit([0, 1]))).select(
+        "user_id",
+        "purchase_id",
+        "batch_id",
+        (slot_of(F.col("event_at"), WINDOW_SECONDS) + F.col("ahead")).alias("slot"),
+        F.unix_micros("event_at").alias("at"),
+        (F.col("ahead") == 0).alias("is_purchase"),
     )
 
 
@@ -88,13 +97,6 @@ def _count_steps(sightings: DataFrame) -> DataFrame:
     its first sighting in this one; if the two overlap, it counts throughout.
     """
     window = WINDOW_SECONDS * MICROS_PER_SECOND
-    fed = sightings.withColumn("fed", F.explode("feeds")).select(
-        "user_id",
-        "purchase_id",
-        F.col("fed").alias("slot"),
-        F.unix_micros("event_at").alias("at"),
-        (F.col("fed") == F.col("slot")).alias("is_purchase"),
-    )
     at, expires, enters = F.col("at"), F.col("expires"), F.col("enters")
     lapses = ~F.coalesce(enters <= expires, F.lit(False))
 
@@ -107,14 +109,14 @@ def _count_steps(sightings: DataFrame) -> DataFrame:
         step(F.when(lapses, enters), 1),
     )
     return (
-        fed.groupBy(*_BUYER_SLOT, "purchase_id")
+        sightings.groupBy(*_BUYER_SLOT, "purchase_id")
         .agg(
             F.max(F.when(~F.col("is_purchase"), at + window)).alias("expires"),
             F.min(F.when(F.col("is_purchase"), at)).alias("enters"),
         )
         .select(*_BUYER_SLOT, F.inline(steps))
         .where(at.isNotNull())
-        .unionByName(fed.where("is_purchase"), allowMissingColumns=True)
+        .unionByName(sightings.where("is_purchase"), allowMissingColumns=True)
         .groupBy(*_BUYER_SLOT, at)
         .agg(F.sum("change").alias("change"), F.bool_or("is_purchase").alias("is_purchase"))
     )

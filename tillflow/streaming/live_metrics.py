@@ -41,7 +41,7 @@ class LiveDailyMetrics(StreamJob):
         super().__init__(spark, folder)
         schema = record(_ADDITIVE, purchase_date=DATE)
         self.table = KeyedTable(spark, f"{folder}/days", schema, ["purchase_date"])
-        self._lake = dated(lake)
+        self._lake = lake
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         news = first_sightings(_facts(messages), ["purchase_date", "kind", "id"], *totals())
@@ -61,7 +61,7 @@ class LiveDailyMetrics(StreamJob):
         day, kind = F.col("purchase_date"), F.col("kind")
         stored = self.table.read().where(day.isin(days))
         begun = stored.agg(F.collect_list(day)).first()[0]
-        lake = self._lake.where(day.isin(days))
+        lake = dated(self._lake, since=min(days)).where(day.isin(days))
         distinct = (F.count_distinct(ids).alias(name) for name, ids in DISTINCT_COUNTS.items())
         opening = lake.where(~day.isin(begun)).groupBy(day).agg(*totals(), *distinct)
         in_lake = lake.select(day, F.inline(F.array(*_ids()))).distinct()

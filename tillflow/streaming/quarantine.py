@@ -39,7 +39,9 @@ class Quarantine(StreamJob):
         self.table = AppendTable(spark, f"{folder}/quarantine", REJECTED)
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        return run.for_each_batch(validate(messages), self._write)
+        rejected_payload = F.when(F.col("reason").isNotNull(), F.col("payload")).alias("payload")
+        judged = validate(messages).select(*ACCEPTED.names, "reason", rejected_payload)
+        return run.for_each_batch(judged, self._write)
 
     def _write(self, batch: MicroBatch) -> None:
         with cached(batch.rows) as judged:

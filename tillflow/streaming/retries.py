@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tillflow.functions.payload import payload_digest
 from tillflow.operators.decode import decode
 from tillflow.operators.offsets import position_key
 from tillflow.operators.purchases import with_amount
@@ -35,7 +36,7 @@ class RetryFilter(StreamJob):
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         fields = ["purchase_id", "timestamp", "user_id", "price", "quantity"]
         own_position = position_key().cast("binary")
-        digest = F.unhex(F.sha2("payload", 256))
+        digest = payload_digest(F.col("payload"))
         purchases = with_amount(decode(messages, fields)).withColumn(
             "identity", F.when(F.col("purchase_id").isNull(), own_position).otherwise(digest)
         )
