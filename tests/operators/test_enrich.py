@@ -1,3 +1,5 @@
+import re
+
 from pyspark.sql import functions as F
 
 from tests.support.compare import column_of, plan_of, rows_of
@@ -77,3 +79,9 @@ def test_each_message_is_priced_by_a_factor_of_its_own(spark):
 
 def test_enrichment_needs_no_shuffle(spark, odd_export):
     assert "Exchange" not in plan_of(enrich_messages(read_topic(spark, odd_export)))
+
+
+def test_the_generated_code_is_small_enough_for_the_jvm_to_compile(spark, odd_export):
+    code = plan_of(enrich_messages(read_topic(spark, odd_export)), "codegen")
+
+    assert max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", code))) < 8000

@@ -34,7 +34,7 @@ def test_upserts_and_removals_give_the_same_rows_before_and_after_folding(spark,
 
     expected = [("added", 3), ("back", 3), ("kept", 1), ("nulled", None)]
     assert rows_of(before) == rows_of(table.read()) == expected
-    assert all("-full" in file for file in table.read().inputFiles())
+    assert set(before.inputFiles()).isdisjoint(table.read().inputFiles())
     assert table.has_applied(5) and not table.has_applied(6)
 
 
@@ -44,6 +44,8 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
 
     with pytest.raises(PySparkException):
         table.upsert(failing, batch_id=1)
+    with pytest.raises(PySparkException):
+        table.replace(failing)
 
     assert rows_of(table.read()) == [("a", 1)]
     assert not table.has_applied(1)

@@ -18,10 +18,10 @@ def column_of(result: DataFrame, column: str) -> list:
     return [value for (value,) in rows_of(result, column)]
 
 
-def plan_of(result: DataFrame) -> str:
-    """The physical plan, with nothing abbreviated."""
+def plan_of(result: DataFrame, mode: str = "formatted") -> str:
+    """What ``explain`` would print."""
     explain = result.sparkSession._jvm.PythonSQLUtils.explainString
-    return explain(result._jdf.queryExecution(), "formatted")
+    return explain(result._jdf.queryExecution(), mode)
 
 
 def run_duckdb(export: str | Path, sql: str) -> pa.Table:

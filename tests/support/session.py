@@ -8,26 +8,24 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from tillflow.session import build_session
+
 _CASES_AT_ONCE = 5
+_QUICK_WARM_UP = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
 
 
 def local_session(scratch: Path) -> SparkSession:
     """A session in a zone far from both UTC and the shop, so that no result can depend on it."""
-    session = (
-        SparkSession.builder.master("local[*]")
-        .appName("tillflow tests")
-        .config("spark.driver.memory", "4g")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.checkpoint.dir", str(scratch / "shared"))
-        .config("spark.sql.warehouse.dir", str(scratch / "warehouse"))
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.session.timeZone", "America/Los_Angeles")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.sql.artifact.isolation.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .getOrCreate()
-    )
+    config = {
+        "spark.master": "local[*]",
+        "spark.driver.memory": "4g",
+        "spark.driver.extraJavaOptions": _QUICK_WARM_UP,
+        "spark.checkpoint.dir": str(scratch / "shared"),
+        "spark.sql.warehouse.dir": str(scratch / "warehouse"),
+        "spark.sql.shuffle.partitions": "8",
+        "spark.sql.session.timeZone": "America/Los_Angeles",
+    }
+    session = build_session("tillflow tests", config)
     session.sparkContext.setLogLevel("OFF")
     return session
 

@@ -9,7 +9,6 @@ from tests.support.rows import lake_of, lake_row, message
 from tests.support.streams import after_sending
 from tillflow.catalog import QUERIES
 from tillflow.cli import build_parser, main
-from tillflow.plans.metrics.daily import metrics_store
 from tillflow.sinks.lake import Lake
 
 
@@ -28,12 +27,13 @@ def test_purchases_go_from_records_to_published_metrics(tillflow, spark, odd_exp
         f"health-check {heartbeats}",
         f"daily-metrics {lake} {sinks} --since 2026-04-01",
         f"daily-metrics {lake} {sinks} --lookback-days 60",
+        f"export-metrics --store {folder}/days --output {folder}/exported",
         f"drain {topic} --landing {folder}/raw --commits {folder}/commits --limit 2",
     ]
 
     assert [tillflow(command) for command in commands] == [0] * len(commands)
 
-    days = metrics_store(spark, f"{folder}/days").read()
+    days = spark.read.parquet(f"{folder}/exported")
     assert rows_of(days, "doc_id", "total_revenue") == [("2026-03-08", None), ("2026-04-14", 5.0)]
     assert column_of(spark.read.json(f"{folder}/index"), "purchase_id") == ["a", "b", "c"]
     assert spark.read.parquet(f"{folder}/raw").count() == 2
@@ -58,6 +58,25 @@ def test_a_repair_writes_a_new_lake_and_never_into_an_existing_one(tillflow, spa
     assert (lake.read().count(), Lake(spark, f"{folder}/repaired").read().count()) == (2, 1)
 
 
+def test_an_operator_can_rebuild_the_lake_and_the_index(tillflow, spark, folder):
+    topic, lake = f"--topic-files {folder}/topic", f"--lake {folder}/lake"
+    index, since = f"--index {folder}/index", "--since 2026-04-01"
+    after_sending(spark, folder, message(0))
+    tillflow(f"ingest {topic} {lake} {index} --checkpoint {folder}/lost --until-caught-up")
+    after_sending(spark, folder, message(1))
+    commands = [
+        f"merge {topic} {lake}",
+        f"compact {lake}",
+        f"backfill {topic} {lake} {since}",
+        f"repair-index {lake} {index} --documents {folder}/index {since}",
+    ]
+
+    assert [tillflow(command) for command in commands] == [0] * len(commands)
+
+    for sink in ("lake", "index"):
+        assert column_of(spark.read.parquet(f"{folder}/{sink}"), "purchase_id") == ["p0-0", "p0-1"]
+
+
 def test_a_report_runs_on_an_export(tillflow, spark, odd_export, folder):
     assert tillflow(f"query weekday_hour_heatmap --tables {odd_export} --output {folder}/grid") == 0
 

@@ -4,7 +4,7 @@ import argparse
 import logging
 from collections.abc import Sequence
 
-from tillflow.cli import batch, reports, streams
+from tillflow.cli import batch, reports, streams, upkeep
 from tillflow.errors import JobError
 from tillflow.session import build_session
 
@@ -15,7 +15,7 @@ def build_parser() -> argparse.ArgumentParser:
     """The parser of all sub-commands."""
     parser = argparse.ArgumentParser(prog="tillflow", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
-    for module in (streams, batch, reports):
+    for module in (streams, batch, upkeep, reports):
         module.add_commands(commands)
     return parser
 

@@ -1,4 +1,4 @@
-"""Commands that run once and end: the scheduled jobs and the upkeep of the lake."""
+"""Commands that run once and end: publishing, draining, the daily job and the health check."""
 
 from argparse import ArgumentParser, Namespace
 from datetime import date, datetime, timezone
@@ -7,7 +7,6 @@ from pyspark.sql import SparkSession
 
 from tillflow.cli import options
 from tillflow.errors import JobError
-from tillflow.plans.lake import compaction, reload, repair
 from tillflow.plans.metrics import daily
 from tillflow.plans.monitoring.heartbeats import STALE_AFTER_SECONDS, require_healthy
 from tillflow.plans.topic.drain import DRAIN_GROUP, LANDED, MESSAGES_PER_RUN, Drain
@@ -15,13 +14,6 @@ from tillflow.plans.topic.publish import publish_purchases
 from tillflow.schemas import COMMIT, DAILY_METRICS, PENDING_PURCHASE, RAW_DOCUMENT
 from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.heartbeat_log import HeartbeatLog
-from tillflow.sinks.lake import Lake
-
-_REPAIRS = {
-    "categories": repair.with_categories_filled,
-    "copies": repair.without_copies,
-    "time-zone": repair.in_one_zone,
-}
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -54,6 +46,14 @@ def repair_metrics(spark: SparkSession, args: Namespace) -> None:
     daily.repair_past_days(lake, daily.metrics_store(spark, args.store), state).show()
 
 
+def export_metrics(spark: SparkSession, args: Namespace) -> None:
+    """Write the present rows of a metrics store to a new Parquet folder."""
+    store = daily.metrics_store(spark, args.store)
+    if not store.exists():
+        raise JobError(f"there is no metrics store at {args.store}")
+    store.read().write.parquet(args.output)
+
+
 def health_check(spark: SparkSession, args: Namespace) -> None:
     """Fail unless every streaming job has a recent heartbeat."""
     history = HeartbeatLog(spark, args.heartbeats)
@@ -61,30 +61,6 @@ def health_check(spark: SparkSession, args: Namespace) -> None:
     require_healthy(heartbeats, args.at or datetime.now(timezone.utc), args.stale_after)
 
 
-def compact(spark: SparkSession, args: Namespace) -> None:
-    """Merge the lake's small files. Stop the jobs that write to it first."""
-    compaction.compact(options.existing_lake(spark, args), args.target_mb * 2**20)
-
-
-def backfill(spark: SparkSession, args: Namespace) -> None:
-    """Rebuild the lake from a date on out of the retained messages."""
-    messages = options.topic_from(spark, args).read()
-    reload.backfill(options.existing_lake(spark, args), messages, args.since)
-
-
-def merge(spark: SparkSession, args: Namespace) -> None:
-    """After a lost checkpoint, add to the lake the topic's purchases that it lacks."""
-    reload.merge_missing(options.existing_lake(spark, args), options.topic_from(spark, args).read())
-
-
-def repair_lake(spark: SparkSession, args: Namespace) -> None:
-    """Write a repaired copy of the lake; the lake itself stays as it is."""
-    target = Lake(spark, args.output)
-    if target.exists():
-        raise JobError(f"{args.output} exists already")
-    target.append(_REPAIRS[args.repair](options.existing_lake(spark, args).read()))
-
-
 def add_drain(parser: ArgumentParser) -> None:
     """Add the options that describe a drain."""
     options.add_topic(parser)
@@ -124,25 +100,11 @@ def add_commands(commands: options.Commands) -> None:
     parser.add_argument("--store", metavar="PATH", required=True)
     parser.add_argument("--state", metavar="PATH", required=True)
 
+    parser = options.add_command(commands, export_metrics)
+    parser.add_argument("--store", metavar="PATH", required=True)
+    parser.add_argument("--output", metavar="PATH", required=True)
+
     parser = options.add_command(commands, health_check)
     parser.add_argument("--heartbeats", metavar="PATH", required=True)
     parser.add_argument("--at", type=options.instant, help="the time of the check; default: now")
     parser.add_argument("--stale-after", type=int, default=STALE_AFTER_SECONDS, metavar="SECONDS")
-
-    parser = options.add_command(commands, compact)
-    options.add_lake(parser)
-    parser.add_argument("--target-mb", type=int, default=compaction.TARGET_FILE_BYTES // 2**20)
-
-    parser = options.add_command(commands, backfill)
-    options.add_lake(parser)
-    options.add_topic(parser)
-    parser.add_argument("--since", type=date.fromisoformat, required=True)
-
-    parser = options.add_command(commands, merge)
-    options.add_lake(parser)
-    options.add_topic(parser)
-
-    parser = options.add_command(commands, repair_lake)
-    parser.add_argument("repair", choices=_REPAIRS)
-    options.add_lake(parser)
-    parser.add_argument("--output", metavar="PATH", required=True)

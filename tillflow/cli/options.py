@@ -9,9 +9,12 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from tillflow.errors import JobError
+from tillflow.schemas import INDEX_DOCUMENT
+from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.connector import Connector
 from tillflow.sinks.lake import Lake
 from tillflow.sources.topic import FileTopic, KafkaTopic
+from tillflow.streaming.ingest import index_table
 from tillflow.streaming.runner import StreamRun
 
 Command = Callable[[SparkSession, Namespace], None]
@@ -84,6 +87,13 @@ def connector_from(
     return None
 
 
+def index_from(spark: SparkSession, args: Namespace) -> AppendTable | Connector | None:
+    """The search index that the options name; None if they name none."""
+    if args.index:
+        return index_table(spark, args.index)
+    return connector_from(args, "index", INDEX_DOCUMENT, "doc_key")
+
+
 def add_trigger(parser: ArgumentParser) -> None:
     """Add the options that say when a stream takes batches."""
     when = parser.add_mutually_exclusive_group()

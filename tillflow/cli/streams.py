@@ -9,12 +9,11 @@ from tillflow.cli import options
 from tillflow.cli.batch import add_drain, drain_from
 from tillflow.operators.enrich import enrich_messages
 from tillflow.plans.topic.reprocess import purchase_price_factor
-from tillflow.schemas import INDEX_DOCUMENT
 from tillflow.sinks.heartbeat_log import HeartbeatLog
 from tillflow.sinks.lake import Lake
 from tillflow.streaming.catalog import LAKE_JOBS, TOPIC_JOBS
 from tillflow.streaming.catch_up import catch_up
-from tillflow.streaming.ingest import DEFAULT_STREAM_ID, index_table, start_ingest
+from tillflow.streaming.ingest import DEFAULT_STREAM_ID, start_ingest
 from tillflow.streaming.job import StreamJob
 from tillflow.streaming.runner import StreamRun
 
@@ -22,14 +21,11 @@ from tillflow.streaming.runner import StreamRun
 def ingest(spark: SparkSession, args: Namespace) -> None:
     """Enrich the topic's messages into the lake and the search index, until stopped."""
     factor = purchase_price_factor() if args.price_factor == "purchase" else None
-    index = options.connector_from(args, "index", INDEX_DOCUMENT, "doc_key")
-    if args.index:
-        index = index_table(spark, args.index)
     start_ingest(
         enrich_messages(options.topic_from(spark, args).stream(), factor, args.calendar_zone),
         StreamRun(args.checkpoint, args.until_caught_up, args.interval),
         Lake(spark, args.lake),
-        index,
+        options.index_from(spark, args),
         args.heartbeats and partial(HeartbeatLog(spark, args.heartbeats).beat, args.stream_id),
     ).awaitTermination()
 

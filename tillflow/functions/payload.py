@@ -46,20 +46,15 @@ def only_value(padded: Column) -> Column:
     return F.when(F.size(padded) == 2, padded[0])
 
 
-def written_fractions(text: Column, name: str, value: Column) -> Column:
-    """The numbers that ``text`` has under ``name``, if its parsed ``value`` looks like a double."""
-    member = F.lit(rf'"{name}"\s*:\s*({_JSON_NUMBER})')
-    looks_like_double = value.contains(".") & value.rlike(_PRINTED_DOUBLE)
-    return F.when(looks_like_double, F.regexp_extract_all(text, member))
-
-
-def as_written(value: Column, fractions: Column) -> Column:
-    """A parsed value with the digits that it was sent with, found among ``written_fractions``.
+def as_written(value: Column, text: Column, name: str) -> Column:
+    """The parsed ``value`` of member ``name``, with the digits that it has in the JSON ``text``.
 
     ``from_json`` passes fractions through a double: 12.50 comes out as 12.5, 0.0001 as 1.0E-4.
+    Only values of that shape are looked up again.
     """
-    place = F.array_position(fractions.cast("array<double>"), value.try_cast("double"))
-    return F.coalesce(F.get(fractions, place - 1), value)
+    numbers = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*({_JSON_NUMBER})'))
+    equal = F.filter(numbers, lambda number: number.cast("double") == value.cast("double"))
+    return F.coalesce(F.when(value.rlike(_PRINTED_DOUBLE), F.get(equal, 0)), value)
 
 
 def json_shape(text: Column) -> Column:

@@ -4,15 +4,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import MapType, StructType
-
-from tillflow.functions.payload import (
-    as_written,
-    only_value,
-    parse_padded,
-    payload_text,
-    written_fractions,
-)
+from pyspark.sql.types import StructType
+
+from tillflow.functions.payload import as_written, only_value, parse_padded, payload_text
 from tillflow.operators.columns import with_computed_once
 from tillflow.schemas import PURCHASE, TEXT
 
@@ -20,12 +14,6 @@ from tillflow.schemas import PURCHASE, TEXT
 NO_ID = "no_id"
 
 
-def with_object(rows: DataFrame, name: str, text: Column, kind: StructType | MapType) -> DataFrame:
-    """Add the JSON object in ``text`` as a column; null unless the text is exactly one object."""
-    padded = with_computed_once(rows, name, parse_padded(text, kind))
-    return padded.withColumn(name, only_value(F.col(name)))
-
-
 def decode(
     rows: DataFrame, fields: Sequence[str] = tuple(PURCHASE.names), *, source: str = "payload"
 ) -> DataFrame:
@@ -35,15 +23,17 @@ def decode(
     ``readable`` false. A field of the wrong type is null and leaves the others alone. Naming only
     the fields that a job needs lets the parser skip the rest.
     """
-    text, wanted = F.col("_text"), StructType([PURCHASE[name] for name in fields])
-    values = {field.name: F.col(field.name) for field in wanted if field.dataType == TEXT}
-    fractions = {f"_{name}": written_fractions(text, name, value) for name, value in values.items()}
+    text, sent = F.col("_text"), only_value(F.col("_parsed"))
+    wanted = StructType([PURCHASE[name] for name in fields])
+
+    def field(name: str) -> Column:
+        is_text = wanted[name].dataType == TEXT
+        return (as_written(sent[name], text, name) if is_text else sent[name]).alias(name)
+
     return (
-        with_object(rows.withColumn("_text", payload_text(F.col(source))), "_sent", text, wanted)
-        .select("*", F.col("_sent").isNotNull().alias("readable"), "_sent.*")
-        .withColumns(fractions)
-        .withColumns({name: as_written(value, F.col(f"_{name}")) for name, value in values.items()})
-        .select(*rows.columns, "readable", *fields)
+        rows.withColumn("_text", payload_text(F.col(source)))
+        .transform(with_computed_once, "_parsed", parse_padded(text, wanted))
+        .select(*rows.columns, sent.isNotNull().alias("readable"), *map(field, fields))
     )
 
 

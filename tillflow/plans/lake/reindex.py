@@ -14,7 +14,7 @@ from tillflow.plans.monitoring.reconcile import INDEX_KEPT_FROM, sink_difference
 from tillflow.schemas import ENRICHED, INDEX_DOCUMENT, POSITION, TIMESTAMP, record
 from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.keyed_table import KeyedTable
-from tillflow.sources.tables import read_lake, read_table, read_topic
+from tillflow.sources.tables import read_lake, read_table, read_topic_to_decode
 from tillflow.workspace import materialize, new_folder
 
 # A keyed document remembers the message it came from, so that an older one can't replace it.
@@ -62,7 +62,7 @@ def index_upsert_by_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search index keyed by purchase, after the topic was upserted into it."""
     index = keyed_index(spark, new_folder(spark, "index"))
     load_documents(index, read_table(spark, data_dir, "purchase_index"))
-    upsert_messages(index, read_topic(spark, data_dir))
+    upsert_messages(index, read_topic_to_decode(spark, data_dir))
     source = F.when(has_position(), "topic").otherwise("index").alias("source")
     return index.read().select(
         "purchase_id", source, "timestamp", "user_id", "quantity", "total_amount"

@@ -13,7 +13,7 @@ from tillflow.operators.offsets import SENDING_ORDER, has_position
 from tillflow.operators.purchases import dated, known
 from tillflow.schemas import POSITION
 from tillflow.sinks.lake import HOUR_PARTITION, Lake, hour_folder
-from tillflow.sources.tables import read_lake, read_topic
+from tillflow.sources.tables import read_lake, read_topic_to_decode
 from tillflow.workspace import cached
 
 BACKFILL_FROM = date(2026, 3, 31)
@@ -47,7 +47,7 @@ def backfill(lake: Lake, messages: DataFrame, since: date) -> None:
 def topic_merge_into_lake(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases that reading the whole topic again adds to a copy of the lake."""
     lake = Lake.holding(read_lake(spark, data_dir))
-    merge_missing(lake, read_topic(spark, data_dir))
+    merge_missing(lake, read_topic_to_decode(spark, data_dir))
     inserted = lake.read().where(has_position()).withColumn("purchase_date", lake_date())
     return inserted.select(
         "purchase_id", *POSITION.names, "user_id", "purchase_date", "quantity", "total_amount"
@@ -59,6 +59,6 @@ def lake_backfill_from_topic(
 ) -> DataFrame:
     """Rows and revenue per day of a copy of the lake, rebuilt from the topic from a date on."""
     lake = Lake.holding(read_lake(spark, data_dir))
-    backfill(lake, read_topic(spark, data_dir), since)
+    backfill(lake, read_topic_to_decode(spark, data_dir), since)
     days = lake.read().groupBy(lake_date().alias("purchase_date"))
     return days.agg(F.count("*").alias("row_count"), revenue().alias("revenue"))

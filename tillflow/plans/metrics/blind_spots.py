@@ -7,7 +7,7 @@ from tillflow.functions.money import from_cents, to_cents
 from tillflow.functions.times import SHOP_ZONE, wall_clock, written_date
 from tillflow.operators.grouping import rows_where
 from tillflow.operators.purchases import timed_sales
-from tillflow.sources.tables import read_topic
+from tillflow.sources.tables import read_topic_to_decode
 from tillflow.workspace import materialize
 
 # The daily job is scheduled for this hour on the shop's clock.
@@ -51,4 +51,4 @@ def missed_per_run(messages: DataFrame, lookback_days: int = 0) -> DataFrame:
 
 def daily_job_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages and revenue that each run of the daily job leaves unpublished."""
-    return missed_per_run(read_topic(spark, data_dir))
+    return missed_per_run(read_topic_to_decode(spark, data_dir))

@@ -8,7 +8,7 @@ from tillflow.functions.text import or_unknown
 from tillflow.operators.decode import decode
 from tillflow.operators.enrich import enrich
 from tillflow.schemas import INDEX_DOCUMENT, POSITION, PURCHASE
-from tillflow.sources.tables import read_table, read_topic
+from tillflow.sources.tables import read_table, read_topic_to_decode
 
 
 def purchase_price_factor() -> Column:
@@ -35,7 +35,7 @@ def price_by_purchase(messages: DataFrame) -> DataFrame:
 
 def topic_decode(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every message as typed fields, with the values as they were sent."""
-    decoded = decode(read_topic(spark, data_dir))
+    decoded = decode(read_topic_to_decode(spark, data_dir))
     return decoded.select(*POSITION.names, "sent_at", "readable", *PURCHASE.names)
 
 
@@ -46,4 +46,4 @@ def raw_index_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repeatable_price_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Prices on which resends, replays and backfills all agree."""
-    return price_by_purchase(read_topic(spark, data_dir))
+    return price_by_purchase(read_topic_to_decode(spark, data_dir))

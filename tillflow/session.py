@@ -5,6 +5,16 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+# A job that has its application to itself serves no web page, and lets all its streams share
+# their generated code. It plans anew for every micro-batch, so call sites aren't recorded.
+_UNATTENDED = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "5000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 # Unlike Spark's default encoding, this one has statistics by which row groups can be skipped.
 _PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
@@ -17,9 +27,10 @@ _STATE_ON_DISK = {
 }
 
 
-def build_session(app_name: str) -> SparkSession:
-    """A session for an unattended job. Master, memory and packages come from spark-submit."""
-    spark = SparkSession.builder.appName(app_name).config("spark.ui.enabled", "false").getOrCreate()
+def build_session(app_name: str, config: Mapping[str, str] | None = None) -> SparkSession:
+    """A session for an unattended job. Master and memory come from spark-submit or ``config``."""
+    builder = SparkSession.builder.appName(app_name)
+    spark = builder.config(map={**_UNATTENDED, **(config or {})}).getOrCreate()
     for name, value in _not_submitted(spark, _PRUNABLE_TIMESTAMPS).items():
         spark.conf.set(name, value)
     return spark

@@ -1,6 +1,5 @@
 """Upserts on plain Parquet, for clusters that have no table format installed."""
 
-import re
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,19 +9,20 @@ from pyspark.sql.types import StructType
 from tillflow.errors import JobError
 from tillflow.operators.columns import conform, no_rows
 from tillflow.operators.grouping import top_per_group
-from tillflow.schemas import BOOLEAN, LONG, record
+from tillflow.schemas import BOOLEAN, INT, record
 from tillflow.sources.files import Location
 
-_FOLDER = re.compile(r"(?P<version>\d{10})-(?P<kind>full|changes)(?:-batch-(?P<batch>\d+))?")
+_BATCH_MARK = "-batch-"
 
 
 class KeyedTable:
     """A table with one row per key, kept as a full copy followed by folders of changes.
 
-    A write adds one numbered folder, which counts once Spark has marked it with ``_SUCCESS``. So an
-    upsert costs only as much as its rows, and a stop at any point leaves the table as it was. Every
-    ``fold_after`` upserts are folded into a new full copy; older folders are never read again.
-    Keys must be unique within a write and not null, and only one job may write.
+    A write adds one folder, ``generation/step``, which counts once Spark has marked it with
+    ``_SUCCESS``. So an upsert costs only as much as its rows, and a stop at any point leaves the
+    table as it was. After ``fold_after`` upserts, a new generation begins with a full copy, and the
+    older ones are never read again. Keys must be unique within a write and not null, and only one
+    job may write.
     """
 
     def __init__(
@@ -38,6 +38,7 @@ class KeyedTable:
         self.schema = schema
         self.key = list(key)
         self._fold_after = fold_after
+        self._root = Location(spark, self.path)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
@@ -56,9 +57,10 @@ class KeyedTable:
             rows = rows.join(changes, self.key, "left_anti").unionByName(newest.where("_live"))
         return rows.select(self.schema.names)
 
-    def replace(self, rows: DataFrame) -> None:
+    def replace(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        self._write("full", self._as_live(rows))
+        latest = max(map(int, self._generations()), default=0)
+        self._add_step(f"{latest + 1:010d}", self._as_live(rows), batch_id)
 
     def upsert(
         self, rows: DataFrame, *, removed: DataFrame | None = None, batch_id: int | None = None
@@ -67,57 +69,60 @@ class KeyedTable:
 
         A stream passes its ``batch_id``, so that ``has_applied`` can recognise a replay.
         """
-        earlier, changes = self._folders_in_force(), self._as_live(rows)
+        earlier = self._folders_in_force()
         if not earlier:
-            self._write("full", changes, batch_id)
+            self.replace(rows, batch_id=batch_id)
             return
+        changes = self._as_live(rows)
         if removed is not None:
             tombstones = removed.select(*self.key, F.lit(False).alias("_live"))
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
-        self._write("changes", changes, batch_id)
+        self._add_step(earlier[0].partition("/")[0], changes, batch_id)
         if len(earlier) >= self._fold_after:
-            self._write("full", self._as_live(self.read()), batch_id)
+            self.replace(self.read(), batch_id=batch_id)
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether this micro-batch has been upserted already."""
-        batches = [int(folder["batch"]) for folder in self._folders_in_force() if folder["batch"]]
-        if batches and batches[-1] > batch_id:
+        marks = (folder.partition(_BATCH_MARK)[2] for folder in self._folders_in_force())
+        latest = max((int(mark) for mark in marks if mark), default=-1)
+        if latest > batch_id:
             raise JobError(
-                f"{self.path} holds batch {batches[-1]}, but the stream is at batch {batch_id}: "
+                f"{self.path} holds batch {latest}, but the stream is at batch {batch_id}: "
                 "the table belongs to another checkpoint"
             )
-        return batch_id in batches
+        return latest == batch_id
 
     def _newest(self, changes: DataFrame) -> DataFrame:
-        latest_first = [F.desc("_version"), F.desc("_live")]
+        latest_first = [F.desc("_step"), F.desc("_live")]
         return top_per_group(changes, self.key, latest_first, 1).drop("place")
 
     def _as_live(self, rows: DataFrame) -> DataFrame:
         return conform(rows, self.schema).withColumn("_live", F.lit(True))
 
-    def _write(self, kind: str, rows: DataFrame, batch_id: int | None = None) -> None:
-        version = max((int(folder["version"]) for folder in self._folders()), default=0) + 1
-        batch = "" if batch_id is None else f"-batch-{batch_id}"
-        versioned = rows.withColumn("_version", F.lit(version).cast("long"))
-        writer = versioned.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(f"{self.path}/{version:010d}-{kind}{batch}")
-
-    def _load(self, folders: list[re.Match]) -> DataFrame:
-        reader = self.spark.read.schema(record(self.schema, _live=BOOLEAN, _version=LONG))
-        return reader.parquet(*(f"{self.path}/{folder[0]}" for folder in folders))
-
-    def _folders(self) -> list[re.Match]:
-        folders = [_FOLDER.fullmatch(name) for name in Location(self.spark, self.path).children()]
-        if not all(folders):
+    def _add_step(self, generation: str, rows: DataFrame, batch_id: int | None) -> None:
+        step = len((self._root / generation).children())
+        mark = "" if batch_id is None else f"{_BATCH_MARK}{batch_id}"
+        (
+            rows.withColumn("_step", F.lit(step))
+            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+            .parquet(f"{self.path}/{generation}/{step:05d}{mark}")
+        )
+
+    def _load(self, folders: list[str]) -> DataFrame:
+        reader = self.spark.read.schema(record(self.schema, _live=BOOLEAN, _step=INT))
+        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+
+    def _generations(self) -> list[str]:
+        names = self._root.children()
+        if not all(name.isdigit() for name in names):
             raise JobError(f"{self.path} holds files that aren't part of a keyed table")
-        return folders
-
-    def _folders_in_force(self) -> list[re.Match]:
-        """The latest finished full copy and the finished changes after it, oldest first."""
-        table, found = Location(self.spark, self.path), []
-        for folder in reversed(self._folders()):
-            if (table / f"{folder[0]}/_SUCCESS").exists():
-                found.append(folder)
-                if folder["kind"] == "full":
-                    break
-        return found[::-1]
+        return names
+
+    def _folders_in_force(self) -> list[str]:
+        """The finished steps of the latest generation whose full copy is finished, oldest first."""
+        for generation in reversed(self._generations()):
+            steps = [f"{generation}/{step}" for step in (self._root / generation).children()]
+            finished = [step for step in steps if (self._root / f"{step}/_SUCCESS").exists()]
+            if finished and finished[0] == steps[0]:
+                return finished
+        return []

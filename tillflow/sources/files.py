@@ -28,6 +28,10 @@ class Location:
         """Whether the path names a single file."""
         return self._system.isFile(self._path)
 
+    def size(self) -> int:
+        """The length of this file in bytes."""
+        return self._system.getFileStatus(self._path).getLen()
+
     def children(self) -> list[str]:
         """The sorted names in this folder that Spark doesn't hide; none if it doesn't exist."""
         if not self.exists():

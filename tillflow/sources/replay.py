@@ -12,7 +12,7 @@ from tillflow.sources.files import Location
 from tillflow.sources.topic import MESSAGES_PER_TASK, FileTopic
 
 # A batch has a file for each core, as long as that keeps a file's messages within these bounds.
-_MIN_PER_FILE = 5_000
+_MIN_PER_FILE = 2_000
 _MAX_PER_FILE = MESSAGES_PER_TASK
 
 _PART_FILE = re.compile(r"part-(?P<task>\d+)-.*[-.]c(?P<piece>\d+)\..*")
