@@ -34,7 +34,8 @@ def test_it_joins_two_sessions_and_leaves_no_stale_row(spark, folder):
 def test_it_raises_a_burst_alert_which_a_retry_does_not(spark, folder):
     job = Bursts(spark, folder, min_purchases=3)
     retried = [bought(offset, "10:01:00", purchase_id="same") for offset in (0, 1)]
-    first = [*retried, bought(2, "10:02:00"), bought(3, "09:57:00")]
+    unset_clock = message(9, timestamp="0001-01-01T00:00:00Z")
+    first = [*retried, bought(2, "10:02:00"), bought(3, "09:57:00"), unset_clock]
     assert job.catch_up(after_sending(spark, folder, *first)).isEmpty()
 
     alerts = job.catch_up(after_sending(spark, folder, bought(4, "09:59:00")))

@@ -14,6 +14,11 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     return rows.withColumn(name, F.explode(F.array(value)))
 
 
+def on_all_tasks(rows: DataFrame, *key: str) -> DataFrame:
+    """Spread rows that are about to be multiplied; adaptive execution would merge them as small."""
+    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     """The columns of ``schema``, in its order and with its types."""
     return rows.select(*(F.col(field.name).cast(field.dataType) for field in schema))

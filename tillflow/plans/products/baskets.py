@@ -7,6 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.operators.columns import on_all_tasks
 from tillflow.operators.purchases import dated, known
 from tillflow.sources.tables import read_lake
 from tillflow.workspace import materialize
@@ -28,7 +29,8 @@ def frequent_sets(
 
     Sets grow by one product at a time, and only by products that were frequent together with the
     set one step earlier. No basket is cut: it keeps just its frequent products, of which there are
-    at most the mean basket size over ``min_support``, however large the lake is.
+    at most the mean basket size over ``min_support``, however large the lake is. The sets that
+    one large basket starts are grown further in different tasks.
     """
     items = materialize(
         dated(known(lake, "user_id", "product")).select(*_BASKET, "product").distinct()
@@ -46,7 +48,7 @@ def frequent_sets(
             .where(F.col("baskets") >= threshold)
         )
         levels.append(level)
-        prefixes = _keep_frequent(prefixes, level)
+        prefixes = on_all_tasks(_keep_frequent(prefixes, level), "members", "later")
 
     members = F.array_append("members", F.col("last"))
     return reduce(DataFrame.unionByName, levels).select(

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillflow.operators.columns import on_all_tasks
 from tillflow.operators.graph import connected_components
 from tillflow.operators.grouping import best_by
 from tillflow.operators.purchases import known
@@ -65,7 +66,7 @@ def _patterns(names: DataFrame) -> DataFrame:
     the right in the suffix. Running XORs give all of them without copying the name 2n + 1 times.
     """
     # Position 0 stands before the first character and adds nothing to any fingerprint.
-    characters = names.repartition("node").select(
+    characters = on_all_tasks(names, "node").select(
         "node",
         F.length("name").alias("length"),
         F.posexplode(F.array_prepend(F.split("name", ""), "")).alias("position", "character"),

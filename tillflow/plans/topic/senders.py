@@ -8,6 +8,8 @@ from tillflow.functions.payload import (
     json_shape,
     mark_strings,
     member_types,
+    only_value,
+    parse_padded,
     payload_digest,
     payload_text,
 )

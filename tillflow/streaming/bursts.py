@@ -1,16 +1,14 @@
 """Alerts on buyers who make many purchases within minutes."""
 
-from datetime import date
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.times import MICROS_PER_SECOND, MINUTE, floor_div, slot_of, utc_date
+from tillflow.functions.times import DAY, MICROS_PER_SECOND, MINUTE, floor_div, slot_of
 from tillflow.operators.decode import decode
 from tillflow.operators.ordering import with_running
 from tillflow.operators.purchases import timed
-from tillflow.schemas import DATE, LONG, TEXT, TIMESTAMP, record
+from tillflow.schemas import LONG, TEXT, TIMESTAMP, record
 from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.tables import stream_topic
@@ -22,7 +20,7 @@ WINDOW_SECONDS = 5 * MINUTE
 MIN_PURCHASES = 5
 
 ALERT = record(user_id=TEXT, event_at=TIMESTAMP, purchases=LONG)
-_SIGHTING = record(user_id=TEXT, purchase_id=TEXT, event_at=TIMESTAMP, batch_id=LONG, day=DATE)
+_SIGHTING = record(user_id=TEXT, purchase_id=TEXT, event_at=TIMESTAMP, batch_id=LONG, day=LONG)
 
 _BUYER_SLOT = ["user_id", "slot"]
 
@@ -44,8 +42,9 @@ class Bursts(StreamJob):
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         sightings = (
             timed(decode(messages, ["purchase_id", "timestamp", "user_id"]))
-            .select("user_id", "purchase_id", "event_at", utc_date(F.col("event_at")).alias("day"))
+            .select("user_id", "purchase_id", "event_at")
             .dropna()
+            .withColumn("day", slot_of(F.col("event_at"), DAY))
         )
         return run.for_each_batch(sightings, self._write)
 
@@ -70,12 +69,11 @@ def stream_purchase_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Bursts(spark, new_folder(spark, "bursts")).catch_up(stream_topic(spark, data_dir))
 
 
-def _days_around(sightings: DataFrame) -> list[date]:
+def _days_around(sightings: DataFrame) -> list[int]:
     """The UTC days that hold the slots of ``sightings`` and those on either side of them."""
     seconds = F.unix_seconds("event_at")
     edges = F.explode(F.array(seconds - WINDOW_SECONDS, seconds + WINDOW_SECONDS)).alias("edge")
-    days = F.collect_set(utc_date(F.timestamp_seconds("edge")))
-    return sightings.select(edges).agg(days).first()[0]
+    return sightings.select(edges).agg(F.collect_set(floor_div(F.col("edge"), DAY))).first()[0]
 
 
 def _per_slot_counted_in(sightings: DataFrame) -> DataFrame:

@@ -53,17 +53,17 @@ class LiveDailyMetrics(StreamJob):
 
     def _write(self, batch: MicroBatch) -> None:
         with cached(batch.rows) as news:
-            days = news.agg(F.collect_set("purchase_date")).first()[0]
+            days = news.agg(F.collect_set(_day_text())).first()[0]
             if days and not self.table.has_applied(batch.id):
                 self.table.upsert(self._updated_days(news, days), batch_id=batch.id)
 
-    def _updated_days(self, news: DataFrame, days: list[date]) -> DataFrame:
+    def _updated_days(self, news: DataFrame, days: list[str]) -> DataFrame:
         day, kind = F.col("purchase_date"), F.col("kind")
-        stored = self.table.read().where(day.isin(days))
-        begun = stored.agg(F.collect_list(day)).first()[0]
-        lake = dated(self._lake, since=min(days)).where(day.isin(days))
+        stored = self.table.read().where(_day_text().isin(days))
+        begun = stored.agg(F.collect_list(_day_text())).first()[0]
+        lake = dated(self._lake, since=date.fromisoformat(min(days))).where(_day_text().isin(days))
         distinct = (F.count_distinct(ids).alias(name) for name, ids in DISTINCT_COUNTS.items())
-        opening = lake.where(~day.isin(begun)).groupBy(day).agg(*totals(), *distinct)
+        opening = lake.where(~_day_text().isin(begun)).groupBy(day).agg(*totals(), *distinct)
         in_lake = lake.select(day, F.inline(F.array(*_ids()))).distinct()
         added = news.join(in_lake, ["purchase_date", "kind", "id"], "left_anti").select(
             day, *TOTALS.names, *((kind == name).cast(LONG).alias(name) for name in DISTINCT_COUNTS)
@@ -78,6 +78,10 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_topic(spark, data_dir))
 
 
+def _day_text() -> Column:
+    return F.col("purchase_date").cast("string")
+
+
 def _fact(kind: str, identity: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), identity.alias("id"))
 

@@ -1,6 +1,8 @@
 """A record of what each micro-batch delivered: a heartbeat that proves work was done."""
 
-from pyspark.sql import DataFrame, SparkSession
+import time
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,13 +34,14 @@ class Archive(StreamJob):
         self.messages = AppendTable(spark, f"{folder}/messages", MESSAGE)
         key = ["batch_id", "msg_partition"]
         self.table = KeyedTable(spark, f"{folder}/progress", PROGRESS, key)
+        self._finished_micros = 0
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
+        latest = F.zeroifnull(F.unix_micros(F.max("committed_at")))
+        self._finished_micros = self.table.read().agg(latest).first()[0]
         return run.for_each_batch(messages, self._write)
 
     def _write(self, batch: MicroBatch) -> None:
-        # A clock that was set back must not make a later batch look earlier.
-        previous = self.table.read().agg(F.max("committed_at")).scalar()
         with cached(batch.rows) as messages:
             batch.append(self.messages, messages)
             ranges = messages.groupBy("msg_partition").agg(
@@ -47,11 +50,15 @@ class Archive(StreamJob):
                 F.count("*").alias("messages"),
                 F.max("sent_at").alias("max_sent_at"),
             )
-            finished_at = F.greatest(F.current_timestamp(), previous)
             self.table.upsert(
-                ranges.withColumns({"batch_id": F.lit(batch.id), "committed_at": finished_at})
+                ranges.withColumns({"batch_id": F.lit(batch.id), "committed_at": self._now()})
             )
 
+    def _now(self) -> Column:
+        # A clock that was set back must not make a later batch look earlier.
+        self._finished_micros = max(self._finished_micros, time.time_ns() // 1000)
+        return F.timestamp_micros(F.lit(self._finished_micros))
+
 
 def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which offsets each micro-batch delivered, and when it finished."""
