@@ -8,7 +8,7 @@ from tests.support.rows import lake_of, lake_row, message, messages_of
 from tillflow.operators.columns import one_row
 from tillflow.operators.enrich import enrich_messages
 from tillflow.operators.metrics import daily_metrics
-from tillflow.sinks.lake import Lake
+from tillflow.sinks.lake import HOUR_PARTITION, Lake
 
 DAYS = ["2025-12-31", "2026-03-08", "2026-03-09", "2026-03-10", "2026-10-01", "2027-01-01"]
 
@@ -57,3 +57,13 @@ def test_repeating_a_half_finished_append_adds_only_the_rest(spark, folder):
     lake.append_missing(enrich_messages(messages_of(spark, [])))
 
     assert column_of(lake.read(), "purchase_id") == ["p0-0", "p0-1", "p0-2", "p1-1"]
+
+
+def test_a_lake_that_another_job_wrote_can_be_carried_on(spark, folder):
+    earlier = lake_of(spark, [lake_row("2026-04-01T10:00:00+00:00", purchase_id="earlier")])
+    earlier.write.partitionBy(*HOUR_PARTITION).parquet(f"{folder}/lake")
+    lake = Lake(spark, f"{folder}/lake")
+
+    lake.append_missing(enrich_messages(messages_of(spark, [message(0)])))
+
+    assert column_of(lake.read(), "purchase_id") == ["earlier", "p0-0"]

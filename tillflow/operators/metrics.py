@@ -50,15 +50,19 @@ def measures_by(purchases: DataFrame, *key: str) -> DataFrame:
     return with_sums_and_means(groups).select(*key, *MEASURES.names)
 
 
-def as_day_documents(days: DataFrame) -> DataFrame:
-    """Lay out measures per ``purchase_date`` as the store holds them, keyed by the date's text."""
-    day = F.col("purchase_date")
-    keyed = days.withColumns({**date_parts(day), "doc_id": day.cast("string")})
-    return keyed.select(*DAILY_METRICS.names)
+def doc_id() -> Column:
+    """The key under which a row's ``purchase_date`` is published: the date as yyyy-MM-dd."""
+    return F.col("purchase_date").cast("string")
+
+
+def with_day_keys(days: DataFrame) -> DataFrame:
+    """Add the year, month, day and ``doc_id`` by which the store knows a ``purchase_date``."""
+    return days.withColumns({**date_parts(F.col("purchase_date")), "doc_id": doc_id()})
 
 
 def daily_metrics(
     lake: DataFrame, *, since: date | None = None, before: date | None = None
 ) -> DataFrame:
     """One document of measures for each date in the range on which the lake has rows."""
-    return as_day_documents(measures_by(dated(lake, since=since, before=before), "purchase_date"))
+    days = measures_by(dated(lake, since=since, before=before), "purchase_date")
+    return with_day_keys(days).select(*DAILY_METRICS.names)

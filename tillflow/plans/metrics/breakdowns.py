@@ -1,14 +1,15 @@
 """The published measures at other grains, and how far repeated rows distort them."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import from_cents, to_cents
 from tillflow.functions.times import periods_of
-from tillflow.operators.grouping import count_distinct_in_groups
+from tillflow.operators.grouping import rows_where
 from tillflow.operators.metrics import (
     DISTINCT_COUNTS,
     TOTALS,
+    doc_id,
     measures_by,
     totals,
     with_sums_and_means,
@@ -19,16 +20,20 @@ from tillflow.sources.tables import read_lake
 
 GRAINS = ("week", "month", "year")
 
+_KINDS_OF_ID = tuple(enumerate(DISTINCT_COUNTS))
+
 
 def metrics_per_category(lake: DataFrame) -> DataFrame:
     """The six measures per day and category. A day's sums add up; its distinct counts need not."""
     groups = measures_by(dated(lake), "purchase_date", "category")
-    doc_id = F.col("purchase_date").cast("string").alias("doc_id")
-    return groups.select(doc_id, "category", *MEASURES.names)
+    return groups.select(doc_id().alias("doc_id"), "category", *MEASURES.names)
 
 
 def metrics_per_period(lake: DataFrame) -> DataFrame:
-    """The six measures per week, month and year; an id counts once per period."""
+    """The six measures per week, month and year.
+
+    An id counts on the first of its days in each period, so one pass serves all three grains.
+    """
     purchases = dated(lake)
     periods = periods_of(F.col("purchase_date"), GRAINS)
     sums = (
@@ -38,7 +43,14 @@ def metrics_per_period(lake: DataFrame) -> DataFrame:
         .groupBy("grain", "period_start")
         .agg(*(F.sum(name).alias(name) for name in TOTALS.names))
     )
-    ids = count_distinct_in_groups(purchases, ["purchase_date"], periods, DISTINCT_COUNTS)
+    seen_before = F.col("seen_before")
+    ids = (
+        _appearances(purchases)
+        .select("*", F.inline(periods))
+        .where(seen_before.isNull() | (seen_before < F.col("period_start")))
+        .groupBy("grain", "period_start")
+        .agg(*(rows_where(F.col("kind") == kind).alias(name) for kind, name in _KINDS_OF_ID))
+    )
     both = with_sums_and_means(sums).join(ids, ["grain", "period_start"])
     return both.select("grain", "period_start", *MEASURES.names)
 
@@ -78,3 +90,19 @@ def calendar_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def daily_replay_overcount(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much resends and replayed batches inflate each day's figures."""
     return replay_overcount(read_lake(spark, data_dir))
+
+
+def _appearances(purchases: DataFrame) -> DataFrame:
+    """How many ids of each ``kind`` appear on a date and were last ``seen_before`` on another.
+
+    Even the busiest id puts only one row per day into the window.
+    """
+    ids = F.posexplode(F.array(*DISTINCT_COUNTS.values())).alias("kind", "id")
+    by_day = Window.partitionBy("id", "kind").orderBy("purchase_date")
+    return (
+        purchases.select("purchase_date", ids)
+        .distinct()
+        .withColumn("seen_before", F.lag("purchase_date").over(by_day))
+        .groupBy("kind", "purchase_date", "seen_before")
+        .count()
+    )

@@ -11,12 +11,13 @@ from tillflow.functions.times import written_date
 from tillflow.operators.metrics import (
     DISTINCT_COUNTS,
     TOTALS,
-    as_day_documents,
+    doc_id,
     totals,
+    with_day_keys,
     with_sums_and_means,
 )
 from tillflow.operators.purchases import dated, timed_sales
-from tillflow.schemas import DATE, LONG, record
+from tillflow.schemas import DAILY_METRICS, DATE, LONG, record
 from tillflow.session import state_on_disk
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.tables import read_lake, stream_topic
@@ -25,7 +26,9 @@ from tillflow.streaming.runner import MicroBatch, StreamRun
 from tillflow.streaming.sightings import first_sightings
 from tillflow.workspace import cached, new_folder
 
-_ADDITIVE = record(TOTALS, orders_count=LONG, distinct_users=LONG)
+# A stored day keeps the totals behind its means, so that a batch can be added to it.
+_STORED_DAY = record(DAILY_METRICS, TOTALS, purchase_date=DATE)
+_ADDITIVE = (*TOTALS.names, *DISTINCT_COUNTS)
 _SUMS = "sums"
 
 
@@ -39,8 +42,7 @@ class LiveDailyMetrics(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, lake: DataFrame):
         super().__init__(spark, folder)
-        schema = record(_ADDITIVE, purchase_date=DATE)
-        self.table = KeyedTable(spark, f"{folder}/days", schema, ["purchase_date"])
+        self.table = KeyedTable(spark, f"{folder}/days", _STORED_DAY, ["doc_id"])
         self._lake = lake
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -49,27 +51,28 @@ class LiveDailyMetrics(StreamJob):
             return run.for_each_batch(news, self._write, "update")
 
     def result(self) -> DataFrame:
-        return as_day_documents(with_sums_and_means(self.table.read()))
+        return self.table.read().select(*DAILY_METRICS.names)
 
     def _write(self, batch: MicroBatch) -> None:
         with cached(batch.rows) as news:
-            days = news.agg(F.collect_set(_day_text())).first()[0]
+            days = news.agg(F.collect_set(doc_id())).first()[0]
             if days and not self.table.has_applied(batch.id):
                 self.table.upsert(self._updated_days(news, days), batch_id=batch.id)
 
     def _updated_days(self, news: DataFrame, days: list[str]) -> DataFrame:
         day, kind = F.col("purchase_date"), F.col("kind")
-        stored = self.table.read().where(_day_text().isin(days))
-        begun = stored.agg(F.collect_list(_day_text())).first()[0]
-        lake = dated(self._lake, since=date.fromisoformat(min(days))).where(_day_text().isin(days))
+        stored = self.table.read().where(doc_id().isin(days))
+        begun = stored.agg(F.collect_list(doc_id())).first()[0]
+        lake = dated(self._lake, since=date.fromisoformat(min(days))).where(doc_id().isin(days))
         distinct = (F.count_distinct(ids).alias(name) for name, ids in DISTINCT_COUNTS.items())
-        opening = lake.where(~_day_text().isin(begun)).groupBy(day).agg(*totals(), *distinct)
+        opening = lake.where(~doc_id().isin(begun)).groupBy(day).agg(*totals(), *distinct)
         in_lake = lake.select(day, F.inline(F.array(*_ids()))).distinct()
         added = news.join(in_lake, ["purchase_date", "kind", "id"], "left_anti").select(
             day, *TOTALS.names, *((kind == name).cast(LONG).alias(name) for name in DISTINCT_COUNTS)
         )
-        parts = stored.unionByName(opening).unionByName(added)
-        return parts.groupBy(day).agg(*(F.sum(name).alias(name) for name in _ADDITIVE.names))
+        parts = stored.select(day, *_ADDITIVE).unionByName(opening).unionByName(added)
+        summed = parts.groupBy(day).agg(*(F.sum(name).alias(name) for name in _ADDITIVE))
+        return with_day_keys(with_sums_and_means(summed))
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,10 +81,6 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_topic(spark, data_dir))
 
 
-def _day_text() -> Column:
-    return F.col("purchase_date").cast("string")
-
-
 def _fact(kind: str, identity: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), identity.alias("id"))
 
