@@ -35,6 +35,13 @@ def test_kafka_records_are_read_as_messages_from_the_start_of_the_topic(spark):
     assert rows_of(messages) == [(3, 17, "purchases", None, b"{}", sent_at, 0)]
 
 
+def test_a_kafka_read_can_start_at_committed_offsets(spark):
+    with patch.object(DataFrameReader, "load", return_value=frame(spark, KAFKA_RECORD, [])) as load:
+        KafkaTopic(spark, "purchases", BROKERS).read_from({1: 17}, partitions=2)
+
+    assert load.call_args.kwargs["startingOffsets"] == '{"purchases": {"0": -2, "1": 17}}'
+
+
 def test_publishing_to_kafka_waits_for_all_replicas(spark):
     with patch.object(DataFrameWriter, "save") as save:
         KafkaTopic(spark, "purchases", BROKERS).publish(frame(spark, PAYLOAD, [(b"{}",)]))

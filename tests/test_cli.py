@@ -1,15 +1,17 @@
 """The commands, run in this process as a scheduler would run them."""
 
 import shlex
+from unittest.mock import patch
 
 import pytest
 
 from tests.support.compare import column_of, rows_of
-from tests.support.rows import lake_of, lake_row, message
+from tests.support.rows import lake_of, lake_row, message, messages_of
 from tests.support.streams import after_sending
 from tillflow.catalog import QUERIES
 from tillflow.cli import build_parser, main
 from tillflow.sinks.lake import Lake
+from tillflow.sources.topic import KafkaTopic
 
 
 @pytest.fixture
@@ -40,6 +42,17 @@ def test_purchases_go_from_records_to_published_metrics(tillflow, spark, odd_exp
     assert tillflow(f"health-check {heartbeats} --at 2999-01-01T00:00:00") == 1
 
 
+def test_a_drain_on_kafka_fetches_from_its_committed_positions(tillflow, spark, folder):
+    tables = f"--landing {folder}/raw --commits {folder}/commits"
+    fetched = messages_of(spark, [message(41, partition=1)])
+
+    with patch.object(KafkaTopic, "read_from", return_value=fetched) as read_from:
+        for _ in range(2):
+            assert tillflow(f"drain --kafka-topic purchases --kafka-partitions 3 {tables}") == 0
+
+    assert [call.args for call in read_from.call_args_list] == [({}, 3), ({1: 42}, 3)]
+
+
 def test_a_live_table_can_be_kept_and_exported(tillflow, spark, folder):
     after_sending(spark, folder, message(0), message(1, price="free"))
     job = f"quarantine --folder {folder}/job"

@@ -1,9 +1,10 @@
 from unittest.mock import Mock
 
 import pytest
+from pyspark.sql import functions as F
 
 from tillflow.errors import JobError
-from tillflow.session import settings, state_on_disk
+from tillflow.session import SHUFFLE_PARTITIONS, settings, small_state, state_on_disk
 from tillflow.workspace import cached, materialize, shared_folder
 
 STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
@@ -38,3 +39,11 @@ def test_state_goes_to_disk_only_for_the_streams_that_ask(spark):
     with state_on_disk(spark):
         assert "RocksDB" in spark.conf.get(STATE_STORE)
     assert "RocksDB" not in spark.conf.get(STATE_STORE)
+
+
+def test_small_results_and_small_state_do_not_take_a_large_clusters_partitions(spark):
+    with settings(spark, {SHUFFLE_PARTITIONS: "100"}):
+        with cached(spark.range(50).groupBy(F.col("id") % 7).count(), measure=True) as counts:
+            assert counts.select(F.spark_partition_id()).distinct().count() == 1
+        with small_state(spark):
+            assert spark.conf.get(SHUFFLE_PARTITIONS) == "16"

@@ -24,7 +24,12 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def drain(spark: SparkSession, args: Namespace) -> None:
     """Land the next few messages unchanged and commit the new positions."""
-    drain_from(spark, args).run_once(options.topic_from(spark, args).read(), args.limit)
+    job, topic = drain_from(spark, args), options.topic_from(spark, args)
+    if args.kafka_topic and args.kafka_partitions:
+        messages = topic.read_from(dict(job.positions().collect()), args.kafka_partitions)
+    else:
+        messages = topic.read()
+    job.run_once(messages, args.limit)
 
 
 def daily_metrics(spark: SparkSession, args: Namespace) -> None:
@@ -85,6 +90,12 @@ def add_commands(commands: options.Commands) -> None:
     parser = options.add_command(commands, drain)
     add_drain(parser)
     parser.add_argument("--limit", type=int, default=MESSAGES_PER_RUN, help="messages per run")
+    parser.add_argument(
+        "--kafka-partitions",
+        type=int,
+        metavar="COUNT",
+        help="how many the topic has; with this, messages that were read before aren't fetched",
+    )
 
     parser = options.add_command(commands, daily_metrics)
     options.add_lake(parser)

@@ -4,6 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillflow.session import SHUFFLE_PARTITIONS
+
 
 def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
     """Add a costly column that later filters read instead of computing it again.
@@ -16,7 +18,7 @@ def with_computed_once(rows: DataFrame, name: str, value: Column) -> DataFrame:
 
 def on_all_tasks(rows: DataFrame, *key: str) -> DataFrame:
     """Spread rows that are about to be multiplied; adaptive execution would merge them as small."""
-    return rows.repartition(int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
+    return rows.repartition(int(rows.sparkSession.conf.get(SHUFFLE_PARTITIONS)), *key)
 
 
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:

@@ -63,7 +63,7 @@ def publish_days(
             return None
         store.upsert(days)
     state.upsert(one_row(state.spark, job_name=JOB_NAME, last_date=latest))
-    log.info("published the days from %s to %s", since or "the first", latest)
+    log.info("published the days from %s to %s", since or "the beginning", latest)
     return date.fromisoformat(latest)
 
 

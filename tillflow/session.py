@@ -5,6 +5,8 @@ from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import SparkSession
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 # A job that has its application to itself serves no web page, and lets all its streams share
 # their generated code. It plans anew for every micro-batch, so call sites aren't recorded.
 _UNATTENDED = {
@@ -18,6 +20,7 @@ _UNATTENDED = {
 # Unlike Spark's default encoding, this one has statistics by which row groups can be skipped.
 _PRUNABLE_TIMESTAMPS = {"spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS"}
 
+_SMALL_STATE_PARTITIONS = 16
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -44,6 +47,15 @@ def state_on_disk(spark: SparkSession) -> AbstractContextManager[None]:
     return settings(spark, _not_submitted(spark, _STATE_ON_DISK))
 
 
+def small_state(spark: SparkSession) -> AbstractContextManager[None]:
+    """Give the streams started in the block few state partitions, however large the cluster is.
+
+    Every partition writes files in every micro-batch, even if it holds nothing.
+    """
+    partitions = min(int(spark.conf.get(SHUFFLE_PARTITIONS)), _SMALL_STATE_PARTITIONS)
+    return settings(spark, {SHUFFLE_PARTITIONS: str(partitions)})
+
+
 @contextmanager
 def settings(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,5 +1,6 @@
 """The purchase topic, on a Kafka cluster or as Parquet files. Both give ``MESSAGE`` rows."""
 
+import json
 from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,6 +16,8 @@ MESSAGES_PER_TASK = 1_000_000
 # Delivery settings for publishing: wait for all replicas, retry five times, batch for 10 ms.
 _DELIVERY = {"kafka.acks": "all", "kafka.retries": "5", "kafka.linger.ms": "10"}
 
+_EARLIEST_OFFSET = -2
+
 _KAFKA_COLUMNS = {
     "partition": "msg_partition",
     "offset": "msg_offset",
@@ -38,6 +41,7 @@ class KafkaTopic:
 
     def __init__(self, spark: SparkSession, name: str, options: Mapping[str, str]):
         self._spark = spark
+        self._name = name
         self._read_options = {
             "subscribe": name,
             "startingOffsets": "earliest",
@@ -51,6 +55,15 @@ class KafkaTopic:
         reader = self._spark.read.format("kafka")
         return from_kafka_records(reader.load(**self._read_options))
 
+    def read_from(self, offsets: Mapping[int, int], partitions: int) -> DataFrame:
+        """The messages from each partition's offset on, or from its earliest if it has none.
+
+        The connector wants a start for every one of the topic's ``partitions``.
+        """
+        starts = {number: offsets.get(number, _EARLIEST_OFFSET) for number in range(partitions)}
+        options = {**self._read_options, "startingOffsets": json.dumps({self._name: starts})}
+        return from_kafka_records(self._spark.read.format("kafka").load(**options))
+
     def stream(self) -> DataFrame:
         """The messages as a stream, from the earliest unless a checkpoint says otherwise."""
         per_batch = self._spark.sparkContext.defaultParallelism * MESSAGES_PER_TASK

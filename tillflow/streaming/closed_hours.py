@@ -10,6 +10,7 @@ from tillflow.operators.columns import conform
 from tillflow.operators.offsets import SENDING_ORDER
 from tillflow.operators.purchases import timed_sales
 from tillflow.schemas import DOUBLE, LONG, TIMESTAMP, record
+from tillflow.session import small_state
 from tillflow.sinks.append_table import AppendTable
 from tillflow.sources.replay import replay
 from tillflow.sources.tables import read_topic
@@ -76,7 +77,8 @@ class ClosedHourRevenue(StreamJob):
             )
             .withColumn("window_start", F.col("window.start"))
         )
-        return run.writer(conform(hours, CLOSED_HOUR)).format("parquet").start(self.table.path)
+        with small_state(messages.sparkSession):
+            return run.writer(conform(hours, CLOSED_HOUR)).format("parquet").start(self.table.path)
 
 
 def stream_closed_hour_revenue(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from tillflow.functions.money import revenue
 from tillflow.functions.text import or_unknown, tidy_name
 from tillflow.operators.purchases import timed_sales
 from tillflow.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, record
+from tillflow.session import small_state
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.tables import stream_topic
 from tillflow.streaming.job import StreamJob
@@ -35,7 +36,8 @@ class _WindowedSales(StreamJob):
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         totals = self._totals(messages).withColumn("window_start", F.col("window.start"))
-        return run.for_each_batch(totals, lambda batch: self.table.upsert(batch.rows), "update")
+        with small_state(messages.sparkSession):
+            return run.for_each_batch(totals, lambda batch: self.table.upsert(batch.rows), "update")
 
 
 class HourlyCategoryRevenue(_WindowedSales):

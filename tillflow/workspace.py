@@ -8,9 +8,13 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.errors import JobError
+from tillflow.session import settings
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Without this, a cached result of a few rows keeps every one of the cluster's shuffle partitions.
+_ADAPTIVE_CACHE = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach.
@@ -50,7 +54,8 @@ def cached(rows: DataFrame, *, measure: bool = False) -> Iterator[DataFrame]:
 
     ``measure`` fills the cache at once, so that joins in the block are planned by its true size.
     """
-    rows.persist()
+    with settings(rows.sparkSession, _ADAPTIVE_CACHE):
+        rows.persist()
     try:
         if measure:
             rows.count()
