@@ -8,6 +8,7 @@ from tests.support.rows import lake_of, lake_row, message, messages_of
 from tillflow.operators.columns import one_row
 from tillflow.operators.enrich import enrich_messages
 from tillflow.operators.metrics import daily_metrics
+from tillflow.session import settings
 from tillflow.sinks.lake import HOUR_PARTITION, Lake
 
 DAYS = ["2025-12-31", "2026-03-08", "2026-03-09", "2026-03-10", "2026-10-01", "2027-01-01"]
@@ -48,6 +49,17 @@ def test_the_daily_job_scans_only_its_columns_and_dates(lake):
     assert "> 2026" in plan.partition("PartitionFilters: [")[2].splitlines()[0]
 
 
+def test_a_busy_hour_is_written_by_many_tasks_and_a_quiet_one_by_one(spark):
+    hours = ("11" if number % 2000 == 0 else "10" for number in range(8000))
+    rows = [lake_row(f"2026-03-02T{hour}:00:00", user_id=str(n)) for n, hour in enumerate(hours)]
+
+    with settings(spark, {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "20k"}):
+        lake = Lake.holding(lake_of(spark, rows))
+
+    assert len(list(Path(lake.path).glob("*/*/*/hour=10/*.parquet"))) > 2
+    assert len(list(Path(lake.path).glob("*/*/*/hour=11/*.parquet"))) == 1
+
+
 def test_repeating_a_half_finished_append_adds_only_the_rest(spark, folder):
     sent = [message(0), message(1, timestamp=None), message(2), message(1, partition=1)]
     lake = Lake(spark, f"{folder}/lake")

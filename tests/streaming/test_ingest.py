@@ -39,6 +39,21 @@ def test_a_running_job_takes_new_messages_and_a_restart_resumes_after_them(spark
     assert rows_of(index.read(), *ENRICHED.names) == rows_of(lake.purchases())
 
 
+def test_the_sinks_agree_even_if_the_cached_batch_is_lost_between_their_writes(spark, folder):
+    class CacheLosingLake(Lake):
+        def append(self, rows):
+            super().append(rows)
+            spark.catalog.clearCache()
+
+    lake, index = CacheLosingLake(spark, f"{folder}/lake"), index_table(spark, f"{folder}/index")
+    purchases = enrich_messages(after_sending(spark, folder, *map(message, range(20))))
+
+    start_ingest(purchases, StreamRun.catch_up(folder), lake, index).awaitTermination()
+
+    assert index.read().count() == 20
+    assert rows_of(index.read(), *ENRICHED.names) == rows_of(lake.purchases())
+
+
 def test_an_outage_between_the_sinks_leaves_each_message_once_in_both(spark, odd_export):
     rows = rows_of(stream_restart_recovery(spark, odd_export))
 
