@@ -85,6 +85,17 @@ def test_the_forecast_repeats_a_steady_week_whatever_happens_later(spark):
     ]
 
 
+def test_the_forecast_learns_from_days_long_past(spark):
+    def forecast(orders_long_ago: int) -> float:
+        steady = [(back, 0) for back in range(1, 91)]
+        orders = steady + [(77, number) for number in range(orders_long_ago)]
+        days = [(CUT - timedelta(days=back), str(number)) for back, number in orders]
+        rows = [lake_row(f"{day}T10:00:00", purchase_id=number) for day, number in days]
+        return rows_of(demand.forecast_orders(lake_of(spark, rows), CUT))[0][-1]
+
+    assert forecast(orders_long_ago=1) == pytest.approx(1.0) != forecast(orders_long_ago=50)
+
+
 def test_payment_methods_are_guessed_better_than_by_the_commonest(spark, export):
     lake = read_lake(spark, export).where("payment_method <> 'Unknown'")
     commonest = lake.where(~on_or_after(CUT)).agg(F.mode("payment_method")).first()[0]

@@ -2,7 +2,7 @@
 
 from datetime import date, timedelta
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tillflow.operators.purchases import dated
@@ -11,13 +11,19 @@ from tillflow.workspace import materialize
 
 FORECAST_FROM = date(2026, 3, 24)
 HORIZON_DAYS = 7
-HISTORY_DAYS = 28
+# Every earlier day is learned from; one that lies this many days further back counts half.
+HALF_LIFE_DAYS = 14
 
 
-def forecast_orders(lake: DataFrame, start: date, horizon_days: int = HORIZON_DAYS) -> DataFrame:
+def forecast_orders(
+    lake: DataFrame,
+    start: date,
+    horizon_days: int = HORIZON_DAYS,
+    half_life_days: float = HALF_LIFE_DAYS,
+) -> DataFrame:
     """Orders per category for the days from ``start``, beside the actual ones and the plain mean.
 
-    A category's forecast is its share of the last four weeks times the forecast for the whole
+    A category's forecast is its weighted share of the past times the forecast for the whole
     shop: single categories are too noisy to have a trend and a weekly rhythm of their own.
     """
     ahead, orders = F.col("ahead"), F.col("orders")
@@ -27,16 +33,17 @@ def forecast_orders(lake: DataFrame, start: date, horizon_days: int = HORIZON_DA
         .agg(F.count_distinct("purchase_id").alias("orders"))
     )
     past = daily.where(ahead < 0)
-    recent_orders = F.sum(F.when(ahead >= -HISTORY_DAYS, orders))
-    first_day, shop_orders = past.agg(F.min(ahead), recent_orders).first()
+    weight = F.pow(2.0, ahead / half_life_days)
+    weighted_orders = F.sum(weight * orders)
+    first_day, shop_orders = past.agg(F.min(ahead), weighted_orders).first()
     past_days = -(first_day or -1)
     categories = past.groupBy("category").agg(
         (F.sum(orders) / past_days).alias("baseline_orders"),
-        F.try_divide(recent_orders, F.lit(shop_orders)).alias("share"),
+        F.try_divide(weighted_orders, F.lit(shop_orders)).alias("share"),
     )
     return (
         categories.withColumn("ahead", F.explode(F.sequence(F.lit(0), F.lit(horizon_days - 1))))
-        .join(_shop_forecast(past, min(past_days, HISTORY_DAYS), horizon_days), "ahead")
+        .join(_shop_forecast(past, range(-past_days, horizon_days), weight), "ahead")
         .join(daily, ["category", "ahead"], "left")
         .select(
             "category",
@@ -55,26 +62,27 @@ def category_demand_forecast(
     return forecast_orders(read_lake(spark, data_dir), start)
 
 
-def _shop_forecast(past: DataFrame, history_days: int, horizon_days: int) -> DataFrame:
+def _shop_forecast(past: DataFrame, days: range, weight: Column) -> DataFrame:
     """A straight trend times a factor per weekday, on one row per day of history and horizon."""
-    ahead, orders = F.col("ahead"), F.col("orders")
-    totals = past.groupBy(ahead).agg(F.sum(orders).alias("orders"))
+    ahead, orders, centred = F.col("ahead"), F.col("orders"), F.col("centred")
+    all_days, weekday = Window.partitionBy(), Window.partitionBy(F.pmod(ahead, F.lit(7)))
+
+    def mean(value: Column, among: WindowSpec) -> Column:
+        observed = F.when(ahead < 0, weight)
+        return F.try_divide(F.sum(observed * value).over(among), F.sum(observed).over(among))
+
     series = (
-        past.sparkSession.range(-history_days, horizon_days, numPartitions=1)
+        past.sparkSession.range(days.start, days.stop, numPartitions=1)
         .select(F.col("id").cast("int").alias("ahead"))
-        .join(totals, "ahead", "left")
-        .withColumn("orders", F.when(ahead < 0, F.zeroifnull(orders)))
-        .withColumn("observed", F.when(ahead < 0, ahead))
+        .join(past.groupBy(ahead).agg(F.sum(orders).alias("orders")), "ahead", "left")
+        .fillna({"orders": 0})
     )
-    all_days, weekday = Window.partitionBy(), Window.partitionBy(F.pmod(ahead, F.lit(7)))
     # The slope compares like weekdays only, so a history that ends on a weekend shows no growth.
-    centred = F.col("centred")
-    slope = F.try_divide(F.sum(centred * orders).over(all_days), F.sum(centred**2).over(all_days))
-    rise = F.zeroifnull(slope) * (ahead - F.avg("observed").over(all_days))
-    expected = F.sum(F.when(ahead < 0, F.col("trend"))).over(weekday)
-    rhythm = F.coalesce(F.try_divide(F.sum(orders).over(weekday), expected), F.lit(1.0))
+    slope = F.try_divide(mean(centred * orders, all_days), mean(centred**2, all_days))
+    rise = F.zeroifnull(slope) * (ahead - mean(ahead, all_days))
+    rhythm = F.try_divide(mean(orders, weekday), mean(F.col("trend"), weekday))
     return (
-        series.withColumn("centred", F.col("observed") - F.avg("observed").over(weekday))
-        .withColumn("trend", F.greatest(F.avg(orders).over(all_days) + rise, F.lit(0.0)))
-        .select(ahead, (F.col("trend") * rhythm).alias("shop_forecast"))
+        series.withColumn("centred", F.round(ahead - mean(ahead, weekday), 9))
+        .withColumn("trend", F.greatest(mean(orders, all_days) + rise, F.lit(0.0)))
+        .select(ahead, (F.col("trend") * F.coalesce(rhythm, F.lit(1.0))).alias("shop_forecast"))
     )
