@@ -25,6 +25,8 @@ def test_only_plain_decimal_numbers_are_prices(spark):
 
 def test_amounts_round_exact_decimals_half_up(spark):
     lines = [("1.005", 1), ("1.005", -1), ("0.335", 3), ("1.115", 3), ("12345678901234.5", 2)]
+    lines += [("10000000000.005", 3), ("10000000001.115", 3), ("-0.005", 1), (" +07 ", 2**31 - 1)]
+    lines += [("1.004999999999999999999999", 1), ("1" + "0" * 20, 1)]
     rows = frame(spark, record(price=TEXT, quantity=INT), [*lines, ("abc", 1), ("5", None)])
 
     amounts = rows.withColumn("amount", line_amount(F.col("price"), F.col("quantity")))

@@ -13,8 +13,9 @@ MIN_PRICE_FACTOR = 0.2
 MAX_PRICE_FACTOR = 2.0
 
 _DECIMAL_NUMBER = r"\A *[+-]?\d+(?:\.\d+)? *\z"
-# The widest decimal whose product with a 32-bit quantity is still exact.
-_EXACT_PRICE = "decimal(27,17)"
+_WHOLE_PART = r"(?<![.\d])\d+"
+# The longest fraction whose product with a 32-bit quantity is still exact.
+_EXACT_FRACTION = "decimal(27,26)"
 _FACTOR_BITS = 48
 
 
@@ -24,10 +25,14 @@ def sent_price(text: Column) -> Column:
 
 
 def line_amount(price_text: Column, quantity: Column) -> Column:
-    """The sent price times the quantity, rounded half-up to cents."""
-    exact = F.round(price_text.try_cast(_EXACT_PRICE) * quantity, 2).cast("double")
-    oversized = F.round(price_text.try_cast("double") * quantity, 2)
-    return F.when(price_text.rlike(_DECIMAL_NUMBER), F.coalesce(exact, oversized))
+    """The sent price times the quantity, rounded half-up to cents.
+
+    Only the price's fraction can need rounding, so only that is multiplied as a decimal.
+    """
+    whole = F.substring_index(price_text, ".", 1).try_cast("double")
+    fraction = F.regexp_replace(price_text, _WHOLE_PART, "0").try_cast(_EXACT_FRACTION)
+    cents = whole * quantity * 100 + F.rint(F.round(fraction * quantity, 2).cast("double") * 100)
+    return F.when(price_text.rlike(_DECIMAL_NUMBER), cents / 100)
 
 
 def price_factor(*identity: Column | str) -> Column:
