@@ -23,6 +23,12 @@ def test_anything_but_one_whole_object_is_unreadable(spark):
         b'{"purchase_id": "a"} trailing',
         b'{"purchase_id": "a"}{"purchase_id": "b"}',
         b'{"purchase_id": "a"}, {"purchase_id": "b"}',
+        b'{"purchase_id":"a"},{}] junk',
+        b'{"purchase_id":"a"},{"_seal":"0"}]',
+        b'{"price": 01.50}',
+        b'{"price": 1.5.5}',
+        b'{"price": -01}',
+        b'{1.5: "a"}',
         b"{'purchase_id': 'a'}",
         b'{"purchase_id": "a", "price": NaN}',
         b'{"purchase_id": "\xff"}',
@@ -41,6 +47,7 @@ def test_only_top_level_members_of_the_exact_name_count(spark):
 
 def test_numbers_read_as_they_were_written(spark):
     numbers = ["900", "150.0", "12.50", "0.0001", "1e3", "-0.0", "12345678.9", "1" + "0" * 25]
+    numbers += ["-0", "1e999", "-1.0E-400"]
     payloads = [f'{{"price": {number} , "user_id":{number}}}'.encode() for number in numbers]
 
     assert decoded(spark, payloads, "price", "user_id") == [(text, text) for text in numbers]
@@ -58,6 +65,33 @@ def test_digits_are_not_taken_from_a_nested_or_overridden_member(spark):
     assert decoded(spark, payloads, "price") == [("2.50",)] * 2
 
 
+def test_an_equal_number_in_a_nested_member_does_not_lend_its_digits(spark):
+    payloads = [
+        b'{"price":"12.5","old":{"price":12.50}}',
+        b'{"old":{"price":1e2},"price":100.0,"quantity":2}',
+        b'{"pric\\u0065": 1.50, "quantity": -0}',
+    ]
+
+    rows = decoded(spark, payloads, "price", "quantity")
+
+    assert rows == [("12.5", None), ("100.0", 2), ("1.50", 0)]
+
+
+def test_a_field_that_holds_an_object_reads_as_its_json(spark):
+    payload = b'{"product": "{a: 1.50}", "price": {"net": 1.5}, "user_id": 1.50}'
+
+    rows = decoded(spark, [payload], "product", "price", "user_id")
+
+    assert rows == [("{a: 1.50}", '{"net":1.5}', "1.50")]
+
+
+def test_a_payload_with_very_many_members_and_escapes_is_read(spark):
+    members = "".join(f'"m{number}": "\\"", ' for number in range(50_000))
+    payload = '{%s"product": "%s", "price": 1.50}' % (members, "\\n" * 50_000)
+
+    assert decoded(spark, [payload.encode()], "price") == [("1.50",)]
+
+
 def test_a_quantity_of_the_wrong_type_spares_the_other_fields(spark):
     values = ['"2"', "2.0", "3000000000", "true", "[1]", '{"price": "9"}', '""']
     payloads = [f'{{"user_id": 1, "quantity": {value}, "price": 5}}'.encode() for value in values]
@@ -77,4 +111,6 @@ def test_raw_messages_without_an_id_are_filed_under_a_placeholder(spark):
 def test_filtering_on_fields_does_not_parse_payloads_again(spark, odd_export):
     wanted = decode(read_topic(spark, odd_export)).where("quantity > 1 AND country = 'ESP'")
 
-    assert plan_of(wanted).count("from_json(") == 1
+    plan = plan_of(wanted)
+    only_for_inner_objects = plan.count("> 0) THEN from_json(")
+    assert (plan.count("from_json("), only_for_inner_objects) == (2, 1)

@@ -2,12 +2,23 @@
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
+from pyspark.sql.types import ArrayType, MapType, StructType
+
+from tillflow.schemas import TEXT, record
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
-_JSON_NUMBER = r"-?(?:0|[1-9]\d*)(?:\.\d+)?(?:[eE][+-]?\d+)?"
-_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
-_PRINTED_DOUBLE = r"\A-?\d+\.\d+(?:E-?\d+)?\z"
+_MEMBERS = MapType(TEXT, TEXT)
+_NODES = ArrayType(record(path=TEXT, json=TEXT))
+_SEAL = "_seal"
+
+_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+# The numbers that the parser prints in a way of its own: with a fraction or an exponent, and -0.
+_REPRINTED_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
+# From the last match on, skip whole strings and the value of quantity, up to a member's number.
+_UP_TO_NUMBER = (
+    rf'\G((?:[^":]++|"quantity"\s*+:|"{_STRING_CONTENT}"|:(?!\s*+(?:{_REPRINTED_NUMBER})))*+:\s*+)'
+    rf"({_REPRINTED_NUMBER})"
+)
 
 _TYPE_BY_FIRST_CHARACTER = {
     "'": "string",
@@ -33,39 +44,74 @@ def to_payload(fields: Column) -> Column:
     return F.to_json(fields, {"ignoreNullFields": "false"}).cast("binary")
 
 
-def parse_padded(text: Column, kind: DataType) -> Column:
+def parse_padded(text: Column, kind: StructType | MapType) -> Column:
     """Parse ``text`` as the first of two elements of an array; ``only_value`` takes it out again.
 
     On its own, ``from_json`` ignores what follows the first value. In an array, that is an error.
+    The second element holds a hash of the text, so a text can't close the array by itself.
     """
-    return F.from_json(F.concat(F.lit("["), text, F.lit(",{}]")), ArrayType(kind), _STRICT_JSON)
+    element = record(kind, **{_SEAL: TEXT}) if isinstance(kind, StructType) else kind
+    padded = F.concat(F.lit("["), text, F.lit(f',{{"{_SEAL}":"'), _seal(text), F.lit('"}]'))
+    return F.from_json(padded, ArrayType(element), _STRICT_JSON)
 
 
-def only_value(padded: Column) -> Column:
-    """What ``parse_padded`` read; null unless the text was exactly one object."""
-    return F.when(F.size(padded) == 2, padded[0])
+def only_value(padded: Column, text: Column) -> Column:
+    """What ``parse_padded`` read from ``text``; null unless that was exactly one object."""
+    return F.when((F.size(padded) == 2) & (padded[1][_SEAL] == _seal(text)), padded[0])
 
 
-def as_written(value: Column, text: Column, name: str) -> Column:
-    """The parsed ``value`` of member ``name``, with the digits that it has in the JSON ``text``.
+def quote_numbers(text: Column) -> Column:
+    """Turn members' numbers into strings where parsing would change their digits.
 
     ``from_json`` passes fractions through a double: 12.50 comes out as 12.5, 0.0001 as 1.0E-4.
-    Only values of that shape are looked up again.
+    The quantity stays a number, and a text that isn't JSON doesn't become JSON.
     """
-    numbers = F.regexp_extract_all(text, F.lit(rf'"{name}"\s*:\s*({_JSON_NUMBER})'))
-    equal = F.filter(numbers, lambda number: number.cast("double") == value.cast("double"))
-    return F.coalesce(F.when(value.rlike(_PRINTED_DOUBLE), F.get(equal, 0)), value)
+    return F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
 
 
 def json_shape(text: Column) -> Column:
     """A key that two texts share only if they have the same members of the same types."""
-    enclosed = F.try_parse_json(F.concat(F.lit('{"value":'), text, F.lit(',"end":0}')))
-    return F.coalesce(F.schema_of_variant(enclosed), F.sha2(text, 256))
+    ending = F.concat(F.lit(f',"{_SEAL}'), _seal(text), F.lit('":0}'))
+    schema = F.schema_of_variant(F.try_parse_json(F.concat(F.lit('{"value":'), text, ending)))
+    return F.coalesce(F.replace(schema, _seal(text), F.lit("`")), F.sha2(text, 256))
 
 
 def mark_strings(text: Column) -> Column:
     """Put an apostrophe in front of every string, so that "17" and 17 differ when read as text."""
-    return F.regexp_replace(text, _JSON_STRING, '"\'$1"')
+    return F.regexp_replace(text, f'"({_STRING_CONTENT})"', '"\'$1"')
+
+
+def json_values(text: Column) -> Column:
+    """Each string, number and boolean at any depth of a JSON object, with its path.
+
+    The structs have ``field_path`` and, by type, one of ``text_value``, ``number_value`` and
+    ``flag_value``. An array's elements share its path, and a repeated name has its last value.
+    """
+
+    def open_one_level(nodes: Column, _: Column) -> Column:
+        has_more = F.exists(nodes, lambda node: is_container(node.json))
+        return F.when(has_more, F.flatten(F.transform(nodes, _children))).otherwise(nodes)
+
+    def typed(node: Column) -> Column:
+        kind = _json_type(node.json)
+        # A number beyond the range of a double is read as "Infinity", with the quotes.
+        number = F.btrim(node.json, F.lit('"')).cast("double")
+        return F.struct(
+            node.path.alias("field_path"),
+            F.when(kind == "string", _unmarked(node.json)).alias("text_value"),
+            F.when(kind == "number", number).alias("number_value"),
+            F.when(kind == "boolean", node.json == "true").alias("flag_value"),
+        )
+
+    most_levels = F.array_repeat(F.lit(0), F.regexp_count(text, F.lit(r"[{\[]")))
+    root = F.array(_node(F.lit(None), mark_strings(F.ltrim(text, F.lit(" \t\r\n"))))).cast(_NODES)
+    leaves = F.aggregate(most_levels, root, open_one_level)
+    return F.transform(F.filter(leaves, lambda node: node.json.isNotNull()), typed)
+
+
+def is_container(value: Column) -> Column:
+    """Whether a value that was read as text starts like an object or an array."""
+    return value.startswith("{") | value.startswith("[")
 
 
 def member_types(marked: Column) -> Column:
@@ -78,7 +124,7 @@ def member_types(marked: Column) -> Column:
     def describe(name: Column) -> Column:
         last_value = F.element_at(values, F.array_position(names, name).cast("int"))
         return F.struct(
-            F.substr(name, F.lit(2)).alias("field_name"), _json_type(last_value).alias("json_type")
+            _unmarked(name).alias("field_name"), _json_type(last_value).alias("json_type")
         )
 
     return F.transform(F.array_distinct(names), describe)
@@ -89,3 +135,35 @@ def _json_type(marked_value: Column) -> Column:
     for character, name in _TYPE_BY_FIRST_CHARACTER.items():
         json_type = json_type.when(marked_value.startswith(character), name)
     return json_type.otherwise("number")
+
+
+def _seal(text: Column) -> Column:
+    return F.hex(F.xxhash64(text))
+
+
+def _unmarked(string: Column) -> Column:
+    return F.substr(string, F.lit(2))
+
+
+def _node(path: Column, marked_json: Column) -> Column:
+    return F.struct(path.alias("path"), marked_json.alias("json"))
+
+
+def _children(node: Column) -> Column:
+    """An object's members, an array's elements, or else the node itself."""
+
+    def members(backwards: Column) -> Column:
+        def last_of(name: Column) -> Column:
+            member = F.element_at(backwards, F.array_position(backwards.key, name).cast("int"))
+            return _node(F.concat_ws(".", node.path, _unmarked(name)), member.value)
+
+        return F.transform(F.array_distinct(backwards.key), last_of)
+
+    # As a lambda's argument the object is parsed once, and not again for every member.
+    entries = F.reverse(F.map_entries(F.from_json(node.json, _MEMBERS)))
+    elements = F.from_json(node.json, ArrayType(TEXT))
+    return (
+        F.when(node.json.startswith("{"), F.reverse(F.transform(F.array(entries), members)[0]))
+        .when(node.json.startswith("["), F.transform(elements, lambda one: _node(node.path, one)))
+        .otherwise(F.array(node))
+    )

@@ -6,7 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillflow.functions.payload import as_written, only_value, parse_padded, payload_text
+from tillflow.functions.payload import (
+    is_container,
+    only_value,
+    parse_padded,
+    payload_text,
+    quote_numbers,
+)
 from tillflow.operators.columns import with_computed_once
 from tillflow.schemas import PURCHASE, TEXT
 
@@ -23,16 +29,22 @@ def decode(
     ``readable`` false. A field of the wrong type is null and leaves the others alone. Naming only
     the fields that a job needs lets the parser skip the rest.
     """
-    text, sent = F.col("_text"), only_value(F.col("_parsed"))
+    text, quoted, sent, plain = map(F.col, ["_text", "_quoted", "_sent", "_plain"])
     wanted = StructType([PURCHASE[name] for name in fields])
+    # A field that holds an object reads as its JSON, in which the numbers must not be quoted.
+    unquoted = F.when(F.locate("{", text, 2) > 0, F.from_json(text, wanted))
 
     def field(name: str) -> Column:
-        is_text = wanted[name].dataType == TEXT
-        return (as_written(sent[name], text, name) if is_text else sent[name]).alias(name)
+        if wanted[name].dataType != TEXT:
+            return sent[name].alias(name)
+        return F.when(is_container(plain[name]), plain[name]).otherwise(sent[name]).alias(name)
 
     return (
         rows.withColumn("_text", payload_text(F.col(source)))
-        .transform(with_computed_once, "_parsed", parse_padded(text, wanted))
+        .withColumn("_quoted", quote_numbers(text))
+        .transform(with_computed_once, "_parsed", parse_padded(quoted, wanted))
+        .withColumn("_sent", only_value(F.col("_parsed"), quoted))
+        .transform(with_computed_once, "_plain", unquoted)
         .select(*rows.columns, sent.isNotNull().alias("readable"), *map(field, fields))
     )
 

@@ -21,7 +21,7 @@ from tillflow.operators.grouping import best_by, rows_where
 from tillflow.operators.purchases import with_event_time
 from tillflow.operators.quantiles import percentile_position, values_at
 from tillflow.schemas import PURCHASE, TEXT
-from tillflow.sources.tables import read_topic_to_decode
+from tillflow.sources.tables import read_topic
 from tillflow.workspace import materialize
 
 
@@ -34,10 +34,11 @@ def fields_in_use(messages: DataFrame) -> DataFrame:
     shapes = messages.groupBy(json_shape(text)).agg(
         F.first(text).alias("example"), F.count("*").alias("messages"), *_sending_span()
     )
-    members = parse_padded(mark_strings(F.col("example")), MapType(TEXT, TEXT))
+    marked = mark_strings(F.col("example"))
     return (
-        with_computed_once(shapes, "members", members)
-        .select("*", F.inline(member_types(only_value(F.col("members")))))
+        with_computed_once(shapes, "members", parse_padded(marked, MapType(TEXT, TEXT)))
+        .withColumn("members", only_value(F.col("members"), marked))
+        .select("*", F.inline(member_types(F.col("members"))))
         .groupBy("field_name", "json_type")
         .agg(
             F.col("field_name").isin(PURCHASE.names).alias("declared"),
@@ -116,22 +117,22 @@ def delays_per_day(messages: DataFrame) -> DataFrame:
 
 def payload_schema_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that senders really use."""
-    return fields_in_use(read_topic_to_decode(spark, data_dir))
+    return fields_in_use(read_topic(spark, data_dir))
 
 
 def topic_resend_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The purchases that were sent more than once."""
-    return resent_purchases(read_topic_to_decode(spark, data_dir))
+    return resent_purchases(read_topic(spark, data_dir))
 
 
 def product_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw spellings that the cleaning folds into each product name."""
-    return spellings_per_product(read_topic_to_decode(spark, data_dir))
+    return spellings_per_product(read_topic(spark, data_dir))
 
 
 def ingest_delay_daily(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long purchases take to reach the topic, to choose the daily job's lookback."""
-    return delays_per_day(read_topic_to_decode(spark, data_dir))
+    return delays_per_day(read_topic(spark, data_dir))
 
 
 def _sending_span() -> list[Column]:
