@@ -38,6 +38,35 @@ def test_upserts_and_removals_give_the_same_rows_before_and_after_folding(spark,
     assert table.has_applied(5) and not table.has_applied(6)
 
 
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, table):
+    expected = {f"k{number}": number for number in range(5000)}
+    table.replace(entries(spark, **expected))
+    full_copy = set(table.read().inputFiles())
+
+    for batch in range(10):
+        changed, gone = {"k0": batch, f"new{batch}": 0}, f"k{batch + 1}"
+        removed = entries(spark, **{gone: 0})
+        table.upsert(entries(spark, **changed), removed=removed, batch_id=batch)
+        expected |= changed
+        del expected[gone]
+
+    assert rows_of(table.read()) == sorted(expected.items())
+    assert full_copy < set(files := table.read().inputFiles())
+    assert len({file.rpartition("/")[0] for file in files}) <= 5
+    assert table.has_applied(9)
+
+
+@pytest.mark.parametrize("asked", [0, 3, 500, 501])
+def test_matching_gives_the_current_rows_of_few_or_many_keys(spark, folder, asked):
+    table = KeyedTable(spark, folder, ENTRY, ["key"], order=["key"])
+    table.replace(entries(spark, **{f"k{number}": number for number in range(3000)}))
+    table.upsert(entries(spark, k0=-1, k2999=-1), removed=entries(spark, k1=0))
+    keys = entries(spark, **{f"k{number}": 0 for number in range(asked)})
+
+    with table.matching(keys.union(keys), "key") as found:
+        assert rows_of(found) == rows_of(table.read().join(keys, "key", "left_semi"))
+
+
 def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     table.upsert(entries(spark, a=1), batch_id=0)
     failing = spark.range(1).select(F.lit("a").alias("key"), (1 / F.col("id")).alias("value"))

@@ -1,6 +1,8 @@
 """Parquet tables that only grow."""
 
+import uuid
 from collections.abc import Sequence
+from copy import copy
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -69,6 +71,13 @@ class AppendTable:
         else:
             rows.write.parquet(self.path, mode="append")
 
+    def create(self, rows: DataFrame) -> None:
+        """Write a new table under another name first, so that it appears whole or not at all."""
+        draft = copy(self)
+        draft.path = f"{self.path}.draft-{uuid.uuid4().hex}"
+        draft.append(rows)
+        Location(self.spark, draft.path).move_to(Location(self.spark, self.path))
+
     def append_missing(self, rows: DataFrame) -> None:
         """Add the rows of those messages that the table doesn't hold yet.
 

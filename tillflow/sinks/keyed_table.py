@@ -1,18 +1,27 @@
 """Upserts on plain Parquet, for clusters that have no table format installed."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillflow.errors import JobError
 from tillflow.operators.columns import conform, no_rows
 from tillflow.operators.grouping import top_per_group
-from tillflow.schemas import BOOLEAN, INT, record
+from tillflow.schemas import BOOLEAN, record
+from tillflow.session import settings
 from tillflow.sources.files import Location
+from tillflow.workspace import cached
 
 _BATCH_MARK = "-batch-"
+_BASE_MARK = "-on-"
+
+# Parquet skips the pages that hold none of a list of values, if the list isn't longer than this.
+_MAX_SOUGHT_VALUES = 500
+_SEEKING = {"spark.sql.parquet.pushdown.inFilterThreshold": str(_MAX_SOUGHT_VALUES)}
+_SMALL_PAGES = {"parquet.page.row.count.limit": "200"}
 
 
 class KeyedTable:
@@ -20,9 +29,10 @@ class KeyedTable:
 
     A write adds one folder, ``generation/step``, which counts once Spark has marked it with
     ``_SUCCESS``. So an upsert costs only as much as its rows, and a stop at any point leaves the
-    table as it was. After ``fold_after`` upserts, a new generation begins with a full copy, and the
-    older ones are never read again. Keys must be unique within a write and not null, and only one
-    job may write.
+    table as it was. After ``fold_after`` upserts, a new generation begins with them merged into one
+    folder. Older folders are merged in only once the changes have grown as large, so a row is
+    rewritten once per doubling of the table. Keys must be unique within a write and not null, and
+    only one job may write. ``order`` sorts the stored rows for ``matching``.
     """
 
     def __init__(
@@ -32,17 +42,19 @@ class KeyedTable:
         schema: StructType,
         key: Sequence[str],
         fold_after: int = 30,
+        order: Sequence[Column | str] = (),
     ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema
         self.key = list(key)
         self._fold_after = fold_after
+        self._order = list(order)
         self._root = Location(spark, self.path)
 
     def exists(self) -> bool:
         """Whether any write has finished."""
-        return bool(self._folders_in_force())
+        return bool(self._latest_steps())
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't change what the returned DataFrame holds."""
@@ -57,10 +69,33 @@ class KeyedTable:
             rows = rows.join(changes, self.key, "left_anti").unionByName(newest.where("_live"))
         return rows.select(self.schema.names)
 
+    @contextmanager
+    def matching(
+        self, rows: DataFrame, column: str, among: Column | None = None
+    ) -> Iterator[DataFrame]:
+        """The current rows that share a value of this key ``column`` with ``rows``.
+
+        If the table's order keeps a value's rows together, a few hundred values read only the pages
+        that hold them, however large the table is. More values scan the rows that ``among`` allows,
+        a condition on the key. Either way only the matching rows are shuffled.
+        """
+        folders = self._folders_in_force()
+        if not folders:
+            yield no_rows(self.spark, self.schema)
+            return
+        versions = self._load(folders).where(F.lit(True) if among is None else among)
+        with cached(rows.select(column).distinct(), measure=True) as wanted:
+            values = [value for (value,) in wanted.take(_MAX_SOUGHT_VALUES + 1)]
+            if len(values) <= _MAX_SOUGHT_VALUES:
+                versions = versions.where(F.col(column).isin(values))
+            else:
+                versions = versions.join(wanted, column, "left_semi")
+            with settings(self.spark, _SEEKING):
+                yield self._newest(versions).where("_live").select(self.schema.names)
+
     def replace(self, rows: DataFrame, *, batch_id: int | None = None) -> None:
         """Make ``rows`` the whole table."""
-        latest = max(map(int, self._generations()), default=0)
-        self._add_step(f"{latest + 1:010d}", self._as_live(rows), batch_id)
+        self._add_step(self._next_generation(), self._as_live(rows), batch_id)
 
     def upsert(
         self, rows: DataFrame, *, removed: DataFrame | None = None, batch_id: int | None = None
@@ -69,7 +104,7 @@ class KeyedTable:
 
         A stream passes its ``batch_id``, so that ``has_applied`` can recognise a replay.
         """
-        earlier = self._folders_in_force()
+        earlier = self._latest_steps()
         if not earlier:
             self.replace(rows, batch_id=batch_id)
             return
@@ -79,11 +114,11 @@ class KeyedTable:
             changes = changes.unionByName(tombstones, allowMissingColumns=True)
         self._add_step(earlier[0].partition("/")[0], changes, batch_id)
         if len(earlier) >= self._fold_after:
-            self.replace(self.read(), batch_id=batch_id)
+            self._fold(batch_id)
 
     def has_applied(self, batch_id: int) -> bool:
         """Whether this micro-batch has been upserted already."""
-        marks = (folder.partition(_BATCH_MARK)[2] for folder in self._folders_in_force())
+        marks = (folder.partition(_BATCH_MARK)[2] for folder in self._latest_steps())
         latest = max((int(mark) for mark in marks if mark), default=-1)
         if latest > batch_id:
             raise JobError(
@@ -92,8 +127,22 @@ class KeyedTable:
             )
         return latest == batch_id
 
+    def _fold(self, batch_id: int | None) -> None:
+        merged = self._latest_steps()[1:]
+        older = self._folders_in_force()[: -len(merged)]
+        size = sum((self._root / folder).size() for folder in merged)
+        while older and (next_size := (self._root / older[-1]).size()) <= size:
+            merged.append(older.pop())
+            size += next_size
+        if not older:
+            self.replace(self.read(), batch_id=batch_id)
+            return
+        generation = f"{self._next_generation()}{_BASE_MARK}{_number(older[-1])}"
+        self._add_step(generation, self._newest(self._load(merged)).drop("_file"), batch_id)
+
     def _newest(self, changes: DataFrame) -> DataFrame:
-        latest_first = [F.desc("_step"), F.desc("_live")]
+        """Folders are named in the order of their writing; in one, a row outranks its removal."""
+        latest_first = [F.desc(F.regexp_replace("_file", "[^/]*$", "")), F.desc("_live")]
         return top_per_group(changes, self.key, latest_first, 1).drop("place")
 
     def _as_live(self, rows: DataFrame) -> DataFrame:
@@ -102,27 +151,48 @@ class KeyedTable:
     def _add_step(self, generation: str, rows: DataFrame, batch_id: int | None) -> None:
         step = len((self._root / generation).children())
         mark = "" if batch_id is None else f"{_BATCH_MARK}{batch_id}"
-        (
-            rows.withColumn("_step", F.lit(step))
-            .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-            .parquet(f"{self.path}/{generation}/{step:05d}{mark}")
-        )
+        writer = rows.write
+        if self._order:
+            order = [*self._order, *self.key]
+            ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
+            writer = ordered.write.options(**_SMALL_PAGES)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
+        writer.parquet(f"{self.path}/{generation}/{step:05d}{mark}")
 
     def _load(self, folders: list[str]) -> DataFrame:
-        reader = self.spark.read.schema(record(self.schema, _live=BOOLEAN, _step=INT))
-        return reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-
-    def _generations(self) -> list[str]:
-        names = self._root.children()
-        if not all(name.isdigit() for name in names):
+        reader = self.spark.read.schema(record(self.schema, _live=BOOLEAN))
+        rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
+        return rows.withColumn("_file", F.col("_metadata.file_path"))
+
+    def _generations(self) -> dict[str, str]:
+        """The generations' folders by their numbers, oldest first."""
+        names = {_number(name): name for name in self._root.children()}
+        if not all(number.isdigit() for number in names):
             raise JobError(f"{self.path} holds files that aren't part of a keyed table")
         return names
 
-    def _folders_in_force(self) -> list[str]:
-        """The finished steps of the latest generation whose full copy is finished, oldest first."""
-        for generation in reversed(self._generations()):
-            steps = [f"{generation}/{step}" for step in (self._root / generation).children()]
+    def _next_generation(self) -> str:
+        return f"{max(map(int, self._generations()), default=0) + 1:010d}"
+
+    def _steps(self, generation: str) -> list[str]:
+        return [f"{generation}/{step}" for step in (self._root / generation).children()]
+
+    def _latest_steps(self) -> list[str]:
+        """The finished steps of the latest generation whose first is finished, oldest first."""
+        for generation in reversed(self._generations().values()):
+            steps = self._steps(generation)
             finished = [step for step in steps if (self._root / f"{step}/_SUCCESS").exists()]
             if finished and finished[0] == steps[0]:
                 return finished
         return []
+
+    def _folders_in_force(self) -> list[str]:
+        """The latest steps, after the first step of each generation that they build on."""
+        folders = self._latest_steps()
+        while folders and (base := folders[0].partition("/")[0].partition(_BASE_MARK)[2]):
+            folders.insert(0, self._steps(self._generations()[base])[0])
+        return folders
+
+
+def _number(folder: str) -> str:
+    return folder.partition("/")[0].partition(_BASE_MARK)[0]

@@ -1,5 +1,6 @@
 """Files and folders on whatever file system the cluster uses."""
 
+from contextlib import closing
 from copy import copy
 
 from pyspark.sql import SparkSession
@@ -29,8 +30,8 @@ class Location:
         return self._system.isFile(self._path)
 
     def size(self) -> int:
-        """The length of this file in bytes."""
-        return self._system.getFileStatus(self._path).getLen()
+        """The bytes in this file, or in all under this folder."""
+        return self._system.getContentSummary(self._path).getLength()
 
     def children(self) -> list[str]:
         """The sorted names in this folder that Spark doesn't hide; none if it doesn't exist."""
@@ -54,8 +55,20 @@ class Location:
         if not self._system.rename(self._path, target._path):
             raise OSError(f"can't move {self} to {target}")
 
-    def set_modified(self, epoch_millis: int) -> None:
-        """Set the modification time, and fail on a file system that silently keeps its own."""
-        self._system.setTimes(self._path, epoch_millis, -1)
-        if self._system.getFileStatus(self._path).getModificationTime() != epoch_millis:
-            raise OSError(f"can't set the modification time of {self}")
+    def merge_into(self, target: "Location") -> None:
+        """Move this folder to ``target``, or what it holds into it if that is there already."""
+        if self.is_file() or not target.exists():
+            self.move_to(target)
+        else:
+            for name in self.children():
+                (self / name).merge_into(target / name)
+
+    def read_text(self) -> str:
+        """The content of a small text file."""
+        with closing(self._system.open(self._path)) as stream:
+            return bytes(stream.readAllBytes()).decode(errors="replace")
+
+    def write_text(self, text: str) -> None:
+        """Make a small text file, which must not be there yet."""
+        with closing(self._system.create(self._path, False)) as stream:
+            stream.write(bytearray(text.encode()))
