@@ -9,8 +9,10 @@ import pytest
 
 from tests.support.compare import assert_same_rows, rows_of, run_duckdb
 from tests.support.rows import lake_of, lake_row
+from tests.support.work import logged_tasks
 from tillflow.crosscheck import duckdb_sql
 from tillflow.plans.products.also_bought import also_bought
+from tillflow.plans.products.baskets import frequent_sets
 from tillflow.plans.products.sequences import product_next_purchase_rank
 from tillflow.plans.products.spellings import name_clusters
 from tillflow.sources.tables import read_lake
@@ -74,3 +76,31 @@ def test_slicing_buyers_products_does_not_change_what_is_also_bought(spark, odd_
     sliced = also_bought(read_lake(spark, odd_export), slice_size=2)
 
     assert_same_rows(sliced.toArrow(), run_duckdb(odd_export, duckdb_sql("products_also_bought")))
+
+
+def largest_share_of_the_largest_shuffle(tasks) -> float:
+    per_stage = Counter()
+    for task in tasks:
+        per_stage[task.stage] += task.rows_shuffled
+    return max(task.rows_shuffled for task in tasks) / max(per_stage.values())
+
+
+def test_the_pairs_of_two_very_wide_buyers_are_shared_by_all_eight_tasks(spark, tmp_path):
+    rows = [lake_row(user_id=user, product=f"{n:04}") for user in "ab" for n in range(2000)]
+
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        found = rows_of(also_bought(lake_of(spark, rows), places=1))
+
+    assert found == [(f"{number:04}", 1, f"{number == 0:04}", 2, 1.0) for number in range(2000)]
+    assert largest_share_of_the_largest_shuffle(tasks) < 2 / 8
+
+
+def test_the_sets_of_one_buyers_large_baskets_are_shared_by_all_eight_tasks(spark, tmp_path):
+    random = Random(6)
+    days = [f"2026-{month:02}-{day:02}T10:00:00" for month in range(1, 7) for day in range(1, 29)]
+    rows = [lake_row(day, product=str(n)) for day in days for n in random.sample(range(900), 80)]
+
+    with logged_tasks(spark, tmp_path / "log") as tasks:
+        frequent_sets(lake_of(spark, rows), min_baskets=6, max_size=3).count()
+
+    assert largest_share_of_the_largest_shuffle(tasks) < 2 / 8

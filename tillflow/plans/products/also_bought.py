@@ -3,13 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.operators.columns import on_all_tasks
 from tillflow.operators.grouping import best_by, top_per_group
 from tillflow.operators.purchases import known
+from tillflow.plans.products.numbering import numbered
 from tillflow.sources.tables import read_lake
 from tillflow.workspace import materialize
 
-# A buyer's products are matched in slices of about this many, each in a task of its own.
+# A buyer's products are matched in slices of about this many.
 SLICE_SIZE = 256
+# A product's pairs are made and summed in one task, or in several if it has more buyers than this.
+_BUYERS_PER_TASK = 10_000
 
 
 def also_bought(lake: DataFrame, places: int = 5, slice_size: int = SLICE_SIZE) -> DataFrame:
@@ -20,7 +24,13 @@ def also_bought(lake: DataFrame, places: int = 5, slice_size: int = SLICE_SIZE)
     then added by looking each partner up. A partner shared with that buyer alone has a count of 1,
     so it can only be placed if it is among that buyer's first few names.
     """
-    owned = materialize(known(lake, "user_id", "product").select("user_id", "product").distinct())
+    named = materialize(known(lake, "user_id", "product").select("user_id", "product").distinct())
+    names = numbered(named.groupBy("product").count()).toDF("name", "users", "number")
+    owned = materialize(
+        named.toDF("user_id", "name")
+        .join(names, "name")
+        .select("user_id", F.col("number").alias("product"))
+    )
     buyers = owned.groupBy("user_id").agg(F.count("*").alias("breadth"))
     holdings = owned.join(buyers, "user_id")
     products = materialize(
@@ -40,12 +50,14 @@ def also_bought(lake: DataFrame, places: int = 5, slice_size: int = SLICE_SIZE)
         "shared_users", F.col("witnesses") + F.zeroifnull("found")
     )
     best = top_per_group(shared, ["product"], [F.desc("shared_users"), "other_product"], places)
-    others = products.select("product", "users").toDF("other_product", "other_users")
     by_chance = F.col("users") / buyers.groupBy().count().scalar() * F.col("other_users")
-    return best.join(others, "other_product").select(
-        "product",
+    described = best.join(names.select("name", F.col("number").alias("product")), "product").join(
+        names.toDF("other_name", "other_users", "other_product"), "other_product"
+    )
+    return described.select(
+        F.col("name").alias("product"),
         "place",
-        "other_product",
+        F.col("other_name").alias("other_product"),
         "shared_users",
         (F.col("shared_users") / by_chance).alias("lift"),
     )
@@ -58,14 +70,19 @@ def products_also_bought(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _through_other_buyers(holdings: DataFrame, products: DataFrame, slice_size: int) -> DataFrame:
     slice_count = F.ceil(F.col("breadth") / slice_size)
+    part_count = F.ceil(F.col("users") / _BUYERS_PER_TASK)
     slices = holdings.groupBy(
         "user_id", F.pmod(F.xxhash64("product"), slice_count).alias("slice")
     ).agg(F.collect_list("product").alias("others"))
-    return (
+    visits = (
         holdings.join(products, "product")
         .where(F.col("user_id") != F.col("widest"))
         .withColumn("slice", F.explode(F.sequence(F.lit(0), slice_count - 1)))
-        .join(slices, ["user_id", "slice"])
+        .withColumn("part", F.pmod(F.xxhash64("user_id"), part_count))
+    )
+    with_slices = on_all_tasks(visits, "user_id", "slice").join(slices, ["user_id", "slice"])
+    return (
+        on_all_tasks(with_slices, "product", "part")
         .select(*products.columns, F.explode("others").alias("other_product"))
         .withColumn("witnesses", F.lit(1))
     )

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from tillflow.operators.columns import on_all_tasks
 from tillflow.operators.purchases import dated, known
+from tillflow.plans.products.numbering import numbered
 from tillflow.sources.tables import read_lake
 from tillflow.workspace import materialize
 
@@ -29,8 +30,8 @@ def frequent_sets(
 
     Sets grow by one product at a time, and only by products that were frequent together with the
     set one step earlier. No basket is cut: it keeps just its frequent products, of which there are
-    at most the mean basket size over ``min_support``, however large the lake is. The sets that
-    one large basket starts are grown further in different tasks.
+    at most the mean basket size over ``min_support``, however large the lake is. Products are
+    numbers meanwhile, and each level's sets are stored and dealt to all tasks before they grow.
     """
     items = materialize(
         dated(known(lake, "user_id", "product")).select(*_BASKET, "product").distinct()
@@ -38,9 +39,12 @@ def frequent_sets(
     all_baskets = items.select(_BASKET).distinct().count()
     threshold = max(min_baskets, math.ceil(all_baskets * min_support))
 
-    prefixes, levels = _baskets_of_frequent_products(items, threshold), []
+    frequent = numbered(items.groupBy("product").count().where(F.col("count") >= threshold))
+    names = frequent.select("number", "product")
+
+    survivors, levels = _weighted_baskets(items.join(names, "product")), []
     for _ in range(2, max_size + 1):
-        prefixes = _grow(prefixes)
+        prefixes = _grow(on_all_tasks(materialize(survivors), "members", "later"))
         level = materialize(
             prefixes.select("members", F.explode("later").alias("last"), "weight")
             .groupBy("members", "last")
@@ -48,11 +52,15 @@ def frequent_sets(
             .where(F.col("baskets") >= threshold)
         )
         levels.append(level)
-        prefixes = on_all_tasks(_keep_frequent(prefixes, level), "members", "later")
+        survivors = _keep_frequent(prefixes, level)
 
     members = F.array_append("members", F.col("last"))
-    return reduce(DataFrame.unionByName, levels).select(
-        *(F.get(members, index).alias(f"product_{index + 1}") for index in range(max_size)),
+    sets, columns = reduce(DataFrame.union, levels), [f"product_{n + 1}" for n in range(max_size)]
+    for index, column in enumerate(columns):
+        numbers = sets.withColumn("number", F.get(members, index))
+        sets = numbers.join(names.toDF("number", column), "number", "left")
+    return sets.select(
+        *columns,
         F.size(members).alias("set_size"),
         "baskets",
         F.try_divide("baskets", F.lit(all_baskets)).alias("support"),
@@ -64,18 +72,16 @@ def frequent_product_sets(spark: SparkSession, data_dir: str) -> DataFrame:
     return frequent_sets(read_lake(spark, data_dir))
 
 
-def _baskets_of_frequent_products(items: DataFrame, threshold: int) -> DataFrame:
+def _weighted_baskets(items: DataFrame) -> DataFrame:
     """Equal baskets as one row: no ``members`` yet, all products ``later``, and a ``weight``."""
-    frequent = materialize(items.groupBy("product").count().where(F.col("count") >= threshold))
-    baskets = (
-        items.join(frequent, "product", "left_semi")
-        .groupBy(_BASKET)
-        .agg(F.sort_array(F.collect_list("product")).alias("later"))
+    return (
+        items.groupBy(_BASKET)
+        .agg(F.sort_array(F.collect_list("number")).alias("later"))
         .where(F.size("later") > 1)
         .groupBy("later")
         .agg(F.count("*").alias("weight"))
+        .withColumn("members", F.array().cast("array<int>"))
     )
-    return materialize(baskets).withColumn("members", F.array().cast("array<string>"))
 
 
 def _grow(prefixes: DataFrame) -> DataFrame:
@@ -91,7 +97,7 @@ def _keep_frequent(prefixes: DataFrame, level: DataFrame) -> DataFrame:
     """Keep the ``later`` products that make a frequent set with ``members``, if two are left."""
     extensions = level.groupBy("members").agg(F.collect_list("last").alias("frequent"))
     return (
-        prefixes.join(extensions, "members")
+        prefixes.join(materialize(extensions), "members")
         .withColumn("later", F.sort_array(F.array_intersect("later", "frequent")))
         .where(F.size("later") > 1)
         .drop("frequent")
