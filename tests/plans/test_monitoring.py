@@ -46,8 +46,16 @@ def test_the_drains_backlog_equals_going_through_its_runs_one_by_one(spark):
     days = drain_backlog(messages_of(spark, sent), limit=2)
 
     backlog, at_midnight = 0, {}
-    for run in range(4 * 288):
+    for run in range(5 * 288):
         backlog = max(backlog + arrivals[run] - 2, 0)
         at_midnight[(start + run * step).date()] = backlog
-    busy_days = sorted({at.date() for at in times})
-    assert rows_of(days, "sent_date", "backlog") == [(day, at_midnight[day]) for day in busy_days]
+    assert rows_of(days, "sent_date", "backlog") == list(at_midnight.items())
+
+
+def test_days_without_messages_show_the_backlog_shrinking(spark):
+    sent = [message(offset, sent_at="2026-04-01T23:50") for offset in range(700)]
+
+    days = rows_of(drain_backlog(messages_of(spark, sent), limit=1))
+
+    figures = [(day.day, messages, backlog) for day, messages, _, _, backlog in days]
+    assert figures == [(1, 700, 698), (2, 0, 410), (3, 0, 122), (4, 0, 0)]

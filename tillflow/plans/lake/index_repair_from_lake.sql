@@ -1,9 +1,3 @@
-SELECT DISTINCT *
-FROM purchase_lake
+SELECT *
+FROM (SELECT * FROM purchase_lake EXCEPT ALL SELECT * EXCLUDE (doc_key) FROM purchase_index)
 WHERE try(make_date(year, month, day)) >= DATE '2026-03-16'
-    AND purchase_id <> 'Unknown'
-    AND purchase_id NOT IN (
-        SELECT purchase_id
-        FROM purchase_index
-        WHERE try(make_date(year, month, day)) >= DATE '2026-03-16'
-    )

@@ -5,22 +5,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.operators.columns import with_nulls_for
+from tillflow.operators.columns import on_all_tasks, with_nulls_for
 from tillflow.operators.enrich import enrich_messages
 from tillflow.operators.grouping import top_per_group
 from tillflow.operators.offsets import SENDING_ORDER, has_position
 from tillflow.operators.purchases import dated, known
-from tillflow.plans.monitoring.reconcile import INDEX_KEPT_FROM, sink_differences
+from tillflow.plans.monitoring.reconcile import INDEX_KEPT_FROM
 from tillflow.schemas import ENRICHED, INDEX_DOCUMENT, POSITION, TIMESTAMP, record
 from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.keyed_table import KeyedTable
-from tillflow.sources.tables import read_lake, read_table, read_topic_to_decode
+from tillflow.sources.tables import read_lake, read_table, read_topic
 from tillflow.workspace import materialize, new_folder
 
 # A keyed document remembers the message it came from, so that an older one can't replace it.
 KEYED_DOCUMENT = record(ENRICHED, POSITION, sent_at=TIMESTAMP)
 
 _RESTORED = "restored-"
+_COPIES_PER_TASK = 100_000
 
 
 def keyed_index(spark: SparkSession, path: str) -> KeyedTable:
@@ -46,23 +47,40 @@ def upsert_messages(index: KeyedTable, messages: DataFrame) -> None:
 
 
 def unindexed_documents(lake: DataFrame, documents: DataFrame, since: date) -> DataFrame:
-    """Documents for the lake's purchases from ``since`` on that never reached the index.
+    """A document for each copy of a lake row from ``since`` on that the index is short of.
 
-    The purchases are found on their ids alone, so whole rows are only picked out, not compared.
-    A document's key is a digest of its row, which makes sending it twice harmless.
+    Rows are compared by digest, which also finds lost versions and rows without an id.
+    A document's key is that digest and the copy's number, which makes sending it twice harmless.
     """
-    differences = known(sink_differences(lake, documents, since), "purchase_id")
-    lost = materialize(differences.where(F.col("index_rows") == 0).select("purchase_id"))
-    rows = dated(lake, since=since).join(lost, "purchase_id", "left_semi")
-    key = F.concat(F.lit(_RESTORED), F.sha2(F.to_json(F.struct(*ENRICHED.names)), 256))
-    return rows.select(key.alias("doc_key"), *ENRICHED.names).distinct()
+
+    def digested(rows: DataFrame) -> DataFrame:
+        digest = F.sha2(F.to_json(F.struct(*ENRICHED.names)), 256)
+        return dated(rows, since=since).select(F.unhex(digest).alias("digest"), *ENRICHED.names)
+
+    def counted(rows: DataFrame, name: str) -> DataFrame:
+        return digested(rows).groupBy("digest").agg(F.count("*").alias(name))
+
+    first, last = F.col("first"), F.col("in_lake")
+    counts = counted(lake, "in_lake").join(counted(documents, "in_index"), "digest", "left")
+    short = counts.withColumn("first", F.zeroifnull("in_index") + 1).where(first <= last)
+    copies = F.sequence(first, F.least(first + _COPIES_PER_TASK - 1, last))
+    key = F.concat(F.lit(_RESTORED), F.lower(F.hex("digest")), F.lit("-"), "copy")
+    return (
+        digested(lake)
+        .join(materialize(short), "digest")
+        .distinct()
+        .withColumn("first", F.explode(F.sequence(first, last, F.lit(_COPIES_PER_TASK))))
+        .transform(on_all_tasks, "digest", "first")
+        .withColumn("copy", F.explode(copies))
+        .select(key.alias("doc_key"), *ENRICHED.names)
+    )
 
 
 def index_upsert_by_purchase(spark: SparkSession, data_dir: str) -> DataFrame:
     """The search index keyed by purchase, after the topic was upserted into it."""
     index = keyed_index(spark, new_folder(spark, "index"))
     load_documents(index, read_table(spark, data_dir, "purchase_index"))
-    upsert_messages(index, read_topic_to_decode(spark, data_dir))
+    upsert_messages(index, read_topic(spark, data_dir))
     source = F.when(has_position(), "topic").otherwise("index").alias("source")
     return index.read().select(
         "purchase_id", source, "timestamp", "user_id", "quantity", "total_amount"

@@ -7,7 +7,7 @@ from tillflow.functions.money import from_cents, to_cents
 from tillflow.functions.times import SHOP_ZONE, wall_clock, written_date
 from tillflow.operators.grouping import rows_where
 from tillflow.operators.purchases import timed_sales
-from tillflow.sources.tables import read_topic_to_decode
+from tillflow.sources.tables import read_topic
 from tillflow.workspace import materialize
 
 # The daily job is scheduled for this hour on the shop's clock.
@@ -19,6 +19,7 @@ def missed_per_run(messages: DataFrame, lookback_days: int = 0) -> DataFrame:
 
     That date is the latest one that earlier runs saw, so a single purchase dated in the future
     hides every day up to it. ``lookback_needed`` is the lookback at which nothing is missed.
+    Every run from the first message to the last has a row.
     """
     clock, day = wall_clock(F.col("sent_at"), SHOP_ZONE), F.col("purchase_date")
     next_run = F.date_add(clock.cast("date"), (F.hour(clock) >= RUN_HOUR).cast("int"))
@@ -28,20 +29,23 @@ def missed_per_run(messages: DataFrame, lookback_days: int = 0) -> DataFrame:
         .groupBy(next_run.alias("run_date"), day)
         .agg(F.count("*").alias("count"), F.sum(to_cents()).alias("cents"))
     )
-    # This window sees one row per calendar day.
-    earlier_runs = Window.orderBy("run_date").rowsBetween(Window.unboundedPreceding, -1)
+    # These windows see one row per calendar day. A run without messages repeats the one before it.
+    run = F.col("run_date")
+    earlier_runs = Window.orderBy(run).rowsBetween(Window.unboundedPreceding, -1)
     runs = (
         arrivals.groupBy("run_date")
         .agg(F.max(day).alias("latest"))
+        .withColumn("idle_until", F.coalesce(F.lead(run).over(Window.orderBy(run)) - 1, run))
+        .withColumn("run_date", F.explode(F.sequence(run, "idle_until")))
         .withColumn("resumes_from", F.max("latest").over(earlier_runs))
     )
     days_behind = F.datediff("resumes_from", day)
     missed = days_behind > lookback_days
     return (
-        arrivals.join(runs, "run_date")
+        runs.join(arrivals, "run_date", "left")
         .groupBy("run_date", "resumes_from")
         .agg(
-            F.sum("count").alias("messages"),
+            F.zeroifnull(F.sum("count")).alias("messages"),
             rows_where(missed).alias("missed_messages"),
             from_cents(F.sum(F.when(missed, F.col("cents")))).alias("missed_revenue"),
             F.greatest(F.max(days_behind), F.lit(0)).alias("lookback_needed"),
@@ -51,4 +55,4 @@ def missed_per_run(messages: DataFrame, lookback_days: int = 0) -> DataFrame:
 
 def daily_job_blind_spots(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages and revenue that each run of the daily job leaves unpublished."""
-    return missed_per_run(read_topic_to_decode(spark, data_dir))
+    return missed_per_run(read_topic(spark, data_dir))

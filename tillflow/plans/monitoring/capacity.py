@@ -27,8 +27,9 @@ def partition_loads(messages: DataFrame) -> DataFrame:
 
 
 def drain_backlog(messages: DataFrame, limit: int = MESSAGES_PER_RUN) -> DataFrame:
-    """Per UTC day with messages, what a drain of ``limit`` per run would have left at midnight.
+    """Per UTC day, what a drain of ``limit`` per run would have left at midnight.
 
+    Every day has a row, from the first message on until the last one has been drained.
     The backlog is the surplus of messages over capacity since that surplus was lowest, so it needs
     only running sums and minima: first over the runs of a day, then over one row per day.
     """
@@ -36,7 +37,7 @@ def drain_backlog(messages: DataFrame, limit: int = MESSAGES_PER_RUN) -> DataFra
     runs_so_far, days_so_far = Window.partitionBy("day").orderBy(run), Window.orderBy("day")
     at_midnight = F.col("sent_so_far") - (F.col("day") + 1) * _RUNS_PER_DAY * limit
     lowest = F.min(F.col("sent_so_far") - sent + surplus).over(days_so_far)
-    return (
+    busy_days = (
         messages.groupBy(slot_of(F.col("sent_at"), DRAIN_INTERVAL_SECONDS).alias("run"))
         .agg(F.count("*").alias("messages"))
         .withColumn("day", floor_div(run, _RUNS_PER_DAY))
@@ -49,13 +50,16 @@ def drain_backlog(messages: DataFrame, limit: int = MESSAGES_PER_RUN) -> DataFra
             F.min(surplus).alias("surplus"),
         )
         .withColumn("sent_so_far", F.sum(sent).over(days_so_far))
-        .select(
-            F.date_from_unix_date(F.col("day").cast("int")).alias("sent_date"),
-            "messages",
-            "busiest_run",
-            "overfull_runs",
-            F.greatest(at_midnight - lowest, F.lit(0)).alias("backlog"),
-        )
+        .withColumn("backlog", F.greatest(at_midnight - lowest, F.lit(0)))
+        .withColumn("gap", F.lead("day").over(days_so_far) - F.col("day") - 1)
+    )
+    later, per_day = F.col("days_later"), _RUNS_PER_DAY * limit
+    idle_days = F.coalesce("gap", F.ceil(F.col("backlog") / per_day))
+    counts = ["messages", "busiest_run", "overfull_runs"]
+    return busy_days.withColumn("days_later", F.explode(F.sequence(F.lit(0), idle_days))).select(
+        F.date_from_unix_date((F.col("day") + later).cast("int")).alias("sent_date"),
+        *(F.when(later == 0, F.col(name)).otherwise(0).alias(name) for name in counts),
+        F.greatest(F.col("backlog") - later * per_day, F.lit(0)).alias("backlog"),
     )
 
 
