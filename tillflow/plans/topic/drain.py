@@ -1,29 +1,29 @@
 """The raw drain: copy messages, byte for byte, to a landing table."""
 
 import logging
+from bisect import bisect_left
+from collections.abc import Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.functions.payload import payload_text
 from tillflow.operators.decode import with_raw_id
 from tillflow.operators.grouping import top_per_group
-from tillflow.operators.offsets import (
-    group_positions,
-    offset_spans,
-    position_key,
-    unread,
-    within_spans,
-)
+from tillflow.operators.offsets import group_positions, unread
+from tillflow.plans.topic.documents import as_documents
 from tillflow.schemas import BINARY, COMMIT, POSITION, TEXT, TIMESTAMP, record
 from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.connector import Connector
-from tillflow.sources.tables import read_table, read_topic
+from tillflow.sources.tables import exported_topic, read_table
+from tillflow.sources.topic import FileTopic, KafkaTopic
 from tillflow.workspace import cached, new_folder
 
 DRAIN_GROUP = "raw_drain"
 MESSAGES_PER_RUN = 200
 
+# Offsets have gaps, so a run looks this many times its share ahead, and then to the end if it must.
+_LOOK_AHEAD = (2, 64, 4096)
+
 LANDED = record(POSITION, sent_at=TIMESTAMP, purchase_id=TEXT, payload=BINARY)
 
 log = logging.getLogger(__name__)
@@ -33,7 +33,8 @@ class Drain:
     """A consumer group that lands messages first and commits its positions afterwards.
 
     A stop between the two leaves messages landed but unread; the next run finds them in the
-    landing table and only commits them. ``landing`` takes ``LANDED`` rows or raw documents.
+    landing table and only commits them. A table takes ``LANDED`` rows, and a connector
+    ``SEARCHABLE`` documents. Both hold the payload byte for byte.
     """
 
     def __init__(
@@ -55,17 +56,15 @@ class Drain:
         last_landed = self.landing.read().groupBy("msg_partition").agg(highest)
         return unread(last_landed, self.positions()).isEmpty()
 
-    def run_once(self, messages: DataFrame, limit: int = MESSAGES_PER_RUN) -> int:
+    def run_once(self, topic: KafkaTopic | FileTopic, limit: int = MESSAGES_PER_RUN) -> int:
         """Land the next ``limit`` unread messages, one from each partition in turn.
 
-        The choice is made on positions alone; payloads are read only around the chosen offsets.
+        Only a short stretch of each partition is read, however long the backlog is.
         """
-        with cached(self.positions(), measure=True) as positions:
-            waiting = unread(messages.select(*POSITION.names), positions)
-            turns = top_per_group(waiting, ["msg_partition"], ["msg_offset"], limit)
-            chosen = turns.orderBy("place", "msg_partition").limit(limit)
-            with cached(offset_spans(chosen)) as spans:
-                return self._land(within_spans(messages, spans), settled=False)
+        backlog = topic.backlog(dict(self.positions().collect()))
+        nearby = topic.read_ranges(_ranges_of_next(topic, backlog, limit))
+        turns = top_per_group(nearby, ["msg_partition"], ["msg_offset"], limit)
+        return self._land(turns.orderBy("place", "msg_partition").limit(limit), settled=False)
 
     def take_unread(self, messages: DataFrame, *, settled: bool = False) -> int:
         """Land all unread ``messages``, which must follow on from those taken before.
@@ -77,11 +76,11 @@ class Drain:
 
     def _land(self, messages: DataFrame, *, settled: bool) -> int:
         append = self.landing.append if settled else self.landing.append_missing
-        as_document = {"doc_key": position_key(), "document": payload_text(F.col("payload"))}
-        with cached(with_raw_id(messages).select(*LANDED.names)) as rows:
+        describe = as_documents if isinstance(self.landing, Connector) else with_raw_id
+        with cached(messages.select(*POSITION.names, "sent_at", "payload")) as rows:
             taken = rows.count()
             if taken:
-                append(rows.withColumns(as_document))
+                append(describe(rows))
                 self._commit_past(rows)
         log.info("group %s landed %d messages", self._group, taken)
         return taken
@@ -108,7 +107,31 @@ def drain_from_export(spark: SparkSession, data_dir: str) -> Drain:
 def raw_drain_run(spark: SparkSession, data_dir: str, limit: int = MESSAGES_PER_RUN) -> DataFrame:
     """What one scheduled run of the drain lands, with the positions that it commits."""
     drain = drain_from_export(spark, data_dir)
-    drain.run_once(read_topic(spark, data_dir), limit)
+    drain.run_once(exported_topic(spark, data_dir), limit)
     landed = drain.landing.read().join(drain.positions(), "msg_partition")
     next_offset = F.col("committed_offset").alias("next_offset")
     return landed.select(*POSITION.names, "purchase_id", "payload", next_offset)
+
+
+def _ranges_of_next(
+    topic: KafkaTopic | FileTopic, backlog: Mapping[int, range], limit: int
+) -> dict[int, range]:
+    """The start of each partition's backlog, long enough for all its turns in this run."""
+    share = limit // max(len(backlog), 1) + 1
+    first, *wider = [share * times for times in _LOOK_AHEAD]
+    ranges = {number: offsets[:first] for number, offsets in backlog.items()}
+    for width in [*wider, None]:
+        if ranges == backlog:
+            break
+        counts = dict(topic.read_ranges(ranges).groupBy("msg_partition").count().collect())
+        turns = _turns_to_fill(list(counts.values()), limit)
+        short = [n for n in backlog if counts.get(n, 0) < turns and ranges[n] != backlog[n]]
+        if not short:
+            break
+        ranges |= {number: backlog[number][:width] for number in short}
+    return ranges
+
+
+def _turns_to_fill(counts: list[int], limit: int) -> int:
+    """How often partitions with these messages must be gone through; ``limit`` if they run out."""
+    return bisect_left(range(limit), limit, key=lambda turns: sum(min(n, turns) for n in counts))

@@ -3,7 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow import schemas
-from tillflow.sources.files import Location
 from tillflow.sources.topic import FileTopic
 
 TABLE_SCHEMAS = {
@@ -19,8 +18,6 @@ TABLE_SCHEMAS = {
 }
 
 _BATCH_BYTES_PER_CORE = 128 * 2**20
-# A file with less than this for each core has too few row groups to keep them all busy.
-_MIN_BYTES_PER_CORE = 2 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -38,27 +35,17 @@ def read_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "purchase_topic")
 
 
-def read_topic_to_decode(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exported messages as a batch that all cores share, for jobs that parse every payload."""
-    return _on_all_cores(read_topic(spark, data_dir), _path(data_dir, "purchase_topic"))
+def exported_topic(spark: SparkSession, data_dir: str) -> FileTopic:
+    """The exported messages as a topic, for jobs that read ranges of offsets."""
+    return FileTopic(spark, _path(data_dir, "purchase_topic"))
 
 
 def stream_topic(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exported messages as a stream, in no set order, in batches of about one split a core."""
     path = _path(data_dir, "purchase_topic")
     batch_bytes = spark.sparkContext.defaultParallelism * _BATCH_BYTES_PER_CORE
-    topic = FileTopic(spark, path, {"maxBytesPerTrigger": str(batch_bytes)})
-    return _on_all_cores(topic.stream(), path)
+    return FileTopic(spark, path, {"maxBytesPerTrigger": str(batch_bytes)}).stream()
 
 
 def _path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
-
-
-def _on_all_cores(messages: DataFrame, path: str) -> DataFrame:
-    """Deal out the messages of one small file; anything larger is split as it is read."""
-    spark = messages.sparkSession
-    cores, source = spark.sparkContext.defaultParallelism, Location(spark, path)
-    if source.is_file() and source.size() < cores * _MIN_BYTES_PER_CORE:
-        return messages.repartition(cores, "msg_offset")
-    return messages

@@ -2,11 +2,13 @@
 
 import json
 from collections.abc import Mapping
+from contextlib import closing
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.columns import conform, with_nulls_for
+from tillflow.operators.offsets import offset_spans
 from tillflow.schemas import MESSAGE
 from tillflow.sources.files import Location
 
@@ -16,7 +18,10 @@ MESSAGES_PER_TASK = 1_000_000
 # Delivery settings for publishing: wait for all replicas, retry five times, batch for 10 ms.
 _DELIVERY = {"kafka.acks": "all", "kafka.retries": "5", "kafka.linger.ms": "10"}
 
-_EARLIEST_OFFSET = -2
+_BEYOND_ANY_OFFSET = 2**63 - 1
+
+_CLIENT_PREFIX = "kafka."
+_RAW_BYTES = "org.apache.kafka.common.serialization.ByteArrayDeserializer"
 
 _KAFKA_COLUMNS = {
     "partition": "msg_partition",
@@ -55,13 +60,36 @@ class KafkaTopic:
         reader = self._spark.read.format("kafka")
         return from_kafka_records(reader.load(**self._read_options))
 
-    def read_from(self, offsets: Mapping[int, int], partitions: int) -> DataFrame:
-        """The messages from each partition's offset on, or from its earliest if it has none.
+    def backlog(self, positions: Mapping[int, int]) -> dict[int, range]:
+        """For every partition, the offsets that the brokers hold from its position on."""
+        return {
+            number: held[max(positions.get(number, 0) - held.start, 0) :]
+            for number, held in self.retained().items()
+        }
 
-        The connector wants a start for every one of the topic's ``partitions``.
-        """
-        starts = {number: offsets.get(number, _EARLIEST_OFFSET) for number in range(partitions)}
-        options = {**self._read_options, "startingOffsets": json.dumps({self._name: starts})}
+    def retained(self) -> dict[int, range]:
+        """Each partition's offsets, as the client that comes with the connector reports them."""
+        config = {
+            name.removeprefix(_CLIENT_PREFIX): value
+            for name, value in self._read_options.items()
+            if name.startswith(_CLIENT_PREFIX)
+        }
+        config |= {"key.deserializer": _RAW_BYTES, "value.deserializer": _RAW_BYTES}
+        kafka = self._spark._jvm.org.apache.kafka
+        with closing(kafka.clients.consumer.KafkaConsumer(config)) as client:
+            numbers = [info.partition() for info in client.partitionsFor(self._name)]
+            partitions = [kafka.common.TopicPartition(self._name, number) for number in numbers]
+            starts, ends = client.beginningOffsets(partitions), client.endOffsets(partitions)
+        return {number: range(starts[one], ends[one]) for number, one in zip(numbers, partitions)}
+
+    def read_ranges(self, offsets: Mapping[int, range]) -> DataFrame:
+        """The messages at these offsets. The connector wants a range for every partition."""
+        starts = {number: own.start for number, own in offsets.items()}
+        ends = {number: own.stop for number, own in offsets.items()}
+        options = self._read_options | {
+            "startingOffsets": json.dumps({self._name: starts}),
+            "endingOffsets": json.dumps({self._name: ends}),
+        }
         return from_kafka_records(self._spark.read.format("kafka").load(**options))
 
     def stream(self) -> DataFrame:
@@ -88,6 +116,26 @@ class FileTopic:
         """All stored messages."""
         return self._spark.read.schema(MESSAGE).parquet(self._path)
 
+    def backlog(self, positions: Mapping[int, int]) -> dict[int, range]:
+        """Per partition, offsets that hold all its messages from its position on.
+
+        Only partitions without a position are looked for; the others' ranges have no end.
+        """
+        others = self.read().where(~F.col("msg_partition").isin(list(positions)))
+        spans = offset_spans(others).collect()
+        whole = {number: range(first, last + 1) for number, first, last in spans}
+        return whole | {number: range(at, _BEYOND_ANY_OFFSET) for number, at in positions.items()}
+
+    def read_ranges(self, offsets: Mapping[int, range]) -> DataFrame:
+        """The messages at these offsets of each partition; the scan skips the pages of others."""
+        # As text, the bounds of thousands of partitions reach the JVM in one call.
+        wanted = [
+            f"msg_partition = {number} AND msg_offset >= {own.start} AND msg_offset < {own.stop}"
+            for number, own in offsets.items()
+            if own
+        ]
+        return self.read().where(" OR ".join(wanted) or "false")
+
     def stream(self) -> DataFrame:
         """The messages as a stream, oldest files first."""
         path = self._path
