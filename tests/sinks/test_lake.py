@@ -34,11 +34,11 @@ def test_reading_since_a_date_lists_only_the_files_from_then_on(lake, first):
     assert len(rows.inputFiles()) == len(expected)
 
 
-def test_reading_hours_prunes_the_other_partitions(spark, lake):
+def test_reading_hours_lists_no_other_partition(spark, lake):
     rows = lake.read_hours(one_row(spark, folder="year=2026/month=3/day=9/hour=10"))
 
     assert column_of(rows, "purchase_id") == ["2026-03-09"]
-    assert "PartitionFilters: [" in plan_of(rows)
+    assert len(rows.inputFiles()) == 1
 
 
 def test_the_daily_job_scans_only_its_columns_and_dates(lake):

@@ -1,11 +1,13 @@
+import os
+from pathlib import Path
 from unittest.mock import patch
 
 from pyspark.sql import DataFrameReader, DataFrameWriter
 
-from tests.support.compare import column_of, rows_of
+from tests.support.compare import rows_of
 from tests.support.rows import frame, message, messages_of, utc
-from tillflow.schemas import BINARY, INT, LONG, TEXT, TIMESTAMP, record
-from tillflow.sources.replay import replay
+from tillflow.schemas import BINARY, INT, LONG, POSITION, TEXT, TIMESTAMP, record
+from tillflow.sources.replay import Replay
 from tillflow.sources.topic import FileTopic, KafkaTopic
 from tillflow.streaming.runner import StreamRun
 
@@ -35,11 +37,14 @@ def test_kafka_records_are_read_as_messages_from_the_start_of_the_topic(spark):
     assert rows_of(messages) == [(3, 17, "purchases", None, b"{}", sent_at, 0)]
 
 
-def test_a_kafka_read_can_start_at_committed_offsets(spark):
-    with patch.object(DataFrameReader, "load", return_value=frame(spark, KAFKA_RECORD, [])) as load:
-        KafkaTopic(spark, "purchases", BROKERS).read_from({1: 17}, partitions=2)
+def test_a_kafka_backlog_lies_within_what_the_brokers_still_hold(spark):
+    topic, held = KafkaTopic(spark, "purchases", BROKERS), dict.fromkeys(range(4), range(10, 30))
 
-    assert load.call_args.kwargs["startingOffsets"] == '{"purchases": {"0": -2, "1": 17}}'
+    with patch.object(topic, "retained", return_value=held):
+        backlog = topic.backlog({1: 17, 2: 3, 3: 99, 4: 0})
+
+    bounds = {number: (offsets.start, offsets.stop) for number, offsets in backlog.items()}
+    assert bounds == {0: (10, 30), 1: (17, 30), 2: (10, 30), 3: (30, 30)}
 
 
 def test_publishing_to_kafka_waits_for_all_replicas(spark):
@@ -59,13 +64,32 @@ def test_a_file_topic_never_gives_a_position_twice(spark, folder):
     assert len(set(rows_of(topic.read(), "msg_partition", "msg_offset"))) == 40
 
 
+def batches_of(topic: Replay, folder: str) -> list[list[tuple]]:
+    """The positions in each micro-batch, on a file system whose times say nothing of the order."""
+    for age, file in enumerate(sorted(Path(folder).rglob("*.parquet"))):
+        os.utime(file, (1e9 - age, 1e9 - age))
+    batches = []
+    for messages in topic:
+        StreamRun.catch_up(folder).for_each_batch(
+            messages, lambda batch: batches.append(rows_of(batch.rows, *POSITION.names))
+        ).awaitTermination()
+    return batches
+
+
 def test_a_replay_delivers_every_message_in_order_and_in_bounded_batches(spark, folder):
-    stored = messages_of(spark, [message(offset, offset % 3) for offset in reversed(range(50))])
-    topic, batches = replay(stored, f"{folder}/topic", batch_size=12), []
+    offsets = [number * 5000 for number in range(50)]
+    stored = messages_of(spark, [message(offset, offset % 3) for offset in reversed(offsets)])
+
+    batches = batches_of(Replay.of_size(stored, f"{folder}/topic", batch_size=12), folder)
+
+    delivered = [sorted(offset for _, offset in batch) for batch in batches]
+    assert delivered == [offsets[start : start + 12] for start in range(0, 50, 12)]
+
+
+def test_a_replay_in_batches_takes_a_share_of_every_partition(spark, folder):
+    positions = [(0, 1), (0, 2), (0, 3), (0, 10**12), (1, 70), (1, 71)]
+    stored = messages_of(spark, [message(offset, partition) for partition, offset in positions])
 
-    StreamRun.catch_up(folder).for_each_batch(
-        topic.stream(), lambda batch: batches.append(column_of(batch.rows, "msg_offset"))
-    ).awaitTermination()
+    batches = batches_of(Replay.in_batches(stored, f"{folder}/topic", batches=2), folder)
 
-    assert [offset for batch in batches for offset in batch] == list(range(50))
-    assert max(map(len, batches)) <= 12
+    assert batches == [[(0, 1), (0, 2), (1, 70)], [(0, 3), (0, 10**12), (1, 71)]]

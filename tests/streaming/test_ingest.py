@@ -1,20 +1,21 @@
 from itertools import pairwise
+from unittest.mock import patch
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import column_of, rows_of
-from tests.support.rows import message, raw_message
-from tests.support.streams import CRASH, CrashingRun, after_sending
+from tests.support.rows import message, messages_of, raw_message
+from tests.support.streams import after_sending, crash_in_second_batch
+from tillflow.errors import JobError
 from tillflow.operators.enrich import enrich_messages
 from tillflow.schemas import ENRICHED, POSITION
 from tillflow.sinks.lake import Lake
-from tillflow.sources.replay import replay
+from tillflow.sources.replay import Replay
 from tillflow.sources.tables import read_topic
 from tillflow.streaming.ingest import index_table, start_ingest
 from tillflow.streaming.progress import Archive
 from tillflow.streaming.quarantine import Quarantine
-from tillflow.streaming.recovery_drill import stream_restart_recovery
+from tillflow.streaming.recovery_drill import run_drill, stream_restart_recovery
 from tillflow.streaming.runner import StreamRun
 
 
@@ -62,13 +63,22 @@ def test_an_outage_between_the_sinks_leaves_each_message_once_in_both(spark, odd
     assert [row[1:] for row in rows if row[0] == "index"] == in_lake
 
 
+def test_the_drill_fails_unless_its_outage_happened(spark, folder):
+    topic = Replay.in_batches(messages_of(spark, [message(0)]), f"{folder}/topic")
+
+    with patch("tillflow.streaming.recovery_drill.start_ingest"):
+        with pytest.raises(JobError, match="never met the outage"):
+            run_drill(spark, topic, folder)
+
+    assert column_of(run_drill(spark, topic, folder), "sink") == ["index", "lake"]
+
+
 def test_progress_rows_account_for_every_message_despite_a_replay(spark, odd_export, folder):
     messages = read_topic(spark, odd_export)
-    topic, job = replay(messages, f"{folder}/topic"), Archive(spark, folder)
-    with pytest.raises(StreamingQueryException, match=CRASH):
-        job.start(topic.stream(), CrashingRun(job.checkpoint)).awaitTermination()
+    topic, job = Replay.in_batches(messages, f"{folder}/topic"), Archive(spark, folder)
+    crash_in_second_batch(job, topic)
 
-    progress = rows_of(job.catch_up(topic.stream()))
+    progress = rows_of(job.follow(topic))
 
     sent = rows_of(messages, *POSITION.names, "sent_at")
     assert rows_of(job.messages.read(), *POSITION.names, "sent_at") == sent

@@ -1,18 +1,18 @@
 """Every live table is right after several batches, one of which is written twice."""
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from tests.support.compare import assert_same_rows, run_duckdb
 from tests.support.session import side_by_side
-from tests.support.streams import CRASH, CrashingRun
+from tests.support.streams import crash_in_second_batch
 from tillflow.crosscheck import duckdb_sql
-from tillflow.sources.replay import replay
+from tillflow.sources.replay import Replay
 from tillflow.sources.tables import read_lake, read_topic
 from tillflow.streaming.catalog import LAKE_JOBS, TOPIC_JOBS
 
 STATEMENTS = {
     "bursts": "stream_purchase_bursts",
+    "closed-hours": "stream_closed_hour_revenue",
     "country-sales": "stream_sliding_country_sales",
     "daily-metrics": "stream_daily_metrics",
     "hourly-revenue": "stream_hourly_category_revenue",
@@ -35,10 +35,9 @@ def restarted_jobs(request, spark, odd_export, tmp_path_factory):
                 return LAKE_JOBS[name](session, f"{root}/{name}", read_lake(session, odd_export))
             return TOPIC_JOBS[name](session, f"{root}/{name}")
 
-        topic, job = replay(read_topic(session, odd_export), f"{root}/{name}-topic"), new_job()
-        with pytest.raises(StreamingQueryException, match=CRASH):
-            job.start(topic.stream(), CrashingRun(job.checkpoint)).awaitTermination()
-        return new_job().catch_up(topic.stream()).toArrow()
+        topic = Replay.in_batches(read_topic(session, odd_export), f"{root}/{name}-topic")
+        crash_in_second_batch(new_job(), topic)
+        return new_job().follow(topic).toArrow()
 
     with side_by_side(request, spark, run) as runs:
         yield runs
@@ -49,6 +48,8 @@ def test_a_crash_before_the_commit_loses_and_doubles_nothing(
     request, restarted_jobs, odd_export, name
 ):
     expected = run_duckdb(odd_export, duckdb_sql(STATEMENTS[name]))
+    if name == "closed-hours":
+        expected = expected.filter(expected["closed"]).drop_columns("closed")
 
     result = restarted_jobs[request.node.name].result()
 

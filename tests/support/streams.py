@@ -2,10 +2,14 @@
 
 from dataclasses import dataclass
 
+import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tests.support.rows import messages_of
+from tillflow.sources.replay import Replay
 from tillflow.sources.topic import FileTopic
+from tillflow.streaming.job import StreamJob
 from tillflow.streaming.runner import MicroBatch, StreamRun
 
 CRASH = "crashed on purpose"
@@ -30,3 +34,9 @@ class CrashingRun(StreamRun):
                 raise RuntimeError(CRASH)
 
         return super().for_each_batch(stream, handle_and_crash, output_mode)
+
+
+def crash_in_second_batch(job: StreamJob, topic: Replay) -> None:
+    with pytest.raises(StreamingQueryException, match=CRASH):
+        for messages in topic:
+            job.start(messages, CrashingRun(job.checkpoint)).awaitTermination()

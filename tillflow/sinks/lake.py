@@ -71,11 +71,10 @@ class Lake(AppendTable):
         return self.read_folders(folders)
 
     def read_hours(self, hours: DataFrame) -> DataFrame:
-        """The rows in the hours named by column ``folder``; no other file is opened."""
+        """The rows in the hours named by column ``folder``; no other hour is even listed."""
+        root = Location(self.spark, self.path)
         wanted = hours.agg(F.collect_set("folder")).first()[0]
-        # As text, thousands of values reach the JVM in one call. They are made of numbers only.
-        is_wanted = F.expr("_folder IN ('" + "', '".join(wanted) + "')")
-        return self.read().withColumn("_folder", hour_folder()).where(is_wanted).drop("_folder")
+        return self.read_folders([folder for folder in wanted if (root / folder).exists()])
 
     def append(self, rows: DataFrame) -> None:
         """Add rows, with or without positions."""
@@ -94,6 +93,19 @@ class Lake(AppendTable):
         swap.decide(hours.select("folder"))
         swap.finish()
 
+    def move_days(self, days: Sequence[date], other: "Lake") -> list[date]:
+        """Rename these days' folders into another lake, and return the days that were here."""
+        self._require_whole()
+        here, there = Location(self.spark, self.path), Location(self.spark, other.path)
+        moved = []
+        for day in days:
+            month = f"year={day.year}/month={day.month}"
+            if (source := here / f"{month}/day={day.day}").exists():
+                (there / month).make_folder()
+                source.merge_into(there / f"{month}/day={day.day}")
+                moved.append(day)
+        return moved
+
     def recover(self) -> None:
         """Complete a ``replace_hours`` that was stopped part-way, if there is one."""
         FolderSwap.latest(self.spark, self.path).finish()

@@ -1,53 +1,64 @@
-"""Streaming stored messages in an order. An export keeps none, while a broker guarantees one."""
+"""Streaming stored messages in offset order. An export keeps none, while a broker guarantees it."""
 
 import math
-import re
-import time
-from collections.abc import Sequence
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from tillflow.operators.offsets import OFFSET_ORDER
+from tillflow.functions.times import floor_div
+from tillflow.operators.offsets import OFFSET_ORDER, offset_block
+from tillflow.operators.ordering import with_running
+from tillflow.schemas import MESSAGE
 from tillflow.sources.files import Location
 from tillflow.sources.topic import MESSAGES_PER_TASK, FileTopic
+from tillflow.workspace import materialize
 
-# A batch has a file for each core, as long as that keeps a file's messages within these bounds.
-_MIN_PER_FILE = 2_000
-_MAX_PER_FILE = MESSAGES_PER_TASK
 
-_PART_FILE = re.compile(r"part-(?P<task>\d+)-.*[-.]c(?P<piece>\d+)\..*")
+class Replay:
+    """Messages laid out under a path in ranges of offsets, to be released into a topic in turn.
 
+    Going through it gives the topic's stream once for each range. A job that catches up with the
+    stream each time gets one range per micro-batch, whatever times the file system gives the files.
+    Going through it again after a failure starts with what was released last.
+    """
 
-def replay(
-    messages: DataFrame,
-    path: str,
-    *,
-    order: Sequence[str] = OFFSET_ORDER,
-    batches: int = 3,
-    batch_size: int | None = None,
-) -> FileTopic:
-    """Lay ``messages`` out under ``path`` as a topic that streams them in ``order``.
+    def __init__(self, messages: DataFrame, path: str, range_number: Column):
+        spark = messages.sparkSession
+        ranges = messages.select(*MESSAGE.names, F.lpad(range_number, 19, "0").alias("range"))
+        ranges.write.partitionBy("range").parquet(f"{path}/waiting")
+        self._waiting = Location(spark, f"{path}/waiting")
+        self._released = Location(spark, f"{path}/released")
+        self._released.make_folder()
+        options = {"recursiveFileLookup": "true", "maxFileAge": "9999d"}
+        self._topic = FileTopic(spark, f"{path}/released", options)
 
-    A micro-batch holds at most ``batch_size`` messages. Without that there are ``batches`` of
-    about equal size, or more if they would be too large for the cluster.
-    """
-    spark = messages.sparkSession
-    cores, total = spark.sparkContext.defaultParallelism, max(messages.count(), 1)
-    per_batch = batch_size or min(math.ceil(total / batches), cores * _MAX_PER_FILE)
-    files = max(min(cores, per_batch // _MIN_PER_FILE), math.ceil(per_batch / _MAX_PER_FILE))
-    (
-        messages.repartitionByRange(math.ceil(total / per_batch) * files, *order)
-        .sortWithinPartitions(*order)
-        .write.option("maxRecordsPerFile", batch_size // files if batch_size else 0)
-        .parquet(path)
-    )
-    _stamp_in_written_order(Location(spark, path))
-    return FileTopic(spark, path, {"maxFilesPerTrigger": str(files), "maxFileAge": "999d"})
-
-
-def _stamp_in_written_order(folder: Location) -> None:
-    # A file stream goes by modification time, and tasks finish in any order.
-    parts = [part for name in folder.children() if (part := _PART_FILE.fullmatch(name))]
-    parts.sort(key=lambda part: (int(part["task"]), int(part["piece"])))
-    for second, part in enumerate(parts, start=int(time.time()) - len(parts)):
-        (folder / part[0]).set_modified(second * 1000)
+    @classmethod
+    def in_batches(cls, messages: DataFrame, path: str, batches: int = 3) -> "Replay":
+        """Give each batch an equal share of every partition; more batches if the cluster needs."""
+        cores = messages.sparkSession.sparkContext.defaultParallelism
+        batches = max(batches, math.ceil(messages.count() / (cores * MESSAGES_PER_TASK)))
+        shares = [number / batches for number in range(1, batches + 1)]
+        ends = messages.groupBy("msg_partition").agg(
+            F.percentile_approx("msg_offset", shares).alias("ends")
+        )
+        passed = F.size(F.filter("ends", lambda end: end < F.col("msg_offset")))
+        return cls(messages.join(materialize(ends), "msg_partition"), path, passed)
+
+    @classmethod
+    def of_size(cls, messages: DataFrame, path: str, batch_size: int) -> "Replay":
+        """Give each batch but the last exactly ``batch_size`` messages."""
+        counted = {"number": (F.sum, F.lit(1))}
+        numbered = with_running(messages, counted, key=[], block=offset_block(), order=OFFSET_ORDER)
+        return cls(numbered, path, floor_div(F.col("number") - 1, batch_size))
+
+    def __len__(self) -> int:
+        return len(self._waiting.children()) + len(self._released.children())
+
+    def __iter__(self) -> Iterator[DataFrame]:
+        waiting = self._waiting.children()
+        if self._released.children() or not waiting:
+            yield self._topic.stream()
+        for name in waiting:
+            (self._waiting / name).move_to(self._released / name)
+            yield self._topic.stream()

@@ -4,8 +4,8 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.plans.topic.drain import Drain, drain_from_export
-from tillflow.sources.replay import replay
-from tillflow.sources.tables import read_topic
+from tillflow.sources.replay import Replay
+from tillflow.sources.tables import exported_topic
 from tillflow.streaming.runner import MicroBatch, StreamRun
 from tillflow.workspace import new_folder
 
@@ -43,10 +43,15 @@ def catch_up(
 def raw_drain_catch_up(
     spark: SparkSession, data_dir: str, batch_size: int | None = None
 ) -> DataFrame:
-    """The drain's whole backlog, landed in batches with one stop on the way."""
+    """The drain's whole backlog, landed in batches with a stop after each."""
     folder = new_folder(spark, "catch-up")
     drain, run = drain_from_export(spark, data_dir), StreamRun.catch_up(folder)
-    topic = replay(read_topic(spark, data_dir), f"{folder}/topic", batch_size=batch_size)
-    catch_up(topic.stream(), run, drain, max_batches=1)
-    catch_up(topic.stream(), run, drain)
+    topic, staging = exported_topic(spark, data_dir), f"{folder}/topic"
+    pending = topic.read_ranges(topic.backlog(dict(drain.positions().collect())))
+    if batch_size:
+        backlog = Replay.of_size(pending, staging, batch_size)
+    else:
+        backlog = Replay.in_batches(pending, staging)
+    for messages in backlog:
+        catch_up(messages, run, drain)
     return drain.landing.read()

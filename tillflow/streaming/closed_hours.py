@@ -4,22 +4,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.money import from_cents, to_cents
+from tillflow.functions.money import revenue
 from tillflow.functions.times import HOUR, MINUTE, seconds_between, slot_of, slot_start
-from tillflow.operators.columns import conform
-from tillflow.operators.offsets import SENDING_ORDER
+from tillflow.operators.grouping import top_per_group
 from tillflow.operators.purchases import timed_sales
-from tillflow.schemas import DOUBLE, LONG, TIMESTAMP, record
-from tillflow.session import small_state
-from tillflow.sinks.append_table import AppendTable
-from tillflow.sources.replay import replay
+from tillflow.schemas import DOUBLE, LONG, POSITION, TIMESTAMP, record
+from tillflow.sinks.keyed_table import KeyedTable
+from tillflow.sources.replay import Replay
 from tillflow.sources.tables import read_topic
 from tillflow.streaming.job import StreamJob
-from tillflow.streaming.runner import StreamRun
-from tillflow.workspace import new_folder
+from tillflow.streaming.runner import MicroBatch, StreamRun
+from tillflow.workspace import cached, new_folder
 
 ALLOWED_LATENESS_SECONDS = 2 * HOUR
 CLOCK_SLACK_SECONDS = 10 * MINUTE
+IDLE_AFTER_BATCHES = 1000
 
 CLOSED_HOUR = record(
     window_start=TIMESTAMP,
@@ -30,15 +29,22 @@ CLOSED_HOUR = record(
     dropped_revenue=DOUBLE,
 )
 
+# A partition's time is the median sending time of this many of its last purchases.
+_WITNESSES = 5
+_WITNESS = record(POSITION, sent_at=TIMESTAMP, batch_id=LONG, first_open_hour=LONG)
+
 
 class ClosedHourRevenue(StreamJob):
-    """Append each UTC hour's revenue when it can no longer change, and then forget the hour.
+    """Write each UTC hour's revenue when it can no longer change, and then forget the hour.
+
+    An hour closes once the slowest partition is ``lateness`` seconds past its end. One or two wrong
+    clocks can't move a partition's time, and a partition that has been silent for ``idle_after``
+    batches holds no hour open. The stream must deliver each partition in offset order.
 
-    A purchase counts if it was sent less than ``lateness`` seconds after its hour ended. One sent
-    later is dropped, and so is one stamped over ``slack`` seconds after it was sent, whose wrong
-    clock would close hours too soon. A dropped purchase is counted under the hour in which it was
-    sent, which is still open. These rules look at one message alone, so batching doesn't change
-    the result as long as the partitions are read within ``slack`` seconds of each other.
+    A purchase is dropped as early if it is stamped over ``slack`` seconds after it was sent, and as
+    late if it was sent ``lateness`` or more after its hour ended or finds that hour closed. It is
+    counted under the hour in which it was sent, or else the first one still open. So every purchase
+    with a time is in exactly one row of ``result`` or ``open_hours``.
     """
 
     def __init__(
@@ -47,41 +53,91 @@ class ClosedHourRevenue(StreamJob):
         folder: str,
         lateness: int = ALLOWED_LATENESS_SECONDS,
         slack: int = CLOCK_SLACK_SECONDS,
+        idle_after: int = IDLE_AFTER_BATCHES,
     ):
         super().__init__(spark, folder)
-        self.table = AppendTable(spark, f"{folder}/hours", CLOSED_HOUR)
+        self.table = KeyedTable(spark, f"{folder}/closed", CLOSED_HOUR, ["window_start"])
+        self._open = KeyedTable(spark, f"{folder}/open", CLOSED_HOUR, ["window_start"])
+        self._witnesses = KeyedTable(spark, f"{folder}/witnesses", _WITNESS, POSITION.names)
         self._lateness = lateness
         self._slack = slack
+        self._idle_after = idle_after
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        event_at, sent_at = F.col("event_at"), F.col("sent_at")
-        hour_end = slot_start(slot_of(event_at, HOUR) + 1, HOUR)
-        late = seconds_between(hour_end, sent_at) >= self._lateness
+        columns = [*POSITION.names, "sent_at", "event_at", "total_amount"]
+        return run.for_each_batch(timed_sales(messages).select(columns), self._write)
+
+    def open_hours(self) -> DataFrame:
+        """The figures so far of the hours that haven't closed."""
+        return self._open.read()
+
+    def _write(self, batch: MicroBatch) -> None:
+        # Each table is written before those that it is computed from, so a replay gives the same.
+        if self._witnesses.has_applied(batch.id):
+            return
+        earlier = self._witnesses.read()
+        was_open = earlier.agg(F.max("first_open_hour")).first()[0]
+        with (
+            cached(batch.rows.withColumn("batch_id", F.lit(batch.id))) as purchases,
+            cached(_last_of_each_partition(earlier, purchases)) as witnesses,
+        ):
+            first_open = F.greatest(_hour(was_open), _hour(self._reached_hour(witnesses, batch.id)))
+            if not self._open.has_applied(batch.id):
+                is_closed = F.col("window_start") < slot_start(first_open, HOUR)
+                with cached(self._hours(purchases, _hour(was_open))) as hours:
+                    self.table.upsert(hours.where(is_closed))
+                    self._open.replace(hours.where(~is_closed.eqNullSafe(True)), batch_id=batch.id)
+            marked = witnesses.withColumn("first_open_hour", first_open)
+            self._witnesses.replace(marked, batch_id=batch.id)
+
+    def _reached_hour(self, witnesses: DataFrame, batch_id: int) -> int | None:
+        """The first hour that the slowest partition leaves open; a lone message closes none."""
+        times = F.sort_array(F.collect_list(F.unix_seconds("sent_at")))
+        partitions = witnesses.groupBy("msg_partition").agg(
+            times[F.shiftright(F.size(times) - 1, 1)].alias("time"),
+            F.count("*").alias("witnesses"),
+            F.max("batch_id").alias("heard_in"),
+        )
+        active = partitions.where(F.col("heard_in") > batch_id - self._idle_after)
+        time, witnessed = active.agg(F.min("time"), F.zeroifnull(F.sum("witnesses"))).first()
+        return (time - self._lateness) // HOUR if witnessed > 1 else None
+
+    def _hours(self, purchases: DataFrame, first_open: Column) -> DataFrame:
+        """The open hours with these purchases added."""
+        event_at, sent_at, amount = map(F.col, ["event_at", "sent_at", "total_amount"])
+        own_hour = slot_of(event_at, HOUR)
+        sent_late = seconds_between(slot_start(own_hour + 1, HOUR), sent_at) >= self._lateness
         early = seconds_between(sent_at, event_at) > self._slack
-        dropped = late | early
-
-        def revenue_where(condition: Column) -> Column:
-            return from_cents(F.sum(F.when(condition, to_cents())))
-
-        hours = (
-            timed_sales(messages)
-            .withColumn("booked_at", F.when(dropped, sent_at).otherwise(event_at))
-            .withWatermark("booked_at", f"{self._lateness + 2 * self._slack} seconds")
-            .groupBy(F.window("booked_at", "1 hour"))
-            .agg(
-                F.count_if(~dropped).alias("messages"),
-                revenue_where(~dropped).alias("revenue"),
-                F.count_if(late).alias("dropped_late"),
-                F.count_if(early).alias("dropped_early"),
-                revenue_where(dropped).alias("dropped_revenue"),
-            )
-            .withColumn("window_start", F.col("window.start"))
+        dropped = early | sent_late | (own_hour < first_open).eqNullSafe(True)
+        hour = F.when(dropped, F.greatest(slot_of(sent_at, HOUR), first_open)).otherwise(own_hour)
+        booked = purchases.select(
+            slot_start(hour, HOUR).alias("window_start"),
+            (~dropped).cast(LONG).alias("messages"),
+            F.when(~dropped, amount).alias("revenue"),
+            (dropped & ~early).cast(LONG).alias("dropped_late"),
+            early.cast(LONG).alias("dropped_early"),
+            F.when(dropped, amount).alias("dropped_revenue"),
         )
-        with small_state(messages.sparkSession):
-            return run.writer(conform(hours, CLOSED_HOUR)).format("parquet").start(self.table.path)
+        counts = [F.sum(name).alias(name) for name in ("messages", "dropped_late", "dropped_early")]
+        amounts = [revenue(name).alias(name) for name in ("revenue", "dropped_revenue")]
+        return self._open.read().unionByName(booked).groupBy("window_start").agg(*counts, *amounts)
 
 
 def stream_closed_hour_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The revenue of every hour that has closed, with the purchases dropped during it."""
-    topic = replay(read_topic(spark, data_dir), new_folder(spark, "topic"), order=SENDING_ORDER)
-    return ClosedHourRevenue(spark, new_folder(spark, "closed-hours")).catch_up(topic.stream())
+    """Every hour's revenue and dropped purchases; the last few aren't ``closed`` yet."""
+    folder = new_folder(spark, "closed-hours")
+    job = ClosedHourRevenue(spark, folder)
+    closed = job.follow(Replay.in_batches(read_topic(spark, data_dir), f"{folder}/topic"))
+    return closed.withColumn("closed", F.lit(True)).unionByName(
+        job.open_hours().withColumn("closed", F.lit(False))
+    )
+
+
+def _hour(number: int | None) -> Column:
+    return F.lit(number).cast(LONG)
+
+
+def _last_of_each_partition(earlier: DataFrame, purchases: DataFrame) -> DataFrame:
+    columns = [*POSITION.names, "sent_at", "batch_id"]
+    both = earlier.select(columns).union(purchases.select(columns))
+    return top_per_group(both, ["msg_partition"], [F.desc("msg_offset")], _WITNESSES)

@@ -1,6 +1,7 @@
 """What the streaming jobs that keep one result table current have in common."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -32,5 +33,11 @@ class StreamJob(ABC):
 
     def catch_up(self, messages: DataFrame) -> DataFrame:
         """Process the messages that are there now and return the result."""
-        self.start(messages, StreamRun(self.checkpoint, until_caught_up=True)).awaitTermination()
+        return self.follow([messages])
+
+    def follow(self, streams: Iterable[DataFrame]) -> DataFrame:
+        """Catch up with a topic each time that it has grown, and return the result."""
+        run = StreamRun(self.checkpoint, until_caught_up=True)
+        for messages in streams:
+            self.start(messages, run).awaitTermination()
         return self.result()

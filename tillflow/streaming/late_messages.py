@@ -12,7 +12,7 @@ from tillflow.operators.purchases import timed
 from tillflow.schemas import DOUBLE, POSITION, TEXT, TIMESTAMP, record
 from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.keyed_table import KeyedTable
-from tillflow.sources.replay import replay
+from tillflow.sources.replay import Replay
 from tillflow.sources.tables import read_topic
 from tillflow.streaming.job import StreamJob
 from tillflow.streaming.runner import MicroBatch, StreamRun
@@ -67,5 +67,5 @@ class LateMessages(StreamJob):
 
 def stream_late_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The messages that came over an hour behind their partition's newest purchase."""
-    topic = replay(read_topic(spark, data_dir), new_folder(spark, "topic"))
-    return LateMessages(spark, new_folder(spark, "late")).catch_up(topic.stream())
+    topic = Replay.in_batches(read_topic(spark, data_dir), new_folder(spark, "topic"))
+    return LateMessages(spark, new_folder(spark, "late")).follow(topic)

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillflow.schemas import LONG, MESSAGE, TIMESTAMP, record
 from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.keyed_table import KeyedTable
-from tillflow.sources.replay import replay
+from tillflow.sources.replay import Replay
 from tillflow.sources.tables import read_topic
 from tillflow.streaming.job import StreamJob
 from tillflow.streaming.runner import MicroBatch, StreamRun
@@ -62,5 +62,5 @@ class Archive(StreamJob):
 
 def stream_batch_progress(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which offsets each micro-batch delivered, and when it finished."""
-    topic = replay(read_topic(spark, data_dir), new_folder(spark, "topic"))
-    return Archive(spark, new_folder(spark, "archive")).catch_up(topic.stream())
+    topic = Replay.in_batches(read_topic(spark, data_dir), new_folder(spark, "topic"))
+    return Archive(spark, new_folder(spark, "archive")).follow(topic)

@@ -4,12 +4,12 @@ from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillflow.errors import JobError
 from tillflow.operators.enrich import enrich_messages
-from tillflow.operators.offsets import SENDING_ORDER
 from tillflow.schemas import POSITION
 from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.lake import Lake
-from tillflow.sources.replay import replay
+from tillflow.sources.replay import Replay
 from tillflow.sources.tables import read_topic
 from tillflow.streaming.ingest import index_table, start_ingest
 from tillflow.streaming.runner import StreamRun
@@ -32,18 +32,27 @@ class _FailingIndex(AppendTable):
         super().append(rows)
 
 
-def run_drill(messages: DataFrame, folder: str, failing_batch: int = 1) -> DataFrame:
-    """Ingest a stream, fail one batch between its two writes, restart, and return both sinks."""
-    spark, purchases = messages.sparkSession, enrich_messages(messages)
+def run_drill(spark: SparkSession, topic: Replay, folder: str) -> DataFrame:
+    """Ingest a topic, fail its middle batch between the two writes, restart, and return both sinks.
+
+    The drill itself fails if there were messages but no outage.
+    """
     run = StreamRun.catch_up(folder)
     lake, index = Lake(spark, f"{folder}/lake"), index_table(spark, f"{folder}/index")
-    failing = _FailingIndex(index, failing_batch)
+
+    def ingest(into: AppendTable) -> None:
+        for messages in topic:
+            start_ingest(enrich_messages(messages), run, lake, into).awaitTermination()
+
+    failing = _FailingIndex(index, batches=len(topic) // 2)
     try:
-        start_ingest(purchases, run, lake, failing).awaitTermination()
+        ingest(failing)
     except StreamingQueryException:
         if not failing.has_failed:
             raise
-    start_ingest(purchases, run, lake, index).awaitTermination()
+    if len(topic) > 0 and not failing.has_failed:
+        raise JobError("the job never met the outage, so the drill has shown nothing")
+    ingest(index)
 
     def contents(name: str, sink: AppendTable) -> DataFrame:
         columns = [*POSITION.names, "purchase_id", "price", "total_amount"]
@@ -55,5 +64,5 @@ def run_drill(messages: DataFrame, folder: str, failing_batch: int = 1) -> DataF
 def stream_restart_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lake and index after a failure between their writes and a restart."""
     folder = new_folder(spark, "drill")
-    topic = replay(read_topic(spark, data_dir), f"{folder}/topic", order=SENDING_ORDER)
-    return run_drill(topic.stream(), folder)
+    topic = Replay.in_batches(read_topic(spark, data_dir), f"{folder}/topic")
+    return run_drill(spark, topic, folder)

@@ -3,11 +3,12 @@
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.connector import Connector
+from tillflow.sources.files import Location
 
 
 @dataclass(frozen=True)
@@ -54,11 +55,17 @@ class StreamRun:
         self, stream: DataFrame, handle: Callable[[MicroBatch], None], output_mode: str = "append"
     ) -> StreamingQuery:
         """Start ``stream`` and call ``handle`` with each micro-batch."""
-        is_first = True
+        may_be_replay = not self._ended_cleanly(stream.sparkSession)
 
         def on_batch(rows: DataFrame, batch_id: int) -> None:
-            nonlocal is_first
-            handle(MicroBatch(batch_id, rows, may_be_replay=is_first))
-            is_first = False
+            nonlocal may_be_replay
+            handle(MicroBatch(batch_id, rows, may_be_replay))
+            may_be_replay = False
 
         return self.writer(stream).outputMode(output_mode).foreachBatch(on_batch).start()
+
+    def _ended_cleanly(self, spark: SparkSession) -> bool:
+        """Whether there was an earlier run, and it finished every batch that it began."""
+        checkpoint = Location(spark, self.checkpoint)
+        begun, finished = (set((checkpoint / log).children()) for log in ("offsets", "commits"))
+        return bool(begun) and begun <= finished
