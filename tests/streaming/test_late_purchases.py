@@ -4,14 +4,13 @@ from tests.support.compare import rows_of
 from tests.support.rows import message, utc
 from tests.support.streams import after_sending
 from tillflow.streaming.bursts import Bursts
-from tillflow.streaming.closed_hours import ClosedHourRevenue
 from tillflow.streaming.sessions import Sessions
 
 DAY = "2026-04-01"
 
 
-def bought(offset: int, time: str, sent: str | None = None, **fields) -> dict:
-    return message(offset, sent_at=f"{DAY}T{sent or time}", timestamp=f"{DAY}T{time}Z", **fields)
+def bought(offset: int, time: str, **fields) -> dict:
+    return message(offset, sent_at=f"{DAY}T{time}", timestamp=f"{DAY}T{time}Z", **fields)
 
 
 def at(time: str):
@@ -43,13 +42,12 @@ def test_it_raises_a_burst_alert_which_a_retry_does_not(spark, folder):
     assert rows_of(alerts) == [("7", at("10:01"), 3), ("7", at("10:02"), 3)]
 
 
-def test_it_is_counted_as_dropped_once_its_hour_has_closed(spark, folder):
-    job = ClosedHourRevenue(spark, folder, lateness=600, slack=60)
-    in_time = [bought(0, "10:10:00"), bought(1, "10:20:00", sent="11:09"), bought(2, "11:30:00")]
-    closed = (at("10:00"), 2, 20.0, 0, 0, 0.0)
-    assert rows_of(job.catch_up(after_sending(spark, folder, *in_time))) == [closed]
+def test_it_extends_a_session_that_began_weeks_before(spark, folder):
+    job = Sessions(spark, folder, max_pause=30 * 86_400)
+    weeks_before = message(0, timestamp="2026-03-05T10:00:00Z")
+    job.catch_up(after_sending(spark, folder, weeks_before, bought(1, "10:00:00")))
 
-    too_late, wrong_clock = bought(3, "10:30:00", sent="11:40"), bought(4, "23:00:00", sent="11:41")
-    hours = job.catch_up(after_sending(spark, folder, too_late, wrong_clock, bought(5, "12:15:00")))
+    earlier_still = message(2, timestamp="2026-02-10T10:00:00Z")
+    sessions = job.catch_up(after_sending(spark, folder, earlier_still))
 
-    assert rows_of(hours) == [closed, (at("11:00"), 1, 10.0, 1, 1, 20.0)]
+    assert rows_of(sessions) == [("7", utc("2026-02-10T10:00"), at("10:00"), 3, 30.0)]

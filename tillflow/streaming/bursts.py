@@ -4,12 +4,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tillflow.functions.times import DAY, MICROS_PER_SECOND, MINUTE, floor_div, slot_of
+from tillflow.functions.times import HOUR, MICROS_PER_SECOND, MINUTE, floor_div, slot_of
 from tillflow.operators.decode import decode
 from tillflow.operators.ordering import with_running
 from tillflow.operators.purchases import timed
 from tillflow.schemas import LONG, TEXT, TIMESTAMP, record
-from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.tables import stream_topic
 from tillflow.streaming.job import StreamJob
@@ -20,7 +19,7 @@ WINDOW_SECONDS = 5 * MINUTE
 MIN_PURCHASES = 5
 
 ALERT = record(user_id=TEXT, event_at=TIMESTAMP, purchases=LONG)
-_SIGHTING = record(user_id=TEXT, purchase_id=TEXT, event_at=TIMESTAMP, batch_id=LONG, day=LONG)
+_SIGHTING = record(cell=TEXT, hour=LONG, user_id=TEXT, purchase_id=TEXT, event_at=TIMESTAMP)
 
 _BUYER_SLOT = ["user_id", "slot"]
 
@@ -29,39 +28,46 @@ class Bursts(StreamJob):
     """Alert at each purchase time that ends five minutes with five or more different purchases.
 
     Time is cut into slots as long as the window. A purchase can only change the counts in its own
-    slot and the next, so a batch computes just those again, from the purchases seen so far, and
-    only if they hold enough for an alert. That makes late messages and replays ordinary cases.
+    slot and the next, so a batch computes just those again, and only if they hold enough for an
+    alert. For that it fetches its buyers' sightings in the slots around its own, and no others.
+    That makes late messages and replays ordinary cases.
     """
 
     def __init__(self, spark: SparkSession, folder: str, min_purchases: int = MIN_PURCHASES):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/alerts", ALERT, ["user_id", "event_at"])
-        self._seen = AppendTable(spark, f"{folder}/seen", _SIGHTING, ["day"])
+        self._seen = KeyedTable(spark, f"{folder}/seen", _SIGHTING, _SIGHTING.names, order=["cell"])
         self._min_purchases = min_purchases
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         sightings = (
             timed(decode(messages, ["purchase_id", "timestamp", "user_id"]))
-            .select("user_id", "purchase_id", "event_at")
+            .withColumns({"cell": _cell(0), "hour": slot_of(F.col("event_at"), HOUR)})
+            .select(*_SIGHTING.names)
             .dropna()
-            .withColumn("day", slot_of(F.col("event_at"), DAY))
         )
         return run.for_each_batch(sightings, self._write)
 
     def _write(self, batch: MicroBatch) -> None:
-        with cached(batch.rows) as sightings:
-            self._seen.append(sightings.withColumn("batch_id", F.lit(batch.id)))
-            recent = self._seen.read().where(F.col("day").isin(_days_around(sightings)))
-        counted = _per_slot_counted_in(recent)
-        due = counted.groupBy(_BUYER_SLOT).agg(
-            F.bool_or(F.col("batch_id") == batch.id).alias("changed"),
-            (F.count("*") >= self._min_purchases).alias("busy"),
-        )
-        with (
-            cached(due.where(F.col("changed") & F.col("busy")), measure=True) as slots,
-            cached(_count_steps(counted.join(slots, _BUYER_SLOT, "left_semi"))) as steps,
-        ):
-            self.table.upsert(_counts(steps).where(F.col("purchases") >= self._min_purchases))
+        with cached(batch.rows.distinct()) as new:
+            around = new.select(F.explode(F.array(*map(_cell, [-1, 0, 1]))).alias("cell"))
+            in_reach = F.col("hour").isin(_hours_around(new))
+            with self._seen.matching(around, "cell", among=in_reach) as earlier:
+                marked = new.withColumn("is_new", F.lit(True))
+                self._alert(marked.unionByName(earlier, allowMissingColumns=True))
+            self._seen.upsert(new)
+
+    def _alert(self, sightings: DataFrame) -> None:
+        with cached(_per_slot_counted_in(sightings)) as counted:
+            due = counted.groupBy(_BUYER_SLOT).agg(
+                F.bool_or("is_new").alias("changed"),
+                (F.count("*") >= self._min_purchases).alias("busy"),
+            )
+            with (
+                cached(due.where(F.col("changed") & F.col("busy")), measure=True) as slots,
+                cached(_count_steps(counted.join(slots, _BUYER_SLOT, "left_semi"))) as steps,
+            ):
+                self.table.upsert(_counts(steps).where(F.col("purchases") >= self._min_purchases))
 
 
 def stream_purchase_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -69,11 +75,16 @@ def stream_purchase_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
     return Bursts(spark, new_folder(spark, "bursts")).catch_up(stream_topic(spark, data_dir))
 
 
-def _days_around(sightings: DataFrame) -> list[int]:
-    """The UTC days that hold the slots of ``sightings`` and those on either side of them."""
+def _cell(slots_later: int) -> Column:
+    """A slot and the buyer as one text, by which sightings are stored and fetched."""
+    return F.concat_ws(" ", slot_of(F.col("event_at"), WINDOW_SECONDS) + slots_later, "user_id")
+
+
+def _hours_around(sightings: DataFrame) -> list[int]:
+    """The UTC hours that hold the slots of ``sightings`` and those on either side of them."""
     seconds = F.unix_seconds("event_at")
     edges = F.explode(F.array(seconds - WINDOW_SECONDS, seconds + WINDOW_SECONDS)).alias("edge")
-    return sightings.select(edges).agg(F.collect_set(floor_div(F.col("edge"), DAY))).first()[0]
+    return sightings.select(edges).agg(F.collect_set(floor_div(F.col("edge"), HOUR))).first()[0]
 
 
 def _per_slot_counted_in(sightings: DataFrame) -> DataFrame:
@@ -81,7 +92,7 @@ def _per_slot_counted_in(sightings: DataFrame) -> DataFrame:
     return sightings.withColumn("ahead", F.explode(F.lit([0, 1]))).select(
         "user_id",
         "purchase_id",
-        "batch_id",
+        "is_new",
         (slot_of(F.col("event_at"), WINDOW_SECONDS) + F.col("ahead")).alias("slot"),
         F.unix_micros("event_at").alias("at"),
         (F.col("ahead") == 0).alias("is_purchase"),

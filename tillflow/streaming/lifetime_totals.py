@@ -9,6 +9,8 @@ from tillflow.operators.columns import with_nulls_for
 from tillflow.operators.decode import decode
 from tillflow.operators.purchases import known, with_amount
 from tillflow.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, record
+from tillflow.session import state_on_disk
+from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.tables import read_lake, stream_topic
 from tillflow.streaming.job import StreamJob
@@ -24,26 +26,27 @@ class LifetimeTotals(StreamJob):
     """Keep each buyer's totals, skipping the messages whose purchase the lake already had.
 
     The first start takes the totals and the purchase ids from ``lake``. Later starts don't read it
-    again, so it may go on growing.
+    again, so it may go on growing. The ids enter the state store with the first batch, and from
+    then on a batch looks up only its own ids and buyers.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lake: DataFrame):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/totals", LIFETIME, ["user_id"])
-        ids = record(purchase_id=TEXT)
-        self._counted = KeyedTable(spark, f"{folder}/lake_ids", ids, ids.names)
+        self.table = KeyedTable(spark, f"{folder}/totals", LIFETIME, ["user_id"], order=["user_id"])
+        self._lake_ids = AppendTable(spark, f"{folder}/lake_ids", record(purchase_id=TEXT))
         self._lake = lake
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
-        if not self.table.exists():
+        if not self._lake_ids.exists():
             self._take_from_lake()
         decoded = decode(messages, ["purchase_id", "user_id", "price", "quantity"])
-        purchases = with_amount(known(decoded, "user_id"))
         columns = ["user_id", "purchase_id", "total_amount", "sent_at"]
-        return run.for_each_batch(purchases.select(columns), self._write)
+        purchases = with_amount(known(decoded, "user_id")).select(columns)
+        with state_on_disk(messages.sparkSession):
+            both = purchases.unionByName(self._ids_in_lake(messages), allowMissingColumns=True)
+            return run.for_each_batch(both, self._write, "update")
 
     def _take_from_lake(self) -> None:
-        self._counted.replace(known(self._lake, "purchase_id").select("purchase_id").distinct())
         buyers = known(self._lake, "user_id").groupBy("user_id")
         opening = buyers.agg(
             F.count("*").alias("lake_rows"),
@@ -51,22 +54,36 @@ class LifetimeTotals(StreamJob):
             revenue().alias("revenue"),
         )
         self.table.replace(with_nulls_for(opening, LIFETIME))
+        self._lake_ids.create(known(self._lake, "purchase_id"))
 
-    def _write(self, batch: MicroBatch) -> None:
-        if self.table.has_applied(batch.id):
-            return
-        per_purchase = batch.rows.groupBy("user_id", "purchase_id").agg(
-            F.lit(0).alias("lake_rows"),
-            F.count("*").alias("new_messages"),
-            revenue().alias("revenue"),
-            F.max("sent_at").alias("last_sent_at"),
+    def _ids_in_lake(self, messages: DataFrame) -> DataFrame:
+        """With each batch, those of its purchase ids that the lake had."""
+        stored = self.spark.readStream.schema(self._lake_ids.schema).parquet(self._lake_ids.path)
+        sent = decode(messages, ["purchase_id"]).select("purchase_id", F.lit(False).alias("stored"))
+        return (
+            sent.union(stored.withColumn("stored", F.lit(True)))
+            .groupBy("purchase_id")
+            .agg((F.bool_or("stored") & ~F.bool_and("stored")).alias("in_both"))
+            .where("in_both")
         )
-        # The large tables stand on the left of their joins, so a small batch is broadcast to them.
-        with cached(per_purchase, measure=True) as purchases:
-            repeated = self._counted.read().join(purchases, "purchase_id", "left_semi")
-            new = _summed(purchases.join(repeated, "purchase_id", "left_anti"))
-            with cached(new, measure=True) as additions:
-                stored = self.table.read().join(additions, "user_id", "left_semi")
+
+    def _write(self, batch: MicroBatch) -> None:
+        # The state store commits only if the batch is computed, so a replay must compute it too.
+        with cached(batch.rows, measure=True) as rows:
+            if self.table.has_applied(batch.id):
+                return
+            per_purchase = (
+                rows.where(F.col("in_both").isNull())
+                .groupBy("user_id", "purchase_id")
+                .agg(
+                    F.lit(0).alias("lake_rows"),
+                    F.count("*").alias("new_messages"),
+                    revenue().alias("revenue"),
+                    F.max("sent_at").alias("last_sent_at"),
+                )
+            )
+            new = _summed(per_purchase.join(rows.where("in_both"), "purchase_id", "left_anti"))
+            with cached(new) as additions, self.table.matching(additions, "user_id") as stored:
                 self.table.upsert(_summed(stored.unionByName(additions)), batch_id=batch.id)
 
 

@@ -1,6 +1,7 @@
 """The daily metrics, kept current from the stream on top of an existing lake."""
 
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,13 +12,12 @@ from tillflow.functions.times import written_date
 from tillflow.operators.metrics import (
     DISTINCT_COUNTS,
     TOTALS,
-    doc_id,
     totals,
     with_day_keys,
     with_sums_and_means,
 )
 from tillflow.operators.purchases import dated, timed_sales
-from tillflow.schemas import DAILY_METRICS, DATE, LONG, record
+from tillflow.schemas import DAILY_METRICS, DATE, LONG, TEXT, record
 from tillflow.session import state_on_disk
 from tillflow.sinks.keyed_table import KeyedTable
 from tillflow.sources.tables import read_lake, stream_topic
@@ -30,19 +30,24 @@ from tillflow.workspace import cached, new_folder
 _STORED_DAY = record(DAILY_METRICS, TOTALS, purchase_date=DATE)
 _ADDITIVE = (*TOTALS.names, *DISTINCT_COUNTS)
 _SUMS = "sums"
+# What the lake had when a day was opened: a row for each id, and one with the sums and counts.
+_OPENING = record(TOTALS, **dict.fromkeys(DISTINCT_COUNTS, LONG), purchase_date=DATE, fact=TEXT)
 
 
 class LiveDailyMetrics(StreamJob):
     """Keep the metrics of every day that the stream touches, with exact distinct counts.
 
     The state store remembers each day's ids, so a batch only adds its sums and its new ids to the
-    days that it touches; no day is computed again. ``lake`` is the history from before the stream,
-    and only its touched days are read.
+    days that it touches; no day is computed again. A day's sums and ids are taken from ``lake``
+    once, when the stream first touches that day, so the lake may grow afterwards.
     """
 
     def __init__(self, spark: SparkSession, folder: str, lake: DataFrame):
         super().__init__(spark, folder)
         self.table = KeyedTable(spark, f"{folder}/days", _STORED_DAY, ["doc_id"])
+        self._openings = KeyedTable(
+            spark, f"{folder}/openings", _OPENING, ["fact", "purchase_date"], order=["fact"]
+        )
         self._lake = lake
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -54,25 +59,30 @@ class LiveDailyMetrics(StreamJob):
         return self.table.read().select(*DAILY_METRICS.names)
 
     def _write(self, batch: MicroBatch) -> None:
-        with cached(batch.rows) as news:
-            days = news.agg(F.collect_set(doc_id())).first()[0]
-            if days and not self.table.has_applied(batch.id):
-                self.table.upsert(self._updated_days(news, days), batch_id=batch.id)
-
-    def _updated_days(self, news: DataFrame, days: list[str]) -> DataFrame:
         day, kind = F.col("purchase_date"), F.col("kind")
-        stored = self.table.read().where(doc_id().isin(days))
-        begun = stored.agg(F.collect_list(doc_id())).first()[0]
-        lake = dated(self._lake, since=date.fromisoformat(min(days))).where(doc_id().isin(days))
+        with cached(_with_fact_key(batch.rows)) as news:
+            days = news.agg(F.collect_set(day)).first()[0]
+            if not days or self.table.has_applied(batch.id):
+                return
+            stored = self.table.read().where(day.isin(days))
+            unopened = sorted(set(days) - set(stored.agg(F.collect_list(day)).first()[0]))
+            if unopened and not self._openings.has_applied(batch.id):
+                self._openings.upsert(self._lake_facts(unopened), batch_id=batch.id)
+            with self._openings.matching(news, "fact", among=day.isin(days)) as in_lake:
+                lake_ids = in_lake.where(F.col("amount_rows").isNull())
+                added = news.join(lake_ids, "fact", "left_anti").withColumns(
+                    {name: (kind == name).cast(LONG) for name in DISTINCT_COUNTS}
+                )
+                summed = _summed(stored, in_lake.where(day.isin(unopened)), added)
+                self.table.upsert(with_day_keys(with_sums_and_means(summed)), batch_id=batch.id)
+
+    def _lake_facts(self, days: list[date]) -> DataFrame:
+        day = F.col("purchase_date")
+        lake = dated(self._lake, since=days[0]).where(day.isin(days))
         distinct = (F.count_distinct(ids).alias(name) for name, ids in DISTINCT_COUNTS.items())
-        opening = lake.where(~doc_id().isin(begun)).groupBy(day).agg(*totals(), *distinct)
-        in_lake = lake.select(day, F.inline(F.array(*_ids()))).distinct()
-        added = news.join(in_lake, ["purchase_date", "kind", "id"], "left_anti").select(
-            day, *TOTALS.names, *((kind == name).cast(LONG).alias(name) for name in DISTINCT_COUNTS)
-        )
-        parts = stored.select(day, *_ADDITIVE).unionByName(opening).unionByName(added)
-        summed = parts.groupBy(day).agg(*(F.sum(name).alias(name) for name in _ADDITIVE))
-        return with_day_keys(with_sums_and_means(summed))
+        sums = lake.groupBy(day).agg(*totals(), *distinct).withColumn("kind", F.lit(_SUMS))
+        ids = lake.select(day, F.inline(F.array(*_ids()))).distinct()
+        return _with_fact_key(sums.unionByName(ids, allowMissingColumns=True))
 
 
 def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -81,6 +91,17 @@ def stream_daily_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.catch_up(stream_topic(spark, data_dir))
 
 
+def _with_fact_key(facts: DataFrame) -> DataFrame:
+    """Add ``fact``, one text for the day, the kind and the id; a day's sums all share one."""
+    identity = F.when(F.col("kind") != _SUMS, F.col("id"))
+    return facts.withColumn("fact", F.concat_ws(" ", "purchase_date", "kind", identity))
+
+
+def _summed(*parts: DataFrame) -> DataFrame:
+    rows = reduce(DataFrame.union, (part.select("purchase_date", *_ADDITIVE) for part in parts))
+    return rows.groupBy("purchase_date").agg(*(F.sum(name).alias(name) for name in _ADDITIVE))
+
+
 def _fact(kind: str, identity: Column) -> Column:
     return F.struct(F.lit(kind).alias("kind"), identity.alias("id"))
 

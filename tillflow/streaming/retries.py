@@ -6,7 +6,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.payload import payload_digest
 from tillflow.operators.decode import decode
-from tillflow.operators.offsets import position_key
 from tillflow.operators.purchases import with_amount
 from tillflow.schemas import DOUBLE, INT, POSITION, TEXT, record
 from tillflow.session import state_on_disk
@@ -27,6 +26,7 @@ class RetryFilter(StreamJob):
     """Pass one of each set of byte-identical messages, however far apart they come.
 
     A resend with changed bytes is a new version and passes, as does every message without an id.
+    The state holds only each payload's digest and the position of its first copy.
     """
 
     def __init__(self, spark: SparkSession, folder: str):
@@ -35,20 +35,22 @@ class RetryFilter(StreamJob):
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
         fields = ["purchase_id", "timestamp", "user_id", "price", "quantity"]
-        own_position = position_key().cast("binary")
-        digest = payload_digest(F.col("payload"))
-        purchases = with_amount(decode(messages, fields)).withColumn(
-            "identity", F.when(F.col("purchase_id").isNull(), own_position).otherwise(digest)
-        )
+        purchases = with_amount(decode(messages, fields)).select(*VERSION.names)
+        digests = messages.withColumn("digest", payload_digest(F.col("payload")))
         # A replayed batch must pick the same copy, since stored rows are recognised by position.
-        lowest_copy = F.min(F.struct(*VERSION.names)).alias("copy")
-        firsts = first_sightings(purchases, ["identity"], lowest_copy).select("copy.*")
+        lowest_copy = F.min(F.struct(*POSITION.names)).alias("first_copy")
+        firsts = first_sightings(digests, ["digest"], lowest_copy).select("first_copy")
         with state_on_disk(messages.sparkSession):
-            return run.for_each_batch(firsts, self._write, "update")
+            both = purchases.unionByName(firsts, allowMissingColumns=True)
+            return run.for_each_batch(both, self._write, "update")
 
     def _write(self, batch: MicroBatch) -> None:
-        with cached(batch.rows) as firsts:
-            batch.append(self.table, firsts)
+        with cached(batch.rows) as rows:
+            purchases = rows.where(F.col("first_copy").isNull()).drop("first_copy")
+            firsts = rows.where(F.col("first_copy").isNotNull()).select("first_copy.*")
+            anonymous = F.col("purchase_id").isNull()
+            versions = purchases.where(~anonymous).join(firsts, POSITION.names, "left_semi")
+            batch.append(self.table, versions.unionByName(purchases.where(anonymous)))
 
 
 def stream_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:

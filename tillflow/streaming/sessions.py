@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.functions.money import revenue
-from tillflow.functions.times import MINUTE, seconds_between, slot_of
+from tillflow.functions.times import DAY, MINUTE, seconds_between, slot_of
 from tillflow.operators.purchases import timed_sales
 from tillflow.schemas import DOUBLE, LONG, TEXT, TIMESTAMP, record
 from tillflow.sinks.keyed_table import KeyedTable
@@ -19,6 +19,11 @@ MAX_PAUSE_SECONDS = 30 * MINUTE
 SESSION = record(
     user_id=TEXT, session_start=TIMESTAMP, session_end=TIMESTAMP, messages=LONG, revenue=DOUBLE
 )
+_KEY = ("user_id", "session_start", "session_end")
+
+# Sessions are stored by the period in which they end and then by buyer. Even late purchases mostly
+# fall into the last two periods, so a batch reads just its buyers' pages of those.
+_PERIOD_SECONDS = 16 * DAY
 
 
 class Sessions(StreamJob):
@@ -31,7 +36,8 @@ class Sessions(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, max_pause: int = MAX_PAUSE_SECONDS):
         super().__init__(spark, folder)
-        self.table = KeyedTable(spark, f"{folder}/sessions", SESSION, ["user_id", "session_start"])
+        order = [slot_of(F.col("session_end"), _PERIOD_SECONDS), "user_id"]
+        self.table = KeyedTable(spark, f"{folder}/sessions", SESSION, _KEY, order=order)
         self._max_pause = max_pause
 
     def start(self, messages: DataFrame, run: StreamRun) -> StreamingQuery:
@@ -43,9 +49,13 @@ class Sessions(StreamJob):
         if self.table.has_applied(batch.id):
             return
         with cached(self._spans(batch.rows)) as spans:
-            pieces = self._stored_near(spans).unionByName(spans, allowMissingColumns=True)
-            with cached(self._merged(pieces)) as sessions:
-                absorbed = sessions.select("user_id", F.explode("absorbed").alias("session_start"))
+            earliest = spans.agg(F.unix_seconds(F.min("session_start"))).first()[0]
+            reach = F.timestamp_seconds(F.lit(earliest).cast(LONG) - self._max_pause)
+            with (
+                self.table.matching(spans, "user_id", F.col("session_end") >= reach) as stored,
+                cached(self._merged(stored, spans)) as sessions,
+            ):
+                absorbed = sessions.select(F.inline("absorbed"))
                 self.table.upsert(sessions, removed=absorbed, batch_id=batch.id)
 
     def _spans(self, purchases: DataFrame) -> DataFrame:
@@ -59,17 +69,11 @@ class Sessions(StreamJob):
         )
         return spans.select(*SESSION.names)
 
-    def _stored_near(self, spans: DataFrame) -> DataFrame:
-        earliest = spans.agg(F.unix_seconds(F.min("session_start")) - self._max_pause).first()[0]
-        return (
-            self.table.read()
-            .where(F.col("session_end") >= F.timestamp_seconds(F.lit(earliest).cast(LONG)))
-            .join(spans, "user_id", "left_semi")
-            .withColumn("stored_as", F.col("session_start"))
+    def _merged(self, stored: DataFrame, spans: DataFrame) -> DataFrame:
+        """The sessions that hold a new span, with the keys of the stored ones they absorbed."""
+        pieces = stored.withColumn("stored_as", F.struct(*_KEY)).unionByName(
+            spans, allowMissingColumns=True
         )
-
-    def _merged(self, pieces: DataFrame) -> DataFrame:
-        """The sessions that hold a new span, with the starts of the stored ones they absorbed."""
         by_start = Window.partitionBy("user_id").orderBy("session_start", "stored_as")
         reached = F.max("session_end").over(by_start.rowsBetween(Window.unboundedPreceding, -1))
         return (
