@@ -9,10 +9,12 @@ from tests.support.compare import column_of, rows_of
 from tests.support.rows import frame, lake_of, lake_row, message, messages_of
 from tillflow.errors import JobError
 from tillflow.plans.lake import reindex
+from tillflow.plans.lake.archiving import archive_days
 from tillflow.plans.lake.compaction import compact, files_per_hour
+from tillflow.plans.lake.erasure import erase_lapsed
 from tillflow.plans.lake.reload import backfill, merge_missing
-from tillflow.plans.lake.repair import without_copies
-from tillflow.schemas import INDEX_DOCUMENT
+from tillflow.plans.lake.repair import category_backfill, lake_single_zone_calendar, without_copies
+from tillflow.schemas import DAILY_METRICS, INDEX_DOCUMENT, JOB_STATE
 from tillflow.sinks.folder_swap import FolderSwap
 from tillflow.sinks.lake import Lake
 from tillflow.sources.files import Location
@@ -113,16 +115,82 @@ def test_an_older_message_never_replaces_a_newer_document(spark, folder):
     assert column_of(index.read(), "quantity") == [None]
 
 
-def test_a_repaired_index_needs_no_further_repair(spark):
-    lake, since = lake_of(spark, [lake_row(purchase_id=name) for name in "abb"]), date(2026, 3, 1)
-    index = frame(spark, INDEX_DOCUMENT, [{"doc_key": "k", **lake_row(purchase_id="a")}])
+def test_a_repaired_index_has_every_copy_and_needs_no_further_repair(spark):
+    held = [lake_row(purchase_id=name) for name in ("a", "c", "Unknown")]
+    lost = [*[lake_row(purchase_id="b")] * 2, held[1] | {"quantity": 2}, held[2]]
+    lake, since = lake_of(spark, held + lost), date(2026, 3, 1)
+    index = frame(spark, INDEX_DOCUMENT, [{"doc_key": "k", **row} for row in held])
 
     restored = reindex.unindexed_documents(lake, index, since)
 
-    assert column_of(restored, "purchase_id") == ["b"]
+    assert rows_of(restored.drop("doc_key")) == rows_of(lake_of(spark, lost))
+    assert len(set(column_of(restored, "doc_key"))) == len(lost)
     assert reindex.unindexed_documents(lake, index.unionByName(restored), since).isEmpty()
 
 
+def test_both_repairs_write_whole_lakes(spark, folder):
+    late = lake_row("2026-02-28T23:30:00+00:00")
+    uncategorised, undated = lake_row(category="Unknown"), lake_row("pending", product="Kite")
+    lake_of(spark, [late, uncategorised, undated]).write.parquet(f"{folder}/purchase_lake.parquet")
+
+    lake_single_zone_calendar(spark, folder, output=f"{folder}/one-zone")
+    category_backfill(spark, folder, output=f"{folder}/filled")
+
+    expected = {
+        "one-zone": [late | {"month": 3, "day": 1}, uncategorised, undated],
+        "filled": [late, uncategorised | {"category": "Lighting"}, undated],
+    }
+    for name, rows in expected.items():
+        assert rows_of(Lake(spark, f"{folder}/{name}").purchases()) == rows_of(lake_of(spark, rows))
+    assert Path(folder, "one-zone/year=2026/month=3/day=1/hour=0").is_dir()
+
+
+def test_archiving_survives_a_stop_and_takes_late_rows_of_archived_days(spark, folder):
+    rows = [lake_row("pending"), *(lake_row(f"2026-03-0{day}T10:00:00") for day in range(1, 5))]
+    lake, archive = Lake.holding(lake_of(spark, rows)), Lake(spark, f"{folder}/archive")
+    published = frame(spark, DAILY_METRICS, [{"doc_id": f"2026-03-0{day}"} for day in (1, 2, 4)])
+    state, move = frame(spark, JOB_STATE, [("daily_metrics", "2026-03-04")]), Location.move_to
+
+    def stop_at_the_second_day(source, target):
+        if str(source).endswith("day=2"):
+            raise OSError
+        move(source, target)
+
+    assert archive_days(lake, archive, date.max, published, state.limit(0)) == []
+    with patch.object(Location, "move_to", stop_at_the_second_day), pytest.raises(OSError):
+        archive_days(lake, archive, date.max, published, state)
+    lake.append(lake_of(spark, rows[1:2]))
+    archive_days(lake, archive, date.max, published, state)
+
+    assert column_of(archive.read(), "day") == [1, 1, 2]
+    assert column_of(lake.read(), "day") == [None, 3, 4]
+
+
+def test_an_erasure_that_stops_between_the_sinks_is_finished_by_a_rerun(spark, folder):
+    old = [lake_row(user_id=user) for user in ("lapsed", "indexed", "7")]
+    recent = {"doc_key": "b", **lake_row("2026-03-24T10:00:00", user_id="indexed")}
+    inputs = (
+        lake_of(spark, [*old, lake_row("pending", user_id="lapsed")]),
+        frame(spark, INDEX_DOCUMENT, [{"doc_key": "a", **old[0]}, recent]),
+        messages_of(spark, [message(0, user_id=7)]),
+    )
+    move = Location.move_to
+
+    def stop_at_the_index(source, target):
+        if str(target).endswith("index"):
+            raise OSError
+        move(source, target)
+
+    with patch.object(Location, "move_to", stop_at_the_index), pytest.raises(OSError):
+        erase_lapsed(*inputs, date(2026, 3, 24), folder)
+    lake, index = erase_lapsed(*inputs, date(2026, 3, 24), folder)
+
+    assert column_of(lake.read(), "user_id") == ["7", "Unknown", "Unknown", "indexed"]
+    assert rows_of(index.read(), "doc_key", "user_id") == [("a", "Unknown"), ("b", "indexed")]
+    every_file = spark.read.parquet(folder, recursiveFileLookup=True)
+    assert "lapsed" not in column_of(every_file, "user_id")
+
+
 def test_removing_copies_twice_changes_nothing_more(spark, odd_export):
     once = without_copies(read_lake(spark, odd_export))
 

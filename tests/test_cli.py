@@ -46,11 +46,61 @@ def test_a_drain_on_kafka_fetches_from_its_committed_positions(tillflow, spark,
     tables = f"--landing {folder}/raw --commits {folder}/commits"
     fetched = messages_of(spark, [message(41, partition=1)])
 
-    with patch.object(KafkaTopic, "read_from", return_value=fetched) as read_from:
+    with (
+        patch.object(KafkaTopic, "retained", return_value={1: range(40, 50)}),
+        patch.object(KafkaTopic, "read_ranges", return_value=fetched) as read_ranges,
+    ):
         for _ in range(2):
-            assert tillflow(f"drain --kafka-topic purchases --kafka-partitions 3 {tables}") == 0
+            assert tillflow(f"drain --kafka-topic purchases {tables}") == 0
 
-    assert [call.args for call in read_from.call_args_list] == [({}, 3), ({1: 42}, 3)]
+    asked = [call.args[0] for call in read_ranges.call_args_list]
+    assert asked == [{1: range(40, 50)}, {1: range(42, 50)}]
+
+
+@pytest.mark.parametrize("kind", ["date-file", "state"])
+def test_the_daily_job_resumes_where_another_deployment_stopped(
+    tillflow, spark, odd_export, tmp_path, kind
+):
+    (tmp_path / "_last_date").write_text("2026-03-17\r\n")
+    old = {"date-file": f"{tmp_path}/_last_date", "state": f"{odd_export}/metrics_state.parquet"}
+    rows = [lake_row(f"2026-03-{day}T10:00:00") for day in ("02", "16", "17", "18")]
+    lake, sinks = Lake.holding(lake_of(spark, rows)), f"--store {tmp_path}/s --state {tmp_path}/at"
+    old_store = f"{odd_export}/daily_metrics_store.parquet"
+    commands = [
+        *[f"take-over --old-store {old_store} --old-{kind} {old[kind]} {sinks}"] * 2,
+        f"daily-metrics --lake {lake.path} {sinks}",
+        f"export-metrics --store {tmp_path}/s --output {tmp_path}/exported",
+    ]
+
+    assert [tillflow(command) for command in commands] == [0] * len(commands)
+
+    days = rows_of(spark.read.parquet(f"{tmp_path}/exported"), "day", "total_revenue")
+    assert days == [(2, None), (17, 10.0), (18, 10.0), (19, 5.0), (20, 5.0), (21, 5.0)]
+
+
+def test_raw_messages_are_indexed_once_however_often_it_runs(tillflow, spark, folder):
+    after_sending(spark, folder, message(0), message(1, country="FRA"))
+    command = f"index-raw --topic-files {folder}/topic --index {folder}/index"
+
+    assert [tillflow(command), tillflow(command)] == [0, 0]
+    assert column_of(spark.read.parquet(f"{folder}/index"), "country") == ["ESP", "FRA"]
+
+
+def test_old_days_are_archived_and_lapsed_buyers_erased(tillflow, spark, odd_export, folder):
+    rows = [lake_row("2026-03-02T10:00:00"), lake_row("2026-03-03T10:00:00", user_id="lapsed")]
+    lake = f"--lake {Lake.holding(lake_of(spark, rows)).path}"
+    sinks = f"--store {folder}/days --state {folder}/at"
+    commands = [
+        f"daily-metrics {lake} {sinks}",
+        f"archive-days {lake} {sinks} --archive {folder}/archive --before 2026-04-01",
+        f"erase-lapsed {lake} --documents {odd_export}/purchase_index.parquet --output {folder}/new"
+        f" --topic-files {odd_export}/purchase_topic.parquet --active-since 2026-04-01",
+    ]
+
+    assert [tillflow(command) for command in commands] == [0] * len(commands)
+
+    assert column_of(spark.read.parquet(f"{folder}/archive"), "day") == [2]
+    assert rows_of(spark.read.parquet(f"{folder}/new/lake"), "day", "user_id") == [(3, "Unknown")]
 
 
 def test_a_live_table_can_be_kept_and_exported(tillflow, spark, folder):

@@ -5,8 +5,8 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillflow.plans.buyers import profiles, retention, travel
-from tillflow.plans.lake import compaction, reindex, reload, repair
-from tillflow.plans.metrics import blind_spots, breakdowns, daily
+from tillflow.plans.lake import archiving, compaction, erasure, reindex, reload, repair
+from tillflow.plans.metrics import blind_spots, breakdowns, daily, takeover
 from tillflow.plans.models import (
     demand,
     payment_methods,
@@ -18,7 +18,7 @@ from tillflow.plans.monitoring import capacity, consumers, heartbeats, lake_heal
 from tillflow.plans.products import also_bought, baskets, prices, sequences, spellings
 from tillflow.plans.sales import channels, rankings, rhythm
 from tillflow.plans.sketches import distinct, distributions
-from tillflow.plans.topic import drain, publish, reprocess, senders
+from tillflow.plans.topic import documents, drain, publish, reprocess, senders
 from tillflow.streaming import (
     bursts,
     catch_up,
@@ -55,12 +55,15 @@ QUERIES: dict[str, Query] = {
         repair.lake_deduplicate,
         repair.lake_single_zone_calendar,
         repair.category_backfill,
+        archiving.lake_retention,
+        erasure.lapsed_buyer_erasure,
         breakdowns.category_daily_metrics,
         breakdowns.calendar_rollup,
         breakdowns.daily_replay_overcount,
         daily.daily_metrics_rebuild,
         daily.daily_metrics_incremental,
         daily.daily_metrics_late_repair,
+        takeover.daily_job_takeover,
         blind_spots.daily_job_blind_spots,
         demand.category_demand_forecast,
         payment_methods.payment_method_imputation,
@@ -98,6 +101,7 @@ QUERIES: dict[str, Query] = {
         distributions.approx_amount_quantiles,
         distributions.approx_heavy_hitters,
         drain.raw_drain_run,
+        documents.raw_documents_searchable,
         publish.purchases_publish,
         reprocess.topic_decode,
         reprocess.raw_index_enrich,

@@ -7,13 +7,16 @@ from pyspark.sql import SparkSession
 
 from tillflow.cli import options
 from tillflow.errors import JobError
-from tillflow.plans.metrics import daily
+from tillflow.plans.metrics import daily, takeover
 from tillflow.plans.monitoring.heartbeats import STALE_AFTER_SECONDS, require_healthy
+from tillflow.plans.topic.documents import SEARCHABLE, index_messages
 from tillflow.plans.topic.drain import DRAIN_GROUP, LANDED, MESSAGES_PER_RUN, Drain
 from tillflow.plans.topic.publish import publish_purchases
-from tillflow.schemas import COMMIT, DAILY_METRICS, PENDING_PURCHASE, RAW_DOCUMENT
+from tillflow.schemas import COMMIT, DAILY_METRICS, JOB_STATE, PENDING_PURCHASE
 from tillflow.sinks.append_table import AppendTable
+from tillflow.sinks.connector import Connector
 from tillflow.sinks.heartbeat_log import HeartbeatLog
+from tillflow.sinks.keyed_table import KeyedTable
 
 
 def publish(spark: SparkSession, args: Namespace) -> None:
@@ -24,19 +27,30 @@ def publish(spark: SparkSession, args: Namespace) -> None:
 
 def drain(spark: SparkSession, args: Namespace) -> None:
     """Land the next few messages unchanged and commit the new positions."""
-    job, topic = drain_from(spark, args), options.topic_from(spark, args)
-    if args.kafka_topic and args.kafka_partitions:
-        messages = topic.read_from(dict(job.positions().collect()), args.kafka_partitions)
+    drain_from(spark, args).run_once(options.topic_from(spark, args), args.limit)
+
+
+def index_raw(spark: SparkSession, args: Namespace) -> None:
+    """Index every retained message as a document whose own fields can be searched."""
+    connector = options.connector_from(args, "index", SEARCHABLE, "doc_key")
+    index = connector or AppendTable(spark, args.index, SEARCHABLE)
+    index_messages(options.topic_from(spark, args).read(), index)
+
+
+def take_over(spark: SparkSession, args: Namespace) -> None:
+    """Import another deployment's metrics and last date, so that daily-metrics resumes there."""
+    if args.old_date_file:
+        old_state = takeover.read_date_file(spark, args.old_date_file)
     else:
-        messages = topic.read()
-    job.run_once(messages, args.limit)
+        old_state = spark.read.schema(JOB_STATE).parquet(args.old_state)
+    old_days = spark.read.schema(DAILY_METRICS).parquet(args.old_store)
+    state = daily.job_state(spark, args.state)
+    takeover.take_over(old_days, old_state, _store_from(spark, args), state)
 
 
 def daily_metrics(spark: SparkSession, args: Namespace) -> None:
     """Publish the metrics of the days since the last run."""
-    lake = options.existing_lake(spark, args)
-    connector = options.connector_from(args, "store", DAILY_METRICS, "doc_id")
-    store = connector or daily.metrics_store(spark, args.store)
+    lake, store = options.existing_lake(spark, args), _store_from(spark, args)
     state = daily.job_state(spark, args.state)
     since = args.since
     if since is None and not args.rebuild:
@@ -76,7 +90,7 @@ def add_drain(parser: ArgumentParser) -> None:
 
 def drain_from(spark: SparkSession, args: Namespace) -> Drain:
     """The drain that the options describe."""
-    connector = options.connector_from(args, "landing", RAW_DOCUMENT, "doc_key")
+    connector = options.connector_from(args, "landing", SEARCHABLE, "doc_key")
     landing = connector or AppendTable(spark, args.landing, LANDED)
     return Drain(landing, AppendTable(spark, args.commits, COMMIT), args.group)
 
@@ -90,12 +104,18 @@ def add_commands(commands: options.Commands) -> None:
     parser = options.add_command(commands, drain)
     add_drain(parser)
     parser.add_argument("--limit", type=int, default=MESSAGES_PER_RUN, help="messages per run")
-    parser.add_argument(
-        "--kafka-partitions",
-        type=int,
-        metavar="COUNT",
-        help="how many the topic has; with this, messages that were read before aren't fetched",
-    )
+
+    parser = options.add_command(commands, index_raw)
+    options.add_topic(parser)
+    options.add_sink(parser, "index")
+
+    parser = options.add_command(commands, take_over)
+    parser.add_argument("--old-store", metavar="PATH", required=True, help="the days as Parquet")
+    old_state = parser.add_mutually_exclusive_group(required=True)
+    old_state.add_argument("--old-date-file", metavar="PATH", help="the last date as a text file")
+    old_state.add_argument("--old-state", metavar="PATH", help="or Parquet: job_name, last_date")
+    options.add_sink(parser, "store")
+    parser.add_argument("--state", metavar="PATH", required=True)
 
     parser = options.add_command(commands, daily_metrics)
     options.add_lake(parser)
@@ -119,3 +139,8 @@ def add_commands(commands: options.Commands) -> None:
     parser.add_argument("--heartbeats", metavar="PATH", required=True)
     parser.add_argument("--at", type=options.instant, help="the time of the check; default: now")
     parser.add_argument("--stale-after", type=int, default=STALE_AFTER_SECONDS, metavar="SECONDS")
+
+
+def _store_from(spark: SparkSession, args: Namespace) -> KeyedTable | Connector:
+    connector = options.connector_from(args, "store", DAILY_METRICS, "doc_id")
+    return connector or daily.metrics_store(spark, args.store)

@@ -8,7 +8,8 @@ from pyspark.sql import SparkSession
 from tillflow.cli import options
 from tillflow.errors import JobError
 from tillflow.operators.columns import with_nulls_for
-from tillflow.plans.lake import compaction, reindex, reload, repair
+from tillflow.plans.lake import archiving, compaction, erasure, reindex, reload, repair
+from tillflow.plans.metrics import daily
 from tillflow.schemas import INDEX_DOCUMENT, POSITION
 from tillflow.sinks.lake import Lake
 
@@ -51,6 +52,20 @@ def repair_index(spark: SparkSession, args: Namespace) -> None:
     options.index_from(spark, args).append(with_nulls_for(missing, POSITION))
 
 
+def archive_days(spark: SparkSession, args: Namespace) -> None:
+    """Move the lake's old, published days to an archive. Stop the jobs that write to it first."""
+    lake, archive = options.existing_lake(spark, args), Lake(spark, args.archive)
+    store, state = daily.metrics_store(spark, args.store), daily.job_state(spark, args.state)
+    archiving.archive_days(lake, archive, args.before, store.read(), state.read())
+
+
+def erase_lapsed(spark: SparkSession, args: Namespace) -> None:
+    """Write copies of the lake and the index without the ids of buyers who have stopped buying."""
+    lake, topic = options.existing_lake(spark, args), options.topic_from(spark, args)
+    documents = spark.read.parquet(args.documents)
+    erasure.erase_lapsed(lake.read(), documents, topic.read(), args.active_since, args.output)
+
+
 def add_commands(commands: options.Commands) -> None:
     """Register this module's commands."""
     parser = options.add_command(commands, compact)
@@ -76,3 +91,17 @@ def add_commands(commands: options.Commands) -> None:
     options.add_sink(parser, "index")
     parser.add_argument("--documents", metavar="PATH", required=True, help="the index as Parquet")
     parser.add_argument("--since", type=date.fromisoformat, required=True)
+
+    parser = options.add_command(commands, archive_days)
+    options.add_lake(parser)
+    parser.add_argument("--archive", metavar="PATH", required=True, help="on the same file system")
+    parser.add_argument("--before", type=date.fromisoformat, required=True)
+    parser.add_argument("--store", metavar="PATH", required=True)
+    parser.add_argument("--state", metavar="PATH", required=True)
+
+    parser = options.add_command(commands, erase_lapsed)
+    options.add_lake(parser)
+    options.add_topic(parser)
+    parser.add_argument("--documents", metavar="PATH", required=True, help="the index as Parquet")
+    parser.add_argument("--active-since", type=date.fromisoformat, required=True)
+    parser.add_argument("--output", metavar="PATH", required=True, help="gets lake and index")

@@ -8,9 +8,10 @@ from tillflow.operators.enrich import fill_unknown, with_calendar
 from tillflow.operators.grouping import most_frequent, top_per_group
 from tillflow.operators.purchases import known, with_event_time
 from tillflow.schemas import ENRICHED, UNKNOWN
+from tillflow.sinks.append_table import AppendTable
 from tillflow.sinks.lake import HOUR_PARTITION, Lake
 from tillflow.sources.tables import read_lake
-from tillflow.workspace import materialize
+from tillflow.workspace import materialize, new_folder
 
 
 def without_copies(lake: DataFrame) -> DataFrame:
@@ -58,18 +59,24 @@ def lake_deduplicate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def lake_single_zone_calendar(
-    spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE
+    spark: SparkSession, data_dir: str, zone: str = SHOP_ZONE, output: str | None = None
 ) -> DataFrame:
     """Each row's calendar in one time zone, by which a new lake is partitioned."""
-    redated = in_one_zone(read_lake(spark, data_dir), zone)
-    Lake.holding(redated)
+    redated = _written(in_one_zone(read_lake(spark, data_dir), zone), output)
     calendar = ["year", "month", "month_string", "day", "hour", "day_of_week"]
     return redated.select("purchase_id", "timestamp", *calendar, "total_amount", "moved")
 
 
-def category_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+def category_backfill(spark: SparkSession, data_dir: str, output: str | None = None) -> DataFrame:
     """The rows whose unknown category is filled in when the lake is written anew."""
-    repaired = with_categories_filled(read_lake(spark, data_dir))
-    Lake.holding(repaired)
+    repaired = _written(with_categories_filled(read_lake(spark, data_dir)), output)
     filled = repaired.where(F.col("agreement").isNotNull())
     return filled.select("purchase_id", "timestamp", "product", "category", "agreement")
+
+
+def _written(repaired: DataFrame, output: str | None) -> DataFrame:
+    """The rows read back from a new lake, which also keeps the column that marks the repair."""
+    spark = repaired.sparkSession
+    lake = AppendTable(spark, output or new_folder(spark, "lake"), repaired.schema, HOUR_PARTITION)
+    lake.create(repaired)
+    return lake.read()
