@@ -4,6 +4,7 @@ import pytest
 
 from tests.support.compare import assert_same_rows, plan_of, run_duckdb
 from tests.support.session import side_by_side
+from tests.support.work import written_plans
 from tillflow.catalog import QUERIES
 from tillflow.crosscheck import duckdb_sql, sql_files
 
@@ -29,10 +30,12 @@ def exports(samples, odd_export):
 def query_runs(request, spark, exports):
     def run(session, name, export):
         result = QUERIES[name](session, exports[export])
-        return plan_of(result), result.toArrow()
+        return "".join([*written.pop(session, []), plan_of(result)]), result.toArrow()
 
-    with side_by_side(request, spark, run) as runs:
+    with written_plans() as written, side_by_side(request, spark, run) as runs:
         yield runs
+    in_micro_batches = "".join(plan for plans in written.values() for plan in plans)
+    assert [step for step in UNSCALABLE_STEPS if step in in_micro_batches] == []
 
 
 @pytest.mark.parametrize("name", sorted(STATED))
