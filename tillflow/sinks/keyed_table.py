@@ -138,11 +138,11 @@ class KeyedTable:
             self.replace(self.read(), batch_id=batch_id)
             return
         generation = f"{self._next_generation()}{_BASE_MARK}{_number(older[-1])}"
-        self._add_step(generation, self._newest(self._load(merged)).drop("_file"), batch_id)
+        self._add_step(generation, self._newest(self._load(merged)).drop("_step"), batch_id)
 
     def _newest(self, changes: DataFrame) -> DataFrame:
         """Folders are named in the order of their writing; in one, a row outranks its removal."""
-        latest_first = [F.desc(F.regexp_replace("_file", "[^/]*$", "")), F.desc("_live")]
+        latest_first = [F.desc("_step"), F.desc("_live")]
         return top_per_group(changes, self.key, latest_first, 1).drop("place")
 
     def _as_live(self, rows: DataFrame) -> DataFrame:
@@ -162,7 +162,8 @@ class KeyedTable:
     def _load(self, folders: list[str]) -> DataFrame:
         reader = self.spark.read.schema(record(self.schema, _live=BOOLEAN))
         rows = reader.parquet(*(f"{self.path}/{folder}" for folder in folders))
-        return rows.withColumn("_file", F.col("_metadata.file_path"))
+        in_table = F.substring_index("_metadata.file_path", "/", -3)
+        return rows.withColumn("_step", F.substring_index(in_table, "/", 2))
 
     def _generations(self) -> dict[str, str]:
         """The generations' folders by their numbers, oldest first."""

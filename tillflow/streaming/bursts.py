@@ -76,8 +76,9 @@ def stream_purchase_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _cell(slots_later: int) -> Column:
-    """A slot and the buyer as one text, by which sightings are stored and fetched."""
-    return F.concat_ws(" ", slot_of(F.col("event_at"), WINDOW_SECONDS) + slots_later, "user_id")
+    """A buyer's slot as a text that sorts by hour, and within it keeps the buyer together."""
+    slot = slot_of(F.col("event_at"), WINDOW_SECONDS) + slots_later
+    return F.concat_ws(" ", floor_div(slot, HOUR // WINDOW_SECONDS), "user_id", slot)
 
 
 def _hours_around(sightings: DataFrame) -> list[int]:
