@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from tillflow.llm.arrays import bounds_of, from_binary, ranges, row_numbers, row_sums
 from tillflow.llm.examples import labelled_examples
 from tillflow.llm.hashing import fingerprints
-from tillflow.llm.tasks import map_batches, sliced_udf, slices, whole_text
+from tillflow.llm.tasks import map_batches, map_groups, sliced_udf, slices, whole_text
 from tillflow.workspace import cached
 
 _GRAM_LENGTHS = (3, 4, 5)
@@ -30,7 +30,9 @@ _LEARNING_RATE = 0.1
 # A shard has this many examples if it can; fewer are repeated until there are as many steps.
 _MIN_STEPS = 500
 
-_TRAINED = pa.schema({"weights": pa.binary()})
+# The copies are averaged by tasks too, in parts of this many weights.
+_PART_WEIGHTS = 2**13
+_PARTS = pa.schema({"part": pa.int64(), "weights": pa.binary()})
 
 
 @dataclass(frozen=True)
@@ -183,9 +185,18 @@ def _train_epoch(sharded: DataFrame, start: QualityModel, rate: float, passes: i
                 subwords = Subwords.of(texts, len(vectors))
                 for text, label in list(enumerate(labels.to_pylist())) * passes:
                     model.descend(*subwords.shares(text), label, rate)
-        yield {"weights": [model.weights.tobytes()]}
+        parts = np.array_split(model.weights, math.ceil(len(model.weights) / _PART_WEIGHTS))
+        yield {"part": range(len(parts)), "weights": [part.tobytes() for part in parts]}
 
-    copies = map_batches(sharded, train_shard, _TRAINED).collect()
+    copies = map_batches(sharded, train_shard, _PARTS)
+    averaged = sorted(map_groups(copies, "part", _mean_of_copies, _PARTS).collect())
     shared.destroy()
-    total = sum(np.frombuffer(copy.weights, np.float32) for copy in copies)
-    return QualityModel(total / len(copies), start.dimensions)
+    weights = np.frombuffer(b"".join(part.weights for part in averaged), np.float32)
+    return QualityModel(weights, start.dimensions)
+
+
+def _mean_of_copies(copies: pa.RecordBatch) -> list[tuple]:
+    """Sorted first, so that the order in which the copies arrive doesn't change the rounding."""
+    data, _ = from_binary(copies["weights"])
+    weights = np.sort(data.view(np.float32).reshape(len(copies), -1), axis=0)
+    return [(copies["part"][0], weights.mean(axis=0).tobytes())]
