@@ -108,12 +108,12 @@ def near_duplicate_groups(
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
     """The rows, all columns unchanged, that ``near_duplicate_groups`` keeps; repeats only once."""
-    verdicts = (
+    per_id = (
         near_duplicate_groups(docs, similarity)
         .groupBy("doc_id")
         .agg(F.max("kept").alias("kept"), F.count("*").alias("rows"))
     )
-    exceptions = materialize(verdicts.where(~F.col("kept") | (F.col("rows") > 1)).drop("rows"))
+    exceptions = materialize(per_id.where(~F.col("kept") | (F.col("rows") > 1)).drop("rows"))
     repeated = docs.join(exceptions.where("kept"), "doc_id", "left_semi")
     single = docs.join(exceptions, "doc_id", "left_anti")
     return docs.limit(0).unionByName(single.union(repeated.dropDuplicates(["doc_id", "text"])))

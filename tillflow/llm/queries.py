@@ -31,7 +31,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's toxicity and toxic passages; a third of the labels is held out."""
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(**_TOXICITY_TEST_FOLD)
     model = train_toxicity(docs, training_labels(spark, data_dir, "toxic", held_out))
-    return score_toxicity(docs, model).select(*_verdict(held_out, MIN_TOXIC_SCORE), "passages")
+    return score_toxicity(docs, model).select(*_prediction(held_out, MIN_TOXIC_SCORE), "passages")
 
 
 def token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
@@ -143,7 +143,7 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's quality; a fifth of the labels is held out."""
     scored = score_quality(read_table(spark, data_dir, "documents"), quality_model(spark, data_dir))
-    return scored.select(*_verdict(in_fold(**_QUALITY_TEST_FOLD), MIN_QUALITY_SCORE))
+    return scored.select(*_prediction(in_fold(**_QUALITY_TEST_FOLD), MIN_QUALITY_SCORE))
 
 
 def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
@@ -152,7 +152,7 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
     return train_quality(read_table(spark, data_dir, "documents"), labels)
 
 
-def _verdict(held_out: Column, threshold: float) -> list[Column | str]:
+def _prediction(held_out: Column, threshold: float) -> list[Column | str]:
     predicted = (F.col("score") >= threshold).cast("int")
     return ["doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted")]
 

@@ -23,7 +23,7 @@ from tillflow.llm.tasks import map_batches, sliced_udf, slices, whole_text
 
 _MISSING = 0
 _LONGEST_IN_TABLE = np.iinfo(np.uint8).max
-_SURVEY_TASKS = 4
+_SAMPLE_TASKS = 4
 
 _FREQUENT = pa.schema({"fingerprint": pa.int64(), "length": pa.int32(), "count": pa.int64()})
 
@@ -35,23 +35,23 @@ def count_tokens(
     *,
     table_size: int = 250_000,
     cache_size: int = 500_000,
-    surveyed_docs: int = 10_000,
+    sample_docs: int = 10_000,
 ) -> DataFrame:
     """Add or replace ``n_tokens``, as the ``tokenizers`` library counts the whole text.
 
     Nothing is added, cut or padded, a special token's string counts as that token, and a null or
     empty text has no tokens. Each row is counted on its own. The table's ``table_size`` pre-tokens
-    are picked from about ``surveyed_docs`` documents; the three sizes affect only the speed.
+    are picked from about ``sample_docs`` documents; the three sizes affect only the speed.
     """
     spark = docs.sparkSession
     encoder = spark.sparkContext.broadcast(_Encoder(Path(tokenizer_file), cache_size))
 
-    def survey(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    def count_sample(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         yield _frequent_pretokens(batches, encoder.value, table_size)
 
-    sample = docs.select(text).sample(min(surveyed_docs / max(docs.count(), 1), 1.0), seed=0)
-    texts = sample.select(whole_text(text).alias("text")).repartition(_SURVEY_TASKS)
-    frequent = map_batches(texts, survey, _FREQUENT).toArrow()
+    sample = docs.select(text).sample(min(sample_docs / max(docs.count(), 1), 1.0), seed=0)
+    texts = sample.select(whole_text(text).alias("text")).repartition(_SAMPLE_TASKS)
+    frequent = map_batches(texts, count_sample, _FREQUENT).toArrow()
     table = spark.sparkContext.broadcast(_length_table(frequent, table_size))
 
     def token_count(texts: pa.Array) -> pa.Array:
