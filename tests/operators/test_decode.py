@@ -59,6 +59,12 @@ def test_text_that_looks_like_a_member_is_left_alone(spark):
     assert decoded(spark, [payload], "product", "price") == [('say "price": 1.50, café', "2.50")]
 
 
+def test_a_string_that_starts_like_the_rest_of_a_member_is_left_alone(spark):
+    payload = b'{"product":": 1.50, ", "price" :\n2.50}'
+
+    assert decoded(spark, [payload], "product", "price") == [(": 1.50, ", "2.50")]
+
+
 def test_digits_are_not_taken_from_a_nested_or_overridden_member(spark):
     payloads = [b'{"old": {"price": 1.10}, "price": 2.50}', b'{"price": 1.10, "price": 2.50}']
 

@@ -11,14 +11,11 @@ _MEMBERS = MapType(TEXT, TEXT)
 _NODES = ArrayType(record(path=TEXT, json=TEXT))
 _SEAL = "_seal"
 
-_STRING_CONTENT = r'(?:[^"\\]++|\\.)*+'
+_JSON_STRING = r'"((?:[^"\\]++|\\.)*+)"'
 # The numbers that the parser prints in a way of its own: with a fraction or an exponent, and -0.
 _REPRINTED_NUMBER = r"-?(?:0|[1-9]\d*+)(?:\.\d++(?:[eE][+-]?\d++)?|[eE][+-]?\d++)|-0"
-# From the last match on, skip whole strings and the value of quantity, up to a member's number.
-_UP_TO_NUMBER = (
-    rf'\G((?:[^":]++|"quantity"\s*+:|"{_STRING_CONTENT}"|:(?!\s*+(?:{_REPRINTED_NUMBER})))*+:\s*+)'
-    rf"({_REPRINTED_NUMBER})"
-)
+# In JSON a quote after a letter or digit can only close a string, so this never matches inside one.
+_MEMBER_NUMBER = rf'"(?=\s*+:\s*+[-\d])(?<=\w")(?<!"quantity")\s*+:\s*+({_REPRINTED_NUMBER})'
 
 _TYPE_BY_FIRST_CHARACTER = {
     "'": "string",
@@ -66,7 +63,7 @@ def quote_numbers(text: Column) -> Column:
     ``from_json`` passes fractions through a double: 12.50 comes out as 12.5, 0.0001 as 1.0E-4.
     The quantity stays a number, and a text that isn't JSON doesn't become JSON.
     """
-    return F.regexp_replace(text, _UP_TO_NUMBER, '$1"$2"')
+    return F.regexp_replace(text, _MEMBER_NUMBER, '":"$1"')
 
 
 def json_shape(text: Column) -> Column:
@@ -78,7 +75,7 @@ def json_shape(text: Column) -> Column:
 
 def mark_strings(text: Column) -> Column:
     """Put an apostrophe in front of every string, so that "17" and 17 differ when read as text."""
-    return F.regexp_replace(text, f'"({_STRING_CONTENT})"', '"\'$1"')
+    return F.regexp_replace(text, _JSON_STRING, '"\'$1"')
 
 
 def json_values(text: Column) -> Column:
