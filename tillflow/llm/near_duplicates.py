@@ -116,7 +116,9 @@ def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity())
     exceptions = materialize(per_id.where(~F.col("kept") | (F.col("rows") > 1)).drop("rows"))
     repeated = docs.join(exceptions.where("kept"), "doc_id", "left_semi")
     single = docs.join(exceptions, "doc_id", "left_anti")
-    return docs.limit(0).unionByName(single.union(repeated.dropDuplicates(["doc_id", "text"])))
+    kept = single.union(repeated.dropDuplicates(["doc_id", "text"]))
+    in_given_column_order = docs.limit(0)
+    return in_given_column_order.unionByName(kept)
 
 
 def _signed(texts: DataFrame, similarity: Similarity) -> DataFrame:

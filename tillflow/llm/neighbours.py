@@ -7,7 +7,9 @@ bounded sample for tuning is collected, and no vectors are broadcast.
 """
 
 import math
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +19,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 
 from tillflow.llm.arrays import from_matrix, ranges, to_matrix
 from tillflow.llm.pstable import HashTables
-from tillflow.llm.tasks import prepare_workers, sliced_udf
+from tillflow.llm.tasks import map_batches, prepare_workers
 from tillflow.operators.columns import no_rows, on_all_tasks
 from tillflow.operators.grouping import top_per_group
 from tillflow.workspace import materialize
@@ -28,6 +30,12 @@ _WIDTH_PER_DISTANCE = 3.0
 _MAX_PROBES = 128
 
 _QUERIES_PER_BLOCK = 2048
+# A query's probes are many times its size, so they leave a worker in small batches.
+_QUERIES_PER_BATCH = 256
+
+_PROBING = pa.schema(
+    {"query_id": pa.int64(), "query": pa.list_(pa.float64()), "probes": pa.list_(pa.int64())}
+)
 _FOUND = pa.schema({"query_id": pa.int64(), "vec_id": pa.int64(), "score": pa.float64()})
 
 
@@ -73,16 +81,9 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 10) -> DataFrame:
     is the exact Euclidean distance, ties go to the lesser id, and no query finds its own id. A
     query whose buckets hold fewer than ``k`` vectors is compared with all.
     """
-    tables, probes = index.tables, index.probes
-
-    def probe_keys(vectors: pa.Array) -> pa.Array:
-        return from_matrix(tables.probes(to_matrix(vectors), probes).reshape(len(vectors), -1))
-
     asked = _asked(index, queries)
-    keys = sliced_udf(queries.sparkSession, probe_keys, pa.list_(pa.int64()))("query")
-    found = materialize(
-        _nearest(index.vectors, index.shards, asked.withColumn("probes", keys), k, tables)
-    )
+    probing = map_batches(asked, partial(_with_probes, index.tables, index.probes), _PROBING)
+    found = materialize(_nearest(index.vectors, index.shards, probing, k, index.tables))
     answered = found.where(F.col("rank") == k).select("query_id")
     lonely = materialize(asked.join(answered, "query_id", "left_anti"))
     complete = found.join(answered, "query_id", "left_semi")
@@ -130,6 +131,16 @@ def _tune(pairs: pa.Table, dimensions: int, recall: float) -> tuple[HashTables,
         width *= 1.25
 
 
+def _with_probes(
+    tables: HashTables, probes: int, batches: Iterator[pa.RecordBatch]
+) -> Iterator[dict]:
+    for batch in batches:
+        for start in range(0, len(batch), _QUERIES_PER_BATCH):
+            ids, queries = batch[start : start + _QUERIES_PER_BATCH].columns
+            keys = tables.probes(to_matrix(queries), probes).reshape(len(ids), -1)
+            yield {"query_id": ids, "query": queries, "probes": from_matrix(keys)}
+
+
 def _nearest(
     vectors: DataFrame, shards: int, queries: DataFrame, k: int, tables: HashTables | None = None
 ) -> DataFrame:
