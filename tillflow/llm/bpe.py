@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from tillflow.llm import pretokens
 from tillflow.llm.arrays import from_binary, from_lists, to_binary, to_lists
-from tillflow.llm.rank_queue import RankQueue, merge_pairs
+from tillflow.llm.rank_queue import merge_pairs
 from tillflow.llm.tasks import sliced_udf, whole_text
 
 _ID_BYTES = 4
@@ -26,7 +26,7 @@ _ID_BYTES = 4
 class Vocabulary:
     """Tokens by rank. As a broadcast value it lasts, with its cache, over a worker's tasks."""
 
-    def __init__(self, ranks: Mapping[bytes, int], cache_size: int = 400_000):
+    def __init__(self, ranks: Mapping[bytes, int], cache_size: int = 800_000):
         if any(bytes([byte]) not in ranks for byte in range(256)):
             raise ValueError("a byte-level vocabulary must have a token for every single byte")
         self._ranks = dict(ranks)
@@ -49,6 +49,8 @@ class Vocabulary:
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for."""
+        if lists.flatten().null_count:
+            raise ValueError("the vocabulary has no token for a null id")
         ids, list_bounds = from_lists(lists)
         tokens = self._tokens.take(np.where((ids >= 0) & (ids < self._size), ids, self._size))
         if tokens.null_count:
@@ -58,10 +60,8 @@ class Vocabulary:
 
     @cached_property
     def _cache(self) -> pretokens.Cache:
-        queue = RankQueue(self._size)
         return pretokens.Cache(
-            lambda piece: array("i", merge_pairs(piece, self._ranks, queue)).tobytes(),
-            self._cache_size,
+            lambda piece: array("i", merge_pairs(piece, self._ranks)).tobytes(), self._cache_size
         )
 
     @cached_property

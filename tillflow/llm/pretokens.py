@@ -29,7 +29,10 @@ _LONGEST_CACHED = 64
 
 
 class Cache(dict):
-    """A worker's results by pre-token. It starts anew when full and keeps no long pre-token."""
+    """A worker's results by pre-token, but for long ones.
+
+    When full it forgets its newer half, since frequent pre-tokens are among the first to be seen.
+    """
 
     def __init__(self, compute: Callable[[bytes], object], capacity: int):
         super().__init__()
@@ -39,7 +42,8 @@ class Cache(dict):
     def __missing__(self, pretoken: bytes) -> object:
         result = self._compute(pretoken)
         if len(self) >= self._capacity:
-            self.clear()
+            for _ in range(len(self) - self._capacity // 2):
+                self.popitem()
         if len(pretoken) <= _LONGEST_CACHED:
             self[pretoken] = result
         return result

@@ -1,97 +1,71 @@
 """Byte pair merging by a queue with one bucket per merge rank.
 
-Rescanning a pre-token for its best pair after every merge takes quadratic time. Here the best pair
-comes from a few find-first-set steps, so a pre-token of a million bytes costs as much per byte as
-a short one.
+A pre-token's parts form a doubly linked list by the position of their first byte, and a rank's
+bucket holds the positions at which that pair starts. Over the buckets lie two levels of bitmaps: a
+group's bits say which of its 256 ranks are filled, and the summary's bits which groups have any.
+Two find-first-set steps give the next rank. Rescanning for it instead takes quadratic time; here a
+pre-token of a million bytes costs about as much per byte as a short one.
 """
 
 from collections.abc import Mapping
+from heapq import heappop, heappush
 
-_WORD_BITS = 64
 _MERGED_AWAY = -1
 
 
-class RankQueue:
-    """Buckets of positions by rank, under a hierarchy of bitmaps.
-
-    A bit of the lowest level says that a rank's bucket is filled, and a bit of each higher level
-    that a word of the level below isn't zero.
-    """
-
-    def __init__(self, ranks: int):
-        self._buckets: dict[int, list[int]] = {}
-        self._levels = [[0] * (ranks // _WORD_BITS + 1)]
-        while len(self._levels[-1]) > 1:
-            self._levels.append([0] * (len(self._levels[-1]) // _WORD_BITS + 1))
-        self._unsorted: set[int] = set()
-
-    def __bool__(self) -> bool:
-        return bool(self._buckets)
-
-    def push(self, rank: int, position: int) -> None:
-        """Add a position to a rank's bucket."""
-        if rank in self._buckets:
-            self._buckets[rank].append(position)
-            self._unsorted.add(rank)
-            return
-        self._buckets[rank] = [position]
-        index = rank
-        for words in self._levels:
-            index, bit = divmod(index, _WORD_BITS)
-            words[index] |= 1 << bit
-
-    def pop(self) -> tuple[int, int]:
-        """Take out the lowest rank's leftmost position."""
-        rank = 0
-        for words in reversed(self._levels):
-            word = words[rank]
-            rank = rank * _WORD_BITS + (word & -word).bit_length() - 1
-        bucket = self._buckets[rank]
-        if rank in self._unsorted:
-            self._unsorted.remove(rank)
-            bucket.sort(reverse=True)
-        position = bucket.pop()
-        if not bucket:
-            del self._buckets[rank]
-            index = rank
-            for words in self._levels:
-                index, bit = divmod(index, _WORD_BITS)
-                words[index] ^= 1 << bit
-                if words[index]:
-                    break
-        return rank, position
-
-
-def merge_pairs(pretoken: bytes, ranks: Mapping[bytes, int], queue: RankQueue) -> list[int]:
+def merge_pairs(pretoken: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """The ids that are left after merging, again and again, the leftmost pair of lowest rank.
 
-    The parts form a doubly linked list by their first byte's position. A merge leaves its
-    neighbours' old entries in ``queue``; they are skipped when they come up. It is empty again
-    afterwards.
+    A merge leaves its neighbours' old entries in their buckets; they are skipped when they come up.
+    The queue's steps are written out in the loop, as calls would take longer than the steps do.
     """
     if pretoken in ranks:
         return [ranks[pretoken]]
-    size = len(pretoken)
-    after, before = list(range(1, size + 2)), list(range(-1, size))
+    size, rank_of = len(pretoken), ranks.get
+    after, before = list(range(1, size + 1)), list(range(-1, size))
     pair_rank: list[int | None] = [None] * size
+    buckets: dict[int, list[int]] = {}
+    groups: dict[int, int] = {}
+    summary = 0
+    changed = range(size - 1)
+    while True:
+        for left in changed:
+            right = after[left]
+            rank = rank_of(pretoken[left : after[right]]) if right < size else None
+            pair_rank[left] = rank
+            if rank in buckets:
+                heappush(buckets[rank], left)
+            elif rank is not None:
+                buckets[rank] = [left]
+                group = rank >> 8
+                if group in groups:
+                    groups[group] |= 1 << (rank & 255)
+                else:
+                    groups[group] = 1 << (rank & 255)
+                    summary |= 1 << group
 
-    def offer(left: int) -> None:
-        right = after[left]
-        rank = pair_rank[left] = ranks.get(pretoken[left : after[right]]) if right < size else None
-        if rank is not None:
-            queue.push(rank, left)
+        while summary:
+            group = (summary & -summary).bit_length() - 1
+            filled = groups[group]
+            lowest = filled & -filled
+            rank = (group << 8) + lowest.bit_length() - 1
+            bucket = buckets[rank]
+            left = heappop(bucket)
+            if not bucket:
+                del buckets[rank]
+                if filled == lowest:
+                    del groups[group]
+                    summary &= summary - 1
+                else:
+                    groups[group] = filled ^ lowest
+            if pair_rank[left] == rank:
+                break
+        else:
+            starts = [start for start in range(size) if pair_rank[start] != _MERGED_AWAY]
+            return [ranks[pretoken[start : after[start]]] for start in starts]
 
-    for position in range(size - 1):
-        offer(position)
-    while queue:
-        rank, left = queue.pop()
-        if pair_rank[left] == rank:
-            right = after[left]
-            pair_rank[right] = _MERGED_AWAY
-            after[left] = after[right]
-            before[after[left]] = left
-            offer(left)
-            if left > 0:
-                offer(before[left])
-    starts = (start for start in range(size) if pair_rank[start] != _MERGED_AWAY)
-    return [ranks[pretoken[start : after[start]]] for start in starts]
+        right = after[left]
+        pair_rank[right] = _MERGED_AWAY
+        after[left] = after[right]
+        before[after[right]] = left
+        changed = (before[left], left) if left else (left,)
