@@ -35,11 +35,10 @@ def sliced_udf(
     """
     prepare_workers(spark)
 
-    def run(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            for columns in slices(*(batch if isinstance(batch, tuple) else [batch])):
-                yield compute(*columns)
+    def run(*columns: pa.Array) -> pa.Array:
+        return pa.concat_arrays([compute(*part) for part in slices(*columns)])
 
+    run.__name__ = compute.__name__
     return F.arrow_udf(run, from_arrow_type(returns))
 
 
