@@ -15,17 +15,18 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import regex
+from tokenizers import Regex, normalizers
 
 from tillflow.llm.arrays import from_binary, ranges, to_binary
 
 _OTHER, _LETTER, _NUMBER, _WHITE = range(4)
-_CLASS_PATTERNS = {_LETTER: r"\p{L}+", _NUMBER: r"\p{N}+", _WHITE: r"\s+"}
+_CLASS_MEMBERS = {_LETTER: r"\p{L}", _NUMBER: r"\p{N}", _WHITE: r"\s"}
 
 # The English endings that are split off together with their apostrophe.
 _CONTRACTIONS = ("s", "t", "re", "ve", "m", "ll", "d")
 
 _LONGEST_CACHED = 64
+_SURROGATES = range(0xD800, 0xE000)
 
 
 class Cache(dict):
@@ -104,11 +105,11 @@ def _starts(points: np.ndarray, is_edge: np.ndarray) -> np.ndarray:
 
 @cache
 def _classes() -> np.ndarray:
-    """The class of every code point."""
-    points = np.arange(sys.maxunicode + 1, dtype="<u4")
-    characters = points.tobytes().decode("utf-32-le", "surrogatepass")
-    classes = np.full(len(points), _OTHER, np.uint8)
-    for number, pattern in _CLASS_PATTERNS.items():
-        for run in regex.finditer(pattern, characters):
-            classes[run.start() : run.end()] = number
+    """The class of every code point, by the tokenizer libraries' version of Unicode."""
+    classes = np.full(sys.maxunicode + 1, _OTHER, np.uint8)
+    for points in np.array_split(np.delete(np.arange(len(classes), dtype="<u4"), _SURROGATES), 16):
+        characters = points.tobytes().decode("utf-32-le")
+        for number, members in _CLASS_MEMBERS.items():
+            own = normalizers.Replace(Regex(f"[^{members}]+"), "").normalize_str(characters)
+            classes[np.frombuffer(own.encode("utf-32-le"), "<u4")] = number
     return classes
