@@ -12,7 +12,7 @@ from tillflow.streaming.catalog import LAKE_JOBS, TOPIC_JOBS
 
 STATEMENTS = {
     "bursts": "stream_purchase_bursts",
-    "closed-hours": "stream_closed_hour_revenue",
+    "closed-hours": "hours_of_orderly_topic",
     "country-sales": "stream_sliding_country_sales",
     "daily-metrics": "stream_daily_metrics",
     "hourly-revenue": "stream_hourly_category_revenue",

@@ -17,6 +17,8 @@ PARTLY_STATED = {
     "stream_enrich_to_lake": ("enriched_messages", ["price"]),
 }
 STATED = {name: (name, []) for name in QUERIES if name in sql_files()} | PARTLY_STATED
+# What is dropped depends on the batches, unless, as in these two exports, none arrives out of turn.
+STATED["stream_closed_hour_revenue"] = ("hours_of_orderly_topic", [])
 
 UNSCALABLE_STEPS = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython")
 
