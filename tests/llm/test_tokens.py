@@ -94,6 +94,20 @@ def test_odd_texts_encode_as_in_the_library_and_decode_to_themselves(spark, name
     assert "Exchange" not in plan_of(result)
 
 
+@pytest.mark.parametrize("packed", [False, True])
+def test_the_round_trip_takes_one_python_worker_per_task(spark, vocabulary, packed):
+    docs = with_clashing(documents_of(spark, TEXTS), "token_ids", "decoded")
+    lists = library_encoding(RANKS).encode_ordinary_batch([text or "" for text in TEXTS])
+
+    result = bpe.round_trip(docs, vocabulary, packed=packed)
+
+    assert rows_of(result, "doc_id", "token_ids", "decoded") == [
+        (doc_id, struct.pack(f"<{len(ids)}I", *ids) if packed else ids, (text or "").encode())
+        for doc_id, (ids, text) in enumerate(zip(lists, TEXTS))
+    ]
+    assert plan_of(result, "simple").count("ArrowEvalPython") == 1
+
+
 def test_a_very_long_pretoken_makes_the_round_trip():
     own, text = bpe.Vocabulary.read(tokenizer_file(RANKS)), "ab" * 50_000 + "a" * 200_001
 
@@ -114,6 +128,7 @@ def test_null_ids_and_empty_tables_give_nothing(spark, vocabulary):
 
     assert by_id(bpe.decode(without_ids, vocabulary), "decoded") == [b""]
     assert bpe.encode(nothing, vocabulary).collect() == []
+    assert bpe.round_trip(nothing, vocabulary).collect() == []
     assert count_tokens(nothing, tokenizer_file(TOKENIZER)).collect() == []
 
 

@@ -12,15 +12,17 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm import pretokens
 from tillflow.llm.arrays import from_binary, from_lists, to_binary, to_lists
 from tillflow.llm.rank_queue import merge_pairs
-from tillflow.llm.tasks import sliced_udf, whole_text
+from tillflow.llm.tasks import sliced_udf, whole_text, with_fields
 
-_ID_BYTES = 4
+ID_BYTES = 4
+
+_IDS = pa.list_(pa.int32())
 
 
 class Vocabulary:
@@ -45,7 +47,7 @@ class Vocabulary:
         distinct = pieces.dictionary_encode()
         merged = [self._cache[piece] for piece in distinct.dictionary.to_numpy(False)]
         packed, bounds = from_binary(pa.array(merged, pa.binary()).take(distinct.indices))
-        return to_lists(packed.view(np.int32), bounds[text_bounds] // _ID_BYTES)
+        return to_lists(packed.view(np.int32), bounds[text_bounds] // ID_BYTES)
 
     def decode(self, lists: pa.Array) -> pa.Array:
         """The bytes that each list of ids stands for."""
@@ -80,7 +82,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text") -> DataF
     def bpe_encode(texts: pa.Array) -> pa.Array:
         return shared.value.encode(texts)
 
-    encoder = sliced_udf(docs.sparkSession, bpe_encode, pa.list_(pa.int32()))
+    encoder = sliced_udf(docs.sparkSession, bpe_encode, _IDS)
     return docs.withColumn("token_ids", encoder(whole_text(text)))
 
 
@@ -96,19 +98,29 @@ def decode(docs: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids") -> D
         return shared.value.decode(lists)
 
     decoder = sliced_udf(docs.sparkSession, bpe_decode, pa.binary())
-    return docs.withColumn("decoded", decoder(_id_list(ids)))
+    return docs.withColumn("decoded", decoder(F.coalesce(ids, F.array()).cast("array<int>")))
+
 
+def round_trip(
+    docs: DataFrame, vocabulary: Vocabulary, text: str = "text", *, packed: bool = False
+) -> DataFrame:
+    """``encode`` and then ``decode``, in one pass: add or replace ``token_ids`` and ``decoded``.
 
-def pack(docs: DataFrame, ids: str = "token_ids") -> DataFrame:
-    """Add or replace ``packed_ids``: little-endian unsigned 32-bit integers, as trainers load."""
+    A task then needs one Python worker and one cache instead of two, and the ids reach the JVM only
+    once. ``packed`` ids are binary: little-endian unsigned 32-bit integers, as trainers load them.
+    """
+    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    result = pa.struct({"token_ids": pa.binary() if packed else _IDS, "decoded": pa.binary()})
 
-    def pack_ids(lists: pa.Array) -> pa.Array:
-        values, bounds = from_lists(lists)
-        return to_binary(values.astype("<u4").view(np.uint8), bounds * _ID_BYTES)
+    def bpe_round_trip(texts: pa.Array) -> pa.Array:
+        lists = shared.value.encode(texts)
+        columns = [_packed(lists) if packed else lists, shared.value.decode(lists)]
+        return pa.StructArray.from_arrays(columns, result.names)
 
-    packer = sliced_udf(docs.sparkSession, pack_ids, pa.binary())
-    return docs.withColumn("packed_ids", packer(_id_list(ids)))
+    coder = sliced_udf(docs.sparkSession, bpe_round_trip, result)
+    return with_fields(docs, coder(whole_text(text)))
 
 
-def _id_list(ids: str) -> Column:
-    return F.coalesce(ids, F.array()).cast("array<int>")
+def _packed(lists: pa.Array) -> pa.Array:
+    ids, bounds = from_lists(lists)
+    return to_binary(ids.astype("<u4").view(np.uint8), bounds * ID_BYTES)

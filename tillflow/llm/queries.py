@@ -101,11 +101,11 @@ def bpe_round_trip(
 ) -> DataFrame:
     """Digests of each document's token ids, and of the bytes that they decode to."""
     vocabulary = bpe.Vocabulary.read(tokenizer_file(RANKS, tokenizer_dir))
-    encoded = bpe.encode(read_table(spark, data_dir, "documents"), vocabulary)
-    return bpe.pack(bpe.decode(encoded, vocabulary)).select(
+    docs = read_table(spark, data_dir, "documents")
+    return bpe.round_trip(docs, vocabulary, packed=True).select(
         "doc_id",
-        _count(F.col("token_ids")).alias("n_tokens"),
-        F.sha2("packed_ids", 256).alias("ids_sha256"),
+        (F.length("token_ids") / bpe.ID_BYTES).cast("long").alias("n_tokens"),
+        F.sha2("token_ids", 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
 
