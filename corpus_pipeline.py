@@ -48,7 +48,7 @@ def encode_texts(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
     """Each document's ``token_ids``, their number, and whether they decode to its text."""
     vocabulary = bpe.Vocabulary.read(tokenizer_file(RANKS))
     original = F.coalesce("text", F.lit("")).cast("binary")
-    return bpe.decode(bpe.encode(docs, vocabulary), vocabulary).select(
+    return bpe.round_trip(docs, vocabulary).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         "token_ids",
