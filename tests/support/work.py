@@ -17,6 +17,7 @@ class Task(NamedTuple):
     stage: int
     rows_read: int
     rows_shuffled: int
+    rows_fetched: int
 
 
 @contextmanager
@@ -44,7 +45,8 @@ def logged_tasks(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
         if metrics := event.get("Task Metrics"):
             read = metrics["Input Metrics"]["Records Read"]
             shuffled = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
-            tasks.append(Task(event["Stage ID"], read, shuffled))
+            fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
+            tasks.append(Task(event["Stage ID"], read, shuffled, fetched))
 
 
 @contextmanager
