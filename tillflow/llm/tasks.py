@@ -17,8 +17,13 @@ from tillflow.operators.columns import with_computed_once
 # The arrays made from a slice are many times its size, and should still fit a core's cache.
 _SLICE_LENGTH = 2**20
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 8 * 2**20
+# A batch of this size takes seconds. So a worker that neither reads nor writes for minutes has
+# stalled, and is ended to have its task retried; Spark would otherwise wait for it for ever.
+_WORKER_DEFAULTS = {
+    "spark.sql.execution.arrow.maxBytesPerBatch": str(8 * 2**20),
+    "spark.sql.execution.pyspark.udf.idleTimeoutSeconds": "180",
+    "spark.sql.execution.pyspark.udf.killOnIdleTimeout": "true",
+}
 
 
 def whole_text(column: Column | str) -> Column:
@@ -106,12 +111,14 @@ def unused_name(rows: DataFrame, name: str) -> str:
 
 
 def prepare_workers(spark: SparkSession) -> None:
-    """Keep Arrow batches small unless told otherwise, and let local workers find a checkout.
+    """Keep Arrow batches small and end stalled workers, unless the session says otherwise.
 
-    On a cluster the library must be installed on the executors or be given with ``--py-files``.
+    Local workers are also shown where a checkout lies. On a cluster the library must be installed
+    on the executors or be given with ``--py-files``.
     """
-    if spark.conf.get(_BATCH_BYTES_SETTING, None) is None:
-        spark.conf.set(_BATCH_BYTES_SETTING, str(_BATCH_BYTES))
+    for setting, value in _WORKER_DEFAULTS.items():
+        if spark.conf.get(setting, None) is None:
+            spark.conf.set(setting, value)
     context, root = spark.sparkContext, str(Path(__file__).resolve().parents[2])
     paths = context.environment.get("PYTHONPATH", "").split(os.pathsep)
     if context.master.startswith("local") and root not in paths:
