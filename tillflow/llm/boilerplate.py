@@ -2,8 +2,8 @@
 
 How often one site repeats a line doesn't matter. Each line's sites go into a HyperLogLog sketch,
 and the sketches merge in the aggregation, so a line in every document costs a few kilobytes per
-task. Only lines whose estimate lies near the threshold have their sites counted exactly. All of it
-is built-in functions.
+task. Only lines whose estimate lies near the threshold have their sites counted exactly. Joins on
+lines are salted, and all of it is built-in functions.
 """
 
 import math
@@ -11,6 +11,7 @@ import math
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.hot_keys import KEY_ROWS, join_salted
 from tillflow.llm.tasks import unused_name
 from tillflow.workspace import materialize
 
@@ -19,6 +20,7 @@ MIN_SITES = 5
 # An estimate is trusted once it is this many standard errors from the threshold.
 _STANDARD_ERRORS = 6
 _PADDING = " \t\r"
+_PLACE = ("document", "position")
 
 
 def remove_boilerplate(
@@ -42,7 +44,7 @@ def remove_boilerplate(
     """
     lines = materialize(_lines(docs, site))
     boilerplate = materialize(_widespread(lines, min_sites, sketch_bits))
-    unwanted = lines.join(boilerplate, "line")
+    unwanted = join_salted(lines, boilerplate, "line", _PLACE)
     if keep_first:
         unwanted = unwanted.where(~F.col("document.doc_id").eqNullSafe(F.col("first_doc_id")))
     name = unused_name(docs, "_cuts")
@@ -75,23 +77,27 @@ def _lines(docs: DataFrame, site: str) -> DataFrame:
 
 
 def _widespread(lines: DataFrame, min_sites: int, sketch_bits: int) -> DataFrame:
-    """Each ``line`` that enough sites have, with its ``first_doc_id``."""
+    """Each ``line`` that enough sites have, with its ``first_doc_id`` and its occurrences."""
     margin = max(1.0, _STANDARD_ERRORS * min_sites * 1.04 / math.sqrt(2**sketch_bits))
     # A sketch ignores empty strings, so it gets the sites' hashes.
     site = F.when(F.col("site").isNotNull(), F.xxhash64("site"))
     estimated = lines.groupBy("line").agg(
         F.hll_sketch_estimate(F.hll_sketch_agg(site, sketch_bits)).alias("sites"),
         F.min("document.doc_id").alias("first_doc_id"),
+        F.count("*").alias(KEY_ROWS),
     )
     candidates = materialize(estimated.where(F.col("sites") >= min_sites - margin))
     is_certain = F.col("sites") > min_sites + margin
+    # The certain lines are left out only after the join, as the hot ones to salt are among them.
     counted = (
-        lines.join(candidates.where(~is_certain), "line")
-        .groupBy("line", "first_doc_id")
-        .agg(F.count_distinct("site").alias("sites"))
+        join_salted(lines, candidates, "line", _PLACE)
+        .where(~is_certain)
+        .groupBy("line")
+        .agg(F.count_distinct("site").alias("exact_sites"))
     )
-    settled = candidates.where(is_certain).unionByName(counted)
-    return settled.where(F.col("sites") >= min_sites).drop("sites")
+    settled = candidates.join(counted, "line", "left")
+    is_widespread = F.coalesce("exact_sites", "sites") >= min_sites
+    return settled.where(is_widespread).drop("sites", "exact_sites")
 
 
 def _without_lines(positions: Column) -> Column:
