@@ -25,6 +25,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillflow.llm.arrays import bounds_of, from_matrix, ranges, to_matrix
+from tillflow.llm.hot_keys import KEY_ROWS, join_salted
 from tillflow.llm.minhash import SignatureLayout, shingle_sets
 from tillflow.llm.tasks import map_groups, run_bounds, sliced_udf, whole_text, with_fields
 from tillflow.operators.graph import connected_components
@@ -89,21 +90,18 @@ def near_duplicate_groups(
     originals = materialize(
         signed.where(linkable)
         .groupBy("set_digest", "n_shingles", "signature")
-        .agg(F.min("doc_id").alias("doc_id"))
+        .agg(F.min("doc_id").alias("doc_id"), F.count("*").alias(KEY_ROWS))
     )
     components = _components(originals, texts, similarity, sizes)
     groups = materialize(
         originals.join(components, "doc_id", "left").select(
-            "set_digest", F.coalesce("component", "doc_id").alias("component")
+            "set_digest", KEY_ROWS, F.coalesce("component", "doc_id").alias("component_id")
         )
     )
-    component = F.when(linkable, F.col("component")).otherwise(F.col("doc_id"))
-    return signed.join(groups, "set_digest", "left").select(
-        "doc_id",
-        "n_shingles",
-        component.alias("component_id"),
-        component.eqNullSafe(F.col("doc_id")).alias("kept"),
-    )
+    grouped = join_salted(signed.where(linkable), groups, "set_digest", ["doc_id"])
+    alone = signed.where(~linkable).withColumn("component_id", F.col("doc_id"))
+    kept = F.col("component_id").eqNullSafe(F.col("doc_id")).alias("kept")
+    return grouped.unionByName(alone).select("doc_id", "n_shingles", "component_id", kept)
 
 
 def drop_near_duplicates(docs: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
@@ -137,10 +135,10 @@ def _components(
     originals: DataFrame, texts: DataFrame, similarity: Similarity, sizes: TaskSizes
 ) -> DataFrame:
     """The ``component`` of each ``doc_id`` that is linked to a lesser one."""
-    keys = similarity.layout.keys(originals)
-    buckets = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), F.count("*").alias("size"))
-    shared = materialize(buckets.where(F.col("size") > 1).drop("size"))
-    entries = materialize(keys.join(shared, "key"))
+    keys, size = similarity.layout.keys(originals), F.count("*").alias(KEY_ROWS)
+    buckets = keys.groupBy("key").agg(F.min("doc_id").alias("leader"), size)
+    shared = materialize(buckets.where(F.col(KEY_ROWS) > 1))
+    entries = materialize(join_salted(keys, shared, "key", ["doc_id"]))
     suspects = materialize(_with_homes(entries, originals, sizes).join(texts, "doc_id").distinct())
 
     cells = F.explode(F.array_distinct(F.array("home", "second_home")))
