@@ -10,6 +10,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillflow.llm.hot_keys import KEY_ROWS, join_salted
 from tillflow.llm.tasks import map_batches
 from tillflow.llm.warc.records import RECORD_END, compress, locate
 from tillflow.workspace import materialize
@@ -54,11 +55,12 @@ def write_archives(
     responses = (
         payloads.where(F.length("payload") >= min_revisit_bytes)
         .groupBy("sha1")
-        .agg(F.max(F.struct("page_id", "url")).alias("response"), F.count("*").alias("pages"))
+        .agg(F.max(F.struct("page_id", "url")).alias("response"), F.count("*").alias(KEY_ROWS))
     )
-    repeated = materialize(responses.where(F.col("pages") > 1).drop("pages"))
+    repeated = materialize(responses.where(F.col(KEY_ROWS) > 1))
     date = (captured_at or datetime.now()).astimezone(timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
-    records = payloads.join(repeated, "sha1", "left").select(_record(date).alias("record"))
+    with_responses = join_salted(payloads, repeated, "sha1", ["page_id", "url"], "left")
+    records = with_responses.select(_record(date).alias("record"))
     write = partial(_write_records, folder.rstrip("/"), gzip_level, archive_bytes)
     return materialize(map_batches(records, write, _ARCHIVES))
 
