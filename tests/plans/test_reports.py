@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tests.support.compare import rows_of
+from tests.support.compare import plan_of, rows_of
 from tests.support.rows import commit, frame, lake_of, lake_row, message, messages_of, utc
 from tillflow.plans.buyers import profiles, retention, travel
 from tillflow.plans.metrics import blind_spots, breakdowns
@@ -35,6 +35,12 @@ def test_a_profile_passes_over_unknowns_and_breaks_ties_by_name(spark):
     ]
 
 
+def test_profiles_take_one_scan_of_the_lake_and_no_join(spark, odd_export):
+    plan = plan_of(profiles.user_profiles(spark, odd_export), "simple")
+
+    assert plan.count("FileScan") == 1 and "Join" not in plan
+
+
 def test_scores_count_the_buyers_who_are_strictly_worse(spark):
     rows = [on(1, user_id="a", total_amount=30.0), on(5, user_id="b"), on(5, user_id="c")]
     lake = lake_of(spark, [*rows, on(4, user_id="c", purchase_id="second")])

@@ -18,38 +18,29 @@ TOP_SCORE = 5
 def profiles(lake: DataFrame) -> DataFrame:
     """Each buyer's orders, revenue, first and last purchase, favourite category and last country.
 
-    The last two pass over 'Unknown', and are 'Unknown' only if the buyer has nothing else.
+    The last two pass over 'Unknown', and are 'Unknown' only if the buyer has nothing else. One scan
+    sums up each buyer's orders, categories and countries, so a busy buyer is spread over tasks.
     """
 
     def best_known(column: str, score: Column) -> Column:
         return or_unknown(best_by(column, F.when(F.col(column) != UNKNOWN, score)))
 
-    purchases = known(lake, "user_id")
-    orders = purchases.groupBy("user_id").agg(F.count_distinct("purchase_id").alias("orders_count"))
-    spending = (
-        purchases.groupBy("user_id", "category")
-        .agg(F.count("*").alias("rows"), F.sum(to_cents()).alias("cents"))
-        .groupBy("user_id")
-        .agg(
-            from_cents(F.sum("cents")).alias("revenue"),
-            best_known("category", F.col("rows")).alias("top_category"),
-        )
-    )
-    visits = (
-        with_event_time(purchases)
-        .groupBy("user_id", "country")
-        .agg(F.min("event_at").alias("first_there"), F.max("event_at").alias("last_there"))
-        .groupBy("user_id")
-        .agg(
-            F.min("first_there").alias("first_at"),
-            F.max("last_there").alias("last_at"),
-            best_known("country", F.unix_micros("last_there")).alias("last_country"),
-        )
+    purchases = with_event_time(known(lake, "user_id"))
+    facets = ["purchase_id", "category", "country"]
+    groups = [["user_id", facet] for facet in facets]
+    per_value = purchases.groupingSets(groups, "user_id", *facets).agg(
+        F.count("*").alias("rows"),
+        F.when(F.grouping("category") == 0, F.sum(to_cents())).alias("category_cents"),
+        F.min("event_at").alias("first_seen"),
+        F.max("event_at").alias("last_seen"),
     )
-    return (
-        orders.join(spending, "user_id")
-        .join(visits, "user_id")
-        .select(*orders.columns, "revenue", "first_at", "last_at", "top_category", "last_country")
+    return per_value.groupBy("user_id").agg(
+        F.count("purchase_id").alias("orders_count"),
+        from_cents(F.sum("category_cents")).alias("revenue"),
+        F.min("first_seen").alias("first_at"),
+        F.max("last_seen").alias("last_at"),
+        best_known("category", F.col("rows")).alias("top_category"),
+        best_known("country", F.unix_micros("last_seen")).alias("last_country"),
     )
 
 
