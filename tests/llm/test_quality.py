@@ -4,6 +4,8 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 
 from tests.llm.support import LABEL, ODD_TEXTS, by_id, documents_of, prose, with_clashing
 from tests.support.compare import column_of, plan_of, rows_of
@@ -42,6 +44,20 @@ def test_a_word_has_its_own_row_and_one_for_each_run_of_three_to_five_characters
     assert subwords.word_bounds.tolist() == [0, 2, 2, 3]
 
 
+@given(st.lists(st.text("ab\0é茶😀", min_size=1, max_size=9), min_size=2, max_size=5, unique=True))
+def test_words_have_as_many_rows_in_common_as_they_have_runs_of_characters(words):
+    def runs(word: str) -> set[str]:
+        marked = f"<{word}>"
+        return {marked[at : at + n] for n in (3, 4, 5) for at in range(len(marked) - n + 1)}
+
+    alone, _ = Subwords.of(pa.array(words[-1:]), 2**30).shares(0)
+    together = Subwords.of(pa.array(words), 2**30)
+
+    for text, word in enumerate(words):
+        common = np.intersect1d(alone, together.shares(text)[0])
+        assert len(common) == len(runs(word) & runs(words[-1])) + (word == words[-1])
+
+
 def test_a_score_is_the_softmax_of_the_mean_vector(spark, model):
     texts = [*ODD_TEXTS, prose(Random(4), 50, 500), junk(Random(4), 50)]
     biases, output, vectors = model.layers()

@@ -16,13 +16,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillflow.llm.arrays import bounds_of, from_binary, ranges, row_numbers, row_sums
+from tillflow.llm.arrays import bounds_of, from_binary, ranges, row_sums
 from tillflow.llm.examples import labelled_examples
 from tillflow.llm.hashing import fingerprints
 from tillflow.llm.tasks import map_batches, map_groups, sliced_udf, slices, whole_text
 from tillflow.workspace import cached
 
 _GRAM_LENGTHS = (3, 4, 5)
+# A prime near 2**32 over the golden ratio, which spreads small numbers over a product's high bits.
+_GRAM_MULTIPLIER = np.uint32(0x9E3779B1)
 # A mean knows no order, so a word that repeats the one before it is read as this word instead.
 _DITTO = "\t\t\t\t"
 _CLASSES = 2
@@ -56,18 +58,7 @@ class Subwords:
         is_repeat = np.diff(numbers, prepend=-1, append=-1) == 0
         is_repeat[word_bounds] = False
         numbers = np.where(is_repeat[:-1], len(distinct) - 1, numbers)
-        data, bounds = from_binary(pc.binary_join_element_wise("<", distinct, ">", ""))
-        characters = np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
-        word_at = row_numbers(np.searchsorted(characters, bounds))
-        spans = [(np.arange(len(distinct)), bounds[:-1], bounds[1:])]
-        for length in _GRAM_LENGTHS:
-            first = np.flatnonzero(word_at[: 1 - length] == word_at[length - 1 :])
-            spans.append((word_at[first], characters[first], characters[first + length]))
-        owners, starts, ends = map(np.concatenate, zip(*spans))
-        rows = (fingerprints(data, starts, ends) % table_size).astype(np.int32)
-        row_bounds = bounds_of(np.bincount(owners, minlength=len(distinct)))
-        by_word = rows[np.argsort(owners, kind="stable")]
-        return cls(numbers, word_bounds, by_word, row_bounds)
+        return cls(numbers, word_bounds, *_table_rows(distinct, table_size))
 
     def shares(self, text: int) -> tuple[np.ndarray, np.ndarray]:
         """One text's distinct rows, and the share of each in its mean."""
@@ -78,7 +69,8 @@ class Subwords:
 
     def means(self, values: np.ndarray) -> np.ndarray:
         """For each text, the mean over its rows of one value per row; 0 if it has no words."""
-        sums = row_sums(row_sums(values[self.rows], self.row_bounds)[self.words], self.word_bounds)
+        word_sums = np.add.reduceat(values.take(self.rows), self.row_bounds[:-1])
+        sums = row_sums(word_sums[self.words], self.word_bounds)
         counts = row_sums(np.diff(self.row_bounds)[self.words], self.word_bounds)
         return sums / np.maximum(counts, 1)
 
@@ -107,7 +99,7 @@ class QualityModel:
     def descend(self, rows: np.ndarray, shares: np.ndarray, label: int, rate: float) -> None:
         """A step on one text's cross-entropy, scaled so that its length doesn't matter."""
         biases, output, vectors = self.layers()
-        own = vectors[rows]
+        own = vectors.take(rows, axis=0)
         mean = shares @ own
         logits = output @ mean + biases
         odds = np.exp(logits - logits.max())
@@ -162,6 +154,32 @@ def keep_good(docs: DataFrame, model: QualityModel, threshold: float) -> DataFra
     return docs.where(_score(docs.sparkSession, model, "text") >= threshold)
 
 
+def _table_rows(words: pa.Array, table_size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The rows of each word's n-grams and of the word itself, and the bounds between the words.
+
+    An n-gram's hash extends that of the one a character shorter, so each length takes one pass over
+    the characters. No n-gram starts at a word's last character, so its own hash is put there.
+    """
+    marked = pc.binary_join_element_wise("<", words, ">", "")
+    data, bounds = from_binary(marked)
+    points = np.frombuffer(data.tobytes().decode().encode("utf-32-le"), np.uint32)
+    sizes = pc.utf8_length(marked).to_numpy()
+    lasts = np.cumsum(sizes) - 1
+    hashes = np.empty((len(points), len(_GRAM_LENGTHS)), np.uint32)
+    is_used = np.empty(hashes.shape, bool)
+    grams, is_in_word = np.ones(len(points), np.uint32), np.ones(len(points), bool)
+    for ahead in range(max(_GRAM_LENGTHS)):
+        grams[: len(points) - ahead] += points[ahead:]
+        grams *= _GRAM_MULTIPLIER
+        if ahead + 1 in _GRAM_LENGTHS:
+            column = _GRAM_LENGTHS.index(ahead + 1)
+            hashes[:, column], is_used[:, column] = grams, is_in_word
+        is_in_word[lasts - ahead] = False
+    hashes[lasts, 0], is_used[lasts, 0] = fingerprints(data, bounds[:-1], bounds[1:]), True
+    counts = 1 + sum(np.maximum(sizes - length + 1, 0) for length in _GRAM_LENGTHS)
+    return hashes[is_used] // math.ceil(2**32 / table_size), bounds_of(counts)
+
+
 def _score(spark: SparkSession, model: QualityModel, text: str) -> Column:
     # The output layer is linear, so it can be applied to the vectors before they are averaged.
     biases, output, vectors = model.layers()
