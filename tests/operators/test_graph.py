@@ -1,10 +1,15 @@
 from itertools import pairwise
 from random import Random
 
+import pytest
+from pyspark.sql import functions as F
+
 from tests.support.compare import rows_of
 from tests.support.rows import frame
+from tests.support.work import PLAIN_SHUFFLES, largest_share, logged_tasks
 from tillflow.operators.graph import connected_components
 from tillflow.schemas import LONG, record
+from tillflow.session import settings
 
 
 def test_long_chains_stars_and_loops_become_components(spark):
@@ -16,3 +21,14 @@ def test_long_chains_stars_and_loops_become_components(spark):
 
     in_star = [(node, 100) for node in [*range(101, 110), 150]]
     assert rows_of(components) == [*((node, 0) for node in range(1, 40)), *in_star]
+
+
+@pytest.mark.parametrize("hub", [1, 10**6])
+def test_the_edges_of_a_hub_are_shared_out_over_tasks(spark, tmp_path, hub):
+    edges = spark.range(0, 10_000, 2).select(F.col("id").alias("node"), F.lit(hub).alias("other"))
+
+    with settings(spark, PLAIN_SHUFFLES), logged_tasks(spark, tmp_path / "log") as tasks:
+        components = connected_components(edges)
+
+    assert rows_of(components.groupBy("component").count()) == [(0, 5000)]
+    assert largest_share(tasks, min_rows=2500) < 1 / 3

@@ -12,6 +12,13 @@ from pyspark.sql import DataFrameWriter, SparkSession
 
 from tests.support.compare import plan_of
 
+# Under these settings Spark neither broadcasts nor splits a join by itself.
+PLAIN_SHUFFLES = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    "spark.sql.adaptive.skewJoin.enabled": "false",
+}
+
 
 class Task(NamedTuple):
     stage: int
@@ -49,6 +56,14 @@ def logged_tasks(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
             tasks.append(Task(event["Stage ID"], read, shuffled, fetched))
 
 
+def largest_share(tasks: list[Task], min_rows: int) -> float:
+    """The most that one task fetched of its stage's rows, in stages of at least ``min_rows``."""
+    stages = defaultdict(list)
+    for task in tasks:
+        stages[task.stage].append(task.rows_fetched)
+    return max(max(rows) / sum(rows) for rows in stages.values() if sum(rows) >= min_rows)
+
+
 @contextmanager
 def written_plans() -> Iterator[dict[SparkSession, list[str]]]:
     """By session, the plans of everything that is written as Parquet during the block."""

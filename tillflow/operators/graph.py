@@ -8,6 +8,7 @@ from tillflow.workspace import materialize
 
 _JUMP_NODE = -1
 _STEPS_PER_PASS = 8
+_SALTS = 1024
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -19,7 +20,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """
     stars = materialize(_pointing_down(edges).distinct())
     while not _all_stars(stars):
-        stars = materialize(_small_star(_large_star(stars)))
+        stars = materialize(_small_star(materialize(_large_star(stars))))
     return stars.toDF("node", "component")
 
 
@@ -57,21 +58,27 @@ def _pointing_down(edges: DataFrame) -> DataFrame:
     )
 
 
-def _least_neighbours(edges: DataFrame) -> DataFrame:
-    return edges.groupBy("node").agg(F.min("other").alias("least"))
+def _with_least_neighbour(edges: DataFrame, end: str) -> DataFrame:
+    """Add ``least``, the least of the lesser neighbours of each edge's ``end``, if it has any.
+
+    A node's edges are dealt into salted parts that each ask once, so no task gets all of a hub's.
+    """
+    least = edges.groupBy(F.col("node").alias(end)).agg(F.min("other").alias("least"))
+    salted = edges.withColumn("salt", F.pmod(F.xxhash64("node", "other"), F.lit(_SALTS)))
+    answers = salted.select(end, "salt").distinct().join(least, end)
+    return salted.join(answers, [end, "salt"], "left")
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
     """Hang each node's greater neighbours on its least neighbour, or leave them on itself."""
-    least = _least_neighbours(edges).toDF("other", "least")
-    rehung = edges.join(least, "other", "left")
+    rehung = _with_least_neighbour(edges, "other")
     return rehung.select("node", F.coalesce("least", "other").alias("other")).distinct()
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
     """Hang each node and its lesser neighbours on the least of those."""
     hung = F.when(F.col("other") == F.col("least"), F.col("node")).otherwise(F.col("other"))
-    rehung = edges.join(_least_neighbours(edges), "node")
+    rehung = _with_least_neighbour(edges, "node")
     return rehung.select(hung.alias("node"), F.col("least").alias("other")).distinct()
 
 
