@@ -4,21 +4,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.compare import rows_of
-from tests.support.work import logged_tasks
+from tests.support.work import PLAIN_SHUFFLES, largest_share, logged_tasks
 from tillflow.llm import hot_keys
 from tillflow.llm.boilerplate import remove_boilerplate
 from tillflow.llm.hot_keys import KEY_ROWS, join_salted
-from tillflow.llm.near_duplicates import near_duplicate_groups
+from tillflow.llm.near_duplicates import TaskSizes, near_duplicate_groups
 from tillflow.llm.warc.writer import write_archives
 from tillflow.session import settings
 from tillflow.workspace import materialize
 
 ROWS = 60_000
-PLAIN_SHUFFLES = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    "spark.sql.adaptive.skewJoin.enabled": "false",
-}
 
 
 def lines_removed(copies, folder):
@@ -46,6 +41,18 @@ def test_copies_of_one_text_are_shared_out_over_tasks(spark, tmp_path, total):
     assert max(task.rows_fetched for task in tasks) < ROWS / 2
 
 
+def test_near_copies_of_one_text_are_shared_out_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hot_keys, "_ROWS_PER_PART", 50)
+    text = F.concat(F.lit("".join(f"w{number} " for number in range(100))), "id")
+    copies = materialize(spark.range(3000).select("id", text).toDF("doc_id", "text"))
+
+    with settings(spark, PLAIN_SHUFFLES), logged_tasks(spark, tmp_path / "log") as tasks:
+        groups = near_duplicate_groups(copies, sizes=TaskSizes(home_documents=64))
+
+    assert rows_of(groups.groupBy("component_id").count()) == [(0, 3000)]
+    assert largest_share(tasks, min_rows=1500) < 1 / 3
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_salting_changes_no_row_even_with_more_hot_keys_than_are_broadcast(spark, monkeypatch, how):
     monkeypatch.setattr(hot_keys, "_ROWS_PER_PART", 3)

@@ -166,13 +166,15 @@ def _with_homes(entries: DataFrame, originals: DataFrame, sizes: TaskSizes) -> D
         .join(originals, "doc_id")
         .select("doc_id", "leader", "signature", room.alias("room"))
     )
-    needed = F.ceil(F.sum("room") / sizes.home_shingles)
-    crowded = followers.groupBy("leader").agg(needed.alias("homes")).where(F.col("homes") > 1)
+    needed = followers.groupBy("leader").agg(
+        F.ceil(F.sum("room") / sizes.home_shingles).alias("homes"), F.count("*").alias(KEY_ROWS)
+    )
+    crowded = materialize(needed.where(F.col("homes") > 1))
 
     def home(deal: int) -> Column:
         return F.xxhash64("leader", _part(F.coalesce("homes", F.lit(1)), deal))
 
-    return followers.join(materialize(crowded), "leader", "left").select(
+    return join_salted(followers, crowded, "leader", ["doc_id"], "left").select(
         "doc_id", "signature", home(1).alias("home"), home(2).alias("second_home")
     )
 
@@ -196,6 +198,7 @@ def _tiles(entries: DataFrame, members: DataFrame, side: int) -> DataFrame:
             F.max(F.struct("count", "component")).component.alias("largest"),
             F.ceil((F.sum("count") - F.max("count")) / side).alias("rows"),
             F.ceil(F.sum("count") / side).alias("columns"),
+            F.sum("count").alias(KEY_ROWS),
         )
         .where(F.col("rows") > 0)
     )
@@ -209,7 +212,7 @@ def _tiles(entries: DataFrame, members: DataFrame, side: int) -> DataFrame:
     outsider = F.col("component") != F.col("largest")
     tiles = F.when(outsider, F.array_union(in_column, in_row)).otherwise(in_column)
     return (
-        entries.join(materialize(mixed), "key")
+        join_salted(entries, materialize(mixed), "key", ["doc_id"])
         .join(members, "doc_id")
         .select(*members.columns, outsider.alias("outsider"), F.explode(tiles).alias("tile"))
     )
