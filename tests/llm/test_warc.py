@@ -11,12 +11,15 @@ import pytest
 from tests.llm.support import with_clashing
 from tests.support.compare import column_of, rows_of
 from tests.support.rows import frame
+from tests.support.work import PLAIN_SHUFFLES, largest_share, logged_tasks
 from tillflow.errors import JobError
+from tillflow.llm import hot_keys
 from tillflow.llm.queries import warc_round_trip
 from tillflow.llm.tables import read_table
 from tillflow.llm.warc.reader import find_candidates, list_archives, read_archives
 from tillflow.llm.warc.writer import write_archives
 from tillflow.schemas import LONG, TEXT, record
+from tillflow.session import settings
 
 PAGE = record(page_id=LONG, url=TEXT, html=TEXT)
 
@@ -117,6 +120,18 @@ def test_the_sample_pages_make_the_round_trip(spark, corpus):
     assert rows_of(warc_round_trip(spark, corpus)) == expected_report(pages)
 
 
+def test_the_revisits_of_one_response_are_shared_out_over_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(hot_keys, "_ROWS_PER_PART", 50)
+    pages = frame(spark, PAGE, [(number, None, "same") for number in range(3000)])
+    pages.write.parquet(f"{tmp_path}/pages.parquet")
+
+    with settings(spark, PLAIN_SHUFFLES), logged_tasks(spark, tmp_path / "log") as tasks:
+        report = rows_of(warc_round_trip(spark, str(tmp_path)))
+
+    assert report == expected_report(rows_of(pages, "page_id", "html"))
+    assert largest_share(tasks, min_rows=1500) < 1 / 3
+
+
 def test_no_pages_give_no_archives_and_no_records(spark, folder):
     archives = write_archives(frame(spark, PAGE, []), folder)
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillflow.llm import bpe, neighbours
 from tillflow.llm.boilerplate import remove_boilerplate
 from tillflow.llm.decontamination import find_contamination
+from tillflow.llm.hot_keys import KEY_ROWS, join_salted
 from tillflow.llm.near_duplicates import Similarity, near_duplicate_groups
 from tillflow.llm.pii import find_pii
 from tillflow.llm.quality import QualityModel, score_quality, train_quality
@@ -130,7 +131,9 @@ def warc_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     responses = records.where(~is_revisit)
     targets = responses.drop("record_type").withColumnRenamed("page_id", "refers_to").distinct()
     revisits = records.where(is_revisit).drop("payload_bytes", "sha1")
-    resolved = revisits.join(materialize(targets), "response")
+    visited = revisits.groupBy("response").agg(F.count("*").alias(KEY_ROWS))
+    visited = materialize(visited.join(targets, "response"))
+    resolved = join_salted(revisits, visited, "response", ["page_id"])
     return responses.unionByName(resolved, allowMissingColumns=True).select(
         "page_id",
         "payload_bytes",
