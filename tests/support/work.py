@@ -25,6 +25,7 @@ class Task(NamedTuple):
     rows_read: int
     rows_shuffled: int
     rows_fetched: int
+    rows_of_largest_step: int
 
 
 @contextmanager
@@ -53,7 +54,12 @@ def logged_tasks(spark: SparkSession, folder: Path) -> Iterator[list[Task]]:
             read = metrics["Input Metrics"]["Records Read"]
             shuffled = metrics["Shuffle Write Metrics"]["Shuffle Records Written"]
             fetched = metrics["Shuffle Read Metrics"]["Total Records Read"]
-            tasks.append(Task(event["Stage ID"], read, shuffled, fetched))
+            steps = [
+                int(counter["Update"])
+                for counter in event["Task Info"]["Accumulables"]
+                if counter.get("Name") == "number of output rows"
+            ]
+            tasks.append(Task(event["Stage ID"], read, shuffled, fetched, max(steps, default=0)))
 
 
 def largest_share(tasks: list[Task], min_rows: int) -> float:

@@ -1,6 +1,7 @@
 """Per-group answers that stay spread out when one group holds much of the data."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -48,22 +49,36 @@ def top_per_group(
 
 
 def count_distinct_in_groups(
-    rows: DataFrame, cell: Sequence[str], groups: Column, counts: dict[str, str]
+    rows: DataFrame, cell: Sequence[str], groups: Callable[[Column], Column], counts: dict[str, str]
 ) -> DataFrame:
     """Exact distinct counts for overlapping groups, such as those of a cube.
 
-    ``groups`` is an array of structs, computed from the ``cell`` columns, that names every group
-    a row belongs to. ``counts`` maps each result column to the text column that it counts. Ids are
-    brought together before they are copied to their groups, so the copies are never shuffled.
+    ``groups`` turns a struct of the ``cell`` columns into an array of structs that names every
+    group the cell belongs to. ``counts`` maps each result column to the column that it counts, in
+    which null is one id.
+
+    Ids are shuffled once, to find the cells of each, and never copied to their groups: ids with the
+    same cells are counted together, and that number is added to each group of those cells. Even
+    the busiest id holds only one entry per cell, however many rows it has.
     """
-    ids = F.array(
-        *(
-            F.struct(F.lit(number).alias("_count"), F.col(column).alias("_id"))
-            for number, column in enumerate(counts.values())
-        )
+    cells = F.sort_array(F.collect_set(F.struct(*cell))).alias("_cells")
+    ids = (
+        rows.groupBy(column).agg(cells).select(F.lit(kind).alias("_kind"), "_cells")
+        for kind, column in enumerate(counts.values())
+    )
+    reached = F.sort_array(F.flatten(F.transform("_cells", groups)))
+    members = (
+        reduce(DataFrame.unionByName, ids)
+        .groupBy("_kind", "_cells")
+        .count()
+        .withColumn("_groups", reached)
+        .select("_kind", "count", F.inline(_without_repeats(F.col("_groups"))))
     )
-    sightings = rows.select(*cell, F.inline(ids)).distinct().repartition("_id")
-    members = sightings.select("_count", "_id", F.inline(groups)).distinct()
-    return members.groupBy(*members.drop("_count", "_id").columns).agg(
-        *(F.count_if(F.col("_count") == number).alias(name) for number, name in enumerate(counts))
+    return members.groupBy(*members.drop("_kind", "count").columns).agg(
+        *(rows_where(F.col("_kind") == kind).alias(name) for kind, name in enumerate(counts))
     )
+
+
+def _without_repeats(ordered: Column) -> Column:
+    """The distinct structs of a sorted array; ``array_distinct`` would compare all their pairs."""
+    return F.filter(ordered, lambda item, place: ~item.eqNullSafe(F.get(ordered, place - 1)))

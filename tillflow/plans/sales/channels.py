@@ -2,7 +2,7 @@
 
 from itertools import product
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillflow.functions.money import from_cents, to_cents
@@ -16,14 +16,12 @@ DIMENSIONS = ("country", "payment_method", "device_type")
 
 def cube_of_segments(lake: DataFrame) -> DataFrame:
     """Rows, revenue, orders and users for every combination of the dimensions; null means all."""
-    own_or_all = [(F.col(name), F.lit(None).cast("string").alias(name)) for name in DIMENSIONS]
-    segments = F.array(*(F.struct(*values) for values in product(*own_or_all)))
     sums = (
         lake.groupBy(*DIMENSIONS)
         .agg(F.count("*").alias("row_count"), F.sum(to_cents()).alias("cents"))
-        .select(F.inline(segments), "row_count", "cents")
+        .select(F.inline(_segments_of(F.struct(*DIMENSIONS))), "row_count", "cents")
     )
-    ids = count_distinct_in_groups(lake, DIMENSIONS, segments, DISTINCT_COUNTS)
+    ids = count_distinct_in_groups(lake, DIMENSIONS, _segments_of, DISTINCT_COUNTS)
     return (
         sums.unionByName(ids, allowMissingColumns=True)
         .groupBy(*DIMENSIONS)
@@ -66,3 +64,11 @@ def segment_cube(spark: SparkSession, data_dir: str) -> DataFrame:
 def payment_mix_weekly(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which payment methods are used on each kind of device, week by week."""
     return payment_shares(read_lake(spark, data_dir))
+
+
+def _segments_of(cell: Column) -> Column:
+    """The segments that a struct of the dimensions counts in: its own and all its subtotals."""
+    own_or_all = [
+        (cell[name].alias(name), F.lit(None).cast("string").alias(name)) for name in DIMENSIONS
+    ]
+    return F.array(*(F.struct(*values) for values in product(*own_or_all)))
