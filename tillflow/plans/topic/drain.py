raw_drain_run: read each stretch of the topic only where a turn needs it

Symptom: Landing 200 messages got dearer faster than the topic grew when it grew in partitions, and one partition that had caught up was enough to scan a file topic five times.
Evidence: Three counting passes and the final pick each tested every row against one offset range per partition, so the work was rows times partitions, four times over; on 497,974 messages the run read 2,650,080 rows.
Fix: Read one short stretch from at most twice as many partitions as the run has messages, and keep it for both counting and picking; look further only in partitions that ran short, and stop once they have nothing left.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 492 -> 265 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.43 GB, longest task 10 -> 8 s, peak JVM execution memory of a task 35 -> 35 MB; at 6 GB of input CPU 837 -> 361 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 3.06 -> 2.12 GB, longest task 10 -> 9 s, peak JVM execution memory of a task 38 -> 38 MB; with hot keys, at 1 GB of input CPU 381 -> 276 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.43 GB, longest task 7 -> 11 s, peak JVM execution memory of a task 35 -> 35 MB.

@@ -2,7 +2,8 @@
 
 import logging
 from bisect import bisect_left
-from collections.abc import Mapping
+from collections import Counter
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -62,9 +63,13 @@ class Drain:
         Only a short stretch of each partition is read, however long the backlog is.
         """
         backlog = topic.backlog(dict(self.positions().collect()))
-        nearby = topic.read_ranges(_ranges_of_next(topic, backlog, limit))
-        turns = top_per_group(nearby, ["msg_partition"], ["msg_offset"], limit)
-        return self._land(turns.orderBy("place", "msg_partition").limit(limit), settled=False)
+        start = _start_of(backlog, limit)
+        with cached(topic.read_ranges(start)) as nearby:
+            further = _ranges_of_next(topic, nearby, _after(start, backlog), limit)
+            if any(further.values()):
+                nearby = nearby.unionByName(topic.read_ranges(further))
+            turns = top_per_group(nearby, ["msg_partition"], ["msg_offset"], limit)
+            return self._land(turns.orderBy("place", "msg_partition").limit(limit), settled=False)
 
     def take_unread(self, messages: DataFrame, *, settled: bool = False) -> int:
         """Land all unread ``messages``, which must follow on from those taken before.
@@ -113,25 +118,61 @@ def raw_drain_run(spark: SparkSession, data_dir: str, limit: int = MESSAGES_PER_
     return landed.select(*POSITION.names, "purchase_id", "payload", next_offset)
 
 
+def _start_of(backlog: Mapping[int, range], limit: int) -> dict[int, range]:
+    """The offsets that usually fill a run: a few times ``limit``, however many partitions wait."""
+    waiting = sorted(number for number, offsets in backlog.items() if offsets)
+    first, *_ = _widths(len(backlog), limit)
+    return _stretches(backlog, waiting[: limit * _LOOK_AHEAD[0]], first)
+
+
 def _ranges_of_next(
-    topic: KafkaTopic | FileTopic, backlog: Mapping[int, range], limit: int
+    topic: KafkaTopic | FileTopic, nearby: DataFrame, rest: Mapping[int, range], limit: int
 ) -> dict[int, range]:
-    """The start of each partition's backlog, long enough for all its turns in this run."""
-    share = limit // max(len(backlog), 1) + 1
-    first, *wider = [share * times for times in _LOOK_AHEAD]
-    ranges = {number: offsets[:first] for number, offsets in backlog.items()}
+    """What partitions need of the backlog's ``rest`` for the turns that ``nearby`` can't fill."""
+    ranges = _stretches(rest, [])
+    _, *wider = _widths(len(rest), limit)
+    counts, latest = Counter(), nearby
     for width in [*wider, None]:
-        if ranges == backlog:
+        if not any(rest.values()):
             break
-        counts = dict(topic.read_ranges(ranges).groupBy("msg_partition").count().collect())
-        turns = _turns_to_fill(list(counts.values()), limit)
-        short = [n for n in backlog if counts.get(n, 0) < turns and ranges[n] != backlog[n]]
-        if not short:
+        counts.update(dict(latest.groupBy("msg_partition").count().collect()))
+        short = _short_of_turns(rest, counts, limit)
+        rest = _stretches(rest, short)
+        # Most partitions that run short have simply caught up. A task stops at its first message.
+        if not short or topic.read_ranges(rest).isEmpty():
             break
-        ranges |= {number: backlog[number][:width] for number in short}
+        added = _stretches(rest, short, width)
+        ranges |= {number: range(ranges[number].start, added[number].stop) for number in short}
+        latest, rest = topic.read_ranges(added), _after(added, rest)
     return ranges
 
 
+def _widths(partitions: int, limit: int) -> list[int]:
+    share = limit // max(partitions, 1) + 1
+    return [share * times for times in _LOOK_AHEAD]
+
+
+def _stretches(
+    offsets: Mapping[int, range], partitions: Iterable[int], width: int | None = None
+) -> dict[int, range]:
+    """The first ``width`` offsets of these partitions, and an empty range for every other."""
+    nothing = {number: own[:0] for number, own in offsets.items()}
+    return nothing | {number: offsets[number][:width] for number in partitions}
+
+
+def _after(stretches: Mapping[int, range], offsets: Mapping[int, range]) -> dict[int, range]:
+    return {number: own[len(stretches[number]) :] for number, own in offsets.items()}
+
+
+def _short_of_turns(rest: Mapping[int, range], counts: Counter[int], limit: int) -> list[int]:
+    """The partitions with offsets left that could get more turns than they have messages so far."""
+    turns = _turns_to_fill(list(counts.values()), limit)
+    # The first turn never gets past ``limit`` partitions that have a message.
+    served = sorted(counts)
+    reached = (number for number in rest if bisect_left(served, number) < limit)
+    return [number for number in reached if rest[number] and counts[number] < turns]
+
+
 def _turns_to_fill(counts: list[int], limit: int) -> int:
     """How often partitions with these messages must be gone through; ``limit`` if they run out."""
     return bisect_left(range(limit), limit, key=lambda turns: sum(min(n, turns) for n in counts))
