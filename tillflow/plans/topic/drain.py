@@ -3,9 +3,10 @@
 import logging
 from bisect import bisect_left
 from collections import Counter
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillflow.operators.decode import with_raw_id
@@ -62,37 +63,55 @@ class Drain:
 
         Only a short stretch of each partition is read, however long the backlog is.
         """
-        backlog = topic.backlog(dict(self.positions().collect()))
+        with self._log_summary() as (positions, log_end):
+            backlog = topic.backlog(dict(positions.collect()))
         start = _start_of(backlog, limit)
         with cached(topic.read_ranges(start)) as nearby:
             further = _ranges_of_next(topic, nearby, _after(start, backlog), limit)
             if any(further.values()):
                 nearby = nearby.unionByName(topic.read_ranges(further))
             turns = top_per_group(nearby, ["msg_partition"], ["msg_offset"], limit)
-            return self._land(turns.orderBy("place", "msg_partition").limit(limit), settled=False)
+            picked = turns.orderBy("place", "msg_partition").limit(limit)
+            return self._land(picked, log_end, settled=False)
 
     def take_unread(self, messages: DataFrame, *, settled: bool = False) -> int:
         """Land all unread ``messages``, which must follow on from those taken before.
 
         A caller that takes many batches asks ``is_settled`` once and passes the answer.
         """
-        with cached(self.positions(), measure=True) as positions:
-            return self._land(unread(messages, positions), settled=settled)
+        with self._log_summary() as (positions, log_end):
+            return self._land(unread(messages, positions), log_end, settled=settled)
+
+    @contextmanager
+    def _log_summary(self) -> Iterator[tuple[DataFrame, Column]]:
+        """From one scan of the log, the positions and the time that the next commit must pass."""
+        own = F.col("group_id") == self._group
+        ahead_of_clock = F.col("committed_at") >= F.current_timestamp()
+        latest = (
+            self._commits.read()
+            .where(own | ahead_of_clock)
+            .groupBy("group_id", "msg_partition")
+            .agg(F.max(F.struct("committed_at", "next_offset")).alias("latest"))
+        )
+        with cached(latest.select("group_id", "msg_partition", "latest.*")) as commits:
+            # This fills the cache, so that joins with the positions are planned by their true size.
+            (micros,) = commits.agg(F.unix_micros(F.max("committed_at"))).first()
+            log_end = F.timestamp_micros(F.lit(micros).cast("long"))
+            yield group_positions(commits, self._group), log_end
 
-    def _land(self, messages: DataFrame, *, settled: bool) -> int:
+    def _land(self, messages: DataFrame, log_end: Column, *, settled: bool) -> int:
         append = self.landing.append if settled else self.landing.append_missing
         describe = as_documents if isinstance(self.landing, Connector) else with_raw_id
         with cached(messages.select(*POSITION.names, "sent_at", "payload")) as rows:
             taken = rows.count()
             if taken:
                 append(describe(rows))
-                self._commit_past(rows)
+                self._commit_past(rows, log_end)
         log.info("group %s landed %d messages", self._group, taken)
         return taken
 
-    def _commit_past(self, messages: DataFrame) -> None:
+    def _commit_past(self, messages: DataFrame, log_end: Column) -> None:
         # The latest commit is the one in force, so this one must be latest even on a slow clock.
-        log_end = self._commits.read().agg(F.max("committed_at")).scalar()
         now = F.greatest(F.current_timestamp(), log_end + F.expr("INTERVAL 1 MICROSECOND"))
         self._commits.append(
             messages.groupBy("msg_partition")

@@ -15,15 +15,23 @@ class _BatchesUsedUp(Exception):
 
 
 def catch_up(
-    messages: DataFrame, run: StreamRun, drain: Drain, max_batches: int | None = None
+    messages: DataFrame,
+    run: StreamRun,
+    drain: Drain,
+    max_batches: int | None = None,
+    *,
+    settled: bool = False,
 ) -> int:
     """Land a stream's unread messages, committing after each batch; return how many landed.
 
     The stream must deliver each partition in offset order, and its source sets the batch size.
     ``max_batches`` stops part-way; the next call with the same checkpoint goes on from there.
+
+    Asking ``drain.is_settled`` scans the landing table. A settled drain is still so when this
+    returns, so a caller that resumes it many times asks once and passes the answer as ``settled``.
     """
     landed: list[int] = []
-    settled, stopped = drain.is_settled(), False
+    settled, stopped = settled or drain.is_settled(), False
 
     def land(batch: MicroBatch) -> None:
         nonlocal stopped
@@ -52,6 +60,7 @@ def raw_drain_catch_up(
         backlog = Replay.of_size(pending, staging, batch_size)
     else:
         backlog = Replay.in_batches(pending, staging)
+    settled = drain.is_settled()
     for messages in backlog:
-        catch_up(messages, run, drain)
+        catch_up(messages, run, drain, settled=settled)
     return drain.landing.read()
