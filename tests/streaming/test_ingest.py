@@ -6,8 +6,10 @@ import pytest
 from tests.support.compare import column_of, rows_of
 from tests.support.rows import message, messages_of, raw_message
 from tests.support.streams import after_sending, crash_in_second_batch
+from tests.support.work import written_plans
 from tillflow.errors import JobError
 from tillflow.operators.enrich import enrich_messages
+from tillflow.operators.offsets import position_key
 from tillflow.schemas import ENRICHED, POSITION
 from tillflow.sinks.lake import Lake
 from tillflow.sources.replay import Replay
@@ -63,6 +65,46 @@ def test_an_outage_between_the_sinks_leaves_each_message_once_in_both(spark, odd
     assert [row[1:] for row in rows if row[0] == "index"] == in_lake
 
 
+def test_a_restart_joins_no_rows_to_a_sink_that_holds_all_or_none_of_them(spark, folder):
+    topic = Replay.in_batches(messages_of(spark, map(message, range(9))), f"{folder}/topic")
+
+    with written_plans() as plans:
+        sinks = run_drill(spark, topic, folder)
+
+    writes = [plan for session in plans.values() for plan in session]
+    assert not any("Join" in plan for plan in writes)
+    assert len(writes) == 2 * len(topic)
+    assert column_of(sinks, "msg_offset") == sorted([*range(9)] * 2)
+
+
+@pytest.mark.parametrize(
+    ("stored", "replayed", "added"),
+    [
+        ([(0, 1), (1, 0)], [(0, 0), (0, 2), (0, 2)], [(0, 0), (0, 2), (0, 2)]),
+        ([(0, 0), (0, 1), (0, 2)], [(0, 0), (0, 2), (0, 2)], []),
+        ([(0, 0), (0, 0), (0, 1)], [(0, 0), (0, 2), (1, 0)], [(0, 2), (1, 0)]),
+        ([(0, 0), (0, None), (None, 0)], [(0, 0), (0, None), (None, 0)], [(0, None), (None, 0)]),
+        ([(0, 0)], [], []),
+    ],
+    ids=["none held", "all held", "as many but others held", "null positions", "empty batch"],
+)
+def test_a_replayed_batch_adds_just_what_each_sink_lacks(spark, folder, stored, replayed, added):
+    def sent(positions):
+        return [message(offset, partition) for partition, offset in positions]
+
+    lake, index = Lake(spark, f"{folder}/lake"), index_table(spark, f"{folder}/index")
+    earlier = enrich_messages(messages_of(spark, sent(stored)))
+    lake.append(earlier)
+    index.append(earlier.withColumn("doc_key", position_key()))
+    purchases = enrich_messages(after_sending(spark, folder, *sent(replayed)))
+
+    start_ingest(purchases, StreamRun.catch_up(folder), lake, index).awaitTermination()
+
+    expected = rows_of(messages_of(spark, sent(stored + added)), *POSITION.names)
+    assert rows_of(lake.read(), *POSITION.names) == expected
+    assert rows_of(index.read(), *POSITION.names) == expected
+
+
 def test_the_drill_fails_unless_its_outage_happened(spark, folder):
     topic = Replay.in_batches(messages_of(spark, [message(0)]), f"{folder}/topic")
 

@@ -1,8 +1,9 @@
 """Positions in the topic: those of messages, and those up to which consumer groups have read."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillflow.operators.columns import on_all_tasks
 from tillflow.schemas import POSITION
 
 # Two total orders of messages: one that keeps each partition's order, and the order of sending.
@@ -49,6 +50,17 @@ def within_spans(messages: DataFrame, spans: DataFrame) -> DataFrame:
     )
 
 
+def held_and_missing(messages: DataFrame, stored: DataFrame) -> tuple[int, int]:
+    """How many of the messages have their position in ``stored``, and how many don't."""
+    wanted = messages.select(*POSITION.names, F.lit(False).alias("is_stored"))
+    present = stored.select(*POSITION.names, F.lit(True).alias("is_stored"))
+    # Adaptive execution would merge rows this narrow into a few tasks with a large sort each.
+    both = on_all_tasks(wanted.unionByName(present), *POSITION.names)
+    held = F.bool_or("is_stored").over(Window.partitionBy(*POSITION.names))
+    marked = both.withColumn("held", held).where(~F.col("is_stored"))
+    return marked.agg(F.count_if("held"), F.count_if(~F.col("held"))).first()
+
+
 def positions_in_force(commits: DataFrame) -> DataFrame:
     """Per group and partition, the ``committed_offset`` of the latest commit (ties: highest).
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillflow.operators.columns import conform, no_rows
-from tillflow.operators.offsets import offset_spans, within_spans
+from tillflow.operators.offsets import held_and_missing, offset_spans, within_spans
 from tillflow.schemas import POSITION
 from tillflow.session import settings
 from tillflow.sources.files import Location
@@ -78,18 +78,34 @@ class AppendTable:
         draft.append(rows)
         Location(self.spark, draft.path).move_to(Location(self.spark, self.path))
 
-    def append_missing(self, rows: DataFrame) -> None:
+    def append_missing(self, rows: DataFrame, spans: DataFrame | None = None) -> None:
         """Add the rows of those messages that the table doesn't hold yet.
 
         This makes a write safe to repeat, even if the first attempt got only part of its files in.
         Only stored rows within the new ones' range of offsets are compared.
+
+        A caller that keeps ``rows`` cached passes their cached ``offset_spans``. Positions are then
+        compared first, and the rows are shuffled for a join only if the table holds some of them
+        and lacks others.
         """
         if not self.exists():
             self.append(rows)
-            return
-        with cached(offset_spans(rows)) as spans:
-            stored = within_spans(self._stored_near(rows), spans)
-            self.append(rows.join(stored.select(*POSITION.names), POSITION.names, "left_anti"))
+        elif spans is None:
+            with cached(offset_spans(rows)) as spans:
+                self._append_except(rows, self._stored_within(rows, spans))
+        else:
+            stored = self._stored_within(rows, spans)
+            held, missing = held_and_missing(rows, stored)
+            if not held:
+                self.append(rows)
+            elif missing:
+                self._append_except(rows, stored)
+
+    def _append_except(self, rows: DataFrame, positions: DataFrame) -> None:
+        self.append(rows.join(positions, POSITION.names, "left_anti"))
+
+    def _stored_within(self, rows: DataFrame, spans: DataFrame) -> DataFrame:
+        return within_spans(self._stored_near(rows), spans).select(*POSITION.names)
 
     def _stored_near(self, rows: DataFrame) -> DataFrame:
         """The part of the table in which copies of ``rows`` would lie."""

@@ -34,4 +34,8 @@ class Connector:
         """Send the rows from the executors."""
         conform(rows, self.schema).write.save(format=self.format, mode="append", **self.options)
 
-    append = append_missing = upsert
+    append = upsert
+
+    def append_missing(self, rows: DataFrame, spans: DataFrame | None = None) -> None:
+        """Send all rows. The store finds earlier copies by their ids, so it needs no ``spans``."""
+        self.upsert(rows)

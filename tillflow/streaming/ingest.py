@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from tillflow.operators.enrich import enrich_messages
-from tillflow.operators.offsets import position_key
+from tillflow.operators.offsets import offset_spans, position_key
 from tillflow.plans.metrics.daily import publish_to_new_store
 from tillflow.schemas import INDEX_DOCUMENT, POSITION, record
 from tillflow.sinks.append_table import AppendTable
@@ -46,10 +46,11 @@ def start_ingest(
     def write(batch: MicroBatch) -> None:
         if heartbeat:
             heartbeat(batch.id)
-        with cached(batch.rows) as rows:
-            batch.append(lake, rows)
+        # Only a replay computes the spans, and then once for both sinks.
+        with cached(batch.rows) as rows, cached(offset_spans(rows)) as spans:
+            batch.append(lake, rows, spans)
             if index:
-                batch.append(index, rows.withColumn("doc_key", position_key()))
+                batch.append(index, rows.withColumn("doc_key", position_key()), spans)
         log.info("wrote batch %d", batch.id)
 
     return run.for_each_batch(purchases, write)

@@ -19,10 +19,15 @@ class MicroBatch:
     rows: DataFrame
     may_be_replay: bool
 
-    def append(self, sink: AppendTable | Connector, rows: DataFrame) -> None:
-        """Append rows made from this batch's messages, once however often the batch runs."""
+    def append(
+        self, sink: AppendTable | Connector, rows: DataFrame, spans: DataFrame | None = None
+    ) -> None:
+        """Append rows made from this batch's messages, once however often the batch runs.
+
+        ``spans`` makes a replay of cached rows cheaper; see ``AppendTable.append_missing``.
+        """
         if self.may_be_replay:
-            sink.append_missing(rows)
+            sink.append_missing(rows, spans)
         else:
             sink.append(rows)
 
